@@ -9,7 +9,7 @@ from ledgerloom.operators.columns import drop_matching, suffix_collisions
 from ledgerloom.operators.joins import left_join_all, lookup
 from ledgerloom.operators.merging import keep_last
 from ledgerloom.plans.books import Books
-from ledgerloom.plans.consumption import MONTHLY_KEY, one_company_per_entity
+from ledgerloom.plans.consumption import MONTHLY_KEY, conformed_consumption
 from ledgerloom.plans.ledger import competing_lines
 from ledgerloom.plans.publication import MERGE_LEFTOVERS
 from ledgerloom.plans.rates import keyed_like_rates
@@ -41,7 +41,7 @@ def history_sums(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def history_per_entity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The history reduced like current spend: sums per entity and month, under the first company by name."""
     history = Books(spark, data_dir, settings).consumption_history
-    return one_company_per_entity(history.dropna(subset=["year_month", "month", "year"]))
+    return conformed_consumption(history.dropna(subset=["year_month", "month", "year"]))
 
 
 def history_latest_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

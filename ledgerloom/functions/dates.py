@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from calendar import monthrange
-from datetime import date, datetime, time, timezone
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,7 +33,12 @@ _SECONDS_PER_DAY = 86_400
 
 def utc_midnight(day: date) -> Column:
     """The instant at which a UTC day begins, as a literal that scans can push down."""
-    return F.timestamp_seconds(F.lit(int(datetime.combine(day, time(), timezone.utc).timestamp())))
+    return F.expr(f"TIMESTAMP_LTZ '{day.isoformat()} 00:00:00Z'")
+
+
+def within_days(instant: str, first: date, end: date) -> Column:
+    """Whether an instant lies from the UTC day `first` on and before the UTC day `end`."""
+    return (F.col(instant) >= utc_midnight(first)) & (F.col(instant) < utc_midnight(end))
 
 
 def utc_date(instant: ColumnOrName) -> Column:

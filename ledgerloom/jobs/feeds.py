@@ -13,6 +13,7 @@ from ledgerloom.operators.merging import differences
 from ledgerloom.operators.ordered import validity_periods
 from ledgerloom.plans.books import Books
 from ledgerloom.plans.companies import profile_columns
+from ledgerloom.plans.consumption import conformed_months
 from ledgerloom.plans.corrections import sums_before_and_after, sums_of
 from ledgerloom.plans.ledger import consumption_ledger
 from ledgerloom.schemas import BILLS, LIVE_COMPANY
@@ -87,7 +88,7 @@ def refresh_ledger(
     month = F.trunc("year_month", "month")
 
     def ledger_of(history: DataFrame, monthly_sums: DataFrame) -> DataFrame:
-        merged = consumption_ledger(history, books.conform(monthly_sums), settings.ledger_key)
+        merged = consumption_ledger(history, conformed_months(monthly_sums, books.entity_displays), settings.ledger_key)
         return merged.withColumn("ledger_month", month)
 
     if not warehouse.has(_LEDGER_BY_MONTH):
@@ -111,7 +112,7 @@ def ledger_change_feed(spark: SparkSession, data_dir: str, settings: Settings =
     cell = ["billingId", "year_month"]
     history = lookup(books.consumption_history, changed.select(cell), cell, "left_semi")
     old, new = (
-        consumption_ledger(history, books.conform(sums_of(side, changed)), settings.ledger_key)
+        consumption_ledger(history, conformed_months(sums_of(side, changed), books.entity_displays), settings.ledger_key)
         for side in ("old", "new")
     )
     return differences(old, new, settings.ledger_key, ["totalAmount", "count"]).selectExpr(
@@ -125,5 +126,5 @@ def ledger_change_feed(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def _corrected_sums(books: Books) -> DataFrame:
-    books.compute_once("bill_feed", "entity_owners")
+    books.compute_once("bill_feed", "entity_displays")
     return materialize(sums_before_and_after(books.bills, loaded(books.bill_feed), books.settings))

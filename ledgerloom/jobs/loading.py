@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import total
-from ledgerloom.functions.dates import shift_months, utc_midnight, utc_month
+from ledgerloom.functions.dates import shift_months, utc_month, within_days
 from ledgerloom.functions.text import strip_wrappers
 from ledgerloom.plans.books import Books
 from ledgerloom.plans.companies import profile_columns
@@ -92,8 +92,7 @@ def store_bills_by_month(
     only = None
     if month:
         first = month.replace(day=1)
-        created = F.col("createdAt")
-        bills = bills.where((created >= utc_midnight(first)) & (created < utc_midnight(shift_months(first, 1))))
+        bills = bills.where(within_days("createdAt", first, shift_months(first, 1)))
         only = [first]
     stored = Warehouse(spark, out_dir).save_partitioned("bills.parquet", bills, "year_month", only)
     return stored.groupBy("year_month").agg(

@@ -20,7 +20,7 @@ from ledgerloom.functions.dates import (
     last_finished_fiscal_year,
     months_apart,
     shift_months,
-    utc_midnight,
+    within_days,
 )
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.books import Books
@@ -116,9 +116,8 @@ def company_features(books: Books, day: date) -> DataFrame:
         )
         .where(f"months_idle < {_HORIZON_MONTHS}")
     )
-    created = F.col("createdAt")
     entity_credits = (
-        books.bills.where((created >= utc_midnight(shift_months(day, -12))) & (created < utc_midnight(day)))
+        books.bills.where(within_days("createdAt", shift_months(day, -12), day))
         .groupBy("billingId")
         .agg(F.count("*").alias("bills"), F.expr("count_if(type = 'credit') AS credits"))
     )

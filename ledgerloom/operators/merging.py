@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import quoted
+from ledgerloom.functions import ColumnOrName, quoted
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
@@ -25,7 +25,7 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], count_a
     return rows.groupBy(*key).agg(*aggregates).selectExpr(*columns)
 
 
-def first_non_null(value: str, order: Sequence[str]) -> Column:
+def first_non_null(value: ColumnOrName, order: Sequence[ColumnOrName]) -> Column:
     """Aggregate: the first non-null value when a group is sorted by `order`, nulls first."""
     return F.min_by(value, F.when(F.isnotnull(value), F.struct(*order)))
 

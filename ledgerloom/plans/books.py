@@ -49,6 +49,10 @@ class Books(Inputs):
     def entity_owners(self) -> DataFrame:
         return consumption.entity_owners(self.billings, self.societies)
 
+    @cached_property
+    def entity_displays(self) -> DataFrame:
+        return consumption.entity_displays(self.billings, self.societies, self.settings)
+
     @cached_property
     def monthly_consumption(self) -> DataFrame:
         return consumption.monthly_consumption(self.bills, self.billings, self.societies, self.settings)
@@ -57,12 +61,8 @@ class Books(Inputs):
     def conformed_consumption(self) -> DataFrame:
         if "monthly_consumption" in self._stored:
             return consumption.conformed_consumption(self.monthly_consumption)
-        reportable = consumption.in_fiscal_years(consumption.current_bills(self.bills, self.settings), self.settings)
-        return self.conform(consumption.entity_months(reportable))
-
-    def conform(self, sums: DataFrame) -> DataFrame:
-        """Sums per entity id and month as current ledger rows."""
-        return consumption.conformed_consumption(consumption.label_months(sums, self.entity_owners, self.settings))
+        sums = consumption.entity_months(consumption.reportable_bills(self.bills, self.settings))
+        return consumption.conformed_months(sums, self.entity_displays)
 
     @cached_property
     def consumption_ledger(self) -> DataFrame:

@@ -4,14 +4,23 @@ Bills are by far the largest table, and one entity may hold a large share of the
 summed per entity id and month before anything is joined: only those sums are ever shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import ColumnOrName
 from ledgerloom.functions.amounts import tally, total
-from ledgerloom.functions.dates import fiscal_month_label, fiscal_range, fiscal_year_start, utc_midnight, utc_month
-from ledgerloom.functions.text import empty_to_null, replace_literals
+from ledgerloom.functions.dates import (
+    fiscal_month_label,
+    fiscal_range,
+    fiscal_year_start,
+    utc_midnight,
+    utc_month,
+    within_days,
+)
+from ledgerloom.functions.text import empty_to_null
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.merging import first_non_null
+from ledgerloom.plans.companies import display_name
 from ledgerloom.plans.entities import with_company
 from ledgerloom.schemas import MONEY_TOTAL
 from ledgerloom.settings import DEFAULTS, Settings
@@ -38,13 +47,13 @@ def current_bills(bills: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return since_cutoff(billable(bills, settings), settings)
 
 
-def in_fiscal_years(bills: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The bills of labelled fiscal years, the only ones that can reach the ledger."""
+def reportable_bills(bills: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The current bills of labelled fiscal years, the only ones that can reach the ledger."""
+    bills = current_bills(bills, settings)
     if settings.fiscal_years is None:
         return bills
     first, last = settings.fiscal_years
-    start, end = utc_midnight(fiscal_year_start(first)), utc_midnight(fiscal_year_start(last + 1))
-    return bills.where(F.col("createdAt") >= start).where(F.col("createdAt") < end)
+    return bills.where(within_days("createdAt", fiscal_year_start(first), fiscal_year_start(last + 1)))
 
 
 def entity_months(bills: DataFrame, *also_by: str) -> DataFrame:
@@ -56,34 +65,25 @@ def entity_months(bills: DataFrame, *also_by: str) -> DataFrame:
 
 def entity_owners(billings: DataFrame, societies: DataFrame) -> DataFrame:
     """The legal names and companies behind each `billingId`, with the number of `copies` that billings holds."""
-    distinct = billings.groupBy(F.col("id").alias("billingId"), "raison", "companyId").agg(F.count("*").alias("copies"))
-    return with_company(distinct, societies).withColumnRenamed("name", "societyName")
-
-
-def attribute(sums: DataFrame, owners: DataFrame) -> DataFrame:
-    """Book monthly sums under each owner of their entity id. A repeated billings row counts its bills again."""
-    return lookup(owners, sums, ["billingId"]).withColumns(
-        {
-            "totalAmount": F.expr(f"CAST(totalAmount * copies AS {MONEY_TOTAL.simpleString()})"),
-            "count": F.expr("count * copies"),
-            "month": F.month("year_month"),
-            "year": F.year("year_month"),
-        }
+    distinct = billings.groupBy(F.expr("id AS billingId"), "raison", "companyId").agg(F.expr("count(*) AS copies"))
+    return with_company(distinct, societies)
+
+
+def entity_displays(billings: DataFrame, societies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per `billingId` and legal name that can reach the ledger, the company shown and the number of `copies`."""
+    return (
+        with_company(billings, societies)
+        .where("id <> '' AND raison <> '' AND name IS NOT NULL")
+        .groupBy(F.expr("id AS billingId"), "raison")
+        .agg(*_display_company(display_name(settings)), F.expr("count(*) AS copies"))
     )
 
 
 def label_months(sums: DataFrame, owners: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Monthly sums under their company and fiscal year. Spend without a legal or company name drops out."""
-    return attribute(sums, owners.where("raison IS NOT NULL AND societyName IS NOT NULL")).select(
-        replace_literals(F.col("societyName"), settings.name_replacements).alias("societyName"),
-        "companyId",
-        "raison",
-        "year_month",
-        "month",
-        "year",
-        "billingId",
-        "totalAmount",
-        "count",
+    return _book(sums, owners.where("raison IS NOT NULL AND name IS NOT NULL")).select(
+        display_name(settings).alias("societyName"),
+        *("companyId", "raison", "year_month", "month", "year", "billingId", "totalAmount", "count"),
         fiscal_range("year_month", settings.fiscal_years).alias("range"),
     )
 
@@ -100,29 +100,50 @@ def consumption_by_type(
 ) -> DataFrame:
     """Monthly spend per bill type, under unchanged company names and including spend that has no name."""
     sums = entity_months(current_bills(bills, settings), "type")
-    return attribute(sums, entity_owners(billings, societies)).select(
-        "raison", "companyId", "billingId", "type", "year", "month", "societyName", "totalAmount", "count"
+    return _book(sums, entity_owners(billings, societies)).selectExpr(
+        "raison", "companyId", "billingId", "type", "year", "month", "name AS societyName", "totalAmount", "count"
     )
 
 
-def one_company_per_entity(monthly: DataFrame) -> DataFrame:
-    """Add up the rows of an entity that several companies share, and show the first of them by name.
+def conformed_consumption(monthly: DataFrame) -> DataFrame:
+    """One row per entity and month, with one display company and the fiscal month's label.
 
     Empty text counts as missing. Rows without legal name, entity id or fiscal year drop out.
     """
     return (
         monthly.where("raison <> '' AND billingId <> '' AND range IS NOT NULL")
-        .withColumns({name: empty_to_null(name) for name in ("societyName", "companyId")})
         .groupBy("raison", "year_month", "month", "year", "billingId", "range")
-        .agg(
-            F.min("societyName").alias("societyName"),
-            first_non_null("companyId", ["societyName", "companyId"]).alias("companyId"),
-            total("totalAmount").alias("totalAmount"),
-            tally("count").alias("count"),
-        )
+        .agg(*_display_company("societyName"), total("totalAmount").alias("totalAmount"), tally("count").alias("count"))
+        .withColumn("month_labels", fiscal_month_label(F.col("month")))
     )
 
 
-def conformed_consumption(monthly: DataFrame) -> DataFrame:
-    """One row per entity and month, with one display company and the fiscal month's label."""
-    return one_company_per_entity(monthly).withColumn("month_labels", fiscal_month_label(F.col("month")))
+def conformed_months(sums: DataFrame, displays: DataFrame) -> DataFrame:
+    """The rows of `conformed_consumption`, straight from the monthly sums of labelled fiscal years.
+
+    Which company an entity shows does not depend on the month. Settling that once per entity saves
+    regrouping the far more numerous monthly rows.
+    """
+    return _book(sums, displays).select(
+        *("raison", "year_month", "month", "year", "billingId"),
+        fiscal_range("year_month").alias("range"),
+        *("societyName", "companyId", "totalAmount", "count"),
+        fiscal_month_label(F.col("month")).alias("month_labels"),
+    )
+
+
+def _book(sums: DataFrame, entities: DataFrame) -> DataFrame:
+    """Book monthly sums under each row of their entity id. Every copy of a billings row counts its bills again."""
+    return lookup(entities, sums, ["billingId"]).selectExpr(
+        "* EXCEPT (totalAmount, count)",
+        f"CAST(totalAmount * copies AS {MONEY_TOTAL.simpleString()}) AS totalAmount",
+        "count * copies AS count",
+        "month(year_month) AS month",
+        "year(year_month) AS year",
+    )
+
+
+def _display_company(name: ColumnOrName) -> list[Column]:
+    """Aggregates: the first name and the first company id present, when a group is sorted by both."""
+    name, company = empty_to_null(name), empty_to_null("companyId")
+    return [F.min(name).alias("societyName"), first_non_null(company, [name, company]).alias("companyId")]

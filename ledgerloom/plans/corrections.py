@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import utc_month
 from ledgerloom.operators.joins import lookup
-from ledgerloom.plans.consumption import current_bills, in_fiscal_years
+from ledgerloom.plans.consumption import reportable_bills
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources.exports import latest_versions
 
@@ -30,7 +30,7 @@ def sums_before_and_after(bills: DataFrame, fed: DataFrame, settings: Settings =
         measures.append(total(F.expr(f"if({side}, price.amount, NULL)")).alias(f"{side}_amount"))
         measures.append(F.count_if(side).alias(f"{side}_count"))
     return (
-        in_fiscal_years(current_bills(versions, settings), settings)
+        reportable_bills(versions, settings)
         .groupBy("billingId", utc_month("createdAt").alias("year_month"))
         .agg(*measures, F.expr("NOT every(old AND new) AS touched"))
     )

@@ -13,13 +13,15 @@ from ledgerloom.plans.books import Books
 from ledgerloom.plans.consumption import (
     MONTHLY_KEY,
     billable,
+    conformed_months,
     current_bills,
     entity_months,
-    in_fiscal_years,
     label_months,
+    reportable_bills,
 )
 from ledgerloom.plans.ledger import consumption_ledger
 from ledgerloom.schemas import INACTIVE_ENTITY, MONEY_TOTAL
+from ledgerloom.session import run_together
 from ledgerloom.storage.keyed_table import KeyedTable, no_rows
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
@@ -45,15 +47,17 @@ def live_monthly_consumption(bills: DataFrame, books: Books, warehouse: Warehous
 
 def live_ledger(bills: DataFrame, books: Books, warehouse: Warehouse) -> StreamJob:
     """The ledger, started from the history. A month's running total replaces its stored amount."""
-    books.compute_once("entity_owners")
-    name, settings = "live/ledger", books.settings
-    sums = entity_months(in_fiscal_years(current_bills(bills, settings), settings))
-    nothing_billed = books.conform(no_rows(books.spark, sums.schema))
-    history = consumption_ledger(books.consumption_history, nothing_billed, settings.ledger_key)
-    table = KeyedTable(warehouse, name, settings.ledger_key, history.select(nothing_billed.columns).schema)
-    table.create(history)
-    writer = on_each_batch(sums, warehouse, name, lambda changed, version: table.upsert(books.conform(changed), version))
-    return StreamJob([writer], table.read)
+    name, key = "live/ledger", books.settings.ledger_key
+    schema = books.conformed_consumption.schema
+    table = KeyedTable(warehouse, name, key, schema)
+    history = consumption_ledger(books.consumption_history, no_rows(books.spark, schema), key)
+    run_together(books.spark, lambda: table.create(history), lambda: books.compute_once("entity_displays"))
+
+    def store(changed: DataFrame, version: int) -> None:
+        table.upsert(conformed_months(changed, books.entity_displays), version)
+
+    sums = entity_months(reportable_bills(bills, books.settings))
+    return StreamJob([on_each_batch(sums, warehouse, name, store)], table.read)
 
 
 def live_daily_spend(bills: DataFrame, books: Books, warehouse: Warehouse) -> StreamJob:
