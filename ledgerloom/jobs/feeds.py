@@ -16,10 +16,10 @@ from ledgerloom.plans.companies import profile_columns
 from ledgerloom.plans.consumption import conformed_months
 from ledgerloom.plans.corrections import sums_before_and_after, sums_of
 from ledgerloom.plans.ledger import consumption_ledger
-from ledgerloom.schemas import BILLS, LIVE_COMPANY
+from ledgerloom.schemas import BILLS, LIVE_COMPANY, text_record
 from ledgerloom.session import run_together
 from ledgerloom.settings import DEFAULTS, Settings
-from ledgerloom.sources.exports import latest_versions, loaded, rejected
+from ledgerloom.sources.exports import latest_versions, loaded, parse_lines, rejected
 from ledgerloom.storage.keyed_table import REMOVED, KeyedTable
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
@@ -69,7 +69,7 @@ def company_name_history(
 ) -> DataFrame:
     """Store every name a company has had with its period of validity, since a renaming splits ledger rows."""
     books = Books(spark, data_dir, settings)
-    fed = materialize(loaded(books.society_feed).select("_id", "name", "landed_at", "line_id"))
+    fed = materialize(loaded(parse_lines(books.society_export, text_record("_id", "name"))))
     observations = fed.unionByName(books.societies.select("_id", "name"), allowMissingColumns=True)
     versions = validity_periods(observations, ["_id"], "name", "landed_at", "line_id")
     return Warehouse(spark, out_dir).save("tables/company_names", versions.withColumnRenamed("_id", "societyId"))

@@ -40,9 +40,9 @@ def lookup(
 def pad_unmatched(right: DataFrame, left: DataFrame, on: Sequence[str], match_nulls: bool = False) -> DataFrame:
     """`right` plus one all-null row for each key of `left` that it lacks.
 
-    Spark cannot split the right side of a left join. A null-matching inner join with the padded table gives
-    the same rows, and can be split on both sides. Both inputs are scanned once more for their keys alone,
-    so pass stored tables rather than costly plans.
+    Spark cannot split the right side of a left join. `join_all` with the padded table gives the same rows,
+    and can be split on both sides. Both inputs are scanned once more for their keys alone, so pass
+    stored tables rather than costly plans.
     """
     if not match_nulls:
         right = right.dropna(subset=list(on))
@@ -51,6 +51,15 @@ def pad_unmatched(right: DataFrame, left: DataFrame, on: Sequence[str], match_nu
     return right.unionByName(unmatched, allowMissingColumns=True)
 
 
+def join_all(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A null-matching inner join whose result may be much larger than either input.
+
+    Both sides are always shuffled and sorted. A broadcast could leave the whole result to the few tasks of
+    the other side, and sorting spills where a hash table would run out of memory.
+    """
+    return lookup(left, right.hint("merge"), on, match_nulls=True)
+
+
 def left_join_all(left: DataFrame, right: DataFrame, on: Sequence[str], match_nulls: bool = False) -> DataFrame:
     """A left join whose keys may repeat, and be hot, on both sides."""
-    return lookup(left, pad_unmatched(right, left, on, match_nulls), on, match_nulls=True)
+    return join_all(left, pad_unmatched(right, left, on, match_nulls), on)

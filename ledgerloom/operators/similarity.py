@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import trigrams
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import join_all, lookup
 from ledgerloom.storage.scratch import materialize
 
 # Trigrams per signature, with the trigram counts of left texts that use it. Wider signatures match fewer
@@ -37,7 +37,7 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     # Trigrams after a signature's last one are all that two texts can still have in common.
     reachable = "width + least(left_rest, right_rest)"
     candidates = (
-        lookup(_signatures(texts, "left", least), _signatures(texts, "right", least), ["signature", "width"])
+        join_all(_signatures(texts, "left", least), _signatures(texts, "right", least), ["signature", "width"])
         .where(f"({reachable}) * {least.numerator + least.denominator} >= (left_size + right_size) * {least.numerator}")
         .select("left_id", "right_id")
         .distinct()

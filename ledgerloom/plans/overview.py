@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup, pad_unmatched
+from ledgerloom.operators.joins import join_all, lookup, pad_unmatched
 from ledgerloom.settings import DEFAULTS, Settings
 
 
@@ -24,7 +24,7 @@ def account_overview(
     accounts = portfolio.withColumnRenamed("societyName", "societyName_crm")
 
     attributes = lookup(pad_unmatched(accounts, spend, by_id, settings.match_null_ids), companies, by_id, "left")
-    overview = lookup(spend, attributes, by_id, match_nulls=True)
+    overview = join_all(spend, attributes, by_id)
     overview = overview.select(*dict.fromkeys(spend.columns + companies.columns + accounts.columns))
     return with_status(overview, settings.overview_status)
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import BooleanType
 
 from ledgerloom.functions.arrays import having
 from ledgerloom.functions.text import fill_null, list_to_text, map_to_text, recode, to_text
-from ledgerloom.operators.joins import lookup, pad_unmatched
+from ledgerloom.operators.joins import join_all, lookup, pad_unmatched
 from ledgerloom.plans.companies import display_name, live_companies
 from ledgerloom.settings import DEFAULTS, Settings
 
@@ -55,5 +55,5 @@ def tariff_report(rates: DataFrame, ledger: DataFrame, portfolio: DataFrame) ->
     accounts = pad_unmatched(named, rates, by_id).withColumn("company_status", fill_null("company_status", "-"))
     labelled = rates.withColumn("full", recode(F.col("full"), FULL_CREDIT_LABELS))
 
-    report = lookup(spend, lookup(accounts, labelled, by_id), by_name)
+    report = join_all(spend, lookup(accounts, labelled, by_id), by_name)
     return report.select(*dict.fromkeys(rates.columns + spend.columns + accounts.columns))

@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.documents import field_path, is_object, with_document
+from ledgerloom.functions import quoted
+from ledgerloom.functions.documents import is_object, with_document
 
 
 def judge_pages(pages: DataFrame) -> DataFrame:
@@ -31,16 +32,14 @@ def organizations(pages: DataFrame, field_keys: Mapping[str, str]) -> DataFrame:
 
     `account` is the name inside the account manager's object. Absent fields are null.
     """
-    paths = {name: field_path(key) for name, key in field_keys.items()}
-    paths["account"] = field_path("name", root=paths["account"])
-    origin = ["page_id", "fetched_at"]
+    kinds = {key: "struct<name: string>" if name == "account" else "string" for name, key in field_keys.items()}
+    schema = ", ".join(f"{quoted(key)}: {kind}" for key, kind in kinds.items())
+    listed = F.posexplode(F.try_variant_get("document", "$.data", f"array<struct<{schema}>>"))
+    fields = (f"organization.{quoted(key)} AS {name}" for name, key in field_keys.items())
     return (
-        judge_pages(pages)
-        .select(*origin, F.posexplode_outer("organizations").alias("position", "organization"))
-        .where("position IS NOT NULL")
-        .select(
-            *origin,
-            "position",
-            *(F.try_variant_get("organization", path, "string").alias(name) for name, path in paths.items()),
-        )
+        with_document(pages, "body")
+        .select("page_id", "fetched_at", listed.alias("position", "organization"))
+        .where("organization IS NOT NULL")
+        .selectExpr("page_id", "fetched_at", "position", *fields)
+        .withColumn("account", F.expr("account.name"))
     )

@@ -10,25 +10,26 @@ from ledgerloom.operators.merging import keep_last
 DELIVERY_ORDER = ("landed_at", "line_id")
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add a `verdict` to each `line`, and its `document` if it loads.
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add to each `line` a `verdict` and, if that is `loaded`, the typed fields of `schema`.
 
     A line is `unreadable` unless it is one complete JSON object, and `no_id` without a sound `_id.$oid`.
+    Only lines that do not load keep their text.
     """
-    verdict = (
-        F.when(F.isnull("document"), "unreadable")
-        .when(wrapped_id("document", field_path("_id")).isNull(), "no_id")
-        .otherwise("loaded")
-    )
-    judged = with_document(lines, "line").withColumn("verdict", verdict)
-    return judged.withColumn("document", F.expr("if(verdict = 'loaded', document, NULL)"))
-
-
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add a `verdict` and the typed fields of `schema`. A line keeps its text only if it does not load."""
-    text = F.expr("if(verdict = 'loaded', NULL, line) AS line")
+    verdict = F.expr("if(document IS NULL, 'unreadable', 'no_id')")
+    identified = wrapped_id("document", field_path("_id")).isNotNull()
+    fields = F.when(identified, F.struct(*decode_fields("document", schema, source="line")))
+    # A generator decodes each line once whatever filters follow, and keeps Spark's size estimate at that of the
+    # input; a plain projection would shrink it manyfold and invite a broadcast of the whole feed.
+    decoded = F.inline(F.array(F.struct(verdict.alias("fault"), fields.alias("fields"))))
     delivery = [name for name in lines.columns if name != "line"]
-    return judge_lines(lines).select(*delivery, "verdict", text, *decode_fields("document", schema, source="line"))
+    return (
+        with_document(lines, "line")
+        .select(*lines.columns, decoded)
+        .selectExpr(
+            *delivery, "if(fields IS NULL, fault, 'loaded') AS verdict", "if(fields IS NULL, line, NULL) AS line", "fields.*"
+        )
+    )
 
 
 def loaded(parsed: DataFrame) -> DataFrame:
@@ -36,9 +37,9 @@ def loaded(parsed: DataFrame) -> DataFrame:
     return parsed.where("verdict = 'loaded'").drop("verdict", "line")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(parsed: DataFrame) -> DataFrame:
     """The lines that did not load, with their text and verdict."""
-    return judged.where("verdict <> 'loaded'").select("line_id", "landed_at", "verdict", "line")
+    return parsed.where("verdict <> 'loaded'").select("line_id", "landed_at", "verdict", "line")
 
 
 def latest_versions(documents: DataFrame) -> DataFrame:

@@ -9,4 +9,6 @@ SELECT page_id, fetched_at, (place - 1)::INTEGER AS "position",
        organization ->> 'cf_awarde' AS awarde,
        organization ->> '$.cf_account.name' AS account,
        organization ->> 'cf_churn' AS churn
-FROM (SELECT page_id, fetched_at, unnest(listed) AS organization, generate_subscripts(listed, 1) AS place FROM parsed_pages)
+FROM (SELECT page_id, fetched_at, unnest(elements) AS organization, generate_subscripts(elements, 1) AS place
+      FROM parsed_pages)
+WHERE json_type(organization) = 'OBJECT'

@@ -4,5 +4,6 @@ WITH documents AS (
 SELECT page_id, fetched_at, body,
        CASE WHEN doc IS NULL THEN 'unreadable' WHEN json_type(doc, '$.data') = 'ARRAY' THEN 'ok' ELSE 'no_data' END
            AS verdict,
-       [element FOR element IN json_extract(doc, '$.data[*]') IF json_type(element) = 'OBJECT'] AS listed
+       json_extract(doc, '$.data[*]') AS elements,
+       [element FOR element IN elements IF json_type(element) = 'OBJECT'] AS listed
 FROM documents

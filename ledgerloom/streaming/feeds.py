@@ -30,7 +30,8 @@ def live_bill_versions(lines: DataFrame, books: Books, warehouse: Warehouse) ->
     name = "live/bill_versions"
     winners = _winning_bills(lines)
     table = KeyedTable(warehouse, name, ["_id"], winners.schema)
-    quarantine = appending(exports.rejected(exports.judge_lines(lines)), warehouse, "quarantine/live_bill_versions")
+    unloadable = exports.rejected(exports.parse_lines(lines, schemas.text_record("_id")))
+    quarantine = appending(unloadable, warehouse, "quarantine/live_bill_versions")
     return StreamJob([on_each_batch(winners, warehouse, name, table.upsert), quarantine], table.read)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerloom.storage.scratch import scratch_folder
 from ledgerloom.storage.warehouse import Warehouse
 
 
@@ -46,14 +47,13 @@ def on_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], None], mode: str = "update"
 ) -> DataStreamWriter:
     """Hand each batch's rows to `store`, with a version number from 1 that a repeated batch repeats."""
+    folder = f"{scratch_folder(warehouse.spark)}/batch"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        try:
-            # Spark commits a batch's state only when all its rows are read, which `store` need not do.
-            if batch.persist().count():
-                store(batch, batch_id + 1)
-        finally:
-            batch.unpersist()
+        # State is committed by reading a batch in full, once. After that `store` may read the copy as it likes,
+        # and with adaptive execution, which is off inside stateful streams.
+        batch.write.mode("overwrite").parquet(folder)
+        store(warehouse.spark.read.schema(batch.schema).parquet(folder), batch_id + 1)
 
     return _with_progress(stream, warehouse, name).outputMode(mode).foreachBatch(handle)
 
