@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import fiscal_month_index
 from ledgerloom.plans.books import Books
+from ledgerloom.session import run_together
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
@@ -16,6 +19,7 @@ from ledgerloom.storage.warehouse import Warehouse
 SEGMENTS = "models/segments/profiles"
 
 _MONTHS = range(12)
+_STARTS = 3
 
 
 def seasonal_segments(
@@ -54,9 +58,13 @@ def billing_profiles(conformed: DataFrame, min_bills: int) -> DataFrame:
 
 
 def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
-    """Add each `profile`'s k-means `segment`. With few distinct profiles there are fewer segments."""
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
+    """Add each `profile`'s k-means `segment`. With no more distinct profiles than segments, each is its own."""
+    distinct = sorted(row.profile for row in profiles.select("profile").distinct().take(segments + 1))
+    if len(distinct) <= segments:
+        known = F.lit(distinct).cast("array<array<double>>")
+        return profiles.withColumn("segment", (F.array_position(known, F.col("profile")) - 1).cast("int"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=segments, seed=1, tol=1e-3, maxIter=50, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # k-means can settle in a poor local optimum, so the best of a few starts is kept.
+    starts = (KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment") for seed in range(_STARTS))
+    models = run_together(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

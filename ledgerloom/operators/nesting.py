@@ -12,7 +12,7 @@ def id_pages(rows: DataFrame, key: str, identifier: str, page_span: int = 1 << 2
     No list exceeds `page_span` elements and a hot key's pages spread over many tasks, so this form suits
     groups of any size.
     """
-    page = F.expr(f"{identifier} DIV {page_span}").alias("page")
+    page = F.expr(f"({identifier} - pmod({identifier}, {page_span})) DIV {page_span}").alias("page")
     return rows.groupBy(key, page).agg(F.sort_array(F.collect_list(identifier)).alias("ids"))
 
 

@@ -37,9 +37,8 @@ def running_sums(
     carried = {name: F.coalesce(F.sum(F.sum(value)).over(earlier), F.lit(0)) for name, value in sums.items()}
     carried |= {name: F.sum(F.sum(value)).over(whole) for name, value in totals.items()}
     so_far = _within_slice(group, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _carry(sliced, group, carried).withColumns(
-        {name: F.col(name) + F.coalesce(F.sum(value).over(so_far), F.lit(0)) for name, value in sums.items()}
-    )
+    running = {name: F.col(name) + F.coalesce(F.sum(value).over(so_far), F.lit(0)) for name, value in sums.items()}
+    return _carry(sliced, group, carried).withColumns(running).drop(_SLICE)
 
 
 def validity_periods(

@@ -17,7 +17,7 @@ from ledgerloom.functions.text import fill_null
 from ledgerloom.operators.ordered import running_sums
 
 _POSITION = ["file", "block", "row"]
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ledgerloom.storage.scratch import scratch_folder
@@ -22,19 +23,21 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
-        queries = []
-        try:
-            queries.extend(writer.trigger(availableNow=True).start() for writer in self.writers)
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        self._run(availableNow=True)
         return self.result()
 
-    def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
-        """Keep running, and look for new files at every interval."""
-        return [writer.trigger(processingTime=interval).start() for writer in self.writers]
+    def keep_running(self, interval: str = "1 minute") -> None:
+        """Look for new files at every interval, until the queries are stopped or one of them fails."""
+        self._run(processingTime=interval)
+
+    def _run(self, **trigger: bool | str) -> None:
+        with ExitStack() as cleanup:
+            running = []
+            for writer in self.writers:
+                running.append(writer.trigger(**trigger).start())
+                cleanup.callback(running[-1].stop)
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
 
 
 def arriving_files(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
