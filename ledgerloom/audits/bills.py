@@ -9,10 +9,11 @@ from ledgerloom.functions.amounts import from_cents, tally, to_cents, total
 from ledgerloom.functions.dates import fiscal_range, utc_midnight, utc_month
 from ledgerloom.functions.ids import object_id
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.medians import lower_medians
+from ledgerloom.operators.medians import median_brackets, settle_medians
 from ledgerloom.plans.books import Books
 from ledgerloom.plans.consumption import billable, current_bills
 from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.storage.scratch import materialize
 
 # Bill types that charge a client, as opposed to credits.
 CHARGE_TYPES = ("receipt", "unitary")
@@ -77,7 +78,10 @@ def _with_entity_gap(sums: DataFrame, billings: DataFrame, societies: DataFrame)
     entities = (
         lookup(billings.withColumn("societyId", object_id("companyId")), companies, ["societyId"], "left")
         .groupBy(F.col("id").alias("billingId"))
-        .agg(F.count("known").alias("owned"), F.expr("count_if(name IS NOT NULL AND raison <> '' AND id <> '') AS usable"))
+        .agg(
+            F.count("known").alias("owned"),
+            F.expr("count_if(name IS NOT NULL AND raison <> '' AND id <> '') AS usable"),
+        )
     )
     gap = "CASE WHEN owned IS NULL THEN 'no_entity' WHEN owned = 0 THEN 'no_company' WHEN usable = 0 THEN 'no_name' END"
     return lookup(sums, entities, ["billingId"], "left").withColumn("gap", F.expr(gap))
@@ -91,17 +95,16 @@ def duplicate_bills(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def find_copies(bills: DataFrame) -> DataFrame:
     """Bills equal in entity, type, time and amount to one with a smaller id.
 
-    Each copy is matched with its group's smallest id only, so the work is linear in the number of copies.
+    Counting 8-byte digests first singles out the few bills worth comparing in full. Each copy is then matched
+    with its group's smallest id only, so the work is linear in the number of copies.
     """
     content = ["billingId", "type", "createdAt", "amount"]
     complete = bills.select("_id", "billingId", "type", "createdAt", "price.amount").dropna()
-    originals = (
-        complete.groupBy(content)
-        .agg(F.min("_id").alias("original_id"), F.count("*").alias("submissions"))
-        .where("submissions > 1")
-        .drop("submissions")
-    )
-    return lookup(complete, originals, content).where("_id <> original_id")
+    digested = complete.withColumn("digest", F.xxhash64(*content))
+    repeated = materialize(digested.groupBy("digest").count().where("count > 1").drop("count"))
+    suspects = materialize(lookup(digested, repeated, ["digest"]).drop("digest"))
+    originals = suspects.groupBy(content).agg(F.min("_id").alias("original_id"))
+    return lookup(suspects, originals, content).where("_id <> original_id")
 
 
 def unusual_bills(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -114,8 +117,17 @@ def find_outliers(bills: DataFrame, factor: int = 10, min_bills: int = 20) -> Da
     charges = (
         bills.where(F.col("type").isin(*CHARGE_TYPES))
         .where("billingId IS NOT NULL AND price.amount > 0")
-        .select("_id", "billingId", "createdAt", "price.amount")
+        .select("_id", "billingId", "createdAt", "price.amount", to_cents(F.col("price.amount")).alias("value"))
+    )
+    # A rough median rules out most entities and bills, so the exact one is settled on what little is left.
+    least_outlier = F.col("low").cast("decimal(20,0)") * factor
+    brackets = materialize(
+        median_brackets(charges, "billingId").where((F.col("size") >= min_bills) & (F.col("largest") > least_outlier))
+    )
+    relevant = F.expr("value BETWEEN low AND high") | (F.col("value") > least_outlier)
+    remaining = materialize(lookup(charges, brackets, ["billingId"]).where(relevant).select(charges.columns))
+    return (
+        lookup(remaining, settle_medians(remaining, brackets, "billingId"), ["billingId"])
+        .select("_id", "billingId", "createdAt", "amount", from_cents(F.col("median")).alias("median_amount"))
+        .where(F.col("amount") > F.col("median_amount") * factor)
     )
-    medians = lower_medians(charges.withColumn("cents", to_cents(F.col("amount"))), "billingId", "cents", min_bills)
-    usual = medians.select("billingId", from_cents(F.col("median")).alias("median_amount"))
-    return lookup(charges, usual, ["billingId"]).where(F.col("amount") > F.col("median_amount") * factor)

@@ -12,7 +12,7 @@ from ledgerloom.functions.documents import has_field, value_kind, with_document
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.books import Books
 from ledgerloom.settings import DEFAULTS, Settings
-from ledgerloom.sources.crm import judge_pages, rejected_pages
+from ledgerloom.sources.crm import check_pages, rejected_pages
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ from ledgerloom.storage.warehouse import Warehouse
 def crm_page_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Judge each CRM page, count its organizations and those that lack a field, and spot repeated pages.
+    """Check each CRM page, count its organizations and those that lack a field, and spot repeated pages.
 
     Pages that are not `ok` are quarantined. Only the account manager is an optional field.
     """
@@ -31,7 +31,7 @@ def crm_page_validation(
 
     # Pages are compared by digest, so their bodies are never shuffled.
     pages = materialize(
-        judge_pages(Books(spark, data_dir, settings).crm_pages).select(
+        check_pages(Books(spark, data_dir, settings).crm_pages).select(
             "page_id",
             "fetched_at",
             "verdict",
@@ -61,12 +61,11 @@ def export_field_profile(spark: SparkSession, data_dir: str, settings: Settings
 
 def profile_fields(lines: DataFrame) -> DataFrame:
     """Per `source`, field and kind of value, the number and share of readable lines that have it."""
-    fields = F.posexplode_outer(F.try_variant_get("document", "$", "map<string, variant>"))
     # Each line is also counted once, at its first field, so that one parse yields the totals too.
     counts = materialize(
-        with_document(lines, "line")
+        with_document(lines, "line", "map<string, variant>")
         .where("document IS NOT NULL")
-        .select("source", fields.alias("place", "field", "value"))
+        .select("source", F.posexplode_outer("document").alias("place", "field", "value"))
         .groupBy("source", "field", value_kind("value").alias("kind"))
         .agg(F.count("*").alias("line_count"), F.expr("count_if(coalesce(place, 0) = 0) AS lines_begun"))
     )

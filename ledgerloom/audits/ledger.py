@@ -65,14 +65,14 @@ def ledger_restatements(spark: SparkSession, data_dir: str, settings: Settings =
 
 def ledger_by_entity_key(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ledger merged on entity and month alone, so that renamed or moved companies are counted once."""
-    return Books(spark, data_dir, replace(settings, ledger_key=ENTITY_MONTH_KEY)).consumption_ledger
+    return Books(spark, data_dir, replace(settings, ledger_key=ENTITY_MONTH_KEY)).recomputed_ledger
 
 
 def ledger_double_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the entity months that the ledger holds more than once, and the amount in excess."""
     books = Books(spark, data_dir, settings)
     lines = winning_lines(books.consumption_history, books.conformed_consumption, settings.ledger_key)
-    kept = F.coalesce(F.max_by("totalAmount", F.struct(*PRECEDENCE)), F.lit(0))
+    kept = F.expr("coalesce(max(if(is_current, totalAmount, NULL)), max_by(totalAmount, row_ord), 0)")
     return (
         lines.dropna(subset=list(ENTITY_MONTH_KEY))
         .groupBy(*ENTITY_MONTH_KEY)
@@ -111,7 +111,8 @@ def overview_fanout_audit(spark: SparkSession, data_dir: str, settings: Settings
 def tariff_missed_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the spend that the tariff report omits because it was booked under another spelling or name."""
     books = Books(spark, data_dir, settings)
-    booked = books.consumption_ledger.groupBy(F.expr("companyId AS societyId"), F.expr("societyName AS ledger_name")).agg(
+    ledger = books.consumption_ledger.withColumnsRenamed({"companyId": "societyId", "societyName": "ledger_name"})
+    booked = ledger.groupBy("societyId", "ledger_name").agg(
         F.count("*").alias("row_count"),
         total("totalAmount").alias("total_amount"),
         F.min("year_month").alias("first_month"),

@@ -10,7 +10,8 @@ WITH collection AS (
 ), paired AS (
     SELECT societyId, entity_id, c, e FROM collection c JOIN embedded e USING (societyId, entity_id)
 )
-SELECT societyId, entity_id, 'only_collection' AS problem FROM collection ANTI JOIN embedded USING (societyId, entity_id)
+SELECT societyId, entity_id, 'only_collection' AS problem
+FROM collection ANTI JOIN embedded USING (societyId, entity_id)
 UNION ALL SELECT societyId, entity_id, 'only_embedded' FROM embedded ANTI JOIN collection USING (societyId, entity_id)
 UNION ALL SELECT societyId, entity_id, 'raison' FROM paired WHERE c.raison IS DISTINCT FROM e.raison
 UNION ALL SELECT societyId, entity_id, 'address' FROM paired WHERE c.address IS DISTINCT FROM e.address

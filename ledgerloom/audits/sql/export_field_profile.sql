@@ -1,6 +1,7 @@
 WITH taken AS (
     SELECT source, line, count(*) OVER (PARTITION BY source) AS lines
-    FROM (SELECT 'bill_export' AS source, line FROM bill_export UNION ALL SELECT 'society_export', line FROM society_export)
+    FROM (SELECT 'bill_export' AS source, line FROM bill_export
+          UNION ALL SELECT 'society_export', line FROM society_export)
     WHERE json_valid(line) AND regexp_matches(line, '^\s*\{')
 ), fields AS (
     SELECT source, lines, line, unnest(list_distinct(json_keys(line))) AS field FROM taken

@@ -10,5 +10,6 @@ UNION ALL SELECT row_ord, 'not_month_start' FROM dated WHERE day(year_month) <>
 UNION ALL SELECT row_ord, 'wrong_month' FROM dated
           WHERE month IS DISTINCT FROM month(year_month) OR year IS DISTINCT FROM year(year_month)
 UNION ALL SELECT row_ord, 'wrong_range' FROM dated
-          WHERE "range" IS DISTINCT FROM year(year_month - INTERVAL 9 MONTH) || '-' || year(year_month + INTERVAL 3 MONTH)
+          WHERE "range" IS DISTINCT FROM
+                year(year_month - INTERVAL 9 MONTH) || '-' || year(year_month + INTERVAL 3 MONTH)
 UNION ALL SELECT row_ord, 'wrong_label' FROM dated WHERE month_labels IS DISTINCT FROM label

@@ -40,7 +40,8 @@ def company_settings(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def company_pack_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The names of all packs that each company bought, as a JSON list. Packs without a name are skipped."""
-    return _per_company(Books(spark, data_dir, settings), packs=F.to_json(F.array_compact("settings.subscriptions.name")))
+    names = F.array_compact("settings.subscriptions.name")
+    return _per_company(Books(spark, data_dir, settings), packs=F.to_json(names))
 
 
 def company_first_packs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,8 +52,8 @@ def company_first_packs(spark: SparkSession, data_dir: str, settings: Settings =
 
 def company_fare_code_airlines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many of each company's airline codes are fare codes, and with which airlines."""
-    fares = having("settings.flight.sabre", "type", FARE_CODE)
-    return _per_company(Books(spark, data_dir, settings), codes=F.array_size(fares), airlines=list_to_text(fares["vendor"]))
+    vendors = having("settings.flight.sabre", "type", FARE_CODE)["vendor"]
+    return _per_company(Books(spark, data_dir, settings), codes=F.array_size(vendors), airlines=list_to_text(vendors))
 
 
 def company_fare_codes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

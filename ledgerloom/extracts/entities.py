@@ -34,7 +34,7 @@ def entities_with_companies(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def entities_with_sales_contacts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each entity with its live company's attributes. Where both have a field, such as `status`, the entity's counts."""
+    """Each entity with its live company's attributes. Of a field that both have, the entity's counts."""
     books = Books(spark, data_dir, settings)
     entities = books.billings.drop("address").withColumn("societyId", object_id("companyId"))
     return keep_first_of_each_name(lookup(entities, books.company_base, ["societyId"]))

@@ -20,8 +20,8 @@ def crm_organizations(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def crm_status_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each organization's status code beside its label. An unknown code is its own label."""
-    code = F.col("company_status")
-    return _per_organization(crm_organizations(spark, data_dir, settings), code=code, label=decode_status(code, settings))
+    listed, code = crm_organizations(spark, data_dir, settings), F.col("company_status")
+    return _per_organization(listed, code=code, label=decode_status(code, settings))
 
 
 def crm_golive_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,7 +45,7 @@ def warning_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def legacy_flight_lists(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The airline lists of the old rate files, as dumped and as flat text."""
     records = accepted_records(Books(spark, data_dir, settings).supplied_report("rates"))
-    return records.select("line_id", F.col("flights").alias("dumped"), strip_wrappers("flights", "[", "]").alias("flat"))
+    return records.select("line_id", F.expr("flights AS dumped"), strip_wrappers("flights", "[", "]").alias("flat"))
 
 
 def _per_organization(listed: DataFrame, **columns: Column) -> DataFrame:

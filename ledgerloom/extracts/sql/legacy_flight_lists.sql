@@ -1,4 +1,5 @@
 -- uses: supplied_records
-SELECT line_id, cell['flights'] AS dumped, replace(regexp_replace(cell['flights'], '^\[|\]$', '', 'g'), '''', '') AS flat
+SELECT line_id, cell['flights'] AS dumped,
+       replace(regexp_replace(cell['flights'], '^\[|\]$', '', 'g'), '''', '') AS flat
 FROM supplied_records
 WHERE report = 'rates' AND accepted

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import ColumnOrName
 from ledgerloom.schemas import MONEY, MONEY_TOTAL
 
-_DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+_DIGITS = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_PLAIN_NUMBER = rf"\A *{_DIGITS} *\z"
+_WITH_EXPONENT = rf"\A *{_DIGITS}[eE][+-]?[0-9]++ *\z"
 
 
 def total(amount: ColumnOrName) -> Column:
@@ -24,9 +26,10 @@ def to_amount(text: ColumnOrName) -> Column:
 
     Anything else is null: decimal commas, currency signs, `nan`, and numbers too large for money.
     """
-    size = F.abs(F.when(F.rlike(text, F.lit(_DECIMAL_NUMBER)), F.trim(text)).try_cast("double"))
     # Extreme exponents are settled on the double; as decimals they would expand to millions of digits.
-    return F.when(size < 1e-3, "0").when(size < 1e17, F.trim(text)).try_cast(MONEY.simpleString())
+    size = F.abs(F.when(F.rlike(text, F.lit(_WITH_EXPONENT)), F.trim(text)).try_cast("double"))
+    plain = F.rlike(text, F.lit(_PLAIN_NUMBER))
+    return F.when(plain | size.between(1e-3, 1e17), F.trim(text)).when(size < 1e-3, "0").try_cast(MONEY.simpleString())
 
 
 def to_cents(amount: Column) -> Column:

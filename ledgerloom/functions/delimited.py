@@ -54,8 +54,7 @@ def split_record(line: ColumnOrName, separator: str) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inner).otherwise(cell)
+    return F.replace(F.regexp_replace(cell, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 
 
 def parse_cell(cell: Column, kind: DataType) -> Column:

@@ -20,132 +20,120 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from ledgerloom.functions import ColumnOrName
+from ledgerloom.functions import ColumnOrName, quoted
 from ledgerloom.functions.amounts import to_amount
 from ledgerloom.functions.ids import object_id
+from ledgerloom.functions.text import recode
 
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 # Unix milliseconds of the first and last instant of the years 1 to 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add `document`: the column `text` parsed, or null unless it is exactly one complete JSON object.
+def with_document(rows: DataFrame, text: str, shape: str) -> DataFrame:
+    """Add `document`: the column `text` as the type `shape`, or null unless it is exactly one JSON object.
 
-    A field named twice is valid JSON and the last value counts. Spark offers that only as a session
-    setting, which is turned on here.
+    Parts that do not fit the shape are null. A field named twice is valid JSON and the last value counts;
+    Spark offers that only as a session setting, which is turned on here.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever follows the first value. The text is therefore put in a list, ahead of a
     # seal, and the seal comes out second only if the text was one whole value.
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.when(F.rlike(text, F.lit(r"\A\s*\{")), F.try_parse_json(sealed))
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     whole = F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "bigint") == seal)
     # Coming out of a generator, the parse is not repeated inside each filter on the document.
-    document = F.explode_outer(F.transform(whole, lambda pair: F.try_variant_get(pair, "$[0]", "variant")))
+    document = F.explode_outer(F.transform(whole, lambda pair: F.try_variant_get(pair, "$[0]", shape)))
     return rows.withColumn("document", document)
 
 
-def field_path(*names: str, root: str = "$") -> str:
-    """The JSON path through the given field names."""
-    return root + "".join(f"['{name}']" for name in names)
-
-
-def is_object(value: ColumnOrName, path: str = "$") -> Column:
-    """Whether there is a JSON object at `path`."""
-    return F.isnotnull(F.try_variant_get(value, path, "struct<_: boolean>"))
+def is_object(value: ColumnOrName) -> Column:
+    """Whether a VARIANT is a JSON object."""
+    return F.isnotnull(F.try_variant_get(value, "$", "struct<_: boolean>"))
 
 
 def has_field(value: ColumnOrName, name: str) -> Column:
-    """Whether an object names a field, be its value null."""
-    return F.isnotnull(F.try_variant_get(value, field_path(name), "variant"))
+    """Whether a VARIANT is an object that names a field, be its value null."""
+    return F.isnotnull(F.try_variant_get(value, f"$['{name}']", "variant"))
 
 
 def value_kind(value: ColumnOrName) -> Column:
-    """The JSON kind of a value: null, boolean, number, string, array or object."""
+    """The JSON kind of a VARIANT: null, boolean, number, string, array or object."""
     sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
     kinds = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
-    table = F.create_map(*(F.lit(part) for pair in kinds.items() for part in pair))
-    return F.coalesce(F.try_element_at(table, sql_type), F.lit("number"))
-
+    return recode(sql_type, kinds, otherwise=F.lit("number"))
 
-def wrapped_id(value: ColumnOrName, path: str) -> Column:
-    """The canonical id inside an `{"$oid": ...}` wrapper; null for any other form."""
-    return object_id(_text(value, field_path("$oid", root=path)))
 
+def shape_of(kind: DataType) -> str:
+    """The shape to parse a value of this type into, for `decode` to finish.
 
-def decode(value: ColumnOrName, kind: DataType, path: str = "$", source: ColumnOrName | None = None) -> Column:
-    """The part of a document at `path` as the given type. Whatever is absent or does not fit is null.
-
-    A VARIANT sorts the keys of objects. Pass the document's text as `source` to get maps in stored order.
+    Text is taken as bytes, because any JSON value can be cast to a string but only text to bytes. Other
+    single values, and ids, can come in several forms and stay VARIANT.
     """
     if isinstance(kind, StructType):
-        return F.when(is_object(value, path), F.struct(*decode_fields(value, kind, path, source)))
+        shapes = {field.name: "variant" if field.name == "_id" else shape_of(field.dataType) for field in kind}
+        return "struct<" + ", ".join(f"{quoted(name)}: {shape}" for name, shape in shapes.items()) + ">"
     if isinstance(kind, ArrayType):
-        elements = F.try_variant_get(value, path, "array<variant>")
-        return F.transform(elements, lambda element: decode(element, kind.elementType))
+        return f"array<{shape_of(kind.elementType)}>"
     if isinstance(kind, MapType):
-        return _map(value, kind, path, source)
-    if isinstance(kind, StringType):
-        return _text(value, path)
-    if isinstance(kind, BooleanType):
-        return _scalar(value, path, "BOOLEAN", "boolean")
-    if isinstance(kind, IntegralType):
-        return _scalar(value, path, "BIGINT", kind.simpleString())
-    if isinstance(kind, DecimalType):
-        return _amount(value, kind, path)
-    if isinstance(kind, TimestampType):
-        return _instant(value, field_path("$date", root=path))
-    raise TypeError(f"documents hold no values of type {kind.simpleString()}")
-
+        return f"map<string, {shape_of(kind.valueType)}>"
+    return "binary" if isinstance(kind, StringType) else "variant"
 
-def decode_fields(
-    value: ColumnOrName, schema: StructType, path: str = "$", source: ColumnOrName | None = None
-) -> list[Column]:
-    """One named column per field of `schema`. Fields called `_id` may be wrapped ids or plain text."""
-    columns = []
-    for field in schema:
-        inner = field_path(field.name, root=path)
-        column = decode(value, field.dataType, inner, source)
-        if field.name == "_id":
-            column = F.coalesce(wrapped_id(value, inner), column)
-        columns.append(column.alias(field.name))
-    return columns
 
+def decode(raw: Column, kind: DataType, source: ColumnOrName | None = None, path: str = "$") -> Column:
+    """A value parsed into `shape_of(kind)` as that type. Whatever does not fit is null.
 
-def _sql_type(value: ColumnOrName, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    Fields called `_id` may be wrapped ids or plain text. Parsing sorts the keys of objects; pass the
+    document's text as `source` to get maps back in stored order.
+    """
+    if isinstance(kind, StructType):
+        fields = (
+            F.coalesce(wrapped_id(raw["_id"]), _text(raw["_id"])).alias("_id")
+            if field.name == "_id"
+            else decode(raw[field.name], field.dataType, source, f"{path}['{field.name}']").alias(field.name)
+            for field in kind
+        )
+        return F.when(raw.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(raw, lambda element: decode(element, kind.elementType))
+    if isinstance(kind, MapType):
+        keys = F.map_keys(raw)
+        if source is not None:
+            as_written = F.json_object_keys(F.get_json_object(source, path))
+            keys = F.coalesce(F.array_union(F.array_intersect(as_written, keys), keys), keys)
+        return F.map_from_entries(F.transform(keys, lambda key: F.struct(key, decode(raw[key], kind.valueType))))
+    return _decode_single(raw, kind)
 
 
-def _scalar(value: ColumnOrName, path: str, stored_as: str, wanted: str) -> Column:
-    return F.when(_sql_type(value, path) == stored_as, F.try_variant_get(value, path, wanted))
+def wrapped_id(value: ColumnOrName) -> Column:
+    """The canonical id inside an `{"$oid": ...}` wrapper; null for any other VARIANT."""
+    return object_id(_text(value, "$.$oid"))
 
 
-def _text(value: ColumnOrName, path: str) -> Column:
-    return _scalar(value, path, "STRING", "string")
+def _decode_single(raw: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType):
+        return raw.cast("string")
+    if isinstance(kind, TimestampType):
+        return _instant(raw)
+    stored_as, converted = F.schema_of_variant(raw), raw.try_cast(kind.simpleString())
+    if isinstance(kind, BooleanType):
+        return F.when(stored_as == "BOOLEAN", converted)
+    if isinstance(kind, IntegralType):
+        return F.when(stored_as == "BIGINT", converted)
+    if isinstance(kind, DecimalType):
+        wrapped = to_amount(F.try_variant_get(raw, "$.$numberDecimal", "string"))
+        return F.when(is_object(raw), wrapped).when(~stored_as.isin("STRING", "BOOLEAN"), converted)
+    raise TypeError(f"documents hold no values of type {kind.simpleString()}")
 
 
-def _amount(value: ColumnOrName, kind: DecimalType, path: str) -> Column:
-    number = F.when(
-        ~_sql_type(value, path).isin("STRING", "BOOLEAN"), F.try_variant_get(value, path, kind.simpleString())
-    )
-    return F.coalesce(number, to_amount(F.try_variant_get(value, field_path("$numberDecimal", root=path), "string")))
+def _text(value: ColumnOrName, path: str = "$") -> Column:
+    return F.try_variant_get(value, path, "binary").cast("string")
 
 
-def _instant(value: ColumnOrName, path: str) -> Column:
-    text = F.try_variant_get(value, path, "string")
+def _instant(value: Column) -> Column:
+    text = _text(value, "$.$date")
     # Spark reads a zone only after the seconds, which ISO 8601 may leave out.
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    spelled = F.when(text.rlike(_ISO_INSTANT) & ~text.startswith("0000"), with_seconds.try_cast("timestamp"))
-    millis = F.try_variant_get(value, field_path("$numberLong", root=path), "string").try_cast("bigint")
-    return F.coalesce(spelled, F.timestamp_millis(F.when(millis.between(*_MILLIS_RANGE), millis)))
-
-
-def _map(value: ColumnOrName, kind: MapType, path: str, source: ColumnOrName | None) -> Column:
-    entries = F.try_variant_get(value, path, "map<string, variant>")
-    keys = F.map_keys(entries)
-    if source is not None:
-        as_written = F.json_object_keys(F.get_json_object(source, path))
-        keys = F.coalesce(F.array_union(F.array_intersect(as_written, keys), keys), keys)
-    return F.map_from_arrays(keys, F.transform(keys, lambda key: decode(entries[key], kind.valueType)))
+    spelled = F.coalesce(text.try_cast("timestamp_ltz"), with_seconds.try_cast("timestamp_ltz"))
+    millis = F.try_variant_get(value, "$.$date.$numberLong", "string").try_cast("bigint")
+    return F.when(text.rlike(_ISO_INSTANT), spelled).when(millis.between(*_MILLIS_RANGE), F.timestamp_millis(millis))

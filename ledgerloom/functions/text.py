@@ -20,12 +20,10 @@ def replace_literals(text: Column, replacements: Mapping[str, str]) -> Column:
     return text
 
 
-def recode(text: Column, replacements: Mapping[str, str]) -> Column:
-    """Replace whole values; those not listed pass through."""
-    if not replacements:
-        return text
-    table = F.create_map(*(F.lit(part) for pair in replacements.items() for part in pair))
-    return F.coalesce(F.try_element_at(table, text), text)
+def recode(text: Column, replacements: Mapping[str, str], otherwise: Column | None = None) -> Column:
+    """Replace whole values. Those not listed become `otherwise`, or pass through without it."""
+    table = F.create_map(*(F.lit(part) for pair in replacements.items() for part in pair)).cast("map<string, string>")
+    return F.coalesce(F.try_element_at(table, text), text if otherwise is None else otherwise)
 
 
 def fill_null(text: ColumnOrName, placeholder: str = "") -> Column:

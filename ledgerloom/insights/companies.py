@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.arrays import having
 from ledgerloom.functions.dates import last_finished_fiscal_year
+from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.nesting import id_texts
 from ledgerloom.plans.books import Books
-from ledgerloom.plans.companies import live_companies, with_items
+from ledgerloom.plans.companies import items_of, live_companies
 from ledgerloom.plans.ledger import with_yearly_spend
 from ledgerloom.plans.rates import FARE_CODE, rated_companies
 from ledgerloom.settings import DEFAULTS, Settings
@@ -30,11 +32,10 @@ def subscription_summary(spark: SparkSession, data_dir: str, settings: Settings
 def company_items_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each live company the number of its items and all their ids, in ascending order."""
     books = Books(spark, data_dir, settings)
-    return with_items(live_companies(books.societies), books.company_items).selectExpr(
-        "_id AS societyId",
-        "id",
-        "bigint(array_size(items)) AS item_count",
-        "array_join(CAST(items AS array<string>), ',') AS item_ids",
+    companies = live_companies(books.societies)
+    listed = id_texts(items_of(companies, books.company_items), "id", "item_id")
+    return lookup(companies, listed, ["id"], "left").selectExpr(
+        "_id AS societyId", "id", "coalesce(count, 0) AS item_count", "coalesce(text, '') AS item_ids"
     )
 
 
@@ -45,19 +46,21 @@ def negotiated_rates(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def negotiated_code_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List every negotiated code on a row of its own, unchanged, including those that the flat report hides."""
-    nothing, hotel_code = F.lit(None).cast("string"), F.col("settings.hotel.SAB")
-
-    def code_row(kind: str, index: Column, vendor: Column, code_type: Column, code: Column) -> Column:
-        cells = {"kind": F.lit(kind), "place": index + 1, "vendor": vendor, "code_type": code_type, "code": code}
-        return F.struct(*(cell.alias(name) for name, cell in cells.items()))
-
-    lists = F.array(
-        F.transform("settings.flight.sabre", lambda c, i: code_row("flight", i, c["vendor"], c["type"], c["value"])),
-        F.transform(F.map_entries("corporateCodes"), lambda c, i: code_row("corporate", i, c["key"], nothing, c["value"])),
-        F.when(hotel_code.isNotNull(), F.array(code_row("hotel", F.lit(0), nothing, nothing, hotel_code))),
+    # Each kind as a list of (vendor, code type, code), so that one scan numbers them all.
+    kinds = """
+        stack(
+            3,
+            'flight', transform(settings.flight.sabre, code -> array(code.vendor, code.type, code.value)),
+            'corporate', transform(map_entries(corporateCodes), code -> array(code.key, NULL, code.value)),
+            'hotel', if(settings.hotel.SAB IS NULL, NULL, array(array(NULL, NULL, settings.hotel.SAB)))
+        ) AS (kind, codes)
+    """
+    return (
+        rated_companies(Books(spark, data_dir, settings).societies, settings)
+        .selectExpr("_id AS societyId", kinds)
+        .selectExpr("societyId", "kind", "posexplode(codes) AS (index, c)")
+        .selectExpr("societyId", "kind", "index + 1 AS place", "c[0] AS vendor", "c[1] AS code_type", "c[2] AS code")
     )
-    companies = rated_companies(Books(spark, data_dir, settings).societies, settings)
-    return companies.select(F.expr("_id AS societyId"), F.inline(F.flatten(F.array_compact(lists))))
 
 
 def airline_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

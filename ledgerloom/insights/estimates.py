@@ -40,15 +40,14 @@ def monthly_entity_sketches(bills: DataFrame) -> DataFrame:
 
 def entities_per_period(sketches: DataFrame) -> DataFrame:
     """Merge monthly summaries into estimates per month, per fiscal year and overall."""
-    periods = F.create_map(
-        *(F.lit("month"), F.substring_index(F.col("year_month").cast("string"), "-", 2)),
-        *(F.lit("range"), fiscal_range("year_month")),
-        *(F.lit("total"), F.lit("all")),
-    )
+    month = F.substring_index(F.col("year_month").cast("string"), "-", 2)
+    names = F.array(month, fiscal_range("year_month"), F.lit("all"))
+    periods = F.map_from_arrays(F.lit(["month", "range", "total"]), names)
+    entities = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.select(F.explode(periods).alias("level", "period"), "bill_count", "sketch")
         .groupBy("level", "period")
-        .agg(F.sum("bill_count").alias("bill_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("entities"))
+        .agg(F.sum("bill_count").alias("bill_count"), entities.alias("entities"))
     )
 
 

@@ -5,7 +5,8 @@ WITH spend AS (
     WHERE companyId IS NOT NULL AND year_month BETWEEN DATE '2023-10-01' AND DATE '2025-09-30'
     GROUP BY ALL
 ), grid AS (
-    SELECT companyId, unnest(generate_series(DATE '2024-10-01', DATE '2025-09-01', INTERVAL 1 MONTH))::DATE AS year_month
+    SELECT companyId,
+           unnest(generate_series(DATE '2024-10-01', DATE '2025-09-01', INTERVAL 1 MONTH))::DATE AS year_month
     FROM (SELECT DISTINCT companyId FROM spend)
 ), compared AS (
     SELECT g.companyId, g.year_month, m.label AS month_labels,

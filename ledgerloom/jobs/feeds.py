@@ -25,6 +25,7 @@ from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 _LEDGER_BY_MONTH = "tables/ledger_by_month"
+_MONTH = "ledger_month"
 
 
 def upsert_bills(
@@ -56,8 +57,9 @@ def refresh_company_base(
     table = KeyedTable(warehouse, "merged/company_base", ["societyId"], books.company_base.schema)
     run_together(spark, lambda: table.create(books.company_base), lambda: books.compute_once("society_feed"))
 
-    profiles = latest_versions(loaded(books.society_feed).drop("billings", "corporateCodes"))
-    changes = profiles.select(*profile_columns(settings), F.expr(f"status IS DISTINCT FROM {LIVE_COMPANY} AS {REMOVED}"))
+    winners = latest_versions(loaded(books.society_feed).drop("billings", "corporateCodes"))
+    closed = ~F.col("status").eqNullSafe(LIVE_COMPANY)
+    changes = winners.select(*profile_columns(settings), closed.alias(REMOVED))
     run_together(
         spark, lambda: table.upsert(changes), lambda: warehouse.quarantine("society_feed", rejected(books.society_feed))
     )
@@ -86,20 +88,16 @@ def refresh_ledger(
     books, warehouse = Books(spark, data_dir, settings), Warehouse(spark, out_dir)
     sums = _corrected_sums(books)
     month = F.trunc("year_month", "month")
-
-    def ledger_of(history: DataFrame, monthly_sums: DataFrame) -> DataFrame:
-        merged = consumption_ledger(history, conformed_months(monthly_sums, books.entity_displays), settings.ledger_key)
-        return merged.withColumn("ledger_month", month)
-
     if not warehouse.has(_LEDGER_BY_MONTH):
-        first = ledger_of(books.consumption_history, sums_of("old", sums))
-        warehouse.save_partitioned(_LEDGER_BY_MONTH, first, "ledger_month")
+        first = _ledger_of(books, books.consumption_history, sums_of("old", sums))
+        warehouse.save_partitioned(_LEDGER_BY_MONTH, first.withColumn(_MONTH, month), _MONTH)
 
     # At most one row per calendar month since the cutoff.
     months = [row.year_month for row in sums.where("touched").select("year_month").distinct().collect()]
     touched = month.isin(months)
-    rebuilt = ledger_of(books.consumption_history.where(touched), sums_of("new", sums.where(touched)))
-    return warehouse.save_partitioned(_LEDGER_BY_MONTH, rebuilt, "ledger_month", only=months).drop("ledger_month")
+    rebuilt = _ledger_of(books, books.consumption_history.where(touched), sums_of("new", sums.where(touched)))
+    stored = warehouse.save_partitioned(_LEDGER_BY_MONTH, rebuilt.withColumn(_MONTH, month), _MONTH, only=months)
+    return stored.drop(_MONTH)
 
 
 def ledger_change_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -111,10 +109,7 @@ def ledger_change_feed(spark: SparkSession, data_dir: str, settings: Settings =
     changed = _corrected_sums(books).where("old_amount <> new_amount OR old_count <> new_count")
     cell = ["billingId", "year_month"]
     history = lookup(books.consumption_history, changed.select(cell), cell, "left_semi")
-    old, new = (
-        consumption_ledger(history, conformed_months(sums_of(side, changed), books.entity_displays), settings.ledger_key)
-        for side in ("old", "new")
-    )
+    old, new = (_ledger_of(books, history, sums_of(side, changed)) for side in ("old", "new"))
     return differences(old, new, settings.ledger_key, ["totalAmount", "count"]).selectExpr(
         *settings.ledger_key,
         "change",
@@ -128,3 +123,7 @@ def ledger_change_feed(spark: SparkSession, data_dir: str, settings: Settings =
 def _corrected_sums(books: Books) -> DataFrame:
     books.compute_once("bill_feed", "entity_displays")
     return materialize(sums_before_and_after(books.bills, loaded(books.bill_feed), books.settings))
+
+
+def _ledger_of(books: Books, history: DataFrame, sums: DataFrame) -> DataFrame:
+    return consumption_ledger(history, conformed_months(sums, books.entity_displays), books.settings.ledger_key)

@@ -53,11 +53,12 @@ def close_fiscal_year(
         first_year = settings.fiscal_years[0] if settings.fiscal_years else MINYEAR
         history = f"history/through_{fiscal_year_name(year)}"
         if not warehouse.has(history):
-            warehouse.save(history, _as_history(Books(spark, data_dir, replace(settings, fiscal_years=(first_year, year)))))
+            through_year = Books(spark, data_dir, replace(settings, fiscal_years=(first_year, year)))
+            warehouse.save(history, _as_history(through_year))
         years = settings.fiscal_years and (first_year, max(settings.fiscal_years[1], year + 1))
         settings = replace(settings, cutoff=reopening, fiscal_years=years, history_path=warehouse.path(history))
         warehouse.save_record(NEXT_SETTINGS, settings.to_record())
-    return warehouse.save(table_name("consumption_ledger"), Books(spark, data_dir, settings).consumption_ledger)
+    return warehouse.save(table_name("consumption_ledger"), Books(spark, data_dir, settings).recomputed_ledger)
 
 
 def _as_history(books: Books) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import replace
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,69 +24,70 @@ REPORTS_ROOT = "published/reports"
 ENTITY_LISTS_ROOT = "published/entity_lists"
 
 _OVERVIEW = "conso_updated"
+_TARIFFS = "tarif_nego"
 
 
+@dataclass(frozen=True)
 class Publisher:
     """Writes the destinations of one set of books."""
 
-    def __init__(self, books: Books, warehouse: Warehouse) -> None:
-        self._books = books
-        self._warehouse = warehouse
-        self._held: dict[str, DataFrame] = {}
+    books: Books
+    warehouse: Warehouse
 
     def report(self, destination: str, rows: DataFrame) -> DataFrame:
-        """Publish a report in its cleaned form, and return what the destination holds."""
-        cleaned = publish_ready(rows, self._books.settings.numeric_columns)
-        return self._write(f"{REPORTS_ROOT}/{destination}", cleaned)
+        """Publish one report in its cleaned form, and return what the destination holds."""
+        return self._write(f"{REPORTS_ROOT}/{destination}", self._cleaned(rows))
 
     def supplied_report(self, name: str) -> DataFrame:
-        """Publish the accepted records of a supplied file, quarantine the others, and return those published."""
-        parsed = materialize(self._books.supplied_report(name))
-        cleaned = publish_ready(accepted_records(parsed), {"line_id", *self._books.settings.numeric_columns})
-        run_together(
-            self._books.spark,
-            lambda: self._write(f"{REPORTS_ROOT}/{name}", cleaned.drop("line_id")),
-            lambda: self._warehouse.quarantine(name, rejected_records(parsed)),
-        )
+        """Publish the accepted records of a supplied file, and return them with their `line_id`."""
+        cleaned = self._cleaned(self._accept(name), "line_id")
+        self.report(name, cleaned.drop("line_id"))
         return cleaned
 
     def all_reports(self) -> DataFrame:
-        """Publish the five reports side by side, and return their manifest."""
-        books = self._books
-        return self._with_manifest(
-            REPORTS_ROOT,
-            {
-                _OVERVIEW: partial(self.report, rows=books.account_overview),
-                "tarif_nego": partial(self.report, rows=books.tariff_report),
-                "warning": self.supplied_report,
-                "entities": partial(self.report, rows=books.billing_entities),
-                "entities_unactive": self.supplied_report,
-            },
+        """Publish the five reports, and return their manifest."""
+        overview, warning, inactive = run_together(
+            self.books.spark,
+            lambda: self.books.account_overview,
+            lambda: self._accept("warning"),
+            lambda: self._accept("entities_unactive"),
         )
+        reports = {
+            _OVERVIEW: overview,
+            _TARIFFS: self.books.tariff_report,
+            "warning": warning.drop("line_id"),
+            "entities": self.books.billing_entities,
+            "entities_unactive": inactive.drop("line_id"),
+        }
+        return self.tables(REPORTS_ROOT, {name: self._cleaned(rows) for name, rows in reports.items()})
 
     def entity_lists(self) -> DataFrame:
         """Publish the deactivated entities and, as the active list, all embedded ones; return their manifest."""
         lists = {
-            "Entities_Unactive": store_inactive_entities(self._books, self._warehouse),
-            "Entities_Active": self._books.billing_entities.fillna(""),
+            "Entities_Unactive": store_inactive_entities(self.books, self.warehouse),
+            "Entities_Active": self.books.billing_entities.fillna(""),
         }
         return self.tables(ENTITY_LISTS_ROOT, lists)
 
     def tables(self, root: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """Publish any tables as they are under one root, and return their manifest."""
-        return self._with_manifest(root, dict.fromkeys(tables, lambda name: self._write(f"{root}/{name}", tables[name])))
+        """Publish tables as they are, side by side under one root; store and return their manifest."""
+        writes = (partial(self._write, f"{root}/{name}", rows) for name, rows in tables.items())
+        held = run_together(self.books.spark, *writes)
+        return self.warehouse.save(f"{root}/manifest", manifest(dict(zip(tables, held, strict=True))))
+
+    def _accept(self, name: str) -> DataFrame:
+        """The accepted records of a supplied file. The others are quarantined."""
+        parsed = materialize(self.books.supplied_report(name))
+        self.warehouse.quarantine(name, rejected_records(parsed))
+        return accepted_records(parsed)
 
-    def _with_manifest(self, root: str, publishers: Mapping[str, Callable[[str], DataFrame]]) -> DataFrame:
-        run_together(self._books.spark, *(partial(publish, name) for name, publish in publishers.items()))
-        held = {name: self._held[f"{root}/{name}"] for name in publishers}
-        return self._warehouse.save(f"{root}/manifest", manifest(held))
+    def _cleaned(self, rows: DataFrame, *also_numeric: str) -> DataFrame:
+        return publish_ready(rows, self.books.settings.numeric_columns + also_numeric)
 
     def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        if self._books.settings.publish_format == "csv":
-            self._held[name] = self._warehouse.save_csv(name, rows).fillna("")
-        else:
-            self._held[name] = self._warehouse.save(name, rows)
-        return self._held[name]
+        if self.books.settings.publish_format == "csv":
+            return self.warehouse.save_csv(name, rows).fillna("")
+        return self.warehouse.save(name, rows)
 
 
 def publish_account_overview(
@@ -102,7 +103,7 @@ def publish_tariff_report(
 ) -> DataFrame:
     """Publish the tariff report as text cells with numeric amounts."""
     books = Books(spark, data_dir, settings)
-    return Publisher(books, Warehouse(spark, out_dir)).report("tarif_nego", books.tariff_report)
+    return Publisher(books, Warehouse(spark, out_dir)).report(_TARIFFS, books.tariff_report)
 
 
 def republish_active_overview(

@@ -8,7 +8,8 @@ WITH corrected AS (
            first(e.companyId ORDER BY e.shown NULLS FIRST, e.companyId) AS companyId,
            coalesce(sum(b.amount), 0) AS totalAmount, count(*) AS "count", m.label AS month_labels
     FROM corrected b
-    JOIN (SELECT *, nullif(replace(name, '+Simple', 'Plus Simple'), '') AS shown FROM owned_billings) e ON b.billingId = e.id
+    JOIN (SELECT *, nullif(replace(name, '+Simple', 'Plus Simple'), '') AS shown FROM owned_billings) e
+      ON b.billingId = e.id
     JOIN fiscal_month_labels m ON m.month_number = month(b.year_month)
     WHERE b.year_month BETWEEN DATE '2024-10-01' AND DATE '2025-09-01'
       AND e.name IS NOT NULL AND e.raison <> '' AND b.billingId <> ''

@@ -6,6 +6,7 @@ Its features are relative to that day, so a stored model can score companies on
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from datetime import date
 
@@ -30,6 +31,8 @@ from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 MODEL = "models/churn/model"
 METRICS = "models/churn/metrics.json"
 
@@ -81,6 +84,7 @@ def churn_risk(
         )
     else:
         scored = examples.withColumn("risk", F.lit((left + 1) / (stayed + left + 2)))
+    log.info("quality of the churn model: %s", metrics)
     warehouse.save_record(METRICS, metrics)
     return scored.select("societyId", "label", "held_out", "risk")
 

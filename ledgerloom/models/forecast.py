@@ -1,4 +1,4 @@
-"""A forecast of each company's spend for the three months after a given day.
+"""A forecast of each company's spend for the three months from a given one on.
 
 One regression is shared by all companies. Its inputs are a company's last twelve months and a seasonal
 estimate from its last three years. It learns from the same three months one year earlier, and is
@@ -7,28 +7,34 @@ reweighted towards the least absolute error, because most companies are billed o
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import fiscal_year_start, last_finished_fiscal_year, months_apart, shift_months
 from ledgerloom.plans.books import Books
 from ledgerloom.plans.ledger import company_months
-from ledgerloom.session import run_together
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 MODEL = "models/forecast/model"
 METRICS = "models/forecast/metrics.json"
 
 _HORIZON = 3
 _MEMORY = 36
+_YEARS_BACK = range(0, _MEMORY, 12)
 # The share of a company's long-run spend that steadies the ratio of its last quarter to the usual one.
 _STEADYING = 0.1
+# What each reported error compares with the billed amount.
+_GUESSES = {"model_error": "forecast", "repeat_last_month_error": "last_month", "zero_error": "0"}
 
 
 def spend_forecast(
@@ -43,22 +49,22 @@ def spend_forecast(
     year_end = fiscal_year_start(last_finished_fiscal_year(settings.report_date) + 1)
     ledger = Books(spark, data_dir, settings).consumption_ledger
     model, forecast = forecast_months(ledger, shift_months(year_end, -_HORIZON))
-    stored, _ = run_together(
-        spark,
-        lambda: warehouse.save("tables/spend_forecast", forecast),
-        lambda: model and warehouse.replace(MODEL, model.save),
-    )
-    guesses = {"model_error": "forecast", "repeat_last_month_error": "last_month", "zero_error": "0"}
-    errors = stored.selectExpr(*(f"sum(abs(double(actual_amount) - {guess})) AS {name}" for name, guess in guesses.items()))
-    warehouse.save_record(METRICS, errors.first().asDict())
+    stored = warehouse.save("tables/spend_forecast", forecast)
+    if model:
+        warehouse.replace(MODEL, model.save)
+
+    errors = (f"sum(abs(double(actual_amount) - {guess})) AS {name}" for name, guess in _GUESSES.items())
+    metrics = stored.selectExpr(*errors).first().asDict()
+    log.info("absolute errors of the spend forecast: %s", metrics)
+    warehouse.save_record(METRICS, metrics)
     return stored.drop("last_month")
 
 
 def forecast_months(ledger: DataFrame, start: date) -> tuple[GeneralizedLinearRegressionModel | None, DataFrame]:
     """The model and its forecast from the month of `start` on, for the companies billed in the year before.
 
-    Spend from `start` on appears as `actual_amount` and has no effect on the forecast. With no earlier year
-    to learn from, there is no model and the seasonal estimate is the forecast.
+    Spend from `start` on appears as `actual_amount` and has no effect on the forecast. With no variation a year
+    earlier to learn from, there is no model and the seasonal estimate is the forecast.
     """
     # Months are numbered from `start`; a company's map holds at most the 51 that are looked at.
     calendars = materialize(
@@ -68,8 +74,7 @@ def forecast_months(ledger: DataFrame, start: date) -> tuple[GeneralizedLinearRe
         .groupBy("companyId")
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "amount"))).alias("spend"))
     )
-    lessons, cases = _cases(calendars, origin=-12), _cases(calendars, origin=0)
-    model = None if lessons.where("actual_amount <> 0").isEmpty() else _fit(lessons)
+    model, cases = _fit(_cases(calendars, origin=-12)), _cases(calendars, origin=0)
     predicted = model.transform(cases) if model else cases.withColumn("prediction", F.col("seasonal"))
     return model, predicted.select(
         "companyId",
@@ -81,46 +86,65 @@ def forecast_months(ledger: DataFrame, start: date) -> tuple[GeneralizedLinearRe
 
 
 def _cases(calendars: DataFrame, origin: int) -> DataFrame:
-    """One row per company and month `ahead` of `origin`. `past[n]` is the spend n + 1 months before `origin`."""
-
-    def added(*places: object) -> str:
-        return "(" + " + ".join(f"greatest(past[{place}], 0)" for place in places) + ")"
+    """One row per company billed in the year before month `origin`, and per month `ahead` of that.
 
-    years = range(0, _MEMORY, 12)
-    usual_quarter = added(*(year + month for year in years for month in range(3)))
-    pace = f"""
-        coalesce(try_divide({added(*range(3))} + {_STEADYING} * {added(*range(12))},
-                            {usual_quarter} + {_STEADYING} * {added(*range(_MEMORY))}), 0)
+    `past[n]` is the spend n + 1 months before `origin`. `level` is the mean size of the last twelve months,
+    and `presence` the share of the last three that had any spend.
     """
-    same_month = added(*(f"{year + 11} - ahead" for year in years))
-    # Inputs fade as a company falls silent. Each month ahead has its own block of them, and so of coefficients.
-    inputs = "transform(concat(array(seasonal), slice(past, 1, 12)), amount -> amount * presence)"
-    blocks = f"concat(array_repeat(0D, 13 * ahead), {inputs}, array_repeat(0D, 13 * ({_HORIZON - 1} - ahead)))"
+    months_back = f"sequence({origin - 1}, {origin - _MEMORY})"
     return (
         calendars.where(f"exists(map_keys(spend), month -> month BETWEEN {origin - 12} AND {origin - 1})")
-        .selectExpr(
-            "*",
-            f"transform(sequence(1, {_MEMORY}), n -> coalesce(double(try_element_at(spend, {origin} - n)), 0)) AS past",
-        )
-        .selectExpr(
-            "*",
-            f"{pace} AS pace",
-            "size(filter(slice(past, 1, 3), amount -> amount <> 0)) / 3 AS presence",
-            "aggregate(slice(past, 1, 12), 0D, (so_far, amount) -> so_far + abs(amount)) / 12 AS level",
+        .withColumn("past", F.expr(f"transform({months_back}, month -> coalesce(double(spend[month]), 0))"))
+        .withColumns(
+            {
+                "level": F.expr("aggregate(slice(past, 1, 12), 0D, (so_far, amount) -> so_far + abs(amount)) / 12"),
+                "presence": F.expr("size(filter(slice(past, 1, 3), amount -> amount <> 0)) / 3"),
+                "pace": _pace(),
+            }
         )
         .withColumn("ahead", F.expr(f"explode(sequence(0, {_HORIZON - 1}))"))
-        .selectExpr(
-            "*", f"{same_month} * pace AS seasonal", f"coalesce(try_element_at(spend, {origin} + ahead), 0) AS actual_amount"
+        .withColumns(
+            {
+                "seasonal": _spent(f"{year + 11} - ahead" for year in _YEARS_BACK) * F.col("pace"),
+                "actual_amount": F.expr(f"coalesce(spend[{origin} + ahead], 0)"),
+            }
         )
-        .withColumn("features", array_to_vector(F.expr(blocks)))
+        .withColumn("features", _features())
     )
 
 
-def _fit(lessons: DataFrame) -> GeneralizedLinearRegressionModel:
+def _spent(places: Iterable[int | str]) -> Column:
+    """The spend at these places of `past` together. A month in credit counts as 0."""
+    return F.expr(" + ".join(f"greatest(past[{place}], 0)" for place in places))
+
+
+def _pace() -> Column:
+    """The last quarter's share in the same quarter of all remembered years. It scales their months to today."""
+    same_quarters = [year + month for year in _YEARS_BACK for month in range(3)]
+    lately = _spent(range(3)) + _STEADYING * _spent(range(12))
+    ever = _spent(same_quarters) + _STEADYING * _spent(range(_MEMORY))
+    return F.coalesce(F.try_divide(lately, ever), F.lit(0))
+
+
+def _features() -> Column:
+    """The inputs, fading as a company falls silent. Each month ahead has its own block, and so own coefficients."""
+    inputs = F.expr("transform(concat(array(seasonal), slice(past, 1, 12)), amount -> amount * presence)")
+    unused = F.array_repeat(F.lit(0.0), 13)
+    blocks = (F.when(F.col("ahead") == ahead, inputs).otherwise(unused) for ahead in range(_HORIZON))
+    return array_to_vector(F.concat(*blocks))
+
+
+def _fit(cases: DataFrame) -> GeneralizedLinearRegressionModel | None:
     """Least squares weighted by the inverse of the expected error, first guessed from the level, then measured."""
-    regression = GeneralizedLinearRegression(
-        labelCol="actual_amount", weightCol="weight", fitIntercept=False, regParam=1e-3
-    )
-    draft = regression.fit(lessons.withColumn("weight", F.expr("1 / (level + 50)")))
-    measured = F.expr("1 / greatest(abs(actual_amount - prediction), 0.05 * level + 1)")
-    return regression.fit(draft.transform(lessons).withColumn("weight", measured).drop("prediction"))
+    lessons = cases.select("features", "actual_amount", "level").persist()
+    try:
+        if not lessons.selectExpr("min(actual_amount) < max(actual_amount)").first()[0]:
+            return None
+        regression = GeneralizedLinearRegression(
+            labelCol="actual_amount", weightCol="weight", fitIntercept=False, regParam=1e-3
+        )
+        draft = regression.fit(lessons.withColumn("weight", F.expr("1 / (level + 50)")))
+        measured = F.expr("1 / greatest(abs(actual_amount - prediction), 0.05 * level + 1)")
+        return regression.fit(draft.transform(lessons).withColumn("weight", measured).drop("prediction"))
+    finally:
+        lessons.unpersist()

@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +37,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
             .agg(F.min_by("leader", F.struct("priority", "leader")).alias("component"))
         )
         merges.append(merge)
+        if remaining <= edges_per_task:
+            break
         ends = _relabel(_relabel(edges, "a", merge), "b", merge).where("a <> b")
         edges = materialize(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
@@ -58,18 +60,19 @@ def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For every node in a task, the node of lowest priority that the task's own edges connect it with."""
 
     # Defined in place so that it travels with the task, and executors need not have this package.
-    def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share = list(batches)
+        if not share:
             return
-        share = pd.concat(frames)
-        codes, nodes = pd.factorize(np.concatenate([share["a"], share["b"]]))
-        priority = np.empty(len(nodes), np.int64)
-        priority[codes] = np.concatenate([share["priority_a"], share["priority_b"]])
+        encoded = pa.concat_arrays([batch[end] for end in "ab" for batch in share]).dictionary_encode()
+        codes = encoded.indices.to_numpy()
+        priority = np.empty(len(encoded.dictionary), np.int64)
+        priority[codes] = np.concatenate([batch[f"priority_{end}"] for end in "ab" for batch in share])
         by_priority = np.argsort(priority)
-        nodes, priority = nodes[by_priority], priority[by_priority]
+        nodes, priority = encoded.dictionary.take(by_priority), priority[by_priority]
         ends = np.argsort(by_priority)[codes].reshape(2, -1)
 
+        # Hook the larger end of every edge under the smaller, then shorten all paths, until no edge is left.
         leader = np.arange(len(nodes))
         while ends.size:
             np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
@@ -77,7 +80,7 @@ def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
                 leader = leader[leader]
             ends = leader[ends]
             ends = ends[:, ends[0] != ends[1]]
-        yield pd.DataFrame({"node": nodes, "leader": nodes[leader], "priority": priority[leader]})
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(leader), "priority": priority[leader]})
 
-    priorities = {f"priority_{end}": F.xxhash64(end, F.lit(seed)) for end in ("a", "b")}
-    return edges.withColumns(priorities).mapInPandas(connect, "node string, leader string, priority bigint")
+    priorities = {f"priority_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
+    return edges.withColumns(priorities).mapInArrow(connect, "node string, leader string, priority bigint")

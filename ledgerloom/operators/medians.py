@@ -1,4 +1,9 @@
-"""Exact medians of groups of any size."""
+"""Exact medians of groups of any size.
+
+Rows have a key and a positive whole-number `value`. Of an even number of values, the median is the lower of
+the middle two. No group is ever sorted or collected: a histogram locates the median's bin, and only the
+values in that bin are counted again in finer ones. Windows see one row per bin.
+"""
 
 from __future__ import annotations
 
@@ -10,46 +15,43 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.scratch import materialize
 
-_BINS_PER_DOUBLING = 4
+_BINS_PER_DOUBLING = 2
 
 
-def lower_medians(rows: DataFrame, key: str, value: str, min_rows: int = 1, bins: int = 65_536) -> DataFrame:
-    """The median of a positive whole number per non-null key with at least `min_rows` rows, as `median`.
+def median_brackets(rows: DataFrame, key: str) -> DataFrame:
+    """Per key, from one pass: its `size`, its `largest` value, and the bounds `low` and `high` of its median.
 
-    Of an even number of rows it is the lower of the middle two. No group is ever sorted or collected.
-    A logarithmic histogram locates each median's bin, and only the values in that bin are counted again
-    in `bins` finer ones, until a single value is left. Two passes are usual and five are the most.
+    `rank` is the median's place among the values within those bounds.
+    """
+    group = Window.partitionBy(key)
+    size = F.sum("rows").over(group)
+    histogram = _histogram(rows, [key], F.floor(F.log2("value") * _BINS_PER_DOUBLING))
+    described = histogram.withColumns({"size": size, "largest": F.max("high").over(group), "rank": F.ceil(size / 2)})
+    return _bin_holding_rank(described, key)
+
+
+def settle_medians(rows: DataFrame, brackets: DataFrame, key: str, bins: int = 65_536) -> DataFrame:
+    """The `median` of each non-null key in `brackets`. `rows` need hold only the values within the bounds.
+
+    Every pass narrows the bounds `bins`-fold. One is usual, and four are enough for any 64-bit values.
     """
-    values = rows.select(key, F.col(value).alias("value"))
-    size = F.sum("rows").over(Window.partitionBy(key))
-    histogram = (
-        _histogram(values, [key], F.floor(F.log2("value") * _BINS_PER_DOUBLING))
-        .withColumns({"size": size, "rank": F.ceil(size / 2)})
-        .where(F.col("size") >= min_rows)
-    )
-    brackets = _bin_holding_rank(histogram, key)
     settled = []
-    while True:
-        inside = lookup(values, brackets, [key]).where("value BETWEEN low AND high")
+    while not settled or not brackets.isEmpty():
+        inside = lookup(rows.select(key, "value"), brackets, [key]).where("value BETWEEN low AND high")
         finer = _histogram(inside, [key, "rank"], F.expr(f"(value - low) DIV ((high - low) DIV {bins} + 1)"))
         narrowed = materialize(_bin_holding_rank(finer, key))
         settled.append(narrowed.where("low = high").select(key, F.col("low").alias("median")))
         brackets = narrowed.where("low < high")
-        if brackets.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
+    return reduce(DataFrame.unionByName, settled)
 
 
-def _histogram(values: DataFrame, group: list[str], bin_of_value: Column) -> DataFrame:
-    return values.groupBy(*group, bin_of_value.alias("bin")).agg(
+def _histogram(rows: DataFrame, group: list[str], bin_of_value: Column) -> DataFrame:
+    return rows.groupBy(*group, bin_of_value.alias("bin")).agg(
         F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
     )
 
 
 def _bin_holding_rank(histogram: DataFrame, key: str) -> DataFrame:
-    """Per key, the bounds of the bin that holds the value at `rank`, and that value's rank inside it."""
+    """Per key, the bin that holds the value at `rank`, with that value's rank inside it."""
     below = F.sum("rows").over(Window.partitionBy(key).orderBy("bin")) - F.col("rows")
-    return (
-        histogram.withColumn("rank", F.col("rank") - below)
-        .where(F.col("rank").between(1, F.col("rows")))
-        .select(key, "low", "high", "rank")
-    )
+    return histogram.withColumn("rank", F.col("rank") - below).where("rank BETWEEN 1 AND rows").drop("bin", "rows")

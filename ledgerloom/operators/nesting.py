@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PAGE_SPAN = 1 << 20
 
-def id_pages(rows: DataFrame, key: str, identifier: str, page_span: int = 1 << 20) -> DataFrame:
+
+def id_pages(rows: DataFrame, key: str, identifier: str, page_span: int = PAGE_SPAN) -> DataFrame:
     """Each key's distinct whole-number ids as sorted lists `ids`, one per `page` of `page_span` numbers.
 
     No list exceeds `page_span` elements and a hot key's pages spread over many tasks, so this form suits
@@ -16,7 +18,7 @@ def id_pages(rows: DataFrame, key: str, identifier: str, page_span: int = 1 << 2
     return rows.groupBy(key, page).agg(F.sort_array(F.collect_list(identifier)).alias("ids"))
 
 
-def id_lists(rows: DataFrame, key: str, identifier: str, page_span: int = 1 << 20) -> DataFrame:
+def id_lists(rows: DataFrame, key: str, identifier: str, page_span: int = PAGE_SPAN) -> DataFrame:
     """Each key's ids as one ascending list `ids`.
 
     Pages are gathered and sorted side by side; the last step only strings finished pages together. The
@@ -24,3 +26,12 @@ def id_lists(rows: DataFrame, key: str, identifier: str, page_span: int = 1 << 2
     """
     in_order = F.sort_array(F.collect_list(F.struct("page", "ids")))
     return id_pages(rows, key, identifier, page_span).groupBy(key).agg(F.flatten(in_order["ids"]).alias("ids"))
+
+
+def id_texts(rows: DataFrame, key: str, identifier: str, page_span: int = PAGE_SPAN) -> DataFrame:
+    """Each key's ids as comma-separated ascending `text`, with their `count`. Pages are rendered side by side."""
+    pages = id_pages(rows, key, identifier, page_span).selectExpr(
+        key, "page", "array_size(ids) AS count", "array_join(CAST(ids AS array<string>), ',') AS text"
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("page", "text")))
+    return pages.groupBy(key).agg(F.sum("count").alias("count"), F.array_join(in_order["text"], ",").alias("text"))

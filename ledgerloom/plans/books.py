@@ -23,7 +23,7 @@ class Books(Inputs):
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, data_dir, settings)
-        self._stored: set[str] = set()
+        self._stored = {"consumption_ledger"} if settings.ledger_path else set()
 
     def use_stored(self, report: str, table: DataFrame) -> None:
         """Let a stored table stand for a report from now on."""
@@ -65,9 +65,14 @@ class Books(Inputs):
         return consumption.conformed_months(sums, self.entity_displays)
 
     @cached_property
-    def consumption_ledger(self) -> DataFrame:
+    def recomputed_ledger(self) -> DataFrame:
         return ledger.consumption_ledger(self.consumption_history, self.conformed_consumption, self.settings.ledger_key)
 
+    @cached_property
+    def consumption_ledger(self) -> DataFrame:
+        path = self.settings.ledger_path
+        return self.spark.read.parquet(path) if path else self.recomputed_ledger
+
     @cached_property
     def company_base(self) -> DataFrame:
         return companies.company_base(self.societies, self.settings)

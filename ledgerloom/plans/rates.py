@@ -51,7 +51,7 @@ def tariff_report(rates: DataFrame, ledger: DataFrame, portfolio: DataFrame) ->
     """
     by_id, by_name = ["societyId"], ["societyId", "societyName"]
     spend = pad_unmatched(keyed_like_rates(ledger), rates, by_name)
-    named = portfolio.withColumn("societyName", F.upper("societyName")).withColumnRenamed("societyName", "societyName_y")
+    named = portfolio.selectExpr("upper(societyName) AS societyName_y", "* EXCEPT (societyName)")
     accounts = pad_unmatched(named, rates, by_id).withColumn("company_status", fill_null("company_status", "-"))
     labelled = rates.withColumn("full", recode(F.col("full"), FULL_CREDIT_LABELS))
 

@@ -1,4 +1,4 @@
-"""Spark session settings, and a way to submit independent actions side by side."""
+"""The Spark session: its settings, and small helpers that need one."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -43,3 +45,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)

@@ -47,6 +47,7 @@ class Settings:
             Months outside never reach the ledger. None labels every year.
         ledger_key: Columns on which current rows replace history rows.
         history_path: A frozen history to read instead of the one in the input folder.
+        ledger_path: A stored ledger for reports and analyses to read, instead of recomputing it from bills.
         strict_ids: Stop on malformed company ids instead of quarantining them.
         match_null_ids: Let ledger rows without a company id match CRM rows without one.
         name_replacements: Literal replacements in company names. The default keeps spreadsheets
@@ -58,7 +59,7 @@ class Settings:
         numeric_columns: Columns that stay numbers when a report is published.
         publish_format: File format of published destinations, "parquet" or "csv".
         export_separator: Separator of the entity export, "," or ";".
-        report_date: The day as of which renewals, dormancy and finished fiscal years are judged.
+        report_date: The day as of which renewals, dormancy and finished fiscal years are reckoned.
     """
 
     cutoff: date | None = date(2024, 10, 1)
@@ -66,6 +67,7 @@ class Settings:
     fiscal_years: tuple[int, int] | None = (2021, 2024)
     ledger_key: tuple[str, ...] = LEDGER_KEY
     history_path: str | None = None
+    ledger_path: str | None = None
     strict_ids: bool = False
     match_null_ids: bool = False
     name_replacements: Mapping[str, str] = field(default_factory=lambda: {"+Simple": "Plus Simple"})

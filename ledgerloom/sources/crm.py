@@ -11,20 +11,20 @@ from ledgerloom.functions import quoted
 from ledgerloom.functions.documents import is_object, with_document
 
 
-def judge_pages(pages: DataFrame) -> DataFrame:
+def check_pages(pages: DataFrame) -> DataFrame:
     """Add each page's `organizations` and a `verdict`.
 
     A page is `unreadable` unless it is one complete JSON object, and `no_data` without a `data` list.
     """
-    listed = F.filter(F.try_variant_get("document", "$.data", "array<variant>"), lambda element: is_object(element))
+    listed = F.filter("document.data", is_object)
     verdict = F.when(F.isnull("document"), "unreadable").when(F.isnull("organizations"), "no_data").otherwise("ok")
-    parsed = with_document(pages, "body").withColumn("organizations", listed)
+    parsed = with_document(pages, "body", "struct<data: array<variant>>").withColumn("organizations", listed)
     return parsed.withColumn("verdict", verdict).drop("document")
 
 
-def rejected_pages(judged: DataFrame) -> DataFrame:
+def rejected_pages(checked: DataFrame) -> DataFrame:
     """The pages that hold no list of organizations, with their text and verdict."""
-    return judged.where("verdict <> 'ok'").select("page_id", "fetched_at", "verdict", "body")
+    return checked.where("verdict <> 'ok'").select("page_id", "fetched_at", "verdict", "body")
 
 
 def organizations(pages: DataFrame, field_keys: Mapping[str, str]) -> DataFrame:
@@ -34,11 +34,10 @@ def organizations(pages: DataFrame, field_keys: Mapping[str, str]) -> DataFrame:
     """
     kinds = {key: "struct<name: string>" if name == "account" else "string" for name, key in field_keys.items()}
     schema = ", ".join(f"{quoted(key)}: {kind}" for key, kind in kinds.items())
-    listed = F.posexplode(F.try_variant_get("document", "$.data", f"array<struct<{schema}>>"))
     fields = (f"organization.{quoted(key)} AS {name}" for name, key in field_keys.items())
     return (
-        with_document(pages, "body")
-        .select("page_id", "fetched_at", listed.alias("position", "organization"))
+        with_document(pages, "body", f"struct<data: array<struct<{schema}>>>")
+        .select("page_id", "fetched_at", F.posexplode("document.data").alias("position", "organization"))
         .where("organization IS NOT NULL")
         .selectExpr("page_id", "fetched_at", "position", *fields)
         .withColumn("account", F.expr("account.name"))

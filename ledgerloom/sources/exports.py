@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.documents import decode_fields, field_path, with_document, wrapped_id
+from ledgerloom.functions.documents import decode, shape_of, with_document, wrapped_id
 from ledgerloom.operators.merging import keep_last
 
 DELIVERY_ORDER = ("landed_at", "line_id")
@@ -16,19 +16,18 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     A line is `unreadable` unless it is one complete JSON object, and `no_id` without a sound `_id.$oid`.
     Only lines that do not load keep their text.
     """
-    verdict = F.expr("if(document IS NULL, 'unreadable', 'no_id')")
-    identified = wrapped_id("document", field_path("_id")).isNotNull()
-    fields = F.when(identified, F.struct(*decode_fields("document", schema, source="line")))
+    decoded = F.struct(
+        F.expr("if(document IS NULL, 'unreadable', 'no_id') AS fault"),
+        F.when(wrapped_id("document._id").isNotNull(), decode(F.col("document"), schema, "line")).alias("fields"),
+    )
     # A generator decodes each line once whatever filters follow, and keeps Spark's size estimate at that of the
     # input; a plain projection would shrink it manyfold and invite a broadcast of the whole feed.
-    decoded = F.inline(F.array(F.struct(verdict.alias("fault"), fields.alias("fields"))))
-    delivery = [name for name in lines.columns if name != "line"]
-    return (
-        with_document(lines, "line")
-        .select(*lines.columns, decoded)
-        .selectExpr(
-            *delivery, "if(fields IS NULL, fault, 'loaded') AS verdict", "if(fields IS NULL, line, NULL) AS line", "fields.*"
-        )
+    parsed = with_document(lines, "line", shape_of(schema)).select(*lines.columns, F.inline(F.array(decoded)))
+    return parsed.selectExpr(
+        *(name for name in lines.columns if name != "line"),
+        "if(fields IS NULL, fault, 'loaded') AS verdict",
+        "if(fields IS NULL, line, NULL) AS line",
+        "fields.*",
     )
 
 

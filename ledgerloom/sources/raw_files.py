@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerloom import schemas
 from ledgerloom.functions.text import fill_null
 from ledgerloom.operators.ordered import running_sums
+from ledgerloom.session import no_rows
 
 _POSITION = ["file", "block", "row"]
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -42,7 +43,7 @@ def read_records(spark: SparkSession, path: str, separator: str, multiline: bool
         _records(spark, files, header, separator, multiline) for header, files in _files_by_header(spark, path).items()
     ]
     if not layouts:
-        return spark.createDataFrame([], schemas.CSV_RECORDS).drop("report")
+        return no_rows(spark, schemas.CSV_RECORDS).drop("report")
     return _numbered(reduce(DataFrame.unionByName, layouts), "line_id").select("line_id", "header_line", "record_line")
 
 

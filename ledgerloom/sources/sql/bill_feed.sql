@@ -19,7 +19,8 @@ SELECT line_id, landed_at, verdict,
        CASE WHEN json_type(doc, '$.type') = 'VARCHAR' THEN doc ->> '$.type' END AS type,
        CASE WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\dT[\d:.]+(Z|[+-][\d:]+)')
             THEN TRY_CAST(date_text AS TIMESTAMPTZ)
-            WHEN millis BETWEEN -62135596800000 AND 253402300799999 THEN timezone('UTC', epoch_ms(millis)) END AS createdAt,
+            WHEN millis BETWEEN -62135596800000 AND 253402300799999 THEN timezone('UTC', epoch_ms(millis)) END
+                AS createdAt,
        TRY_CAST(amount_text AS DECIMAL(18, 2)) AS amount
 FROM fields WHERE verdict = 'loaded'
 UNION ALL BY NAME

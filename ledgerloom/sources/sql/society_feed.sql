@@ -2,7 +2,7 @@ WITH documents AS (
     SELECT line_id, landed_at,
            CASE WHEN json_valid(line) AND regexp_matches(line, '^\s*\{') THEN line::JSON END AS doc
     FROM society_export
-), judged AS (
+), checked AS (
     SELECT *,
            CASE WHEN doc IS NULL THEN 'unreadable'
                 WHEN regexp_full_match(doc ->> '$._id."$oid"', '[0-9a-fA-F]{24}') THEN 'loaded'
@@ -19,7 +19,8 @@ SELECT line_id, landed_at, verdict,
            AS sub_price,
        doc ->> '$.fceCode' AS fceCode,
        coalesce(TRY_CAST(doc ->> '$.createdAt."$date"' AS TIMESTAMPTZ),
-                timezone('UTC', epoch_ms(TRY_CAST(doc ->> '$.createdAt."$date"."$numberLong"' AS BIGINT)))) AS createdAt,
+                timezone('UTC', epoch_ms(TRY_CAST(doc ->> '$.createdAt."$date"."$numberLong"' AS BIGINT))))
+                    AS createdAt,
        doc ->> '$.salesName' AS salesName,
        CASE WHEN json_type(doc, '$.fullVoucher') = 'BOOLEAN' THEN (doc ->> '$.fullVoucher') = 'true' END AS fullVoucher,
        list_any_value(json_extract_string(doc, '$.settings.subscriptions[*].name')) AS pack_name,
@@ -34,6 +35,6 @@ SELECT line_id, landed_at, verdict,
             THEN json_array_length(doc, '$.settings.flight.sabre')::INTEGER END AS airline_code_count,
        CASE WHEN json_type(doc, '$.corporateCodes') = 'OBJECT' THEN len(json_keys(doc, '$.corporateCodes'))::INTEGER END
            AS corporate_code_count
-FROM judged WHERE verdict = 'loaded'
+FROM checked WHERE verdict = 'loaded'
 UNION ALL BY NAME
-SELECT line_id, landed_at, verdict FROM judged WHERE verdict <> 'loaded'
+SELECT line_id, landed_at, verdict FROM checked WHERE verdict <> 'loaded'

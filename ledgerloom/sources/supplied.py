@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions import quoted
 from ledgerloom.functions.delimited import MISSING_MARKERS, parse_cell, split_record
 
 _RAW_TEXT = ("header_line", "record_line")
@@ -28,20 +27,17 @@ def parse_records(
     # Coming out of a generator, the records are not split again inside each filter on the result.
     split = records.select("line_id", *_RAW_TEXT, F.inline(F.array(both)))
     accepted = F.expr("coalesce(array_size(names) = array_size(cells), false)")
-    markers = F.lit(list(missing))
-    wanted = F.transform(F.lit(schema.names), lambda name: F.get("cells", _index_of("names", name)))
-    present = F.transform(wanted, lambda cell: F.when(~F.array_contains(markers, cell), cell))
-    as_text = split.select(
+    places = F.transform(F.lit(schema.names), lambda name: F.array_position("names", name)).cast("array<int>")
+    wanted = F.transform(places, lambda place: F.when(place != 0, F.try_element_at("cells", place)))
+    present = F.transform(wanted, lambda cell: F.when(~cell.isin(*missing), cell))
+    checked = split.select(
         "line_id",
         accepted.alias("accepted"),
         *(F.when(~accepted, F.col(name)).alias(name) for name in _RAW_TEXT),
         F.when(accepted, present).alias("values"),
-    ).selectExpr("* EXCEPT (values)", *(f"values[{place}] AS {quoted(name)}" for place, name in enumerate(schema.names)))
-    return as_text.withColumns({field.name: parse_cell(F.expr(quoted(field.name)), field.dataType) for field in schema})
-
-
-def _index_of(names: str, name: Column) -> Column:
-    return (F.array_position(names, name) - 1).cast("int")
+    )
+    typed = {field.name: parse_cell(F.get("values", place), field.dataType) for place, field in enumerate(schema)}
+    return checked.withColumns(typed).drop("values")
 
 
 def accepted_records(parsed: DataFrame) -> DataFrame:

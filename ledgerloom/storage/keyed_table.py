@@ -4,105 +4,103 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.merging import keep_last
+from ledgerloom.session import no_rows
 from ledgerloom.storage.warehouse import Warehouse
 
 REMOVED = "_removed"
 
 
+class _Folder(NamedTuple):
+    version: int
+    kind: str
+    name: str
+
+
 class KeyedTable:
     """One row per key, stored as a snapshot followed by numbered sets of changed rows.
 
     An upsert writes only its own rows. Each version is a folder that counts once Spark has marked it
     finished, so a stopped write leaves the earlier version readable, and writing a version number again
-    changes nothing. After `fold_after` change sets, the next upsert writes a new snapshot instead, which
-    keeps reads cheap. The table expects one writer at a time.
+    changes nothing. Every `fold_every` change sets are folded into a new snapshot, which keeps reads cheap.
+    The table expects one writer at a time.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, key: Sequence[str], schema: StructType, fold_after: int = 32
+        self, warehouse: Warehouse, name: str, key: Sequence[str], schema: StructType, fold_every: int = 32
     ) -> None:
-        self._warehouse = warehouse
-        self._name = name
+        self.warehouse = warehouse
+        self.name = name
         self._key = list(key)
         self._schema = schema
-        self._fold_after = fold_after
+        self._fold_every = fold_every
 
     def create(self, rows: DataFrame) -> None:
         """Store `rows` as version 0, unless the table exists already."""
         self.replace(rows, 0)
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Store `rows` as the whole table, unless it has reached that version already."""
-        if all(_version(folder) < version for folder in self._folders()):
-            self._write(rows.select(self._schema.names), version, "snapshot")
+    def replace(self, rows: DataFrame, version: int) -> bool:
+        """Store `rows` as the whole table. If it has reached that version already, do nothing and return False."""
+        if self._reached() >= version:
+            return False
+        self._write(rows.select(self._schema.names), version, "snapshot")
+        return True
 
-    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+    def upsert(self, changes: DataFrame, version: int | None = None) -> bool:
         """Insert or replace rows, one per key. Those with a true `REMOVED` column delete their key instead.
 
-        `version` defaults to the next number. A version that the table has reached already is skipped.
+        `version` defaults to the next number. If the table has reached it already, nothing is read or
+        written, and the result is False.
         """
-        folders = self._folders()
-        reached = _version(folders[-1]) if folders else 0
+        reached = self._reached()
         version = reached + 1 if version is None else version
-        if version <= reached:
-            return
-        if REMOVED not in changes.columns:
-            changes = changes.withColumn(REMOVED, F.lit(False))
-        changes = changes.select(*self._schema.names, REMOVED)
-        if len(folders) > self._fold_after:
-            self._write(self._apply(self.read(), changes), version, "snapshot")
-        else:
-            self._write(changes, version, "changes")
+        if reached >= version:
+            return False
+        removed = REMOVED if REMOVED in changes.columns else F.lit(False).alias(REMOVED)
+        self._write(changes.select(*self._schema.names, removed), version, "changes")
+        if sum(folder.kind == "changes" for folder in self._folders()) >= self._fold_every:
+            self._write(self.read(), version, "snapshot")
+        return True
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
-        folders = self._folders(before)
-        if folders and folders[0].endswith("snapshot"):
-            rows = self._warehouse.load(f"{self._name}/{folders.pop(0)}", self._schema)
-        else:
-            rows = no_rows(self._warehouse.spark, self._schema)
-        if not folders:
+        rows, change_sets = no_rows(self.warehouse.spark, self._schema), []
+        flagged = StructType([*self._schema, StructField(REMOVED, BooleanType())])
+        for folder in self._folders(before):
+            if folder.kind == "snapshot":
+                rows = self.warehouse.load(folder.name, self._schema)
+            else:
+                change_sets.append(self.warehouse.load(folder.name, flagged).withColumn("_set", F.lit(folder.version)))
+        if not change_sets:
             return rows
-        schema = StructType([*self._schema, StructField(REMOVED, BooleanType())])
-        sets = [self._warehouse.load(f"{self._name}/{folder}", schema) for folder in folders]
-        if len(sets) == 1:
-            return self._apply(rows, sets[0])
-        numbered = (changes.withColumn("_set", F.lit(number)) for number, changes in enumerate(sets))
-        return self._apply(rows, keep_last(reduce(DataFrame.unionByName, numbered), self._key, ["_set"]).drop("_set"))
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        changes = reduce(DataFrame.unionByName, change_sets)
         untouched = lookup(rows, changes.select(self._key), self._key, "left_anti", match_nulls=True)
-        return untouched.unionByName(changes.where(~F.col(REMOVED)).drop(REMOVED))
+        latest = keep_last(changes, self._key, ["_set"]) if len(change_sets) > 1 else changes
+        return untouched.unionByName(latest.where(f"NOT {REMOVED}").drop(REMOVED, "_set"))
 
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The finished versions from the latest snapshot on, oldest first."""
+    def _reached(self) -> int:
+        return max((folder.version for folder in self._folders()), default=-1)
+
+    def _folders(self, before: int | None = None) -> list[_Folder]:
+        """The finished folders, newest first and back to the latest snapshot."""
         folders = []
-        for folder in reversed(self._warehouse.files.names(self._warehouse.path(self._name))):
-            if (before is None or _version(folder) < before) and self._warehouse.has(f"{self._name}/{folder}/_SUCCESS"):
-                folders.insert(0, folder)
-                if folder.endswith("snapshot"):
+        for entry in reversed(self.warehouse.files.names(self.warehouse.path(self.name))):
+            version, kind, _ = entry.split(".")
+            if (before is None or int(version) < before) and self.warehouse.has(f"{self.name}/{entry}/_SUCCESS"):
+                folders.append(_Folder(int(version), kind, f"{self.name}/{entry}"))
+                if kind == "snapshot":
                     break
         return folders
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         # The random part keeps a second attempt clear of whatever a stopped one left behind.
-        folder = f"{version:012d}.{uuid4().hex}.{kind}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._warehouse.path(f"{self._name}/{folder}"))
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
-
-
-def _version(folder: str) -> int:
-    return int(folder.partition(".")[0])
+        path = self.warehouse.path(f"{self.name}/{version:012d}.{kind}.{uuid4().hex}")
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)

@@ -21,11 +21,11 @@ from ledgerloom.plans.consumption import (
 )
 from ledgerloom.plans.ledger import consumption_ledger
 from ledgerloom.schemas import INACTIVE_ENTITY, MONEY_TOTAL
-from ledgerloom.session import run_together
-from ledgerloom.storage.keyed_table import KeyedTable, no_rows
+from ledgerloom.session import no_rows
+from ledgerloom.storage.keyed_table import KeyedTable
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
-from ledgerloom.streaming.runner import StreamJob, appending, on_each_batch
+from ledgerloom.streaming.runner import StreamJob, appending, from_copy, into_table
 
 
 def live_monthly_consumption(bills: DataFrame, books: Books, warehouse: Warehouse) -> StreamJob:
@@ -34,35 +34,33 @@ def live_monthly_consumption(bills: DataFrame, books: Books, warehouse: Warehous
     Entities and companies are taken as they stand when the job is set up.
     """
     books.compute_once("entity_owners")
-    name = "live/monthly_consumption"
     sums = entity_months(current_bills(bills, books.settings))
 
     def labelled(changed: DataFrame) -> DataFrame:
         return label_months(changed, books.entity_owners, books.settings)
 
-    table = KeyedTable(warehouse, name, MONTHLY_KEY, labelled(sums).schema)
-    writer = on_each_batch(sums, warehouse, name, lambda changed, version: table.upsert(labelled(changed), version))
-    return StreamJob([writer], table.read)
+    table = KeyedTable(warehouse, "live/monthly_consumption", MONTHLY_KEY, labelled(sums).schema)
+    store = from_copy(books.spark, lambda changed, version: table.upsert(labelled(changed), version))
+    return StreamJob([into_table(sums, table, store)], table.read)
 
 
 def live_ledger(bills: DataFrame, books: Books, warehouse: Warehouse) -> StreamJob:
     """The ledger, started from the history. A month's running total replaces its stored amount."""
-    name, key = "live/ledger", books.settings.ledger_key
-    schema = books.conformed_consumption.schema
-    table = KeyedTable(warehouse, name, key, schema)
-    history = consumption_ledger(books.consumption_history, no_rows(books.spark, schema), key)
-    run_together(books.spark, lambda: table.create(history), lambda: books.compute_once("entity_displays"))
+    books.compute_once("entity_displays")
+    sums = entity_months(reportable_bills(bills, books.settings))
 
-    def store(changed: DataFrame, version: int) -> None:
-        table.upsert(conformed_months(changed, books.entity_displays), version)
+    def conformed(changed: DataFrame) -> DataFrame:
+        return conformed_months(changed, books.entity_displays)
 
-    sums = entity_months(reportable_bills(bills, books.settings))
-    return StreamJob([on_each_batch(sums, warehouse, name, store)], table.read)
+    key, schema = books.settings.ledger_key, conformed(sums).schema
+    table = KeyedTable(warehouse, "live/ledger", key, schema)
+    table.create(consumption_ledger(books.consumption_history, no_rows(books.spark, schema), key))
+    store = from_copy(books.spark, lambda changed, version: table.upsert(conformed(changed), version))
+    return StreamJob([into_table(sums, table, store)], table.read)
 
 
 def live_daily_spend(bills: DataFrame, books: Books, warehouse: Warehouse) -> StreamJob:
     """Bills and their amount per UTC day and bill type, and over the seven days that end with that day."""
-    name = "live/daily_spend"
     days = (
         current_bills(bills, books.settings)
         .groupBy(utc_date("createdAt").alias("bill_date"), "type")
@@ -74,16 +72,13 @@ def live_daily_spend(bills: DataFrame, books: Books, warehouse: Warehouse) -> St
         "week_count": F.sum("bill_count").over(week),
         "week_amount": F.sum("total_amount").over(week).cast(MONEY_TOTAL),
     }
-    table = KeyedTable(warehouse, name, ["bill_date", "type"], days.withColumns(weekly).schema)
-    writer = on_each_batch(
-        days, warehouse, name, lambda so_far, version: table.replace(so_far.withColumns(weekly), version), "complete"
-    )
+    table = KeyedTable(warehouse, "live/daily_spend", ["bill_date", "type"], days.withColumns(weekly).schema)
+    writer = into_table(days, table, lambda rows, version: table.replace(rows.withColumns(weekly), version), "complete")
     return StreamJob([writer], table.read)
 
 
 def live_late_bills(bills: DataFrame, books: Books, warehouse: Warehouse) -> StreamJob:
     """Each month's bills by the number of calendar months after which they were stored."""
-    name = "live/late_bills"
     delay = months_apart(utc_date("createdAt"), utc_date(stored_at("_id")))
     delays = (
         billable(bills, books.settings)
@@ -91,8 +86,8 @@ def live_late_bills(bills: DataFrame, books: Books, warehouse: Warehouse) -> Str
         .groupBy(utc_month("createdAt").alias("year_month"), F.greatest(delay, F.lit(0)).alias("months_late"))
         .agg(F.count("*").alias("bill_count"), total("price.amount").alias("total_amount"))
     )
-    table = KeyedTable(warehouse, name, ["year_month", "months_late"], delays.schema)
-    return StreamJob([on_each_batch(delays, warehouse, name, table.replace, "complete")], table.read)
+    table = KeyedTable(warehouse, "live/late_bills", ["year_month", "months_late"], delays.schema)
+    return StreamJob([into_table(delays, table, table.replace, "complete")], table.read)
 
 
 def live_inactive_entity_alerts(bills: DataFrame, books: Books, warehouse: Warehouse) -> StreamJob:

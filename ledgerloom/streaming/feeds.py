@@ -20,19 +20,18 @@ from ledgerloom.settings import Settings
 from ledgerloom.sources import crm, exports
 from ledgerloom.storage.keyed_table import REMOVED, KeyedTable
 from ledgerloom.storage.warehouse import Warehouse
-from ledgerloom.streaming.runner import StreamJob, appending, on_each_batch
+from ledgerloom.streaming.runner import StreamJob, appending, from_copy, into_table
 
 _MONTH_KEY = ["billingId", "year_month"]
 
 
 def live_bill_versions(lines: DataFrame, books: Books, warehouse: Warehouse) -> StreamJob:
     """Each fed bill's latest version and number of deliveries. Lines that do not load are quarantined."""
-    name = "live/bill_versions"
     winners = _winning_bills(lines)
-    table = KeyedTable(warehouse, name, ["_id"], winners.schema)
+    table = KeyedTable(warehouse, "live/bill_versions", ["_id"], winners.schema)
     unloadable = exports.rejected(exports.parse_lines(lines, schemas.text_record("_id")))
     quarantine = appending(unloadable, warehouse, "quarantine/live_bill_versions")
-    return StreamJob([on_each_batch(winners, warehouse, name, table.upsert), quarantine], table.read)
+    return StreamJob([into_table(winners, table), quarantine], table.read)
 
 
 def live_corrected_spend(lines: DataFrame, books: Books, warehouse: Warehouse) -> StreamJob:
@@ -41,14 +40,13 @@ def live_corrected_spend(lines: DataFrame, books: Books, warehouse: Warehouse) -
     Each batch takes back what its bills counted for before and adds what they count for now. It reads both
     tables as they stood before the batch, so it can be repeated wherever it was stopped.
     """
-    name = "live/corrected_spend"
-    winners = _winning_bills(lines)
-    counted = KeyedTable(warehouse, f"{name}_bills", ["_id"], winners.schema)
-    totals = KeyedTable(warehouse, name, _MONTH_KEY, _sum_up(_bookings(counted.read(), 1, books.settings)).schema)
+    winners, settings = _winning_bills(lines), books.settings
+    counted = KeyedTable(warehouse, "live/corrected_spend_bills", ["_id"], winners.schema)
+    totals = KeyedTable(warehouse, "live/corrected_spend", _MONTH_KEY, _sum_up(_bookings(winners, 1, settings)).schema)
 
     def store(changed: DataFrame, version: int) -> None:
         superseded = lookup(counted.read(before=version), changed.select("_id"), ["_id"], "left_semi")
-        moves = _sum_up(_bookings(superseded, -1, books.settings).union(_bookings(changed, 1, books.settings))).persist()
+        moves = _sum_up(_bookings(superseded, -1, settings).union(_bookings(changed, 1, settings))).persist()
         try:
             standing = lookup(totals.read(before=version), moves, _MONTH_KEY, "left_semi", match_nulls=True)
             totals.upsert(_sum_up(standing.union(moves)).withColumn(REMOVED, F.expr("bill_count = 0")), version)
@@ -56,16 +54,15 @@ def live_corrected_spend(lines: DataFrame, books: Books, warehouse: Warehouse) -
             moves.unpersist()
         counted.upsert(changed, version)
 
-    return StreamJob([on_each_batch(winners, warehouse, name, store)], totals.read)
+    return StreamJob([into_table(winners, totals, from_copy(books.spark, store))], totals.read)
 
 
 def live_crm_accounts(pages: DataFrame, books: Books, warehouse: Warehouse) -> StreamJob:
     """The current CRM account of each company. Pages without organizations to read are quarantined."""
-    name = "live/crm_accounts"
     accounts = current_accounts(pages, books.settings)
-    table = KeyedTable(warehouse, name, ["societyId"], accounts.schema)
-    quarantine = appending(crm.rejected_pages(crm.judge_pages(pages)), warehouse, "quarantine/live_crm_accounts")
-    return StreamJob([on_each_batch(accounts, warehouse, name, table.upsert), quarantine], table.read)
+    table = KeyedTable(warehouse, "live/crm_accounts", ["societyId"], accounts.schema)
+    quarantine = appending(crm.rejected_pages(crm.check_pages(pages)), warehouse, "quarantine/live_crm_accounts")
+    return StreamJob([into_table(accounts, table), quarantine], table.read)
 
 
 def _winning_bills(lines: DataFrame) -> DataFrame:

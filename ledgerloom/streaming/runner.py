@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from ledgerloom.storage.keyed_table import KeyedTable
 from ledgerloom.storage.scratch import scratch_folder
 from ledgerloom.storage.warehouse import Warehouse
 
@@ -46,19 +47,35 @@ def arriving_files(spark: SparkSession, inbox: str, schema: StructType, files_pe
     return reader.parquet(inbox)
 
 
-def on_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, store: Callable[[DataFrame, int], None], mode: str = "update"
+def into_table(
+    stream: DataFrame, table: KeyedTable, store: Callable[[DataFrame, int], bool] | None = None, mode: str = "update"
 ) -> DataStreamWriter:
-    """Hand each batch's rows to `store`, with a version number from 1 that a repeated batch repeats."""
-    folder = f"{scratch_folder(warehouse.spark)}/batch"
+    """Upsert each batch into a table, as a version whose number a repeated batch repeats.
+
+    `store` takes the place of the plain upsert. Spark commits a batch's state when all its rows are read, so
+    `store` must read them in full and once, or not at all and return False.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # State is committed by reading a batch in full, once. After that `store` may read the copy as it likes,
-        # and with adaptive execution, which is off inside stateful streams.
+        if not (store or table.upsert)(batch, batch_id + 1):
+            batch.write.format("noop").mode("overwrite").save()
+
+    return _with_progress(stream, table.warehouse, table.name).outputMode(mode).foreachBatch(handle)
+
+
+def from_copy(spark: SparkSession, store: Callable[[DataFrame, int], object]) -> Callable[[DataFrame, int], bool]:
+    """Let `store` work on a copy of each batch, which it may join and read as it likes.
+
+    The copy also brings back adaptive execution, which is off inside a stateful stream.
+    """
+    folder = f"{scratch_folder(spark)}/batch"
+
+    def copy_and_store(batch: DataFrame, version: int) -> bool:
         batch.write.mode("overwrite").parquet(folder)
-        store(warehouse.spark.read.schema(batch.schema).parquet(folder), batch_id + 1)
+        store(spark.read.schema(batch.schema).parquet(folder), version)
+        return True
 
-    return _with_progress(stream, warehouse, name).outputMode(mode).foreachBatch(handle)
+    return copy_and_store
 
 
 def appending(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:

@@ -36,7 +36,8 @@ def inputs(tmp_path: Path) -> Callable[..., str]:
     numbers = count()
 
     def make(**tables) -> str:
-        return write_inputs(tmp_path / f"in{next(numbers)}", **{"societies": [society()], "billings": [billing()]} | tables)
+        tables = {"societies": [society()], "billings": [billing()], **tables}
+        return write_inputs(tmp_path / f"in{next(numbers)}", **tables)
 
     return make
 

@@ -42,7 +42,9 @@ SOCIETIES = [
         corporateCodes=[("ZZ", "l'1"), ("AF", None)],
         settings={
             "subscriptions": [None, {"price": {"amount": money(10)}}, {"name": "Pro", "price": {"amount": money(99)}}],
-            "flight": {"sabre": [_code("AF", "Tour", "T"), None, _code(None, "FareCode", None), _code("L'H", "FareCode", "G")]},
+            "flight": {
+                "sabre": [_code("AF", "Tour", "T"), None, _code(None, "FareCode", None), _code("L'H", "FareCode", "G")]
+            },
             "config": {"ssoConnect": False},
             "hotel": {"SAB": "01"},
         },
@@ -77,7 +79,7 @@ BILLINGS = [
 
 BILLS = [
     *(bill(entity) for entity in ("B1", "B2", "007", "7", "B4", "B5", "B6", "B7", "B8", "", None, "b1")),
-    *(bill("B1", when, 3) for when in ("2024-09-30T23:59:59.999", "2024-10-01", "2025-09-30T23:59:59.999", "2025-10-01")),
+    *(bill("B1", f"{year}-{edge}", 3) for year in (2024, 2025) for edge in ("09-30T23:59:59.999", "10-01")),
     *(bill("B1", "2025-01-10", -4, kind) for kind in ("credit", "unitary", "quote", "Receipt", "credit ", None)),
     *(bill("007", "2023-02-01", 5 + number % 3) for number in range(23)),
     bill("007", None, "9999999999999999.99"),

@@ -56,7 +56,13 @@ def money(value: object) -> Decimal | None:
 
 def bill(entity="B1", when="2024-11-05", amount=10, kind="receipt", _id=None) -> Record:
     identity = _id or oid(next(_serial))
-    return {"_id": identity, "billingId": entity, "type": kind, "createdAt": at(when), "price": {"amount": money(amount)}}
+    return {
+        "_id": identity,
+        "billingId": entity,
+        "type": kind,
+        "createdAt": at(when),
+        "price": {"amount": money(amount)},
+    }
 
 
 def billing(entity="B1", company=oid(1), raison="Acme SA", status="active", **fields) -> Record:
@@ -109,7 +115,13 @@ def feed_line(line_id: int, content: Record | str | None, minute: int = 0) -> Re
 
 def bill_document(number: int, entity="B1", when="2024-11-05", amount=10, kind="receipt") -> Record:
     created = {"$date": at(when).isoformat()}
-    return {"_id": {"$oid": oid(number)}, "billingId": entity, "type": kind, "createdAt": created, "price": {"amount": amount}}
+    return {
+        "_id": {"$oid": oid(number)},
+        "billingId": entity,
+        "type": kind,
+        "createdAt": created,
+        "price": {"amount": amount},
+    }
 
 
 def society_document(number: int, **fields) -> Record:
@@ -117,7 +129,9 @@ def society_document(number: int, **fields) -> Record:
 
 
 def csv_records(report: str, header: str, *records: str | None) -> list[Record]:
-    return [{"line_id": next(_serial), "report": report, "header_line": header, "record_line": line} for line in records]
+    return [
+        {"line_id": next(_serial), "report": report, "header_line": header, "record_line": line} for line in records
+    ]
 
 
 def write_table(path: Path, table: str, records: Iterable[Record]) -> None:

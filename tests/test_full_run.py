@@ -73,7 +73,9 @@ def test_an_unfinished_run_is_resumed_only_on_unchanged_inputs(spark, inputs, tm
 def test_the_command_line_reports_a_failed_run_by_its_exit_code(inputs, out, tmp_path):
     (tmp_path / "strict.json").write_text('{"strict_ids": true}')
     data = inputs(bills=[bill()], billings=[billing(company="xyz")])
-    assert main(["run", "full_run", "--data", data, "--out", str(out), "--settings", str(tmp_path / "strict.json")]) == 1
+    assert main(
+        ["run", "full_run", "--data", data, "--out", str(out), "--settings", str(tmp_path / "strict.json")]
+    ) == 1
 
 
 def test_the_command_line_stores_a_result_and_passes_options(spark, inputs, out, capsys):

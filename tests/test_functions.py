@@ -63,7 +63,13 @@ def test_instants_are_shown_in_utc_and_cut_to_milliseconds(spark):
 
 def test_fiscal_years_run_from_october_within_their_bounds(spark):
     days = [date(2021, 9, 30), date(2021, 10, 1), date(2025, 9, 30), date(2025, 10, 1), None]
-    assert evaluate(spark, "date", days, dates.fiscal_range("v", (2021, 2024))) == [None, "2021-2022", "2024-2025", None, None]
+    assert evaluate(spark, "date", days, dates.fiscal_range("v", (2021, 2024))) == [
+        None,
+        "2021-2022",
+        "2024-2025",
+        None,
+        None,
+    ]
     assert evaluate(spark, "date", days[::3], dates.fiscal_range("v")) == ["2020-2021", "2025-2026"]
     assert evaluate(spark, "date", days[:1], dates.fiscal_range("v", start_month=4)) == ["2021-2022"]
 
@@ -79,7 +85,9 @@ def test_only_real_days_become_dates(spark):
     check(spark, "string", dates.to_real_date(F.col("v")), cases)
 
 
-@pytest.mark.parametrize(("today", "year"), [(date(2025, 9, 30), 2023), (date(2025, 10, 1), 2024), (date(2026, 1, 1), 2024)])
+@pytest.mark.parametrize(
+    ("today", "year"), [(date(2025, 9, 30), 2023), (date(2025, 10, 1), 2024), (date(2026, 1, 1), 2024)]
+)
 def test_last_finished_fiscal_year(today, year):
     assert dates.last_finished_fiscal_year(today) == year
 
@@ -95,7 +103,9 @@ def test_object_ids_are_exactly_24_hex_digits(spark):
 
 
 def test_ids_tell_when_they_were_stored(spark):
-    check(spark, "string", ids.stored_at("v"), [("67748580ff", at("2025-01-01")), ("6774858", None), ("6774858z", None)])
+    check(
+        spark, "string", ids.stored_at("v"), [("67748580ff", at("2025-01-01")), ("6774858", None), ("6774858z", None)]
+    )
 
 
 def test_replacements_are_literal_and_case_sensitive(spark):

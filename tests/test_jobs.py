@@ -8,6 +8,7 @@ import pytest
 
 from ledgerloom import Books, Settings, Warehouse
 from ledgerloom.audits.landing import crm_page_validation
+from ledgerloom.insights.spend import top_companies
 from ledgerloom.jobs import feeds, fiscal_years, loading, publishing, reports
 from ledgerloom.jobs.id_checks import MalformedCompanyIds
 from ledgerloom.plans.consumption import current_bills
@@ -22,7 +23,6 @@ from tests.support import (
     data_files,
     feed_line,
     history_line,
-    money,
     oid,
     rows,
     society,
@@ -54,7 +54,9 @@ def test_the_company_base_is_delivered_newest_first(spark, inputs, out, configur
     companies = [society(number, createdAt=at(f"{2000 + number // 2}-01-01")) for number in range(20)] + [society(99)]
     reports.company_base(spark, inputs(societies=companies), str(out))
     expected = [*sorted(range(20), key=lambda number: -(number // 2)), 99]
-    assert [line["societyId"] for line in csv_rows(out / "csv/company_base", ",")] == [oid(number) for number in expected]
+    assert [line["societyId"] for line in csv_rows(out / "csv/company_base", ",")] == [
+        oid(number) for number in expected
+    ]
 
 
 @pytest.mark.parametrize("job", [reports.monthly_consumption, reports.inactive_entities])
@@ -122,7 +124,9 @@ def test_applying_the_bill_feed_again_changes_nothing(spark, inputs, out):
 def test_a_company_leaves_the_base_and_returns_as_the_feed_grows(spark, inputs, out):
     feed = [feed_line(1, society_document(1, status=1)), feed_line(2, society_document(1, status=0, name="Back"))]
     assert rows(feeds.refresh_company_base(spark, inputs(society_export=feed[:1]), str(out))) == bag()
-    assert rows(feeds.refresh_company_base(spark, inputs(society_export=feed), str(out)), "societyName") == bag(("Back",))
+    assert rows(
+        feeds.refresh_company_base(spark, inputs(society_export=feed), str(out)), "societyName"
+    ) == bag(("Back",))
 
 
 @pytest.fixture
@@ -172,7 +176,9 @@ def test_one_fiscal_year_can_be_rebuilt_alone(spark, inputs, out):
 
 def test_a_closed_year_is_frozen_and_later_runs_report_the_new_one(spark, inputs, out):
     history = [history_line(1, "2022-01-01")]
-    data = inputs(bills=[bill(when=when) for when in ("2025-01-01", "2025-10-01", "2026-10-01")], consumption_history=history)
+    data = inputs(
+        bills=[bill(when=when) for when in ("2025-01-01", "2025-10-01", "2026-10-01")], consumption_history=history
+    )
     closed = bag(("2021-2022", 5), ("2024-2025", 10), ("2025-2026", 10))
     assert rows(fiscal_years.close_fiscal_year(spark, data, str(out)), "range", "totalAmount") == closed
 
@@ -185,3 +191,12 @@ def test_a_closed_year_is_frozen_and_later_runs_report_the_new_one(spark, inputs
     assert rows(Books(spark, later, recorded).consumption_ledger, "totalAmount") == bag((5,), (10,), (7,))
     next_year = fiscal_years.close_fiscal_year(spark, data, str(out), recorded, fiscal_year=2025)
     assert rows(next_year, "range", "totalAmount") == closed + bag(("2026-2027", 10))
+
+
+def test_analyses_can_read_a_stored_ledger_that_the_ledger_job_still_recomputes(spark, inputs, out):
+    reuse = Settings(ledger_path=f"{out}/tables/consumption_ledger")
+    reports.consumption_ledger(spark, inputs(bills=[bill(amount=1)]), str(out), reuse)
+    later = inputs(bills=[bill(amount=2)])
+    assert rows(top_companies(spark, later, reuse), "total_amount") == bag((1,))
+    reports.consumption_ledger(spark, later, str(out), reuse)
+    assert rows(top_companies(spark, later, reuse), "total_amount") == bag((2,))

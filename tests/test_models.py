@@ -11,9 +11,23 @@ from pyspark.sql import functions as F
 
 from ledgerloom import Books
 from ledgerloom.definitions import sql_definition
+from ledgerloom.functions.dates import shift_months
 from ledgerloom.insights import estimates
 from ledgerloom.models import churn, forecast, segments
-from tests.support import bag, bill, billing, history_line, in_order, money, oid, organization, page, rows, run_sql, society
+from tests.support import (
+    bag,
+    bill,
+    billing,
+    history_line,
+    in_order,
+    money,
+    oid,
+    organization,
+    page,
+    rows,
+    run_sql,
+    society,
+)
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +41,11 @@ def defined(data_dir, name):
 
 def test_entity_estimates_are_within_five_percent(spark, large, out):
     billed = defined(large, "billable_rows").dropna(subset=["createdAt", "billingId"])
-    periods = {"month": billed.year_month.astype(str).str[:7], "range": billed.fiscal_year, "total": ["all"] * len(billed)}
+    periods = {
+        "month": billed.year_month.astype(str).str[:7],
+        "range": billed.fiscal_year,
+        "total": ["all"] * len(billed),
+    }
     exact = {
         (level, period): (len(group), group.nunique())
         for level, keys in periods.items()
@@ -36,7 +54,9 @@ def test_entity_estimates_are_within_five_percent(spark, large, out):
     found = in_order(estimates.approx_billed_entities(spark, large, str(out)))
     assert sorted(row[:3] for row in found) == sorted((*key, bills) for key, (bills, _) in exact.items())
     assert all(row[3] == pytest.approx(exact[row[:2]][1], rel=0.05, abs=2) for row in found)
-    assert rows(estimates.entities_per_period(spark.read.parquet(f"{out}/tables/monthly_entity_sketches"))) == bag(*found)
+    assert rows(
+        estimates.entities_per_period(spark.read.parquet(f"{out}/tables/monthly_entity_sketches"))
+    ) == bag(*found)
 
 
 def test_percentiles_are_billed_amounts_near_their_rank(spark):
@@ -100,7 +120,9 @@ def test_held_out_companies_do_not_teach_the_churn_model(spark, inputs):
 def test_the_forecast_beats_both_baselines(spark, large, out):
     result = forecast.spend_forecast(spark, large, str(out)).toPandas()
     ledger = defined(large, "consumption_ledger").dropna(subset=["companyId", "year_month"])
-    spend = defaultdict(int, ledger.dropna(subset="totalAmount").groupby(["companyId", "year_month"]).totalAmount.sum().items())
+    spend = defaultdict(
+        int, ledger.dropna(subset="totalAmount").groupby(["companyId", "year_month"]).totalAmount.sum().items()
+    )
     billed = set(ledger.companyId[ledger.year_month.between(date(2024, 7, 1), date(2025, 6, 30))])
     cells = [(company, date(2025, month, 1)) for company in billed for month in (7, 8, 9)]
     assert sorted(zip(result.companyId, result.year_month, result.actual_amount, strict=True)) == sorted(
@@ -125,7 +147,9 @@ def test_later_spend_never_affects_the_forecast(spark, samples):
 
 def test_segments_explain_most_of_the_seasonal_variation(spark, large, out):
     result = segments.seasonal_segments(spark, large, str(out)).toPandas().set_index("companyId").sort_index()
-    counts = defined(large, "conformed_consumption").pivot_table("count", "companyId", "month_labels", "sum", fill_value=0)
+    counts = defined(large, "conformed_consumption").pivot_table(
+        "count", "companyId", "month_labels", "sum", fill_value=0
+    )
     counts = counts[counts.sum(axis=1) >= 24]
     assert result.bill_count.to_dict() == counts.sum(axis=1).to_dict()
 
@@ -149,3 +173,11 @@ def test_few_companies_still_get_segments(spark, inputs, peaks):
     result = segments.seasonal_segments(spark, data)
     assert rows(result, "distance") == bag(*[(0.0,)] * len(peaks))
     assert len(rows(result, "segment")) == len(set(peaks))
+
+
+@pytest.mark.parametrize("july_2024", [100, 70])
+def test_a_single_steady_company_is_forecast(spark, inputs, july_2024):
+    months = [shift_months(date(2021, 7, 1), number) for number in range(48)]
+    history = [history_line(n, str(day), july_2024 if day == date(2024, 7, 1) else 100) for n, day in enumerate(months)]
+    result = forecast.spend_forecast(spark, inputs(consumption_history=history))
+    assert [50 <= amount <= 110 for (amount,) in in_order(result, "forecast")] == [True] * 3

@@ -1,6 +1,7 @@
 """General operators against brute force, with hot keys and with groups that span many tasks."""
 
 import random
+import statistics
 from collections import defaultdict
 from itertools import accumulate, groupby, product
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.columns import drop_matching, keep_first_of_each_name, suffix_collisions
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import left_join_all, lookup
-from ledgerloom.operators.medians import lower_medians
+from ledgerloom.operators.medians import median_brackets, settle_medians
 from ledgerloom.operators.merging import differences, keep_last
 from ledgerloom.operators.nesting import id_lists, id_pages
 from ledgerloom.operators.ordered import running_sums, validity_periods
@@ -47,14 +48,20 @@ def test_left_joins_equal_nested_loops(spark, match_nulls):
 
 
 def test_the_last_row_wins_whole_and_null_keys_are_equal(spark):
-    table = frame(spark, "k string, t int, v int", [(None, 1, 5), (None, 2, None), ("a", None, 1), ("a", 0, 2), ("b", None, 3)])
-    assert rows(keep_last(table, ["k"], ["t"], count_as="n")) == bag((None, 2, None, 2), ("a", 0, 2, 2), ("b", None, 3, 1))
+    table = frame(
+        spark, "k string, t int, v int", [(None, 1, 5), (None, 2, None), ("a", None, 1), ("a", 0, 2), ("b", None, 3)]
+    )
+    assert rows(keep_last(table, ["k"], ["t"], count_as="n")) == bag(
+        (None, 2, None, 2), ("a", 0, 2, 2), ("b", None, 3, 1)
+    )
 
 
 def test_differences_tell_a_null_measure_from_a_missing_row(spark):
     old = frame(spark, "k string, v int", [(None, None), ("same", None), ("gone", None)])
     new = frame(spark, "k string, v int", [(None, 1), ("same", None), ("come", None)])
-    assert rows(differences(old, new, ["k"], ["v"]), "k", "change") == bag((None, "update"), ("gone", "delete"), ("come", "insert"))
+    assert rows(differences(old, new, ["k"], ["v"]), "k", "change") == bag(
+        (None, "update"), ("gone", "delete"), ("come", "insert")
+    )
 
 
 def test_running_sums_carry_over_slices(spark, many_tasks):
@@ -83,7 +90,9 @@ def test_validity_periods_carry_over_slices(spark, many_tasks, stickiness):
         expected += [(group, n + 1, s[1], s[2], ends[n], n + 1 == len(starts)) for n, s in enumerate(starts)]
         table += seen
     dice.shuffle(table)
-    assert rows(validity_periods(frame(spark, "g string, v string, t int, line int", table), ["g"], "v", "t", "line")) == bag(*expected)
+    assert rows(
+        validity_periods(frame(spark, "g string, v string, t int, line int", table), ["g"], "v", "t", "line")
+    ) == bag(*expected)
 
 
 @pytest.mark.parametrize("bins", [16, 65_536])
@@ -94,12 +103,12 @@ def test_medians_are_exact(spark, bins):
         "huge and close": [10**18 - dice.randrange(1, 3000) for _ in range(301)],
         "equal": [7] * 10,
         "even": [1, 2, 3, 4],
-        "too few": [1, 2, 3],
+        "single": [3],
         None: [5] * 9,
     }
-    table = frame(spark, "k string, v bigint", [(key, value) for key, values in groups.items() for value in values])
-    expected = ((key, sorted(values)[(len(values) - 1) // 2]) for key, values in groups.items() if key and len(values) >= 4)
-    assert rows(lower_medians(table, "k", "v", min_rows=4, bins=bins)) == bag(*expected)
+    table = frame(spark, "k string, value bigint", [(key, value) for key in groups for value in groups[key]])
+    expected = ((key, statistics.median_low(values)) for key, values in groups.items() if key)
+    assert rows(settle_medians(table, median_brackets(table, "k"), "k", bins)) == bag(*expected)
 
 
 @pytest.mark.parametrize("edges_per_task", [60, 500_000])
@@ -128,9 +137,13 @@ def test_the_similarity_join_misses_no_pair(spark, threshold):
     def grams(text):
         return {text[start : start + 3] for start in range(len(text) - 2)}
 
-    originals = ["".join(dice.choices("abcdefghé", k=size)) for size in [2, 3, 4, 5, 9, 12, 20, 33, 45, 100, 130, 900] * 3]
+    originals = [
+        "".join(dice.choices("abcdefghé", k=size)) for size in [2, 3, 4, 5, 9, 12, 20, 33, 45, 100, 130, 900] * 3
+    ]
     left, right = (originals + [variant(text) for text in originals * 3] for _ in range(2))
-    scored = ((a, b, len(grams(a) & grams(b)) / max(len(grams(a) | grams(b)), 1)) for a, b in product(set(left), set(right)))
+    scored = (
+        (a, b, len(grams(a) & grams(b)) / max(len(grams(a) | grams(b)), 1)) for a, b in product(set(left), set(right))
+    )
     sides = (frame(spark, "text string", [(text,) for text in [*side, None]]) for side in (left, right))
     assert rows(similar_texts(*sides, threshold)) == bag(*((a, b, round(s, 9)) for a, b, s in scored if s >= threshold))
 

@@ -21,7 +21,9 @@ from tests.support import at, bag, bill, billing, history_line, in_order, money,
 def test_credits_count_as_stored_and_bills_without_amount_are_still_counted(spark, inputs):
     bills = [bill(amount="100.10"), bill(amount="-30.20", kind="credit"), bill(amount=None), bill(kind="quote")]
     books = Books(spark, inputs(bills=[*bills, bill(when="2024-12-01", amount=None)]))
-    assert rows(books.monthly_consumption, "month", "totalAmount", "count") == bag((11, money("69.90"), 3), (12, money(0), 1))
+    assert rows(books.monthly_consumption, "month", "totalAmount", "count") == bag(
+        (11, money("69.90"), 3), (12, money(0), 1)
+    )
 
 
 def test_months_beyond_the_fiscal_years_never_reach_the_ledger(spark, inputs):
@@ -40,8 +42,12 @@ def test_cutoff_and_bill_types_are_settings(spark, inputs):
 
 def test_a_shared_entity_shows_its_first_company_by_name(spark, inputs):
     owners = [billing(company=oid(1)), billing(company=oid(2).upper())]
-    books = Books(spark, inputs(bills=[bill(amount=6)], billings=owners, societies=[society(1, "Beta"), society(2, "Alpha")]))
-    assert rows(books.conformed_consumption, "societyName", "companyId", "totalAmount") == bag(("Alpha", oid(2).upper(), money(12)))
+    books = Books(
+        spark, inputs(bills=[bill(amount=6)], billings=owners, societies=[society(1, "Beta"), society(2, "Alpha")])
+    )
+    assert rows(books.conformed_consumption, "societyName", "companyId", "totalAmount") == bag(
+        ("Alpha", oid(2).upper(), money(12))
+    )
 
 
 def test_both_ways_to_conform_agree(spark, inputs):
@@ -51,7 +57,11 @@ def test_both_ways_to_conform_agree(spark, inputs):
 
 @pytest.mark.parametrize(
     ("name_now", "key", "amounts"),
-    [("Acme", DEFAULTS.ledger_key, [30]), ("Renamed", DEFAULTS.ledger_key, [20, 30]), ("Renamed", ENTITY_MONTH_KEY, [30])],
+    [
+        ("Acme", DEFAULTS.ledger_key, [30]),
+        ("Renamed", DEFAULTS.ledger_key, [20, 30]),
+        ("Renamed", ENTITY_MONTH_KEY, [30]),
+    ],
 )
 def test_current_spend_replaces_the_history_on_the_ledger_key(spark, inputs, name_now, key, amounts):
     history = [history_line(2, amount=20), history_line(1, amount=10)]
@@ -69,7 +79,9 @@ def test_merging_again_or_on_other_partitions_changes_nothing(spark, samples):
 
 def test_history_columns_are_aligned_by_name_and_extra_ones_kept(spark, inputs):
     books = Books(spark, inputs(bills=[bill()], consumption_history=[history_line(1, "2022-01-01")]))
-    history = books.consumption_history.selectExpr("'typed by hand' AS note", *reversed(books.consumption_history.columns))
+    history = books.consumption_history.selectExpr(
+        "'typed by hand' AS note", *reversed(books.consumption_history.columns)
+    )
     merged = ledger.consumption_ledger(history, books.conformed_consumption)
     assert rows(merged, "year", "note") == bag((2022, "typed by hand"), (2024, None))
 
@@ -90,10 +102,16 @@ def test_the_excluded_names_are_a_setting(spark, inputs):
 
 
 def test_rates_meet_only_the_spend_under_their_present_name(spark, inputs):
-    history = [history_line(1), history_line(2, "2024-01-01", societyName="acme"), history_line(3, societyName="Acme SA")]
+    history = [
+        history_line(1),
+        history_line(2, "2024-01-01", societyName="acme"),
+        history_line(3, societyName="Acme SA"),
+    ]
     companies = [society(1, fullVoucher=True), society(2, "B", fullVoucher=False), society(3, "C")]
     data = inputs(societies=companies, consumption_history=history, crm_pages=[page(1, [organization(oid(2), "b")])])
-    assert rows(Books(spark, data).tariff_report, "societyName", "month", "full", "societyName_y", "company_status") == bag(
+    assert rows(
+        Books(spark, data).tariff_report, "societyName", "month", "full", "societyName_y", "company_status"
+    ) == bag(
         ("ACME", 11, "Plein Credit", None, "-"),
         ("ACME", 1, "Plein Credit", None, "-"),
         ("B", None, "False", "B", "ACTIF"),
@@ -102,7 +120,9 @@ def test_rates_meet_only_the_spend_under_their_present_name(spark, inputs):
 
 
 def test_the_overview_keeps_all_three_names_and_publication_drops_one(spark, inputs):
-    data = inputs(consumption_history=[history_line(1, societyName="Then")], crm_pages=[page(1, [organization(name="Crm")])])
+    data = inputs(
+        consumption_history=[history_line(1, societyName="Then")], crm_pages=[page(1, [organization(name="Crm")])]
+    )
     overview = Books(spark, data).account_overview
     assert rows(overview, "societyName", "societyName_y", "societyName_crm") == bag(("Then", "Acme", "Crm"))
     published = publish_ready(overview)
@@ -134,7 +154,10 @@ def test_only_the_embedded_entity_list_cleans_names(spark, inputs):
 def test_items_are_offered_as_a_nested_list(spark, inputs):
     items = [{"item_id": number, "society": {"_id": oid(1)}} for number in (10, 9, 100)]
     books = Books(spark, inputs(societies=[society(1), society(2)], company_items=items))
-    assert dict(in_order(with_items(books.societies, books.company_items), "_id", "items")) == {oid(1): [9, 10, 100], oid(2): []}
+    assert dict(in_order(with_items(books.societies, books.company_items), "_id", "items")) == {
+        oid(1): [9, 10, 100],
+        oid(2): [],
+    }
 
 
 def test_ordered_results(spark, inputs, samples):
@@ -148,7 +171,9 @@ def test_ordered_results(spark, inputs, samples):
 
 
 def test_the_report_date_is_a_setting(spark, inputs):
-    data = inputs(bills=[bill(when="2025-01-31T23:00")], crm_pages=[page(1, [organization(cf_fin_contrat="2025-10-30")])])
+    data = inputs(
+        bills=[bill(when="2025-01-31T23:00")], crm_pages=[page(1, [organization(cf_fin_contrat="2025-10-30")])]
+    )
     april, may = Settings(report_date=date(2025, 4, 30)), Settings(report_date=date(2025, 5, 1))
     assert rows(dormant_accounts(spark, data, april)) == rows(contract_renewals(spark, data, april)) == bag()
     assert rows(dormant_accounts(spark, data, may), "idle_days") == bag((90,))

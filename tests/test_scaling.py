@@ -81,7 +81,11 @@ def test_a_hot_key_is_split_on_the_right_of_a_left_join(spark, skewed, plan_of):
 
 def test_a_huge_group_of_copies_is_split_and_gives_one_row_per_copy(skewed, plan_of):
     bills = skewed.selectExpr(
-        "v AS _id", "string(k) AS billingId", "'receipt' AS type", "timestamp_seconds(k) AS createdAt", "struct(k AS amount) AS price"
+        "v AS _id",
+        "string(k) AS billingId",
+        "'receipt' AS type",
+        "timestamp_seconds(k) AS createdAt",
+        "struct(k AS amount) AS price",
     )
     assert "skew=true" in plan_of(find_copies(bills), executed=True)
     assert find_copies(bills).count() == 9_999

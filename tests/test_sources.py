@@ -82,7 +82,9 @@ def test_amounts_come_from_numbers_and_decimal_wrappers_only(spark, inputs):
         "1e999": None,
     }
     lines = [f'{{{ID}, "price": {{"amount": {amount}}}}}' for amount in amounts]
-    assert read_bill_lines(spark, inputs, lines, "verdict", "price.amount") == [("loaded", money(a)) for a in amounts.values()]
+    assert read_bill_lines(spark, inputs, lines, "verdict", "price.amount") == [
+        ("loaded", money(a)) for a in amounts.values()
+    ]
 
 
 def test_times_come_from_iso_instants_and_millisecond_wrappers_only(spark, inputs):
@@ -129,7 +131,12 @@ def test_a_field_named_twice_is_profiled_once(spark, inputs):
 
 
 def test_all_crm_pages_are_read(spark, inputs):
-    pages = [page(1, [organization()] * 500), page(2, [organization()] * 500), page(3, '{"data": null}'), page(4, ["{}"])]
+    pages = [
+        page(1, [organization()] * 500),
+        page(2, [organization()] * 500),
+        page(3, '{"data": null}'),
+        page(4, ["{}"]),
+    ]
     assert Books(spark, inputs(crm_pages=pages)).crm_portfolio.count() == 1000
 
 
@@ -137,7 +144,9 @@ def test_crm_field_keys_and_status_codes_are_settings(spark, inputs):
     keys = {**DEFAULTS.crm_field_keys, "societyId": "9f.key", "company_status": "0a"}
     custom = replace(DEFAULTS, crm_field_keys=keys, crm_status_codes={"ACTIF": ("1",)})
     data = inputs(crm_pages=[page(1, [{"9f.key": "x", "0a": 1, "cf_account": "no object"}])])
-    assert rows(Books(spark, data, custom).crm_portfolio, "societyId", "company_status", "account") == bag(("x", "ACTIF", None))
+    assert rows(Books(spark, data, custom).crm_portfolio, "societyId", "company_status", "account") == bag(
+        ("x", "ACTIF", None)
+    )
 
 
 @settings(max_examples=8, deadline=None, database=None)
@@ -164,7 +173,9 @@ def test_missing_markers_are_null_and_other_text_is_untouched(spark, inputs):
 
 
 def test_csv_files_of_differing_layouts_are_read_in_file_order(spark, tmp_path):
-    (tmp_path / "2020 a.csv").write_text('\N{BYTE ORDER MARK}raison;count\n" a;""b""\nc";1\ntoo;many;cells\nshort\n', encoding="utf-8")
+    (tmp_path / "2020 a.csv").write_text(
+        '\N{BYTE ORDER MARK}raison;count\n" a;""b""\nc";1\ntoo;many;cells\nshort\n', encoding="utf-8"
+    )
     (tmp_path / "2021.csv").write_bytes("count;extra;raison\r\n2;x;é\\\r\n".encode())
     parsed = parse_records(raw_files.read_records(spark, str(tmp_path), ";"), schemas.SPEND_LINE, ";")
     assert in_order(parsed.orderBy("line_id"), "line_id", "accepted", "raison", "count") == [
@@ -202,7 +213,9 @@ def raw_folder(tmp_path):
 
 def test_a_full_run_works_from_raw_files(spark, raw_folder, out):
     assert rows(full_run(spark, str(raw_folder), str(out)), "status") == bag(*[("success",)] * 10)
-    assert rows(spark.read.parquet(f"{out}/tables/account_overview"), "year_month", "totalAmount", "company_status") == bag(
+    assert rows(
+        spark.read.parquet(f"{out}/tables/account_overview"), "year_month", "totalAmount", "company_status"
+    ) == bag(
         (date(2022, 1, 1), money(2), None), (date(2024, 11, 1), money(30), "ACTIF")
     )
 

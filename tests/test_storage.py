@@ -61,13 +61,15 @@ def test_csv_cells_come_back_unchanged(spark, separator, records):
 
 
 def test_csv_files_are_headed_and_quote_only_where_needed(spark, warehouse, out):
-    warehouse.save_csv("t", frame(spark, "a string, b string, c string, d string", [('x;"y"', " 007\\", "", None)]), ";")
+    warehouse.save_csv(
+        "t", frame(spark, "a string, b string, c string, d string", [('x;"y"', " 007\\", "", None)]), ";"
+    )
     assert [file.read_text() for file in (out / "t").glob("part-*")] == ['a;b;c;d\n"x;""y"""; 007\\;;\n']
 
 
-@pytest.mark.parametrize("fold_after", [1, 32])
-def test_upserts_insert_replace_and_remove(spark, warehouse, fold_after):
-    table = KeyedTable(warehouse, "t", ["k"], pairs(spark).schema, fold_after)
+@pytest.mark.parametrize("fold_every", [2, 32])
+def test_upserts_insert_replace_and_remove(spark, warehouse, fold_every):
+    table = KeyedTable(warehouse, "t", ["k"], pairs(spark).schema, fold_every)
     assert rows(table.read()) == bag()
     table.create(pairs(spark, ("a", 1), ("b", 1), (None, 1)))
     table.upsert(pairs(spark, (None, 2), ("c", 2)))

@@ -66,7 +66,9 @@ def test_running_totals_replace_the_history_and_survive_a_replayed_batch(deliver
 def test_a_late_bill_moves_the_weeks_that_follow_it(deliver):
     deliver(bills.live_daily_spend, "bills", [bill(when="2025-01-07"), bill(when="2025-01-08")])
     result = deliver(bills.live_daily_spend, "bills", [bill(when="2025-01-01T23:59", amount=1)])
-    assert rows(result, "bill_date", "week_amount") == bag((date(2025, 1, 1), 1), (date(2025, 1, 7), 11), (date(2025, 1, 8), 20))
+    assert rows(result, "bill_date", "week_amount") == bag(
+        (date(2025, 1, 1), 1), (date(2025, 1, 7), 11), (date(2025, 1, 8), 20)
+    )
 
 
 def test_each_alert_is_raised_once(deliver, out):
@@ -80,7 +82,9 @@ def test_each_alert_is_raised_once(deliver, out):
 
 def test_an_older_version_read_later_never_wins(spark, deliver, out):
     # The unreadable line is made up for the test.
-    deliver(feeds.live_bill_versions, "bill_export", [feed_line(1, bill_document(1, amount=None), 9), feed_line(2, "{cut")])
+    deliver(
+        feeds.live_bill_versions, "bill_export", [feed_line(1, bill_document(1, amount=None), 9), feed_line(2, "{cut")]
+    )
     forget_last_batch(out)
     deliver(feeds.live_bill_versions, "bill_export", [])
     result = deliver(feeds.live_bill_versions, "bill_export", [feed_line(3, bill_document(1), 8)])
@@ -90,11 +94,17 @@ def test_an_older_version_read_later_never_wins(spark, deliver, out):
 
 def test_corrections_move_and_cancel_counted_bills(deliver):
     def totals_after(*lines):
-        return rows(deliver(feeds.live_corrected_spend, "bill_export", lines), "billingId", "bill_count", "total_amount")
+        return rows(
+            deliver(feeds.live_corrected_spend, "bill_export", lines), "billingId", "bill_count", "total_amount"
+        )
 
-    assert totals_after(feed_line(1, bill_document(1)), feed_line(2, bill_document(2, None))) == bag(("B1", 1, 10), (None, 1, 10))
+    assert totals_after(feed_line(1, bill_document(1)), feed_line(2, bill_document(2, None))) == bag(
+        ("B1", 1, 10), (None, 1, 10)
+    )
     assert totals_after(feed_line(3, bill_document(1, None, amount=3))) == bag((None, 2, 13))
-    assert totals_after(feed_line(4, bill_document(2, kind="cancelled")), feed_line(0, bill_document(1))) == bag((None, 1, 3))
+    assert totals_after(
+        feed_line(4, bill_document(2, kind="cancelled")), feed_line(0, bill_document(1))
+    ) == bag((None, 1, 3))
 
 
 def test_corrected_totals_survive_a_stop_between_their_two_tables(deliver, monkeypatch):
@@ -118,7 +128,9 @@ def test_a_page_read_late_never_replaces_a_later_one(spark, deliver, out):
     deliver(feeds.live_crm_accounts, "crm_pages", [page(1, [organization(name="New")], minute=9), page(2, None)])
     result = deliver(feeds.live_crm_accounts, "crm_pages", [page(3, [organization(name="Old")], minute=1)])
     assert rows(result, "societyName", "crm_rows") == bag(("New", 2))
-    assert rows(spark.read.parquet(f"{out}/quarantine/live_crm_accounts"), "page_id", "verdict") == bag((2, "unreadable"))
+    assert rows(spark.read.parquet(f"{out}/quarantine/live_crm_accounts"), "page_id", "verdict") == bag(
+        (2, "unreadable")
+    )
 
 
 def test_replaying_a_table_again_repeats_no_rows(spark, inputs, out):
