@@ -18,6 +18,11 @@ def crm_organizations(spark: SparkSession, data_dir: str, settings: Settings = D
     return organizations(Books(spark, data_dir, settings).crm_pages, settings.crm_field_keys)
 
 
+def crm_account_assignments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every account manager that any page names for a company id, to show where the CRM disagrees with itself."""
+    return crm_organizations(spark, data_dir, settings).select("societyId", "societyName", "account").distinct()
+
+
 def crm_status_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each organization's status code beside its label. An unknown code is its own label."""
     listed, code = crm_organizations(spark, data_dir, settings), F.col("company_status")

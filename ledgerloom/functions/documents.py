@@ -25,7 +25,7 @@ from ledgerloom.functions.amounts import to_amount
 from ledgerloom.functions.ids import object_id
 from ledgerloom.functions.text import recode
 
-_ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 # Unix milliseconds of the first and last instant of the years 1 to 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
@@ -132,8 +132,8 @@ def _text(value: ColumnOrName, path: str = "$") -> Column:
 
 def _instant(value: Column) -> Column:
     text = _text(value, "$.$date")
-    # Spark reads a zone only after the seconds, which ISO 8601 may leave out.
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    spelled = F.coalesce(text.try_cast("timestamp_ltz"), with_seconds.try_cast("timestamp_ltz"))
+    # ISO 8601 may leave out the seconds or write a decimal comma, and Spark reads neither.
+    respelled = F.regexp_replace(F.translate(text, ",", "."), r"(T\d\d:\d\d)(?!:)", "$1:00")
+    spelled = F.coalesce(text.try_cast("timestamp_ltz"), respelled.try_cast("timestamp_ltz"))
     millis = F.try_variant_get(value, "$.$date.$numberLong", "string").try_cast("bigint")
     return F.when(text.rlike(_ISO_INSTANT), spelled).when(millis.between(*_MILLIS_RANGE), F.timestamp_millis(millis))

@@ -1,7 +1,7 @@
-"""Equi-joins in the shapes that adaptive execution can split when one key holds much of the data.
+"""Equi-joins that stay spread over many tasks when one key holds much of the data.
 
-Nothing is broadcast by hint. Spark broadcasts a side only if it is below the session's threshold, and
-otherwise shuffles both and cuts oversized partitions into many tasks.
+No table that grows with the data is broadcast by hint. Spark broadcasts a side only if it is below the
+session's threshold, and otherwise shuffles both.
 """
 
 from __future__ import annotations
@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import quoted
+from ledgerloom.storage.scratch import materialize
+
+# Several small lanes per task even out what hashing them to tasks leaves to chance.
+_LANES_PER_TASK = 8
 
 
 def lookup(
@@ -37,29 +41,58 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), F.expr(" AND ".join(conditions)), how).drop(*theirs)
 
 
-def pad_unmatched(right: DataFrame, left: DataFrame, on: Sequence[str], match_nulls: bool = False) -> DataFrame:
-    """`right` plus one all-null row for each key of `left` that it lacks.
+def left_join_all(
+    left: DataFrame, right: DataFrame, on: Sequence[str], match_nulls: bool = False, min_lane_rows: int = 20_000
+) -> DataFrame:
+    """A left join whose keys may repeat, and be hot, on both sides.
+
+    Spark cannot split the right side of a left join, and does not see skew that arises only in the output.
+    So the rows per key are counted first. Each left key without a match gets an all-null row on the right,
+    which makes the join an inner one. A key whose result exceeds its share of a task, and `min_lane_rows`,
+    is salted into as many lanes as it needs.
 
-    Spark cannot split the right side of a left join. `join_all` with the padded table gives the same rows,
-    and can be split on both sides. Both inputs are scanned once more for their keys alone, so pass
-    stored tables rather than costly plans.
+    The count scans both inputs once more, for their keys alone; pass stored tables rather than costly plans.
     """
     if not match_nulls:
         right = right.dropna(subset=list(on))
-    keys = left.select(*on, F.lit(False).alias("_found")).union(right.select(*on, F.lit(True)))
-    unmatched = keys.groupBy(*on).agg(F.max("_found").alias("_found")).where("NOT _found").drop("_found")
-    return right.unionByName(unmatched, allowMissingColumns=True)
-
-
-def join_all(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A null-matching inner join whose result may be much larger than either input.
-
-    Both sides are always shuffled and sorted. A broadcast could leave the whole result to the few tasks of
-    the other side, and sorting spills where a hash table would run out of memory.
+    sizes = materialize(_rows_per_key(left, right, on))
+    padded = right.unionByName(sizes.where("_right = 0").select(*on), allowMissingColumns=True)
+
+    whole, largest = sizes.selectExpr("coalesce(sum(_result), 0)", "coalesce(max(_result), 0)").first()
+    most_lanes = _LANES_PER_TASK * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lane_rows = max(whole / most_lanes, min_lane_rows)
+    if largest <= lane_rows:
+        return lookup(left, padded, on, match_nulls=True)
+
+    # Each of these keys holds more than 1 / most_lanes of the result, so there are fewer than `most_lanes`.
+    hot = F.broadcast(
+        sizes.where(F.col("_result") > lane_rows).select(
+            *on, F.ceil(F.col("_result") / lane_rows).alias("_lanes"), F.expr("_left >= _right AS _deal_left")
+        )
+    )
+    sides = _in_lanes(left, hot, on, dealt="_deal_left"), _in_lanes(padded, hot, on, dealt="NOT _deal_left")
+    # Lanes only spread if both sides are shuffled.
+    return lookup(sides[0], sides[1].hint("merge"), [*on, "_lane"], match_nulls=True).drop("_lane")
+
+
+def _rows_per_key(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """For each key of `left`, its rows on either side and in the result."""
+    return (
+        left.select(*on, F.lit(True).alias("_is_left"))
+        .union(right.select(*on, F.lit(False)))
+        .groupBy(*on)
+        .agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
+        .where("_left > 0")
+        .withColumn("_result", F.expr("double(_left) * greatest(_right, 1)"))
+    )
+
+
+def _in_lanes(rows: DataFrame, hot: DataFrame, on: Sequence[str], dealt: str) -> DataFrame:
+    """Add `_lane`. A hot key's larger side is dealt over its lanes, and the other side is copied into each.
+
+    Rows are dealt by their content, so a task that is run again deals them the same way.
     """
-    return lookup(left, right.hint("merge"), on, match_nulls=True)
-
-
-def left_join_all(left: DataFrame, right: DataFrame, on: Sequence[str], match_nulls: bool = False) -> DataFrame:
-    """A left join whose keys may repeat, and be hot, on both sides."""
-    return join_all(left, pad_unmatched(right, left, on, match_nulls), on)
+    own_lane = F.array(F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.col("_lanes")))
+    lanes = F.when(F.expr(dealt), own_lane).otherwise(F.expr("sequence(0, coalesce(_lanes, 1) - 1)"))
+    marked = lookup(rows, hot, on, "left", match_nulls=True)
+    return marked.withColumn("_lane", F.explode(lanes)).drop("_lanes", "_deal_left")

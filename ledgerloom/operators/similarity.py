@@ -12,16 +12,18 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import trigrams
-from ledgerloom.operators.joins import join_all, lookup
+from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.scratch import materialize
 
 # Trigrams per signature, with the trigram counts of left texts that use it. Wider signatures match fewer
 # strangers, but long texts would have too many of them.
 _SIGNATURE_WIDTHS = ((2, 1, 96), (1, 97, 2**31 - 1))
+# The lanes of each side's strong and weak signatures. Only two weak ones have no lane in common.
+_LANES = {"left": ([0], [1]), "right": ([0, 1], [0])}
 
 
 def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -32,76 +34,77 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie above 0 and not above 1, got {threshold}")
     least = Fraction(str(threshold))
-    texts = materialize(_rare_trigrams(left, right, least))
+    texts = materialize(_ranked_trigrams(left, right))
 
-    # Trigrams after a signature's last one are all that two texts can still have in common.
-    reachable = "width + least(left_rest, right_rest)"
-    candidates = (
-        join_all(_signatures(texts, "left", least), _signatures(texts, "right", least), ["signature", "width"])
-        .where(f"({reachable}) * {least.numerator + least.denominator} >= (left_size + right_size) * {least.numerator}")
+    # Size estimates know nothing of the many signatures per text, so neither side may be broadcast.
+    ours, theirs = _signatures(texts, "left", least), _signatures(texts, "right", least).hint("merge")
+    pairs = (
+        lookup(ours, theirs, ["signature", "lane"])
+        .where(_enough("least(left_reach, right_reach)", "left_size + right_size", least))
         .select("left_id", "right_id")
         .distinct()
     )
     for side in ("left", "right"):
-        named = texts.where(f"on_{side}").selectExpr(f"id AS {side}_id", f"text AS {side}_text")
-        candidates = lookup(candidates, named.withColumn(f"{side}_grams", trigrams(f"{side}_text")), [f"{side}_id"])
+        named = (f"{column} AS {side}_{column}" for column in ("id", "text", "grams"))
+        pairs = lookup(pairs, texts.where(f"on_{side}").selectExpr(*named), [f"{side}_id"])
 
     shared = F.size(F.array_intersect("left_grams", "right_grams"))
     similarity = shared / (F.size("left_grams") + F.size("right_grams") - shared)
-    return candidates.select("left_text", "right_text", similarity.alias("similarity")).where(
-        F.col("similarity") >= threshold
-    )
+    return pairs.where(similarity >= threshold).select("left_text", "right_text", similarity.alias("similarity"))
+
 
+def _enough(shared: str, both_sizes: str, least: Fraction) -> Column:
+    """Whether sharing so many trigrams would make two texts similar. Whole numbers keep the bound exact."""
+    return F.expr(f"({shared}) * {least.numerator + least.denominator} >= ({both_sizes}) * {least.numerator}")
 
-def _rare_trigrams(left: DataFrame, right: DataFrame, least: Fraction) -> DataFrame:
-    """Each distinct text with the sides it is on, its number of trigrams, and the rarest of them, hashed."""
+
+def _ranked_trigrams(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each distinct text with the sides it is on, and its trigrams as numbers, from rarest to commonest."""
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = (
         left.selectExpr("text", "true AS on_left", "false AS on_right")
         .union(right.selectExpr("text", "false", "true"))
         .groupBy("text")
         .agg(F.max("on_left").alias("on_left"), F.max("on_right").alias("on_right"))
+        # Texts are small but multiply below; a fixed number of partitions is not merged on account of their size.
+        .repartition(tasks, "text")
     )
-    occurrences = texts.withColumn("gram", F.explode(trigrams("text"))).withColumn("gram", F.xxhash64("gram"))
-    ranked = (
+    # Three code points of 21 bits each fit one number exactly.
+    packed = "shiftleft(bigint(ascii(g)), 42) | shiftleft(bigint(ascii(substr(g, 2))), 21) | ascii(substr(g, 3))"
+    occurrences = texts.withColumn("g", F.explode(trigrams("text"))).selectExpr(*texts.columns, f"{packed} AS gram")
+    ranked = F.sort_array(F.collect_list(F.struct("count", "gram")))
+    return (
         lookup(occurrences, occurrences.groupBy("gram").count(), ["gram"])
         .groupBy(*texts.columns)
-        .agg(F.count("*").alias("size"), F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("ranked"))
-    )
-    widest = max(width for width, _, _ in _SIGNATURE_WIDTHS)
-    # Fillers that all texts share give the shortest ones enough trigrams for a signature.
-    padded = f"concat(ranked.gram, array_repeat(0L, {widest - 1}))"
-    spare = f"int(size * {least.denominator - least.numerator} DIV {least.denominator})"
-    return ranked.selectExpr(
-        *texts.columns,
-        "size",
-        "xxhash64(text) AS id",
-        f"{spare} AS spare",
-        f"slice({padded}, 1, {spare} + {widest}) AS rare",
+        .agg(F.xxhash64("text").alias("id"), F.count("*").alias("size"), ranked["gram"].alias("grams"))
     )
 
 
 def _signatures(texts: DataFrame, side: str, least: Fraction) -> DataFrame:
     """Every combination that could be a text's rarest trigrams shared with a partner.
 
-    A partner lacks at most `spare` of the text's trigrams, so the n-th shared one lies within the first
-    `spare + n`. Right texts serve each width that a left text of a compatible size would use.
+    `reach` is the most that the two could then share. If that is too little for a partner of the same size,
+    the signature is weak. The shorter text of a similar pair never has a weak one, so lanes keep weak left
+    and weak right signatures apart: names that share a stem and little else are not paired up.
     """
-    parts = []
+    combinations = []
     for width, smallest, largest in _SIGNATURE_WIDTHS:
         if side == "right":
             smallest, largest = int(smallest * least), int(largest / least)
-        picks = texts.where(f"on_{side} AND size BETWEEN {smallest} AND {largest}")
-        picks = picks.withColumns({"signature": F.lit(0), "place": F.lit(0)})
-        for taken in range(1, width + 1):
-            picks = picks.withColumn("place", F.expr(f"explode(sequence(place + 1, spare + {taken}))"))
-            picks = picks.withColumn("signature", F.expr("xxhash64(signature, element_at(rare, place))"))
-        parts.append(
-            picks.selectExpr(
-                "signature",
-                f"{width} AS width",
-                f"id AS {side}_id",
-                f"size AS {side}_size",
-                f"size - place AS {side}_rest",
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+        sized = texts.where(f"on_{side} AND size BETWEEN {smallest} AND {largest}")
+        combinations.append(_rare_combinations(sized, width, least))
+    if_strong, if_weak = _LANES[side]
+    lanes = F.when(_enough("reach", "2 * size", least), F.lit(if_strong)).otherwise(F.lit(if_weak))
+    named = (F.col(column).alias(f"{side}_{column}") for column in ("id", "size", "reach"))
+    return reduce(DataFrame.union, combinations).select("signature", F.explode(lanes).alias("lane"), *named)
+
+
+def _rare_combinations(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
+    """A partner lacks at most `spare` of a text's trigrams, so the n-th shared one is among the first `spare + n`."""
+    spare = f"int(size * {least.denominator - least.numerator} DIV {least.denominator})"
+    picks = texts.selectExpr("id", "size", "grams", f"{spare} AS spare", f"{width} AS signature", "0 AS place")
+    for taken in range(1, width + 1):
+        picks = picks.withColumn("place", F.expr(f"explode(sequence(place + 1, spare + {taken}))"))
+        # Past its end, a very short text has nulls, which it shares with all others.
+        picks = picks.withColumn("signature", F.expr("xxhash64(signature, try_element_at(grams, place))"))
+    return picks.selectExpr("signature", "id", "size", f"{width} + size - place AS reach")

@@ -32,10 +32,11 @@ class Books(Inputs):
 
     def compute_once(self, *reports: str) -> None:
         """Put reports that are about to be read repeatedly into scratch tables, unless they are stored."""
-        pending = [report for report in reports if report not in self._stored]
-        tables = run_together(self.spark, *(partial(materialize, getattr(self, report)) for report in pending))
-        for report, table in zip(pending, tables, strict=True):
-            self.use_stored(report, table)
+
+        def compute(report: str) -> None:
+            self.use_stored(report, materialize(getattr(self, report)))
+
+        run_together(self.spark, *(partial(compute, report) for report in reports if report not in self._stored))
 
     @cached_property
     def bill_feed(self) -> DataFrame:
@@ -97,12 +98,16 @@ class Books(Inputs):
     def inactive_entities(self) -> DataFrame:
         return entities.inactive_entities(self.billings, self.societies)
 
+    @cached_property
+    def company_attributes(self) -> DataFrame:
+        return overview.company_attributes(self.company_base, self.crm_portfolio)
+
     @cached_property
     def tariff_report(self) -> DataFrame:
-        self.compute_once("consumption_ledger", "crm_portfolio")
-        return rates.tariff_report(self.negotiated_rates, self.consumption_ledger, self.crm_portfolio)
+        self.compute_once("consumption_ledger", "company_attributes")
+        return rates.tariff_report(self.negotiated_rates, self.consumption_ledger, self.company_attributes)
 
     @cached_property
     def account_overview(self) -> DataFrame:
-        self.compute_once("consumption_ledger", "crm_portfolio")
-        return overview.account_overview(self.consumption_ledger, self.company_base, self.crm_portfolio, self.settings)
+        self.compute_once("consumption_ledger", "company_attributes")
+        return overview.account_overview(self.consumption_ledger, self.company_attributes, self.settings)

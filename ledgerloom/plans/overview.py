@@ -1,31 +1,34 @@
 """The main report: spend beside everything known about its company."""
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import join_all, lookup, pad_unmatched
+from ledgerloom.operators.joins import left_join_all, lookup
 from ledgerloom.settings import DEFAULTS, Settings
 
 
-def account_overview(
-    ledger: DataFrame, base: DataFrame, portfolio: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Every ledger row with its company's attributes, once per CRM row of that company.
-
-    `societyName` is the ledger's name, `societyName_y` the company's and `societyName_crm` the CRM's.
-    Repeated CRM rows repeat spend, so take totals from the ledger.
+def company_attributes(base: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """Every CRM row with its live company if it has one, and every live company that has no CRM row.
 
-    The two company-sized tables are combined first, so that the ledger is shuffled at most once. The
-    ledger and the portfolio are read twice.
+    The company's name is `societyName_y` and the CRM's is `societyName_crm`. Combining the two
+    company-sized tables first means that the much larger ledger is joined only once.
     """
-    by_id = ["societyId"]
-    spend = ledger.withColumnRenamed("companyId", "societyId")
     companies = base.withColumnRenamed("societyName", "societyName_y")
     accounts = portfolio.withColumnRenamed("societyName", "societyName_crm")
+    # Spark could not split a hot key in a full outer join; in these two halves it can.
+    unlisted = lookup(companies, accounts.select("societyId").distinct(), ["societyId"], "left_anti")
+    return unlisted.unionByName(lookup(accounts, companies, ["societyId"], "left"), allowMissingColumns=True)
+
 
-    attributes = lookup(pad_unmatched(accounts, spend, by_id, settings.match_null_ids), companies, by_id, "left")
-    overview = join_all(spend, attributes, by_id)
-    overview = overview.select(*dict.fromkeys(spend.columns + companies.columns + accounts.columns))
+def account_overview(ledger: DataFrame, attributes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every ledger row once per row of `company_attributes` with its company id, or once with nulls.
+
+    Repeated CRM rows repeat spend, so take totals from the ledger. Both inputs are read twice.
+    """
+    spend = ledger.withColumnRenamed("companyId", "societyId")
+    overview = left_join_all(spend, attributes, ["societyId"], settings.match_null_ids)
     return with_status(overview, settings.overview_status)
 
 

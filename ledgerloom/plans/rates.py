@@ -6,9 +6,9 @@ from pyspark.sql.types import BooleanType
 
 from ledgerloom.functions.arrays import having
 from ledgerloom.functions.text import fill_null, list_to_text, map_to_text, recode, to_text
-from ledgerloom.operators.joins import join_all, lookup, pad_unmatched
+from ledgerloom.operators.joins import left_join_all, lookup
 from ledgerloom.plans.companies import display_name, live_companies
-from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.settings import CRM_FIELD_KEYS, DEFAULTS, Settings
 
 FARE_CODE = "FareCode"
 # How the tariff report shows a company's full-credit flag; `False` is shown as it is.
@@ -44,16 +44,22 @@ def keyed_like_rates(ledger: DataFrame) -> DataFrame:
     return ledger.withColumnRenamed("companyId", "societyId").withColumn("societyName", F.upper("societyName"))
 
 
-def tariff_report(rates: DataFrame, ledger: DataFrame, portfolio: DataFrame) -> DataFrame:
-    """Each rate row once per ledger row booked under the company's id and present name, and per CRM row.
+def rated_accounts(rates: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Each rate row once per CRM row of its company, or once with nulls, labelled for the tariff report.
 
-    A rate row without either stays, with that side null. The ledger and the portfolio are read twice.
+    Every rated company is live, and so has at least one row in `company_attributes`.
     """
-    by_id, by_name = ["societyId"], ["societyId", "societyName"]
-    spend = pad_unmatched(keyed_like_rates(ledger), rates, by_name)
-    named = portfolio.selectExpr("upper(societyName) AS societyName_y", "* EXCEPT (societyName)")
-    accounts = pad_unmatched(named, rates, by_id).withColumn("company_status", fill_null("company_status", "-"))
-    labelled = rates.withColumn("full", recode(F.col("full"), FULL_CREDIT_LABELS))
+    crm_columns = [name for name in CRM_FIELD_KEYS if name != "societyName"]
+    accounts = attributes.selectExpr("upper(societyName_crm) AS societyName_y", *crm_columns)
+    labels = {"full": recode(F.col("full"), FULL_CREDIT_LABELS), "company_status": fill_null("company_status", "-")}
+    return lookup(rates, accounts, ["societyId"]).withColumns(labels)
 
-    report = join_all(spend, lookup(accounts, labelled, by_id), by_name)
+
+def tariff_report(rates: DataFrame, ledger: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Each rate row once per CRM row and per ledger row booked under the company's id and present name.
+
+    A rate row without either stays, with that side null. All inputs are read twice.
+    """
+    accounts, spend = rated_accounts(rates, attributes), keyed_like_rates(ledger)
+    report = left_join_all(accounts, spend, ["societyId", "societyName"])
     return report.select(*dict.fromkeys(rates.columns + spend.columns + accounts.columns))

@@ -11,18 +11,6 @@ from tests.support import assert_same_table, run_sql, write_inputs
 
 JOBS = runnable()
 
-# A stream ends up with the rows of a batch definition.
-STREAM_DEFINITIONS = {
-    "stream_monthly_consumption": "monthly_consumption",
-    "stream_ledger_upsert": "consumption_ledger",
-    "stream_daily_spend": "daily_spend",
-    "stream_late_bills": "late_bills",
-    "stream_inactive_entity_bills": "inactive_entity_bills",
-    "stream_bill_export": "latest_fed_bills",
-    "stream_corrected_spend": "corrected_spend",
-    "stream_crm_accounts": "crm_current_accounts",
-}
-
 # Estimates and models have no exact result; their own tests hold them to bounds.
 UNDEFINED = {
     "approx_billed_entities",
@@ -52,7 +40,7 @@ def results(request, spark, data_dir):
 
 @pytest.mark.parametrize("job", [job for job in JOBS if job not in UNDEFINED])
 def test_job_gives_the_rows_of_its_definition(job, results, data_dir):
-    assert_same_table(results[job].result(), run_sql(data_dir, sql_definition(STREAM_DEFINITIONS.get(job, job))))
+    assert_same_table(results[job].result(), run_sql(data_dir, sql_definition(job)))
 
 
 @pytest.mark.parametrize("job", sorted(UNDEFINED))

@@ -36,7 +36,7 @@ def test_column_name_operations(spark):
 def test_left_joins_equal_nested_loops(spark, match_nulls):
     pick = random.Random(1).choice
     left = [(pick([None, "a", "a", "b", "c"]), pick([None, 1]), number) for number in range(40)]
-    right = [(pick([None, "a", "a", "b", "d"]), pick([None, 1]), pick([None, 7])) for _ in range(20)]
+    right = [(pick([None, "a", "a", "b", "d"]), pick([None, 1]), pick([None, 7])) for _ in range(45)]
 
     def partners(row):
         return [other[2] for other in right if other[:2] == row[:2] and (match_nulls or None not in row[:2])]
@@ -44,6 +44,7 @@ def test_left_joins_equal_nested_loops(spark, match_nulls):
     expected = bag(*((*row, value) for row in left for value in partners(row) or [None]))
     sides = frame(spark, "k string, j int, l int", left), frame(spark, "k string, j int, r int", right)
     assert rows(left_join_all(*sides, ["k", "j"], match_nulls)) == expected
+    assert rows(left_join_all(*sides, ["k", "j"], match_nulls, min_lane_rows=1)) == expected
     assert rows(lookup(*sides, ["k", "j"], "left", match_nulls)) == expected
 
 

@@ -3,12 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom import Books
 from ledgerloom.audits.bills import find_copies
 from ledgerloom.operators.joins import left_join_all, lookup
-from ledgerloom.plans import overview, rates
-from tests.support import oid
+from ledgerloom.operators.similarity import similar_texts
+from tests.support import rows, society
 
 # No broadcasts, and thresholds at which a few thousand rows make a partition hot.
 AS_IF_LARGE = {
@@ -40,6 +41,16 @@ def skewed(spark, configure):
     return spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS k", "sha1(string(id)) AS v")
 
 
+@pytest.fixture
+def without_adaptive_splits(configure):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"})
+
+
+def largest_task_share(result):
+    tasks = rows(result.select(F.spark_partition_id().alias("task")))
+    return max(tasks.values()) / tasks.total()
+
+
 def test_the_ledger_reads_bills_once_filtered_and_sums_them_before_any_shuffle(spark, samples, plan_of):
     plan = plan_of(Books(spark, str(samples / "sf0.01")).consumption_ledger).splitlines()
     (place,) = [place for place, line in enumerate(plan) if "/bills.parquet" in line]
@@ -75,8 +86,16 @@ def test_a_hot_key_is_split_in_consecutive_lookups(spark, skewed, plan_of):
     assert plan_of(joined, executed=True).count("skew=true") == 2
 
 
-def test_a_hot_key_is_split_on_the_right_of_a_left_join(spark, skewed, plan_of):
-    assert "skew=true" in plan_of(left_join_all(spark.range(100).toDF("k"), skewed, ["k"]), executed=True)
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_a_hot_key_is_salted_on_either_side_of_a_left_join(spark, skewed, without_adaptive_splits, hot_side):
+    keys = spark.range(30_000).toDF("k")
+    sides = (skewed, keys) if hot_side == "left" else (keys, skewed)
+    assert largest_task_share(left_join_all(*sides, ["k"], min_lane_rows=100)) < 0.25
+
+
+def test_a_key_that_is_hot_only_in_the_result_is_salted(spark, without_adaptive_splits):
+    side = spark.range(30_000).selectExpr("if(id % 50 = 0, 0, id) AS k", "id")
+    assert largest_task_share(left_join_all(side, side.withColumnRenamed("id", "other"), ["k"])) < 0.3
 
 
 def test_a_huge_group_of_copies_is_split_and_gives_one_row_per_copy(skewed, plan_of):
@@ -91,11 +110,16 @@ def test_a_huge_group_of_copies_is_split_and_gives_one_row_per_copy(skewed, plan
     assert find_copies(bills).count() == 9_999
 
 
-def test_a_company_with_a_third_of_the_ledger_is_split_in_both_reports(spark, inputs, skewed, plan_of):
-    books = Books(spark, inputs())
-    ledger = skewed.selectExpr(f"if(k = 0, '{oid(1)}', string(k)) AS companyId", "'Acme' AS societyName", "v AS raison")
-    for report in (
-        overview.account_overview(ledger, books.company_base, books.crm_portfolio),
-        rates.tariff_report(books.negotiated_rates, ledger, books.crm_portfolio),
-    ):
-        assert "skew=true" in plan_of(report, executed=True)
+def test_a_company_with_a_third_of_the_ledger_is_spread_in_both_reports(spark, inputs, without_adaptive_splits):
+    books = Books(spark, inputs(societies=[society(number) for number in range(500)]))
+    company = "format_string('abc%021d', if(id % 3 = 0, 0, id % 500)) AS companyId"
+    books.consumption_ledger = spark.range(900_000).selectExpr(company, "'Acme' AS societyName", "id AS raison")
+    assert largest_task_share(books.account_overview) < 0.25
+    assert largest_task_share(books.tariff_report) < 0.25
+
+
+def test_names_that_share_only_a_stem_are_not_paired_up(spark):
+    # Comparing these with each other would take 3.6 billion steps.
+    names = spark.range(60_000).selectExpr("concat('acme holding ', substr(sha1(string(id)), 1, 6)) AS text")
+    pairs = similar_texts(names, names, 0.7)
+    assert pairs.where("similarity = 1 AND left_text = right_text").count() == names.distinct().count()

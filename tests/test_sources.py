@@ -90,6 +90,7 @@ def test_amounts_come_from_numbers_and_decimal_wrappers_only(spark, inputs):
 def test_times_come_from_iso_instants_and_millisecond_wrappers_only(spark, inputs):
     times = [
         ("2025-12-30T10:02:52.470Z", "2025-12-30T10:02:52.470"),
+        ("2025-12-30T10:02:52,5Z", "2025-12-30T10:02:52.500"),
         ("2025-12-30T10:02:52+01:00", "2025-12-30T09:02:52"),
         ("2025-12-30T10:02-0130", "2025-12-30T11:32:00"),
         ({"$numberLong": "-1"}, "1969-12-31T23:59:59.999"),
