@@ -16,6 +16,7 @@ from ledgerloom.plans.books import Books
 from ledgerloom.plans.ledger import PRECEDENCE, competing_lines, winning_lines
 from ledgerloom.schemas import MONEY_TOTAL
 from ledgerloom.settings import DEFAULTS, ENTITY_MONTH_KEY, Settings
+from ledgerloom.storage.scratch import materialize
 
 
 def history_validation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,7 +42,7 @@ def ledger_restatements(spark: SparkSession, data_dir: str, settings: Settings =
     """List the history lines that the merge discards, with the amounts that replace them."""
     books, key = Books(spark, data_dir, settings), settings.ledger_key
     lines = competing_lines(books.consumption_history, books.conformed_consumption)
-    winners = (
+    winners = materialize(
         keep_last(lines.select(*key, *PRECEDENCE, "totalAmount"), key, PRECEDENCE, count_as="lines")
         .where("lines > 1")
         .selectExpr(*key, "is_current", "row_ord AS winning_ord", "totalAmount AS new_amount")

@@ -81,20 +81,23 @@ def forecast_months(ledger: DataFrame, start: date) -> tuple[GeneralizedLinearRe
         F.add_months(F.lit(start.replace(day=1)), F.col("ahead")).alias("year_month"),
         "actual_amount",
         F.expr("bround(greatest(prediction, 0), 2) AS forecast"),
-        F.expr("past[0] AS last_month"),
+        F.expr("coalesce(spend[-1], 0) AS last_month"),
     )
 
 
 def _cases(calendars: DataFrame, origin: int) -> DataFrame:
     """One row per company billed in the year before month `origin`, and per month `ahead` of that.
 
-    `past[n]` is the spend n + 1 months before `origin`. `level` is the mean size of the last twelve months,
-    and `presence` the share of the last three that had any spend.
+    `past[n]` is the spend n + 1 months before `origin`, held to twice the second largest month so that one
+    freak bill is not taken for a season. `level` is the mean size of the last twelve months, and `presence`
+    the share of the last three that had any spend.
     """
     months_back = f"sequence({origin - 1}, {origin - _MEMORY})"
     return (
         calendars.where(f"exists(map_keys(spend), month -> month BETWEEN {origin - 12} AND {origin - 1})")
-        .withColumn("past", F.expr(f"transform({months_back}, month -> coalesce(double(spend[month]), 0))"))
+        .withColumn("billed", F.expr(f"transform({months_back}, month -> coalesce(double(spend[month]), 0))"))
+        .withColumn("bound", F.expr("2 * sort_array(transform(billed, amount -> abs(amount)), false)[1]"))
+        .withColumn("past", F.expr("transform(billed, amount -> greatest(-bound, least(amount, bound)))"))
         .withColumns(
             {
                 "level": F.expr("aggregate(slice(past, 1, 12), 0D, (so_far, amount) -> so_far + abs(amount)) / 12"),

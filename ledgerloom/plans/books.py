@@ -102,10 +102,14 @@ class Books(Inputs):
     def company_attributes(self) -> DataFrame:
         return overview.company_attributes(self.company_base, self.crm_portfolio)
 
+    @cached_property
+    def rated_accounts(self) -> DataFrame:
+        return rates.rated_accounts(self.negotiated_rates, self.company_attributes)
+
     @cached_property
     def tariff_report(self) -> DataFrame:
-        self.compute_once("consumption_ledger", "company_attributes")
-        return rates.tariff_report(self.negotiated_rates, self.consumption_ledger, self.company_attributes)
+        self.compute_once("consumption_ledger", "rated_accounts")
+        return rates.tariff_report(self.rated_accounts, self.consumption_ledger)
 
     @cached_property
     def account_overview(self) -> DataFrame:

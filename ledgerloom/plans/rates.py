@@ -8,12 +8,23 @@ from ledgerloom.functions.arrays import having
 from ledgerloom.functions.text import fill_null, list_to_text, map_to_text, recode, to_text
 from ledgerloom.operators.joins import left_join_all, lookup
 from ledgerloom.plans.companies import display_name, live_companies
-from ledgerloom.settings import CRM_FIELD_KEYS, DEFAULTS, Settings
+from ledgerloom.settings import DEFAULTS, Settings
 
 FARE_CODE = "FareCode"
 # How the tariff report shows a company's full-credit flag; `False` is shown as it is.
 FULL_CREDIT_LABELS = {"True": "Plein Credit", "": "-"}
 
+_CRM_COLUMNS = (
+    "societyName_y",
+    "company_status",
+    "company_golive",
+    "signature",
+    "fin_contrat",
+    "awarde",
+    "account",
+    "churn",
+)
+
 
 def rated_companies(societies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The live companies whose name is not excluded. One without a name is kept."""
@@ -49,17 +60,15 @@ def rated_accounts(rates: DataFrame, attributes: DataFrame) -> DataFrame:
 
     Every rated company is live, and so has at least one row in `company_attributes`.
     """
-    crm_columns = [name for name in CRM_FIELD_KEYS if name != "societyName"]
-    accounts = attributes.selectExpr("upper(societyName_crm) AS societyName_y", *crm_columns)
+    accounts = attributes.withColumn("societyName_y", F.upper("societyName_crm")).select("societyId", *_CRM_COLUMNS)
     labels = {"full": recode(F.col("full"), FULL_CREDIT_LABELS), "company_status": fill_null("company_status", "-")}
     return lookup(rates, accounts, ["societyId"]).withColumns(labels)
 
 
-def tariff_report(rates: DataFrame, ledger: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Each rate row once per CRM row and per ledger row booked under the company's id and present name.
+def tariff_report(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each row of `rated_accounts` once per ledger row booked under the company's id and present name.
 
-    A rate row without either stays, with that side null. All inputs are read twice.
+    A row without any stays, with the ledger's columns null. Both inputs are read twice.
     """
-    accounts, spend = rated_accounts(rates, attributes), keyed_like_rates(ledger)
-    report = left_join_all(accounts, spend, ["societyId", "societyName"])
-    return report.select(*dict.fromkeys(rates.columns + spend.columns + accounts.columns))
+    report = left_join_all(accounts, keyed_like_rates(ledger), ["societyId", "societyName"])
+    return report.select(*(name for name in report.columns if name not in _CRM_COLUMNS), *_CRM_COLUMNS)
