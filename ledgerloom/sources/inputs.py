@@ -69,15 +69,20 @@ class Inputs:
     def consumption_history(self) -> DataFrame:
         if self.settings.history_path:
             return self.spark.read.parquet(self.settings.history_path)
-        return self._table("consumption_history", schemas.CONSUMPTION_HISTORY, "csv", _read_history_files)
+        if not self._stands_in("consumption_history.csv", "consumption_history"):
+            return self._parquet("consumption_history", schemas.CONSUMPTION_HISTORY)
+        lines = supplied.all_records(self._parse_files("consumption_history.csv", *SUPPLIED_REPORTS["history"]))
+        return lines.withColumnRenamed("line_id", "row_ord")
 
     def supplied_report(self, report: str) -> DataFrame:
         """The parsed records of one kind of supplied CSV file, accepted or not."""
-        schema, separator = SUPPLIED_REPORTS[report]
         if self._stands_in(f"{report}.csv", "csv_records"):
-            records = raw_files.read_records(self.spark, f"{self.data_dir}/{report}.csv", separator)
-        else:
-            records = self._parquet("csv_records", schemas.CSV_RECORDS).where(F.col("report") == report)
+            return self._parse_files(f"{report}.csv", *SUPPLIED_REPORTS[report])
+        records = self._parquet("csv_records", schemas.CSV_RECORDS).where(F.col("report") == report)
+        return supplied.parse_records(records, *SUPPLIED_REPORTS[report])
+
+    def _parse_files(self, name: str, schema: StructType, separator: str) -> DataFrame:
+        records = raw_files.read_records(self.spark, f"{self.data_dir}/{name}", separator, self.settings.multiline_csv)
         return supplied.parse_records(records, schema, separator)
 
     def _collection(self, name: str, schema: StructType) -> DataFrame:
@@ -95,12 +100,3 @@ class Inputs:
 
     def _stands_in(self, raw: str, table: str) -> bool:
         return not self.files.exists(f"{self.data_dir}/{table}.parquet") and self.files.exists(f"{self.data_dir}/{raw}")
-
-
-def _read_history_files(spark: SparkSession, path: str) -> DataFrame:
-    """The frozen history from CSV. A damaged record fails the read rather than vanish from the ledger."""
-    schema, separator = SUPPLIED_REPORTS["history"]
-    parsed = supplied.parse_records(raw_files.read_records(spark, path, separator), schema, separator)
-    damaged = F.raise_error(F.format_string("%s holds a damaged record: %.200s", F.lit(path), "record_line"))
-    sound = parsed.where(F.when(F.col("accepted"), True).otherwise(damaged))
-    return sound.withColumnRenamed("line_id", "row_ord").select(schemas.CONSUMPTION_HISTORY.names)

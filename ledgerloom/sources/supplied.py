@@ -45,6 +45,12 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
     return parsed.where("accepted").drop("accepted", *_RAW_TEXT)
 
 
+def all_records(parsed: DataFrame) -> DataFrame:
+    """Like `accepted_records`, but a rejected record fails the read rather than vanish from totals."""
+    damaged = F.raise_error(F.format_string("record %d is damaged: %.200s", "line_id", "record_line"))
+    return parsed.where(F.when(F.col("accepted"), True).otherwise(damaged)).drop("accepted", *_RAW_TEXT)
+
+
 def rejected_records(parsed: DataFrame) -> DataFrame:
     """The `line_id` and raw text of the rejected records."""
     return parsed.where("NOT accepted").select("line_id", *_RAW_TEXT)

@@ -29,7 +29,7 @@ class KeyedTable:
     """One row per key, stored as a snapshot followed by numbered sets of changed rows.
 
     An upsert writes only its own rows. Each version is a folder that counts once Spark has marked it
-    finished, so a stopped write leaves the earlier version readable, and writing a version number again
+    finished, so a stopped write leaves the earlier version readable, and writing the last version again
     changes nothing. Every `fold_every` change sets are folded into a new snapshot, which keeps reads cheap.
     The table expects one writer at a time.
     """
@@ -45,11 +45,12 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store `rows` as version 0, unless the table exists already."""
-        self.replace(rows, 0)
+        if not self._folders():
+            self.replace(rows, 0)
 
     def replace(self, rows: DataFrame, version: int) -> bool:
-        """Store `rows` as the whole table. If it has reached that version already, do nothing and return False."""
-        if self._reached() >= version:
+        """Store `rows` as the whole table. If it stands at that version already, do nothing and return False."""
+        if self._stands_at(version):
             return False
         self._write(rows.select(self._schema.names), version, "snapshot")
         return True
@@ -57,12 +58,11 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, version: int | None = None) -> bool:
         """Insert or replace rows, one per key. Those with a true `REMOVED` column delete their key instead.
 
-        `version` defaults to the next number. If the table has reached it already, nothing is read or
+        `version` defaults to the next number. If the table stands at it already, nothing is read or
         written, and the result is False.
         """
-        reached = self._reached()
-        version = reached + 1 if version is None else version
-        if reached >= version:
+        version = self._reached() + 1 if version is None else version
+        if self._stands_at(version):
             return False
         removed = REMOVED if REMOVED in changes.columns else F.lit(False).alias(REMOVED)
         self._write(changes.select(*self._schema.names, removed), version, "changes")
@@ -86,6 +86,12 @@ class KeyedTable:
         latest = keep_last(changes, self._key, ["_set"]) if len(change_sets) > 1 else changes
         return untouched.unionByName(latest.where(f"NOT {REMOVED}").drop(REMOVED, "_set"))
 
+    def _stands_at(self, version: int) -> bool:
+        reached = self._reached()
+        if version < reached:
+            raise ValueError(f"{self.name} is at version {reached}, not {version}; has its writer lost its progress?")
+        return version == reached
+
     def _reached(self) -> int:
         return max((folder.version for folder in self._folders()), default=-1)
 

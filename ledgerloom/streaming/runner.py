@@ -44,7 +44,8 @@ class StreamJob:
 def arriving_files(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive anywhere under a folder, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.parquet(inbox)
+    # By default Spark ignores a file written a week before the newest one, however recently it arrived.
+    return reader.option("maxFileAge", "36500d").parquet(inbox)
 
 
 def into_table(

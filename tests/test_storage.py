@@ -87,6 +87,13 @@ def test_a_repeated_version_changes_nothing(spark, warehouse):
     assert rows(table.read()) == bag(("a", 1), ("b", 1))
 
 
+def test_a_writer_that_starts_over_is_refused(spark, warehouse):
+    table = KeyedTable(warehouse, "t", ["k"], pairs(spark).schema)
+    table.upsert(pairs(spark, ("a", 1)), version=2)
+    with pytest.raises(ValueError, match="lost its progress"):
+        table.upsert(pairs(spark, ("a", 2)), version=1)
+
+
 def test_a_stopped_upsert_leaves_the_earlier_version_and_can_be_repeated(spark, warehouse):
     table = KeyedTable(warehouse, "t", ["k"], pairs(spark).schema)
     table.create(pairs(spark, ("a", 0)))

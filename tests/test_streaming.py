@@ -1,5 +1,8 @@
 """Streaming jobs under late, repeated and out-of-order deliveries, stops and replayed batches."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import count
 
@@ -138,3 +141,30 @@ def test_replaying_a_table_again_repeats_no_rows(spark, inputs, out):
     for _ in range(2):
         assert rows(replay.stream_daily_spend(spark, data, str(out)), "bill_count") == bag((30,))
     assert len(list(out.glob("progress/live/daily_spend/commits/[0-9]*"))) == 3
+
+
+def test_a_file_written_long_before_it_arrives_still_counts(deliver, tmp_path):
+    deliver(bills.live_late_bills, "bills", [bill()])
+    write_table(tmp_path / "inbox/old.parquet", "bills", [bill()])
+    os.utime(tmp_path / "inbox/old.parquet", (10**9, 10**9))
+    assert rows(deliver(bills.live_late_bills, "bills", []), "bill_count") == bag((2,))
+
+
+def test_a_running_job_picks_up_new_files_until_it_is_stopped(spark, inputs, tmp_path, out):
+    (tmp_path / "inbox").mkdir()
+    stream = arriving_files(spark, str(tmp_path / "inbox"), TABLES["bills"])
+    job = bills.live_late_bills(stream, Books(spark, inputs()), Warehouse(spark, str(out)))
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(job.keep_running, "1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            write_table(tmp_path / "new.parquet", "bills", [bill()])
+            (tmp_path / "new.parquet").rename(tmp_path / "inbox/new.parquet")
+            while not any(progress["numInputRows"] for progress in query.recentProgress):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        running.result()
+    assert rows(job.result(), "bill_count") == bag((1,))
