@@ -61,11 +61,16 @@ def export_field_profile(spark: SparkSession, data_dir: str, settings: Settings
 
 def profile_fields(lines: DataFrame) -> DataFrame:
     """Per `source`, field and kind of value, the number and share of readable lines that have it."""
+    # A parsed object lists its fields sorted by name. Names beyond ASCII, which the JVM's charset may have
+    # garbled there, are taken from the text.
+    written = "sort_array(array_distinct(json_object_keys(line)))"
+    name = f"if(length(name) = octet_length(name) OR array_contains({written}, name), name, {written}[place])"
     # Each line is also counted once, at its first field, so that one parse yields the totals too.
     counts = materialize(
         with_document(lines, "line", "map<string, variant>")
         .where("document IS NOT NULL")
-        .select("source", F.posexplode_outer("document").alias("place", "field", "value"))
+        .select("source", "line", F.posexplode_outer("document").alias("place", "name", "value"))
+        .withColumn("field", F.expr(name))
         .groupBy("source", "field", value_kind("value").alias("kind"))
         .agg(F.count("*").alias("line_count"), F.expr("count_if(coalesce(place, 0) = 0) AS lines_begun"))
     )

@@ -1,11 +1,15 @@
 """Typed reading of JSON documents, including the `$oid`, `$date` and `$numberDecimal` wrappers.
 
-Text is parsed once into a VARIANT, which remembers the kind of every value. That is what tells the
+A document is parsed into a VARIANT, which remembers the kind of every value. That is what tells the
 amount `12.5` from the text `"12.5"`, and lets one ill-typed field become null while the rest loads.
+Text beyond ASCII is read again with `from_json`, because Spark decodes a VARIANT's strings in the JVM's
+default charset and so garbles accents on machines without a UTF-8 locale.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -16,6 +20,7 @@ from pyspark.sql.types import (
     IntegralType,
     MapType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
 )
@@ -24,6 +29,7 @@ from ledgerloom.functions import ColumnOrName, quoted
 from ledgerloom.functions.amounts import to_amount
 from ledgerloom.functions.ids import object_id
 from ledgerloom.functions.text import recode
+from ledgerloom.schemas import text_record
 
 _ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 # Unix milliseconds of the first and last instant of the years 1 to 9999.
@@ -76,33 +82,26 @@ def shape_of(kind: DataType) -> str:
     if isinstance(kind, ArrayType):
         return f"array<{shape_of(kind.elementType)}>"
     if isinstance(kind, MapType):
-        return f"map<string, {shape_of(kind.valueType)}>"
+        return "map<string, binary>"
     return "binary" if isinstance(kind, StringType) else "variant"
 
 
-def decode(raw: Column, kind: DataType, source: ColumnOrName | None = None, path: str = "$") -> Column:
-    """A value parsed into `shape_of(kind)` as that type. Whatever does not fit is null.
+def decode(raw: Column, text: Column, kind: DataType) -> Column:
+    """A value as the given type, from its parsed `shape_of(kind)` and its text. Whatever does not fit is null.
 
-    Fields called `_id` may be wrapped ids or plain text. Parsing sorts the keys of objects; pass the
-    document's text as `source` to get maps back in stored order.
+    Fields called `_id` may be wrapped ids or plain text. Maps hold text, and keep their stored order.
     """
     if isinstance(kind, StructType):
-        fields = (
-            F.coalesce(wrapped_id(raw["_id"]), _text(raw["_id"])).alias("_id")
-            if field.name == "_id"
-            else decode(raw[field.name], field.dataType, source, f"{path}['{field.name}']").alias(field.name)
-            for field in kind
-        )
-        return F.when(raw.isNotNull(), F.struct(*fields))
-    if isinstance(kind, ArrayType):
-        return F.transform(raw, lambda element: decode(element, kind.elementType))
-    if isinstance(kind, MapType):
-        keys = F.map_keys(raw)
-        if source is not None:
-            as_written = F.json_object_keys(F.get_json_object(source, path))
-            keys = F.coalesce(F.array_union(F.array_intersect(as_written, keys), keys), keys)
-        return F.map_from_entries(F.transform(keys, lambda key: F.struct(key, decode(raw[key], kind.valueType))))
-    return _decode_single(raw, kind)
+        value = _record(raw, text, kind)
+    elif isinstance(kind, ArrayType):
+        value = F.zip_with(raw, F.from_json(text, "array<string>"), lambda r, t: decode(r, t, kind.elementType))
+    elif isinstance(kind, MapType):
+        value = _evaluated_once(F.from_json(text, "map<string, string>"), lambda written: _text_map(raw, written))
+    elif isinstance(kind, StringType):
+        value = _intact(raw.cast("string"), text)
+    else:
+        return _decode_single(raw, kind)
+    return F.when(raw.isNotNull(), value)
 
 
 def wrapped_id(value: ColumnOrName) -> Column:
@@ -110,9 +109,38 @@ def wrapped_id(value: ColumnOrName) -> Column:
     return object_id(_text(value, "$.$oid"))
 
 
+def _intact(parsed: Column, written: Column) -> Column:
+    return F.when(F.length(parsed) == F.octet_length(parsed), parsed).when(parsed.isNotNull(), written)
+
+
+def _evaluated_once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    return F.transform(F.array(costly), use)[0]
+
+
+def _record(raw: Column, text: Column, kind: StructType) -> Column:
+    def field_value(field: StructField, texts: Column) -> Column:
+        if field.name == "_id":
+            return F.coalesce(wrapped_id(raw["_id"]), _intact(_text(raw["_id"]), texts["_id"]))
+        return decode(raw[field.name], texts[field.name], field.dataType)
+
+    def fields(texts: Column) -> Column:
+        return F.struct(*(field_value(field, texts).alias(field.name) for field in kind))
+
+    texts = F.from_json(text, text_record(*kind.names))
+    # Lists always need their text. Without one, the record's text is parsed only where an accent calls for it.
+    has_list = any(isinstance(field.dataType, ArrayType) for field in kind)
+    return _evaluated_once(texts, fields) if has_list else fields(texts)
+
+
+def _text_map(raw: Column, written: Column) -> Column:
+    def entry(key: Column) -> Column:
+        ill_typed = F.array_contains(F.map_keys(raw), key) & raw[key].isNull()
+        return F.struct(key, F.when(~ill_typed, written[key]))
+
+    return F.map_from_entries(F.transform(F.array_distinct(F.map_keys(written)), entry))
+
+
 def _decode_single(raw: Column, kind: DataType) -> Column:
-    if isinstance(kind, StringType):
-        return raw.cast("string")
     if isinstance(kind, TimestampType):
         return _instant(raw)
     stored_as, converted = F.schema_of_variant(raw), raw.try_cast(kind.simpleString())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import quoted
 from ledgerloom.functions.documents import is_object, with_document
+from ledgerloom.schemas import text_record
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
@@ -32,13 +33,18 @@ def organizations(pages: DataFrame, field_keys: Mapping[str, str]) -> DataFrame:
 
     `account` is the name inside the account manager's object. Absent fields are null.
     """
-    kinds = {key: "struct<name: string>" if name == "account" else "string" for name, key in field_keys.items()}
-    schema = ", ".join(f"{quoted(key)}: {kind}" for key, kind in kinds.items())
-    fields = (f"organization.{quoted(key)} AS {name}" for name, key in field_keys.items())
+    keys = {name: quoted(key) for name, key in field_keys.items()}
+    schema = text_record(*dict.fromkeys(field_keys.values()))
+    # The parsed document tells which elements of a sound page are objects; their fields are read from the text.
+    listed = F.zip_with(
+        "document.data",
+        F.from_json("body", "data array<string>")["data"],
+        lambda element, text: F.when(element.isNotNull(), F.from_json(text, schema)),
+    )
     return (
-        with_document(pages, "body", f"struct<data: array<struct<{schema}>>>")
-        .select("page_id", "fetched_at", F.posexplode("document.data").alias("position", "organization"))
-        .where("organization IS NOT NULL")
-        .selectExpr("page_id", "fetched_at", "position", *fields)
-        .withColumn("account", F.expr("account.name"))
+        with_document(pages, "body", "struct<data: array<struct<_: boolean>>>")
+        .select("page_id", "fetched_at", F.posexplode(listed).alias("position", "fields"))
+        .where("fields IS NOT NULL")
+        .selectExpr("page_id", "fetched_at", "position", *(f"fields.{key} AS {name}" for name, key in keys.items()))
+        .withColumn("account", F.from_json("account", "name string")["name"])
     )

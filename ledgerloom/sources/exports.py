@@ -16,10 +16,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     A line is `unreadable` unless it is one complete JSON object, and `no_id` without a sound `_id.$oid`.
     Only lines that do not load keep their text.
     """
-    decoded = F.struct(
-        F.expr("if(document IS NULL, 'unreadable', 'no_id') AS fault"),
-        F.when(wrapped_id("document._id").isNotNull(), decode(F.col("document"), schema, "line")).alias("fields"),
-    )
+    fields = F.when(wrapped_id("document._id").isNotNull(), decode(F.col("document"), F.col("line"), schema))
+    decoded = F.struct(F.expr("if(document IS NULL, 'unreadable', 'no_id') AS fault"), fields.alias("fields"))
     # A generator decodes each line once whatever filters follow, and keeps Spark's size estimate at that of the
     # input; a plain projection would shrink it manyfold and invite a broadcast of the whole feed.
     parsed = with_document(lines, "line", shape_of(schema)).select(*lines.columns, F.inline(F.array(decoded)))

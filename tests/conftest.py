@@ -12,10 +12,11 @@ from tests.support import billing, society, write_inputs
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # A zone far from UTC shows up anything that depends on the session's.
+    # A zone far from UTC and a charset without accents show up anything that depends on the machine.
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }

@@ -124,10 +124,26 @@ def test_an_ill_typed_field_is_null_and_spares_its_neighbours(spark, inputs):
     assert (loaded["billings"][0]["_id"], loaded["billings"][0]["address"]) == (oid(7), None)
 
 
+@pytest.mark.parametrize("escaped", [False, True])
+def test_accents_survive_at_every_depth(spark, inputs, escaped):
+    word = "Élan ゾ 😀"
+    nested = {"corporateCodes": {word: word}, "billings": [{"_id": word, "address": {"label": word}}]}
+    line = json.dumps(society_document(1, name=word, **nested), ensure_ascii=escaped)
+    body = json.dumps({"data": [organization(name=word, manager=word)]}, ensure_ascii=escaped)
+    books = Books(spark, inputs(society_export=[feed_line(1, line)], crm_pages=[page(1, body)]))
+    company = books.society_feed.selectExpr("name", "corporateCodes", "billings[0]._id", "billings[0].address.label")
+    assert in_order(company) == [(word, [(word, word)], word, word)]
+    assert in_order(books.crm_portfolio, "societyName", "account") == [(word, word)]
+
+
 def test_a_field_named_twice_is_profiled_once(spark, inputs):
-    lines = [feed_line(1, '{"a": 1, "a": 2.5, "": null, "x.y": []}'), feed_line(2, "{}"), feed_line(3, "[]")]
+    lines = [
+        feed_line(1, '{"a": 1, "a": 2.5, "": null, "é.y": [], "è.y": true}'),
+        feed_line(2, "{}"),
+        feed_line(3, "[]"),
+    ]
     assert rows(export_field_profile(spark, inputs(bill_export=lines)), "field", "kind", "line_count", "share") == bag(
-        ("a", "number", 1, 0.5), ("", "null", 1, 0.5), ("x.y", "array", 1, 0.5)
+        ("a", "number", 1, 0.5), ("", "null", 1, 0.5), ("é.y", "array", 1, 0.5), ("è.y", "boolean", 1, 0.5)
     )
 
 
