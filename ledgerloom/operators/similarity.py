@@ -3,7 +3,7 @@
 Sort every text's trigrams from rarest to commonest. Two texts that are similar enough must have their
 rarest shared trigrams near the front of both lists, so candidates meet on combinations of those rare
 trigrams (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). Common words, such as a legal
-form, never bring two names together. No qualifying pair is missed, and each candidate is then measured
+form, seldom bring two names together. No qualifying pair is missed, and each candidate is then measured
 on its whole texts.
 """
 

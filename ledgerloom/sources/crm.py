@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import quoted
@@ -35,16 +35,19 @@ def organizations(pages: DataFrame, field_keys: Mapping[str, str]) -> DataFrame:
     """
     keys = {name: quoted(key) for name, key in field_keys.items()}
     schema = text_record(*dict.fromkeys(field_keys.values()))
-    # The parsed document tells which elements of a sound page are objects; their fields are read from the text.
-    listed = F.zip_with(
-        "document.data",
-        F.from_json("body", "data array<string>")["data"],
-        lambda element, text: F.when(element.isNotNull(), F.from_json(text, schema)),
-    )
+    # The parsed document tells which elements and managers are objects; their fields are read from the text.
+    shape = f"struct<data: array<struct<{keys['account']}: struct<_: boolean>>>>"
+
+    def read(element: Column, text: Column) -> Column:
+        return F.struct(element.alias("parsed"), F.from_json(text, schema).alias("fields"))
+
+    listed = F.zip_with("document.data", F.from_json("body", "data array<string>")["data"], read)
+    values = {name: F.col(f"element.fields.{key}") for name, key in keys.items()}
+    manager = F.from_json(values["account"], "name string")["name"]
+    values["account"] = F.when(F.isnotnull(f"element.parsed.{keys['account']}"), manager)
     return (
-        with_document(pages, "body", "struct<data: array<struct<_: boolean>>>")
-        .select("page_id", "fetched_at", F.posexplode(listed).alias("position", "fields"))
-        .where("fields IS NOT NULL")
-        .selectExpr("page_id", "fetched_at", "position", *(f"fields.{key} AS {name}" for name, key in keys.items()))
-        .withColumn("account", F.from_json("account", "name string")["name"])
+        with_document(pages, "body", shape)
+        .select("page_id", "fetched_at", F.posexplode(listed).alias("position", "element"))
+        .where("element.parsed IS NOT NULL")
+        .select("page_id", "fetched_at", "position", *(value.alias(name) for name, value in values.items()))
     )

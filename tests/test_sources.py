@@ -160,7 +160,7 @@ def test_all_crm_pages_are_read(spark, inputs):
 def test_crm_field_keys_and_status_codes_are_settings(spark, inputs):
     keys = {**DEFAULTS.crm_field_keys, "societyId": "9f.key", "company_status": "0a"}
     custom = replace(DEFAULTS, crm_field_keys=keys, crm_status_codes={"ACTIF": ("1",)})
-    data = inputs(crm_pages=[page(1, [{"9f.key": "x", "0a": 1, "cf_account": "no object"}])])
+    data = inputs(crm_pages=[page(1, [{"9f.key": "x", "0a": 1, "cf_account": '{"name": "text"}'}])])
     assert rows(Books(spark, data, custom).crm_portfolio, "societyId", "company_status", "account") == bag(
         ("x", "ACTIF", None)
     )
