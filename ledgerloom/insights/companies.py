@@ -9,9 +9,9 @@ from ledgerloom.functions.amounts import total
 from ledgerloom.functions.arrays import having
 from ledgerloom.functions.dates import last_finished_fiscal_year
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.nesting import id_texts
+from ledgerloom.operators.nesting import pages_as_texts
 from ledgerloom.plans.books import Books
-from ledgerloom.plans.companies import items_of, live_companies
+from ledgerloom.plans.companies import item_pages, live_companies
 from ledgerloom.plans.ledger import with_yearly_spend
 from ledgerloom.plans.rates import FARE_CODE, rated_companies
 from ledgerloom.settings import DEFAULTS, Settings
@@ -33,7 +33,7 @@ def company_items_lookup(spark: SparkSession, data_dir: str, settings: Settings
     """Give each live company the number of its items and all their ids, in ascending order."""
     books = Books(spark, data_dir, settings)
     companies = live_companies(books.societies)
-    listed = id_texts(items_of(companies, books.company_items), "id", "item_id")
+    listed = pages_as_texts(item_pages(companies, books.company_items), "id")
     return lookup(companies, listed, ["id"], "left").selectExpr(
         "_id AS societyId", "id", "coalesce(count, 0) AS item_count", "coalesce(text, '') AS item_ids"
     )

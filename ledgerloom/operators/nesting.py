@@ -1,37 +1,30 @@
-"""Gathering a group's rows into one cell, for consumers that need a nested result."""
+"""Gathering a group's ids into one cell, for consumers that need a nested result.
 
-from __future__ import annotations
+Ids are first gathered and sorted in pages of bounded size, side by side; the last step only strings finished
+pages together. Its result is still one cell per key, so keep to the pages where a group may not fit in a row.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PAGE_SPAN = 1 << 20
 
-
-def id_pages(rows: DataFrame, key: str, identifier: str, page_span: int = PAGE_SPAN) -> DataFrame:
-    """Each key's distinct whole-number ids as sorted lists `ids`, one per `page` of `page_span` numbers.
-
-    No list exceeds `page_span` elements and a hot key's pages spread over many tasks, so this form suits
-    groups of any size.
-    """
+def id_pages(rows: DataFrame, key: str, identifier: str, page_span: int = 65_536) -> DataFrame:
+    """Each key's unique whole-number ids as sorted lists `ids`, one per `page` of `page_span` numbers."""
     page = F.expr(f"({identifier} - pmod({identifier}, {page_span})) DIV {page_span}").alias("page")
     return rows.groupBy(key, page).agg(F.sort_array(F.collect_list(identifier)).alias("ids"))
 
 
-def id_lists(rows: DataFrame, key: str, identifier: str, page_span: int = PAGE_SPAN) -> DataFrame:
-    """Each key's ids as one ascending list `ids`.
+def pages_as_lists(pages: DataFrame, key: str) -> DataFrame:
+    """Each key's ids as one ascending list `ids`."""
+    return pages.groupBy(key).agg(F.flatten(_in_page_order("ids")).alias("ids"))
+
 
-    Pages are gathered and sorted side by side; the last step only strings finished pages together. The
-    result is still one cell per key, so a group must fit in a row. Keep to `id_pages` where it may not.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("page", "ids")))
-    return id_pages(rows, key, identifier, page_span).groupBy(key).agg(F.flatten(in_order["ids"]).alias("ids"))
+def pages_as_texts(pages: DataFrame, key: str) -> DataFrame:
+    """Each key's ids as ascending, comma-separated `text`, with their `count`."""
+    rendered = pages.withColumn("text", F.expr("array_join(CAST(ids AS array<string>), ',')"))
+    text = F.array_join(_in_page_order("text"), ",")
+    return rendered.groupBy(key).agg(F.sum(F.array_size("ids")).alias("count"), text.alias("text"))
 
 
-def id_texts(rows: DataFrame, key: str, identifier: str, page_span: int = PAGE_SPAN) -> DataFrame:
-    """Each key's ids as comma-separated ascending `text`, with their `count`. Pages are rendered side by side."""
-    pages = id_pages(rows, key, identifier, page_span).selectExpr(
-        key, "page", "array_size(ids) AS count", "array_join(CAST(ids AS array<string>), ',') AS text"
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("page", "text")))
-    return pages.groupBy(key).agg(F.sum("count").alias("count"), F.array_join(in_order["text"], ",").alias("text"))
+def _in_page_order(content: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("page", content)))[content]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.arrays import first_present
 from ledgerloom.functions.text import replace_literals
 from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.nesting import id_lists
+from ledgerloom.operators.nesting import id_pages, pages_as_lists
 from ledgerloom.schemas import LIVE_COMPANY
 from ledgerloom.settings import DEFAULTS, Settings
 
@@ -50,12 +50,13 @@ def newest_first(base: DataFrame) -> DataFrame:
     return base.orderBy(F.desc_nulls_last("createdAt"), "societyId")
 
 
-def items_of(companies: DataFrame, items: DataFrame) -> DataFrame:
-    """The `id` and `item_id` of the items of these companies. Items refer to a company's `id`, not its `_id`."""
-    return lookup(items.selectExpr("society._id AS id", "item_id"), companies.select("id").distinct(), ["id"])
+def item_pages(companies: DataFrame, items: DataFrame) -> DataFrame:
+    """The item ids of these companies in pages of bounded size. Items refer to a company's `id`, not its `_id`."""
+    pages = id_pages(items.selectExpr("society._id AS id", "item_id"), "id", "item_id")
+    return lookup(pages, companies.select("id").distinct(), ["id"], "left_semi")
 
 
 def with_items(companies: DataFrame, items: DataFrame) -> DataFrame:
     """Add `items`, the ascending list of each company's item ids, empty if it has none."""
-    nested = lookup(companies, id_lists(items_of(companies, items), "id", "item_id"), ["id"], "left")
+    nested = lookup(companies, pages_as_lists(item_pages(companies, items), "id"), ["id"], "left")
     return nested.withColumn("items", F.coalesce("ids", F.array())).drop("ids")

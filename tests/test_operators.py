@@ -13,7 +13,7 @@ from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import left_join_all, lookup
 from ledgerloom.operators.medians import median_brackets, settle_medians
 from ledgerloom.operators.merging import differences, keep_last
-from ledgerloom.operators.nesting import id_lists, id_pages
+from ledgerloom.operators.nesting import id_pages, pages_as_lists, pages_as_texts
 from ledgerloom.operators.ordered import running_sums, validity_periods
 from ledgerloom.operators.similarity import similar_texts
 from tests.support import bag, frame, in_order, rows
@@ -152,5 +152,7 @@ def test_the_similarity_join_misses_no_pair(spark, threshold):
 def test_id_lists_are_whole_and_sorted_across_bounded_pages(spark):
     ids = random.Random(7).sample(range(-300, 300), 400)
     table = frame(spark, "k string, i bigint", [("hot", number) for number in ids] + [("one", 1000)])
-    assert dict(in_order(id_lists(table, "k", "i", page_span=16))) == {"hot": sorted(ids), "one": [1000]}
-    assert max(len(listed) for (listed,) in in_order(id_pages(table, "k", "i", page_span=16), "ids")) <= 16
+    pages = id_pages(table, "k", "i", page_span=16)
+    assert dict(in_order(pages_as_lists(pages, "k"))) == {"hot": sorted(ids), "one": [1000]}
+    assert rows(pages_as_texts(pages, "k")) == bag(("hot", 400, ",".join(map(str, sorted(ids)))), ("one", 1, "1000"))
+    assert max(len(listed) for (listed,) in in_order(pages, "ids")) <= 16
