@@ -10,34 +10,40 @@ than direct neighbours.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.scratch import materialize
 
+# This module's functions travel with their tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
-    """Label each `node` of an undirected graph, given as text columns `a` and `b`, with its `component`.
+    """Label each `node` of an undirected graph, given as columns `a` and `b` of one type, with its `component`.
 
     The label is one of the component's nodes. Nodes linked only to themselves are left out.
     """
     merges = []
     edges = materialize(edges.where("a <> b").select("a", "b").distinct())
     while remaining := edges.count():
+        tasks = math.ceil(remaining / edges_per_task)
         # Ranges keep a node's edges side by side, yet cut those of a hub into even shares.
-        shares = edges.repartitionByRange(math.ceil(remaining / edges_per_task), "a", "b")
+        shares = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
         merge = materialize(
             _local_leaders(shares, seed=len(merges))
             .groupBy("node")
             .agg(F.min_by("leader", F.struct("priority", "leader")).alias("component"))
         )
         merges.append(merge)
-        if remaining <= edges_per_task:
+        if tasks == 1:
             break
         ends = _relabel(_relabel(edges, "a", merge), "b", merge).where("a <> b")
         edges = materialize(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -50,6 +56,23 @@ def connected_components(edges: DataFrame, edges_per_task: int = 500_000) -> Dat
     return labels
 
 
+def join_leaders(leader: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The smallest node connected with each node, once the edges `ends` (two rows) are added to those known.
+
+    Nodes are numbered from 0, and `leader` is an earlier result or, with no edge known, each node's own number.
+    """
+    leader = leader.copy()
+    # Hook the larger end of every edge under the smaller, then shorten all paths, until no edge is left.
+    while True:
+        ends = leader[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return leader
+        np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(leader, leader[leader]):
+            leader = leader[leader]
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their label, where they have one."""
     labelled = lookup(rows, labels.toDF(column, "_label"), [column], "left")
@@ -59,7 +82,6 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For every node in a task, the node of lowest priority that the task's own edges connect it with."""
 
-    # Defined in place so that it travels with the task, and executors need not have this package.
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = list(batches)
         if not share:
@@ -70,17 +92,9 @@ def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
         priority[codes] = np.concatenate([batch[f"priority_{end}"] for end in "ab" for batch in share])
         by_priority = np.argsort(priority)
         nodes, priority = encoded.dictionary.take(by_priority), priority[by_priority]
-        ends = np.argsort(by_priority)[codes].reshape(2, -1)
-
-        # Hook the larger end of every edge under the smaller, then shorten all paths, until no edge is left.
-        leader = np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(leader, leader[leader]):
-                leader = leader[leader]
-            ends = leader[ends]
-            ends = ends[:, ends[0] != ends[1]]
+        leader = join_leaders(np.arange(len(nodes)), np.argsort(by_priority)[codes].reshape(2, -1))
         yield pa.record_batch({"node": nodes, "leader": nodes.take(leader), "priority": priority[leader]})
 
     priorities = {f"priority_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"}
-    return edges.withColumns(priorities).mapInArrow(connect, "node string, leader string, priority bigint")
+    kind = edges.schema["a"].dataType.simpleString()
+    return edges.withColumns(priorities).mapInArrow(connect, f"node {kind}, leader {kind}, priority bigint")

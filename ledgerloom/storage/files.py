@@ -19,6 +19,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with the scheme of its file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those Spark treats as hidden; none if it is absent."""
         if not self.exists(folder):
