@@ -60,6 +60,11 @@ def unfold(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return items, np.arange(len(items)) - offsets_of(counts)[items]
 
 
+def cut_at(data: pa.Buffer, offsets: np.ndarray, kind: pa.DataType = pa.string()) -> pa.Array:
+    """The bytes between each two offsets as one value, without copying them."""
+    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.array(offsets).cast(pa.int32()).buffers()[1], data])
+
+
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A getter for use in tasks: a Python worker calls `build` once, and its tasks of one query share the result.
 

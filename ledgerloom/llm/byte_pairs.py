@@ -12,21 +12,21 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import ids_and_texts, per_worker, small_batches
+from ledgerloom.llm.batches import WordMemo, cut_at, ids_and_texts, offsets_of, per_worker, small_batches
 from ledgerloom.llm.vocabulary import SPLIT_PATTERN, id_lists, read_ranks
 
 _REPLACEMENT = "\ufffd"
-_REMEMBERED_PIECES = 1 << 17
 
 # Well-formed UTF-8 (Unicode, table 3-7): for each range of lead bytes, the ranges of the bytes that must follow.
 _TAIL = range(0x80, 0xC0)
@@ -48,23 +48,20 @@ _Guess = tuple[tuple[int, ...], bytes]
 _START: tuple[_Guess, ...] = (((), b""),)
 
 
-def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """`doc_id` and the `ids` of each row. Every match of `pattern` is encoded on its own, without special tokens.
+def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """`doc_id` and the `ids` of each row. Every match of `SPLIT_PATTERN` is encoded on its own; no token is special.
 
     An empty text has no ids. Null and repeated ids pass through. Nothing is shuffled.
     """
-    transducer = per_worker(docs.sparkSession, partial(MergeTransducer, read_ranks(ranks_path)))
-    splitter = regex.compile(pattern)
+    encoder = per_worker(docs.sparkSession, partial(_chunk_encoder, read_ranks(ranks_path)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = transducer()
-        packed = lru_cache(_REMEMBERED_PIECES)(lambda piece: array("i", machine.encode(piece.encode())).tobytes())
         for batch in small_batches(batches):
-            ids, offsets = array("i"), [0]
-            for text in batch["text"].to_pylist():
-                ids.frombytes(b"".join(map(packed, splitter.findall(text))))
-                offsets.append(len(ids))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": id_lists(np.asarray(ids), np.array(offsets))})
+            chunks, first_chunks = _chunks(batch["text"])
+            coded = chunks.dictionary_encode()
+            encoded = encoder()(coded.dictionary).take(coded.indices)
+            ids = id_lists(encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_chunks])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     return ids_and_texts(docs).mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -179,6 +176,37 @@ class StreamDecoder:
         return _REPLACEMENT if unfinished else ""
 
 
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a space or line break follows a visible character; gives each text's first chunk too.
+
+    No match of the split pattern crosses such a place, and the chunks repeat about as often as words do.
+    """
+    data = b"".join(texts.cast(pa.binary()).to_pylist())
+    codes = np.frombuffer(b"  " + data, np.uint8)
+    earlier, last, this = codes[:-2], codes[1:-1], codes[2:]
+    # Printable ASCII, or a character from U+00C0 to U+07FF.
+    visible = (last > 0x20) & (last < 0x7F) | (earlier >= 0xC3) & (earlier <= 0xDF)
+    is_edge = np.append(visible & ((this == 0x20) | (this == 0x0A)), True)
+    text_edges = offsets_of(pc.binary_length(texts).to_numpy())
+    is_edge[text_edges] = True
+    edges = np.flatnonzero(is_edge)
+    return cut_at(pa.py_buffer(data), edges), np.searchsorted(edges, text_edges)
+
+
+def _chunk_encoder(ranks: dict[bytes, int]) -> WordMemo:
+    transducer, split = MergeTransducer(ranks), regex.compile(SPLIT_PATTERN).findall
+
+    def encode(chunks: pa.Array) -> pa.Array:
+        ids, offsets = array("i"), [0]
+        for chunk in chunks.to_pylist():
+            for piece in split(chunk):
+                ids.extend(transducer.encode(piece.encode()))
+            offsets.append(len(ids))
+        return id_lists(np.asarray(ids), np.array(offsets))
+
+    return WordMemo(encode)
+
+
 def _read_utf8(pending: bytes, data: bytes) -> tuple[str, bytes]:
     """Step the UTF-8 machine through `data`; gives the finished characters and the new state."""
     text = ""

@@ -34,7 +34,8 @@ class Sentences:
 def split_sentences(texts: pa.Array) -> Sentences:
     """Sentences end at line breaks and after `.`, `!` and `?`. Words are in lower case, with letters and digits only.
 
-    So "I.d.i.o.t" is one word, and so is a run of single letters, as in "i d i o t".
+    So "I.d.i.o.t" is one word, and so is a run of single letters, as in "i d i o t". A word counts once in its
+    sentence, however often it is repeated there.
     """
     tokens = pc.utf8_split_whitespace(pc.replace_substring(texts, "\n", " . "))
     coded = tokens.values.dictionary_encode()
@@ -50,7 +51,9 @@ def split_sentences(texts: pa.Array) -> Sentences:
     origin = pc.list_parent_indices(used).to_numpy()
     opens = np.diff(stretch[origin], prepend=-1) > 0
     opens |= unfold(np.diff(np.flatnonzero(opens), append=len(opens)))[1] % _LONGEST_SENTENCE == 0
-    return Sentences(distinct.dictionary, used.values.to_numpy(), np.cumsum(opens) - 1, text[origin[opens]])
+    uses = np.sort((np.cumsum(opens) - 1) << 32 | used.values.to_numpy())
+    uses = uses[np.diff(uses, prepend=-1) > 0]
+    return Sentences(distinct.dictionary, uses & 0xFFFFFFFF, uses >> 32, text[origin[opens]])
 
 
 def _bare(tokens: pa.Array) -> pa.Array:

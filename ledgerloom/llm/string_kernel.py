@@ -7,7 +7,8 @@ end count as characters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -16,7 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _CODE_BITS = 21
-_WORDS_AT_ONCE = 512
+_WORDS_AT_ONCE = 2048
+_WORDS_IN_CACHE = 128
 
 
 @dataclass(frozen=True)
@@ -65,20 +67,17 @@ class Landmarks:
             cells = np.searchsorted(self._known, keys), places[:, None]
             np.add.at(self._table, cells, weights / _norms(keys, weights)[:, None])
 
-    def compare(self, words: pa.Array, mix: np.ndarray | None = None) -> np.ndarray:
-        """The kernel between each word and each landmark, times the matrix or vector `mix` if one is given."""
-        values = np.zeros((len(words), *(self._table.shape[1:] if mix is None else mix.shape[1:])), np.float32)
-        known = pa.array(self._known)
+    def compare(self, words: pa.Array, summary: Callable[[np.ndarray], np.ndarray] | None = None) -> np.ndarray:
+        """The kernel between each word and each landmark; with `summary`, only the number it makes of each row."""
+        values = np.zeros(len(words) if summary else (len(words), len(self.words)), np.float32)
         for places, keys, weights in self.kernel.occurrences(words):
-            rows = pc.index_in(keys.T.ravel(), value_set=known).fill_null(len(known)).to_numpy().reshape(len(weights), -1)
-            shared = np.zeros((len(places), len(self.words)), np.float32)
-            for weight in np.unique(weights):
-                alike = np.zeros_like(shared)
-                for column in rows[weights == weight]:
-                    alike += self._table.take(column, axis=0)
-                shared += weight * alike
-            similarity = (shared / _norms(keys, weights)[:, None]) ** self.kernel.degree
-            values[places] = similarity if mix is None else np.einsum("wl,l...->w...", similarity, mix)
+            rows = pc.index_in(keys.T.ravel(), value_set=pa.array(self._known)).fill_null(len(self._known))
+            rows, norms = rows.to_numpy().reshape(len(weights), -1), _norms(keys, weights)
+            for start in range(0, len(places), _WORDS_IN_CACHE):
+                some = slice(start, start + _WORDS_IN_CACHE)
+                cosines = self._overlaps(rows[:, some], weights) / norms[some, None]
+                similarity = math.prod([cosines] * self.kernel.degree)
+                values[places[some]] = summary(similarity) if summary else similarity
         return values
 
     def whitening(self) -> np.ndarray:
@@ -86,6 +85,16 @@ class Landmarks:
         values, vectors = np.linalg.eigh(self.compare(pa.array(self.words, pa.string())).astype(float))
         return vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
 
+    def _overlaps(self, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of table rows for each word; `rows` has one line per weight and one column per word."""
+        total = np.zeros((rows.shape[1], len(self.words)), np.float32)
+        for weight in np.unique(weights):
+            alike = np.zeros_like(total)
+            for line in rows[weights == weight]:
+                alike += self._table.take(line, axis=0)
+            total += weight * alike
+        return total
+
 
 def _norms(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The root of each word's kernel with itself. Occurrences of one subsequence add up before they are squared."""

@@ -6,8 +6,8 @@ likeness to a few landmark words, and the machine is linear in that description.
 worst sentences, however much harmless text surrounds them.
 
 The machine is trained on sentences. A label may also be on a longer text: then all sentences of a clean text
-are clean, and a toxic text is represented by the sentence that the machine finds worst, in turns with
-retraining (Andrews, Tsochantaridis and Hofmann, 2002). No word list is built in.
+are clean, and the toxic sentences of a toxic text are picked by the machine itself, in turns with retraining
+(Andrews, Tsochantaridis and Hofmann, 2002). No word list is built in.
 """
 
 from __future__ import annotations
@@ -30,6 +30,14 @@ from ledgerloom.storage.scratch import materialize
 
 _WORST_SENTENCES = 3
 _WITNESS_TURNS = 3
+# A toxic text's worst sentence is a witness to its label, and so is any other with a margin above this.
+_WITNESS_MARGIN = -0.3
+# Before there is a machine, a sentence's margin is by how much its most suspect word exceeds this.
+_SUSPECT = 3.5
+# One in so many witnesses is also shown misspelled.
+_MISSPELL_EVERY = 3
+# The evidence of one sentence levels off here; one clear insult gives about 1.
+_MOST_EVIDENCE = 1.5
 _NEWTON_STEPS = 30
 _CALIBRATION_RIDGE = 0.1
 
@@ -45,7 +53,7 @@ class Training:
 
     rows_per_class: int = 2_000
     characters_per_class: int = 3_000_000
-    landmarks: int = 128
+    landmarks: int = 256
     cost: float = 1.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
@@ -64,7 +72,8 @@ class ToxicityModel:
 
     def word_values(self, words: pa.Array) -> pa.Array:
         """What each word adds to the margin of its sentence."""
-        return pa.array(self.landmarks.compare(words, self.weights))
+        # Summed row by row, since the rounding of a matrix product would depend on the rest of the batch.
+        return pa.array(self.landmarks.compare(words, lambda values: np.einsum("wl,l->w", values, self.weights)))
 
     def score(self, texts: pa.Array, memo: WordMemo | None = None) -> np.ndarray:
         """The probability that each text is toxic. A text without words scores like one of harmless words."""
@@ -132,11 +141,14 @@ def fit_texts(
     whitening = landmarks.whitening()
     features = _sentence_features(sentences, landmarks, whitening)
 
-    margins = sentences.total(np.maximum(suspicion, 0) ** 2)
+    first_uses = np.flatnonzero(np.diff(sentences.sentence, prepend=-1))
+    margins = np.maximum.reduceat(suspicion[sentences.word], first_uses) - _SUSPECT
     solution = np.zeros(features.shape[1])
     for _ in range(_WITNESS_TURNS):
-        witnesses = in_toxic_text & (_rank_in_text(margins, sentences.text) == 0)
-        solution = _fit_svm(features, witnesses - 1.0 * ~in_toxic_text, training.cost, solution)
+        witnesses = in_toxic_text & ((margins > _WITNESS_MARGIN) | (_rank_in_text(margins, sentences.text) == 0))
+        misspelled = _sentence_features(_misspelled(sentences, witnesses), landmarks, whitening)
+        lessons = [(features, witnesses - 1.0 * ~in_toxic_text), (misspelled, np.ones(len(misspelled)))]
+        solution = _fit_svm(lessons, training.cost, solution)
         margins = features @ solution.astype(np.float32)
 
     sampled = np.bincount(toxic, minlength=2)
@@ -147,24 +159,42 @@ def fit_texts(
 
 
 def _suspicion(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
-    """By how many standard deviations each word is in more toxic texts than chance would have it."""
-    word, text = np.divmod(np.unique(sentences.word * np.int64(len(toxic)) + sentences.text[sentences.sentence]), len(toxic))
-    share = toxic[text].mean()
+    """By how many standard deviations each word is in more toxic texts than chance would have it.
+
+    A sentence counts only where it first occurs, or every word of a much-copied toxic text would be suspect.
+    """
+    signatures = sentences.total(np.random.default_rng(0).random(len(sentences.words)))
+    original = np.isin(sentences.sentence, np.unique(signatures, return_index=True)[1])
+    uses = sentences.word * len(toxic) + sentences.text[sentences.sentence]
+    word, text = np.divmod(np.unique(uses[original]), len(toxic))
+    share = (toxic[text].sum() + 1) / (len(text) + 2)
     texts, toxic_texts = (np.bincount(word, weights, len(sentences.words)) for weights in (None, toxic[text]))
     return (toxic_texts - share * texts) / np.sqrt((texts + 1) * share * (1 - share))
 
 
 def _choose_landmarks(sentences: Sentences, suspicion: np.ndarray, training: Training) -> Landmarks:
-    """The most suspect words, and the innocent words that are most often mistaken for them."""
-    suspects = np.argsort(-suspicion, kind="stable")[: max(training.landmarks * 5 // 8, 1)]
-    first_half = Landmarks(training.kernel, sentences.words.take(suspects).to_pylist())
-    uses = np.bincount(sentences.word, minlength=len(suspicion))
-    confusion = first_half.compare(sentences.words).max(axis=1) * np.sqrt(uses) * (suspicion < 1)
+    """The most suspect words, and the innocent words that would most often be mistaken for them."""
+    suspects = np.argsort(-suspicion, kind="stable")[: max(training.landmarks * 3 // 4, 1)]
+    draft = Landmarks(training.kernel, sentences.words.take(suspects).to_pylist())
+    likeness = draft.compare(sentences.words, lambda values: values.max(axis=1))
+    confusion = likeness * np.sqrt(np.bincount(sentences.word, minlength=len(suspicion))) * (suspicion < 1)
     confusion[suspects] = 0
     innocents = np.argsort(-confusion, kind="stable")[: training.landmarks - len(suspects)]
     return Landmarks(training.kernel, sentences.words.take(np.union1d(suspects, innocents)).to_pylist())
 
 
+def _misspelled(sentences: Sentences, witnesses: np.ndarray) -> Sentences:
+    """Some witnesses with a stray letter inside each word, which teaches the machine how much to tolerate."""
+    chosen = np.flatnonzero(witnesses)[::_MISSPELL_EVERY]
+    uses = np.isin(sentences.sentence, chosen)
+    random, words = np.random.default_rng(0), []
+    for word in sentences.words.take(sentences.word[uses]).to_pylist():
+        at = random.integers(1, max(len(word), 2))
+        words.append(word[:at] + chr(random.integers(ord("a"), ord("z") + 1)) + word[at:])
+    numbers = np.searchsorted(chosen, sentences.sentence[uses])
+    return Sentences(pa.array(words, pa.string()), np.arange(len(words)), numbers, sentences.text[chosen])
+
+
 def _sentence_features(sentences: Sentences, landmarks: Landmarks, whitening: np.ndarray) -> np.ndarray:
     """The sum of each sentence's word features, and a last column of ones for the bias."""
     similarity = landmarks.compare(sentences.words)
@@ -177,27 +207,32 @@ def _sentence_features(sentences: Sentences, landmarks: Landmarks, whitening: np
     return features
 
 
-def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, start: np.ndarray) -> np.ndarray:
-    """Minimise the squared hinge loss by Newton's method (Keerthi and DeCoste, 2005). Rows of sign 0 take no part."""
+def _fit_svm(lessons: list[tuple[np.ndarray, np.ndarray]], cost: float, start: np.ndarray) -> np.ndarray:
+    """Minimise the squared hinge loss by Newton's method (Keerthi and DeCoste, 2005).
+
+    Each lesson is rows of features with their signs; rows of sign 0 take no part.
+    """
+    ridge = np.append(np.ones(len(start) - 1), 1e-6)
 
-    def slack(solution: np.ndarray) -> np.ndarray:
-        return np.abs(signs) * np.maximum(1 - signs * (features @ solution.astype(np.float32)), 0)
+    def slacks(solution: np.ndarray) -> Iterator[np.ndarray]:
+        for features, signs in lessons:
+            yield np.abs(signs) * np.maximum(1 - signs * (features @ solution.astype(np.float32)), 0)
 
     def objective(solution: np.ndarray) -> float:
-        return ridge @ solution**2 + cost * (slack(solution) ** 2).sum()
+        return ridge @ solution**2 + cost * sum(slack @ slack for slack in slacks(solution))
 
-    ridge = np.append(np.ones(features.shape[1] - 1), 1e-6)
-    solution = start
+    solution, loss = start, objective(start)
     for _ in range(_NEWTON_STEPS):
         system, target = np.diag(ridge / cost), np.zeros(len(ridge))
-        support = np.flatnonzero(slack(solution))
-        for rows in np.array_split(support, len(support) // 8192 + 1):
-            some = features[rows].astype(float)
-            system, target = system + some.T @ some, target + signs[rows] @ some
-        step, before = np.linalg.solve(system, target) - solution, objective(solution)
+        for (features, signs), slack in zip(lessons, slacks(solution), strict=True):
+            for rows in np.array_split(np.flatnonzero(slack), len(slack) // 4096 + 1):
+                support = features[rows].astype(float)
+                system, target = system + support.T @ support, target + signs[rows] @ support
+        step = np.linalg.solve(system, target) - solution
         trials = (solution + step / 2**halvings for halvings in range(10))
-        solution = next((trial for trial in trials if objective(trial) < before), solution)
-        if objective(solution) > 0.999 * before:
+        solution = next((trial for trial in trials if objective(trial) < loss), solution)
+        before, loss = loss, objective(solution)
+        if loss > 0.999 * before:
             break
     return solution
 
@@ -215,7 +250,7 @@ def _evidence(margins: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     evidence[:, 0] = 1
     rank = _rank_in_text(margins, text)
     worst = rank < _WORST_SENTENCES
-    evidence[text[worst], 1 + rank[worst]] = np.maximum(margins[worst] + 1, 0) / 2
+    evidence[text[worst], 1 + rank[worst]] = _MOST_EVIDENCE * np.tanh(np.maximum(margins[worst] + 1, 0) / 2 / _MOST_EVIDENCE)
     return evidence
 
 

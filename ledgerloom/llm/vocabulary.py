@@ -7,8 +7,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,13 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.batches import WordMemo, offsets_of, per_worker
+from ledgerloom.llm.batches import WordMemo, cut_at, offsets_of, per_worker
 
 # How byte-level vocabularies split a text: contractions, words, numbers, punctuation and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_WHITE_SPACE_PROBE = " New York  isn't\tfar,\r\n\n12 34\x0b\x0c- - é "
-_WORDS_PER_CALL = 1024
+# A text on which encoding word by word goes wrong unless case, spacing and neighbours make no difference.
+_PROBE = " New York  isn't\tFAR,\r\n\n12 34\x0b\x0c- - Été... (größer). Unpronounceable?! "
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿ"
+_WORDS_PER_CALL = 256
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -39,8 +41,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each run of ids between two offsets as one binary value, which is the compact form for a shuffle."""
-    byte_offsets = pa.array(offsets * ids.itemsize).cast(pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets.buffers()[1], pa.py_buffer(ids)])
+    return cut_at(pa.py_buffer(ids), offsets * ids.itemsize, pa.binary())
 
 
 def id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -65,9 +66,10 @@ class DocumentEncoder:
 
 
 class _BatchTokenizer:
-    """A tokenizer that drops white space gives a text the ids of its words, so each distinct word is encoded once.
+    """Encodes many texts with few calls to the tokenizer.
 
-    Any other tokenizer gets the texts whole.
+    A tokenizer that marks word ends, and ignores case and white space, gives a text the ids of its words in turn.
+    It is shown each distinct word only once. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -76,28 +78,51 @@ class _BatchTokenizer:
         self._tokenizer.no_padding()
         # A document that quotes a special token must not be able to end itself.
         self._tokenizer.encode_special_tokens = True
-        by_words = self._encode_words(pa.array(_WHITE_SPACE_PROBE.split(" "))).flatten()
-        whole, respaced = self._encode_texts([_WHITE_SPACE_PROBE, " ".join(_WHITE_SPACE_PROBE.split())]).to_pylist()
-        self._memo = WordMemo(self._encode_words) if whole == respaced == by_words.to_pylist() else None
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._memo = WordMemo(self._encode_words)
+        self._by_words = bool(suffix) and self._encode_by_words(pa.array([_PROBE]))[0].tolist() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._memo is None:
-            encoded = self._encode_texts(texts.to_pylist())
-            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        words = pc.ascii_split_whitespace(texts)
+        if self._by_words:
+            return self._encode_by_words(texts)
+        encoded = self._encode_each(texts)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()
+
+    def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.values.dictionary_encode()
-        encoded = self._memo(coded.dictionary).take(coded.indices)
+        halves = _stems_and_punctuation(coded.dictionary).dictionary_encode()
+        by_half = self._memo(halves.dictionary).take(halves.indices)
+        encoded = id_lists(by_half.values.to_numpy(), by_half.offsets.to_numpy()[::2]).take(coded.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets.to_numpy()]
 
-    def _encode_texts(self, texts: Iterable[str]) -> pa.Array:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return pa.array(ids, pa.list_(pa.int32()))
-
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return id_lists(np.concatenate(ids), offsets_of(np.concatenate(counts)))
+        """Words of plain letters are encoded many to a text, and told apart again by their end marks."""
+        plain = pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        listed = words.filter(plain).to_pylist()
+        texts = (" ".join(listed[at : at + _WORDS_PER_CALL]) for at in range(0, len(listed), _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, texts)), np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != plain.sum():
+            return self._encode_each(words)
+        encoded = pa.concat_arrays([self._encode_each(words.filter(~plain)), id_lists(ids, np.append(0, ends))])
+        return encoded.take(np.argsort(np.argsort(plain, kind="stable")))
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _stems_and_punctuation(words: pa.Array) -> pa.Array:
+    """Each word, in lower case, as two entries: what ends with a letter, and the punctuation after it, if any."""
+    lowered = pc.ascii_lower(words)
+    stems = pc.ascii_rtrim(lowered, ".,;:!?*%&$#")
+    after_letter = pc.is_in(pc.utf8_slice_codeunits(stems, -1), pa.array(list(_PLAIN_LETTERS)))
+    edges = np.repeat(offsets_of(pc.binary_length(lowered).to_numpy()), 2)[:-1]
+    edges[1::2] += pc.binary_length(pc.if_else(after_letter, stems, lowered)).to_numpy()
+    return cut_at(lowered.buffers()[2], edges)
