@@ -17,11 +17,11 @@ from ledgerloom.storage.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, fitted to their `labels`, scores at 0.5 or more.
+    """Drop the documents that score 0.5 or more with a model fitted to the input folder's labelled documents.
 
     Only the text decides: null and empty texts score as harmless ones, and repeated rows share their fate.
     """
-    return drop_toxic(docs, toxicity_model(spark, docs, sf_dir), threshold=0.5)
+    return drop_toxic(docs, toxicity_model(spark, sf_dir), threshold=0.5)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -23,6 +23,20 @@ def _words(text: str) -> frozenset[str]:
     return frozenset(text.split())
 
 
+# A comment, an element whose content is not markup, a tag, or a declaration. Each may also end with the page, so
+# that a broken page is read in one pass; the standard library's parser starts over at every unclosed tag.
+_ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
+_MARKUP = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<(?P<raw>script|style|title|textarea)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)"
+    rf"|<(?P<closing>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?"
+    r"|<[!?/][^>]*+>?",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits already lie beyond Unicode, and `unescape` cannot take thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
+
 # HTML elements by the part that they play.
 _VOID = _words("area base br col embed hr img input link meta param source track wbr")
 _HEADINGS = _words("h1 h2 h3 h4 h5 h6")
@@ -54,6 +68,7 @@ _LAYOUT_HINTS = _words(
     "copyright sidebar side aside widget ad ads adv advert adverts advertisement advertising sponsor sponsored promo "
     "cookie cookies consent gdpr notice notices popup modal newsletter subscribe signup login share sharing social"
 )
+_CONTENT_HINTS = _words("article post entry story content main")
 # A class that starts like this describes a page's state or topic, as in "has-sidebar" or "tag-social".
 _DESCRIPTIVE = re.compile(r"(?:has|with|no|tag|category)[-_]")
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -64,13 +79,16 @@ _COMMAS = ",，、،"
 _SHARES = (1, 1 / 2, 1 / 4, 1 / 8)
 _SIBLING_SHARE = 0.2
 _LONG_PARAGRAPH = 80
+# A table cell with a longer run of text is a column of the page's layout, and a container in its own right.
+_LONG_CELL = 200
 
 
 def main_text(html: Column) -> Column:
     """The article's blocks in page order, joined by spaces, with references decoded and white space collapsed.
 
     A null page, and one with nothing but boilerplate, gives the empty text. Of containers with equal scores
-    the first wins. Unclosed and stray tags are tolerated, and nesting may be of any depth.
+    the first wins. Unclosed and stray tags are tolerated, nesting may be of any depth, and the time taken is
+    linear in the page's length.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
@@ -81,7 +99,14 @@ def main_text(html: Column) -> Column:
 
 def extract_article(html: str) -> str:
     """What `main_text` gives for one page."""
-    page = _Page(html)
+    text = _article_of(_Page(html))
+    if len(text) >= _LONG_PARAGRAPH:
+        return text
+    # The article may lie in a wrapper that looks like boilerplate, marked by nothing but its class or id.
+    return max(text, _article_of(_Page(html, article_names=_CONTENT_HINTS)), key=len)
+
+
+def _article_of(page: _Page) -> str:
     _mark_boilerplate(page.elements)
     blocks = [block for block in page.blocks if not block.owner.dropped]
     _score(page.elements, blocks)
@@ -136,42 +161,56 @@ class _Block:
     linked: int
 
 
-class _Page(HTMLParser):
-    """A page's block elements, parents before children, and its blocks of text in order."""
+class _Page:
+    """A page's block elements, parents before children, and its blocks of text in order.
+
+    An element declares itself the article by its tag or role, or by one of `article_names` in its class or id.
+    """
 
-    def __init__(self, html: str) -> None:
-        super().__init__(convert_charrefs=True)
+    def __init__(self, html: str, article_names: frozenset[str] = frozenset()) -> None:
         self.elements, self.blocks = [_Element("html")], []
+        self._article_names = article_names
         # Each open tag, with the element that owns its text. Plain inline tags get no element of their own.
         self._open, self._open_tags = [("", self.elements[0])], Counter()
         self._pieces, self._linked, self._in_link = [], 0, False
-        # Browsers read a marked section as a comment, where the parser would reject those it does not know.
-        self.feed(html.replace("<![", "<!-["))
-        self.close()
+        done = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[done : markup.start()])
+            done = markup.end()
+            if markup["closing"]:
+                self._end_tag(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start_tag(markup["tag"].lower(), markup["attributes"])
+        self._add_text(html[done:])
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in ("html", "head", "body"):
             self._pieces.append(" " * (tag in ("br", "hr")))
             return
-        values = {name: value or "" for name, value in attrs}
-        hints, hidden = _hints(tag, values), _is_hidden(tag, values)
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        names = _names(tag, values)
+        hints = names & _FOREIGN_HINTS | names & _LAYOUT_HINTS | {tag} & {"header", "form"}
+        hidden = _is_hidden(tag, values)
         if tag == "a":
             self._in_link = "href" in values
         if tag not in _INLINE:
             while (current := self._open[-1][1].tag) == "p" or current in _ENDS.get(tag, ()):
-                self.handle_endtag(current)
+                self._end_tag(current)
         owner = self._open[-1][1]
         if tag not in _INLINE or hidden or hints and not self._open_tags["pre"] + self._open_tags["code"]:
             self._end_block()
-            is_article = tag in ("article", "main") or values.get("role") in ("article", "main")
-            owner = _Element(tag, owner, hints, is_article=is_article, dropped=hidden)
+            declared = tag in ("article", "main") or values.get("role") in ("article", "main")
+            named = not hints and bool(names & self._article_names)
+            owner = _Element(tag, owner, hints, is_article=declared or named, dropped=hidden)
             owner.parent.children.append(owner)
             self.elements.append(owner)
         self._open.append((tag, owner))
         self._open_tags[tag] += 1
+        if attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+            self._end_tag(tag)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if not self._open_tags[tag]:
             self._pieces.append(" " * (tag in ("p", "br")))
             return
@@ -183,10 +222,12 @@ class _Page(HTMLParser):
             self._open_tags[closed] -= 1
             self._in_link = self._in_link and closed != "a"
 
-    def handle_data(self, data: str) -> None:
-        self._pieces.append(data)
+    def _add_text(self, text: str) -> None:
+        if "&" in text:
+            text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
+        self._pieces.append(text)
         if self._in_link:
-            self._linked += len(data.strip())
+            self._linked += len(text.strip())
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -194,13 +235,12 @@ class _Page(HTMLParser):
         self._pieces, self._linked = [], 0
 
 
-def _hints(tag: str, values: dict[str, str]) -> frozenset[str]:
-    """What an element's tag, classes and id suggest that it is, other than content."""
+def _names(tag: str, values: dict[str, str]) -> frozenset[str]:
+    """The words in an element's classes and id that may tell what it is."""
     # The id of a heading is usually made from its text, which may hold any word.
     own_id = "" if tag in _HEADINGS else values.get("id", "")
     names = (name for name in f"{values.get('class', '')} {own_id}".split() if not _DESCRIPTIVE.match(name))
-    words = frozenset(word.lower() for name in names for word in _HINT_WORD.findall(name))
-    return words & _FOREIGN_HINTS | words & _LAYOUT_HINTS | {tag} & {"header", "form"}
+    return frozenset(word.lower() for name in names for word in _HINT_WORD.findall(name))
 
 
 def _is_hidden(tag: str, values: dict[str, str]) -> bool:
@@ -249,7 +289,8 @@ def _score(elements: list[_Element], blocks: list[_Block]) -> None:
         owner.characters += len(block.text)
         owner.linked += block.linked
         points = min(len(block.text) / 25, 1) + min(len(block.text) / 100, 3) + sum(map(block.text.count, _COMMAS))
-        container = owner.parent if owner.tag in _PARAGRAPHS else owner
+        is_column = owner.tag == "td" and len(block.text) > _LONG_CELL
+        container = owner.parent if owner.tag in _PARAGRAPHS and not is_column else owner
         for share, ancestor in zip(_SHARES, container.lineage(), strict=False):
             ancestor.points += share * points
     for element in reversed(elements[1:]):

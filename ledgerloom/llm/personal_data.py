@@ -75,7 +75,10 @@ _Edit = tuple[int, int, str]
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """`doc_id` and the `spans` of each row, as `find_spans` gives them. Null and repeated ids pass through."""
+    """`doc_id` and the `spans` of each row's whole text, as `find_spans` gives them.
+
+    A null or empty text has none. Null and repeated ids pass through, and other columns are ignored.
+    """
 
     def spans(texts: pa.Array) -> pa.Array:
         fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
@@ -88,7 +91,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redacted(text: Column) -> Column:
     """A text with each span replaced by its kind, as in `[EMAIL]`; spans that overlap are replaced as one.
 
-    A null text stays null.
+    A redacted text is searched again, because a card number right after an IP address only shows once that is
+    gone. A text without personal data is unchanged, and a null text stays null.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
@@ -122,12 +126,14 @@ def find_spans(text: str) -> list[Span]:
 
 
 def _redact(text: str) -> bytes:
-    parts, done = [], 0
-    for span in find_spans(text):
-        if span.start >= done:
-            parts += [text[done : span.start], f"[{span.kind.upper()}]"]
-        done = max(done, span.end)
-    return "".join([*parts, text[done:]]).encode()
+    while spans := find_spans(text):
+        parts, done = [], 0
+        for span in spans:
+            if span.start >= done:
+                parts += [text[done : span.start], f"[{span.kind.upper()}]"]
+            done = max(done, span.end)
+        text = "".join([*parts, text[done:]])
+    return text.encode()
 
 
 class _Rewrite:
@@ -164,7 +170,7 @@ def _look_alikes(text: str) -> Iterator[_Edit]:
 
 
 def _spelled_digits(text: str) -> Iterator[_Edit]:
-    """ "plus four double four" becomes "+444"."""
+    """Names of digits become digits: "plus four double four" gives "+444"."""
     words = list(_SPELLED.finditer(text))
     starts = {word.start() for word in words}
     done = -1
@@ -183,7 +189,7 @@ def _spelled_digits(text: str) -> Iterator[_Edit]:
 
 
 def _bracketed_signs(text: str) -> Iterator[_Edit]:
-    """ "[at]", "(dot)", "{@}" and "_at_" become their sign, together with a space on either side."""
+    """Forms like "[at]", "(dot)", "{@}" and "_at_" become their sign, together with a space on either side."""
     done = 0
     for match in _BRACKETED.finditer(text):
         start = match.start() - text.endswith(" ", done, match.start())
@@ -202,7 +208,7 @@ def _spelled_at(text: str) -> Iterator[_Edit]:
 
 
 def _spaced_signs(text: str) -> Iterator[_Edit]:
-    """ " dot ", " . " and " @ " between two words become the bare sign."""
+    """Between two words, " dot ", " . " and " @ " become the bare sign."""
     for match in _SPACED.finditer(text):
         yield *match.span(), match[1] or "."
 

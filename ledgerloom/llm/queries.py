@@ -33,15 +33,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """A model fitted to the `labels` of `docs`, of which a fifth is held out to measure it."""
-    return fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model fitted to the folder's `documents` and their `labels`, of which a fifth is held out to measure it."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out from training."""
     docs = read_table(spark, data_dir, "documents")
-    score = toxicity_score(spark, toxicity_model(spark, docs, data_dir))
+    score = toxicity_score(spark, toxicity_model(spark, data_dir))
     scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -91,7 +92,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
-    """`docs` packed into sequences of 2,048 tokens, each document ended by id 1; a piece has its ids and their digest."""
+    """`docs` packed into sequences of 2,048 tokens, each ended by id 1. A piece has its ids and their digest."""
     pieces = pack_documents(docs, vocabulary_file(WORD_VOCABULARY), end_id=1, sequence_length=2048)
     return pieces.select(
         "doc_id", "start", "length", _ids_crc32(), "doc_tokens", "sequence_id", "offset", "curve_key", "ids"

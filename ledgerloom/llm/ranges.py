@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 
+def last_at_most(ordered: Column, value: Column, longest: int) -> Column:
+    """Binary search in a sorted list of up to `longest` entries: the place of the last one not above `value`, or 0."""
+    steps = [1 << bit for bit in reversed(range(longest.bit_length()))]
+    return F.aggregate(
+        F.lit(steps), F.lit(0), lambda at, step: F.when(F.get(ordered, at + step) <= value, at + step).otherwise(at)
+    )
+
+
 class KeyRanges:
     """Consecutive, non-empty ranges of the sort order by `keys`, with about equally many of `rows` each.
 
@@ -32,13 +40,8 @@ class KeyRanges:
         self._first_keys = F.from_json(F.lit(listed), ArrayType(narrow.schema))
 
     def number(self) -> Column:
-        """The range of a row, from 0, found by binary search."""
-        steps = [1 << bit for bit in reversed(range(self.count.bit_length()))]
-        return F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda at, step: F.when(F.get(self._first_keys, at + step) <= self._key, at + step).otherwise(at),
-        )
+        """The range of a row, from 0."""
+        return last_at_most(self._first_keys, self._key, self.count)
 
     def opens_range(self) -> Column:
         """Whether a row has the first key of its range."""

@@ -8,11 +8,12 @@ Both belong to one row, so the interval join is a merge inside the task and noth
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,8 @@ def attribute_tokens(
 
     Under each rule, sections that tile a text add up to `doc_tokens`. Sections may also leave gaps or nest. Bounds
     are clipped to the text, and a section that is null, reversed or lacks a bound is empty. A document without
-    sections gets one unnamed section over all its text. Null and repeated ids pass through.
+    sections gets one unnamed section over all its text. A null or empty text has no tokens, and a text of any
+    length is encoded whole. Null and repeated ids pass through, and other columns are ignored.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
@@ -89,6 +91,7 @@ class _TokenSpans:
     """Encodes texts and tells which characters each token covers."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
+        self._ranks, self._pattern = ranks, pattern
         self._encoding = tiktoken.Encoding("spans", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         self._widths = np.zeros(max(ranks.values()) + 1, np.int32)
         self._widths[list(ranks.values())] = [len(token) for token in ranks]
@@ -98,13 +101,25 @@ class _TokenSpans:
 
         A token that holds only some bytes of a character covers that whole character.
         """
-        widths = [self._widths[self._encoding.encode_to_numpy(text, disallowed_special=())] for text in texts]
+        widths = [self._widths[self._ids(text)] for text in texts]
         edges = offsets_of(np.concatenate(widths))
         data = np.frombuffer("".join(texts).encode(), np.uint8)
         characters_begun = np.cumsum(data & 0xC0 != 0x80)
         counts = np.array([len(each) for each in widths])
         return characters_begun[edges[:-1]] - 1, characters_begun[edges[1:] - 1], counts
 
+    def _ids(self, text: str) -> np.ndarray:
+        try:
+            return self._encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            # tiktoken's pattern engine gives up on a run of about a million spaces. This one finds the same pieces.
+            pieces = (match[0] for match in regex.finditer(self._pattern, text))
+            return np.array([id_ for piece in pieces for id_ in self._unsplit.encode_ordinary(piece)])
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={})
+
 
 def _count_batch(batch: pa.RecordBatch, spans: _TokenSpans, rule: str) -> pa.RecordBatch:
     token_starts, token_ends, doc_tokens = spans(batch["text"].to_pylist())

@@ -120,7 +120,10 @@ class _BatchTokenizer:
 
 def _stems_and_punctuation(words: pa.Array) -> pa.Array:
     """Each word, in lower case, as two entries: what ends with a letter, and the punctuation after it, if any."""
-    lowered = pc.ascii_lower(words)
+    # Some combining marks compose with a small letter but not with its capital, so such words keep their case.
+    accented = pc.invert(pc.string_is_ascii(words))
+    marked = pc.replace_with_mask(accented, accented, pc.match_substring_regex(words.filter(accented), r"\pM"))
+    lowered = pc.if_else(marked, words, pc.ascii_lower(words))
     stems = pc.ascii_rtrim(lowered, ".,;:!?*%&$#")
     after_letter = pc.is_in(pc.utf8_slice_codeunits(stems, -1), pa.array(list(_PLAIN_LETTERS)))
     edges = np.repeat(offsets_of(pc.binary_length(lowered).to_numpy()), 2)[:-1]

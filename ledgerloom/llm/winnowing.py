@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import ids_and_texts
+from ledgerloom.llm.ranges import last_at_most
 
 # Scripts written without spaces, in which each character counts as a word: Thai, Lao, kana and Han.
 _UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
@@ -25,7 +26,10 @@ _POSITION_MASK = (1 << 30) - 1
 
 
 def fingerprint_documents(docs: DataFrame, k: int = 5, window: int = 4) -> DataFrame:
-    """`doc_id` and the `fingerprints` of each row, as `winnow` gives them. Null and repeated ids pass through."""
+    """`doc_id` and the `fingerprints` of each row's whole text, as `winnow` gives them.
+
+    Null and repeated ids pass through, and other columns are ignored.
+    """
     return ids_and_texts(docs).select("doc_id", winnow(F.col("text"), k, window).alias("fingerprints"))
 
 
@@ -53,12 +57,23 @@ def likeness(ours: Column, theirs: Column) -> Column:
     return F.coalesce(F.try_divide(shared, F.size(F.array_union(ours["hash"], theirs["hash"]))), F.lit(1.0))
 
 
-def shared_positions(ours: Column, theirs: Column) -> Column:
-    """The positions in our text of the fingerprints that their text has too."""
-    return _let(
-        F.array_intersect(ours["hash"], theirs["hash"]),
-        lambda shared: F.filter(ours, lambda each: F.array_contains(shared, each["hash"]))["position"],
-    )
+def matches(ours: Column, theirs: Column) -> Column:
+    """Where two texts agree: for each of our fingerprints that they have too, `position` and `their_position`.
+
+    Where their text has a hash several times, its last position is given.
+    """
+
+    def search(by_hash: Column) -> Column:
+        def match(each: Column) -> Column:
+            latest = F.struct(each["hash"].alias("hash"), F.lit(_POSITION_MASK).alias("position"))
+            found = F.get(by_hash, last_at_most(by_hash, latest, _POSITION_MASK))
+            positions = F.struct(each["position"].alias("position"), found["position"].alias("their_position"))
+            return F.when(found["hash"] == each["hash"], positions)
+
+        return F.array_compact(F.transform(ours, match))
+
+    swapped = F.transform(theirs, lambda each: F.struct(each["hash"].alias("hash"), each["position"].alias("position")))
+    return _let(F.sort_array(swapped), search)
 
 
 def _rolling_hashes(codes: Column, k: int) -> Column:
