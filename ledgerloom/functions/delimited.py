@@ -37,15 +37,16 @@ MISSING_MARKERS = (
     "null",
 )
 
+# Possessive repeats keep matching linear and off the call stack, however long a cell is.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+
 
 def split_record(line: ColumnOrName, separator: str) -> Column:
     """The unquoted cells of a record; null if it has a stray or unclosed quote.
 
     Quoted cells may hold separators, line breaks and doubled quotes. Backslashes are plain.
     """
-    between = re.escape(separator)
-    # Possessive repeats keep matching linear and off the call stack, however long a cell is.
-    cell = rf'"(?:[^"]++|"")*+"|[^"{between}]*+'
+    between, cell = re.escape(separator), _cell(separator)
     closed = F.concat(line, F.lit(separator))
     cells = F.regexp_extract_all(closed, F.lit(f"({cell}){between}"), 1)
     return F.when(~closed.contains('"'), F.split(line, between)).when(
@@ -53,6 +54,25 @@ def split_record(line: ColumnOrName, separator: str) -> Column:
     )
 
 
+def opens_record(line: Column, separator: str) -> Column:
+    """Whether a line can be the first of a record's several: it is well quoted, but ends inside a quoted cell."""
+    return line.rlike(rf'\A(?:(?:{_cell(separator)}){re.escape(separator)})*+"{_QUOTED_TEXT}\z')
+
+
+def continues_record(line: Column, separator: str) -> Column:
+    """Whether a line can lie in the middle of a record: it begins and ends inside a quoted cell."""
+    return ~line.contains('"') | opens_record(F.concat(F.lit('"'), line), separator)
+
+
+def closes_record(line: Column, separator: str) -> Column:
+    """Whether a line can be the last of a record's several: it ends a quoted cell, and the rest is well quoted."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:{re.escape(separator)}(?:{_cell(separator)}))*+\r?\z')
+
+
+def _cell(separator: str) -> str:
+    return rf'"{_QUOTED_TEXT}"|[^"{re.escape(separator)}]*+'
+
+
 def _unquote(cell: Column) -> Column:
     return F.replace(F.regexp_replace(cell, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
 

@@ -48,8 +48,6 @@ class Settings:
         ledger_key: Columns on which current rows replace history rows.
         history_path: A frozen history to read instead of the one in the input folder.
         ledger_path: A stored ledger for reports and analyses to read, instead of recomputing it from bills.
-        multiline_csv: Whether raw CSV inputs may hold line breaks inside cells. Turn it off for very large
-            files, which can then be read by many tasks.
         strict_ids: Stop on malformed company ids instead of quarantining them.
         match_null_ids: Let ledger rows without a company id match CRM rows without one.
         name_replacements: Literal replacements in company names. The default keeps spreadsheets
@@ -70,7 +68,6 @@ class Settings:
     ledger_key: tuple[str, ...] = LEDGER_KEY
     history_path: str | None = None
     ledger_path: str | None = None
-    multiline_csv: bool = True
     strict_ids: bool = False
     match_null_ids: bool = False
     name_replacements: Mapping[str, str] = field(default_factory=lambda: {"+Simple": "Plus Simple"})

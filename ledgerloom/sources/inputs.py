@@ -82,7 +82,7 @@ class Inputs:
         return supplied.parse_records(records, *SUPPLIED_REPORTS[report])
 
     def _parse_files(self, name: str, schema: StructType, separator: str) -> DataFrame:
-        records = raw_files.read_records(self.spark, f"{self.data_dir}/{name}", separator, self.settings.multiline_csv)
+        records = raw_files.read_records(self.spark, f"{self.data_dir}/{name}", separator)
         return supplied.parse_records(records, schema, separator)
 
     def _collection(self, name: str, schema: StructType) -> DataFrame:

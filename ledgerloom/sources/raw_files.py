@@ -1,93 +1,97 @@
 """Raw files as the tables of landed lines, pages and records that the loaders read.
 
-Files count in the order of their paths, and each row gets a number that follows that order.
+Files count in the order of their paths, and each line gets a number that follows that order. A large file is
+read by many tasks.
 """
 
 from __future__ import annotations
 
-import csv
-from functools import reduce
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom import schemas
-from ledgerloom.functions.text import fill_null
+from ledgerloom.functions.delimited import closes_record, continues_record, opens_record
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordered import running_sums
-from ledgerloom.session import no_rows
-
-_POSITION = ["file", "block", "row"]
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+from ledgerloom.storage.scratch import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """JSON-lines files as export lines. A line landed when its file was last changed."""
-    lines = _located(spark.read.text(path), F.col("value").alias("line"))
-    return _numbered(lines, "line_id").select(schemas.EXPORT_LINES.names)
+    return _numbered(spark.read.text(path)).selectExpr("line_id", "landed_at", "text AS line")
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Files that each hold one CRM response as pages. A page was fetched when its file was last changed."""
-    pages = _located(spark.read.text(path, wholetext=True), F.col("value").alias("body"))
-    return _numbered(pages, "page_id").withColumnRenamed("landed_at", "fetched_at").select(schemas.CRM_PAGES.names)
+    pages = _numbered(spark.read.text(path, wholetext=True))
+    return pages.selectExpr("line_id AS page_id", "landed_at AS fetched_at", "text AS body")
 
 
-def read_records(spark: SparkSession, path: str, separator: str, multiline: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """Headed UTF-8 CSV files as `line_id`, `header_line` and `record_line`. Files may differ in layout.
 
-    `multiline` allows line breaks inside quoted cells, at the price of one task per file. Without it,
-    large files are split.
+    A record keeps its text as written, and has the number of its first line. Lines are joined only where they
+    make a well-quoted record together. A line whose quote is never properly closed is thus a damaged record
+    by itself, and takes none of the following ones with it. Blank lines between records are skipped.
     """
-    layouts = [
-        _records(spark, files, header, separator, multiline) for header, files in _files_by_header(spark, path).items()
-    ]
-    if not layouts:
-        return no_rows(spark, schemas.CSV_RECORDS).drop("report")
-    return _numbered(reduce(DataFrame.unionByName, layouts), "line_id").select("line_id", "header_line", "record_line")
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under each header line. This collects one row per file, as listing them does."""
-    headers = (
-        _located(spark.read.text(path), F.col("value"))
-        .where("block = 0 AND trim(value) <> ''")
-        .groupBy("file")
-        .agg(F.min_by("value", "row"))
-    )
-    layouts: dict[str, list[str]] = {}
-    for file, header in headers.collect():
-        layouts.setdefault(header.removeprefix(_BYTE_ORDER_MARK), []).append(unquote(file))
-    return layouts
-
-
-def _records(spark: SparkSession, files: list[str], header: str, separator: str, multiline: bool) -> DataFrame:
-    """Let Spark's CSV reader find where records end. One with too few or too many cells keeps its raw text."""
-    cells = [f"cell_{place}" for place, _ in enumerate(next(csv.reader([header], delimiter=separator)))]
-    parsed = spark.read.csv(
-        files,
-        schema=schemas.text_record(*cells, "damaged"),
-        sep=separator,
-        header=True,
-        escape='"',
-        multiLine=multiline,
-        columnNameOfCorruptRecord="damaged",
-    )
-    quoted = (F.format_string('"%s"', F.replace(fill_null(cell), F.lit('"'), F.lit('""'))) for cell in cells)
-    record = F.coalesce("damaged", F.concat_ws(separator, *quoted))
-    return _located(parsed, F.lit(header).alias("header_line"), record.alias("record_line"))
-
-
-def _located(scan: DataFrame, *content: Column) -> DataFrame:
-    """Add where each row of a file scan lies. Within a block, rows are read in order."""
-    return scan.select(
-        *content,
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+    lines = _numbered(spark.read.text(path, lineSep="\n")).drop("landed_at")
+    lines = lookup(lines, _lines_of_long_records(lines, separator), ["line_id"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "text")))
+    joined = lines.dropna(subset=["first"]).groupBy("file", F.expr("first AS line_id"))
+    records = (
+        lines.where("first IS NULL")
+        .drop("first")
+        .unionByName(joined.agg(F.array_join(in_order["text"], "\n").alias("text")))
+        .withColumn("text", F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"))
+        .where("trim(text) <> ''")
     )
+    headed = lookup(records, _headers(records), ["file"]).where("line_id > header_id")
+    return headed.selectExpr("line_id", "header_line", "text AS record_line")
 
 
-def _numbered(located: DataFrame, name: str) -> DataFrame:
-    return running_sums(located.withColumn("all_files", F.lit(True)), ["all_files"], _POSITION, {name: F.lit(1)})
+def _lines_of_long_records(lines: DataFrame, separator: str) -> DataFrame:
+    """The `line_id` of each line in a record of several lines, with that of the record's `first` line.
+
+    Only lines that cannot lie in the middle of a record matter: a record runs from one that opens it to the next
+    such line, if that closes it. A line that could do either does the opposite of the one before it, so it is
+    settled by its distance from the last line that left no choice.
+    """
+    text, either = F.col("text"), F.expr("opens AND closes")
+    roles = {"opens": opens_record(text, separator), "closes": closes_record(text, separator)}
+    deciding = materialize(lines.where(~continues_record(text, separator)).withColumns(roles).drop("text"))
+    if deciding.where("opens").isEmpty():
+        return deciding.selectExpr("line_id", "line_id AS first").limit(0)
+
+    counts = {"place": F.lit(1), "settled": (~either).cast("int")}
+    marks = materialize(running_sums(deciding, ["file"], ["line_id"], counts))
+    anchors = marks.where(~either).selectExpr("file", "settled", "place - int(opens) AS anchor")
+    openers = lookup(marks.where("opens"), anchors, ["file", "settled"], "left")
+    closers = marks.where("closes").selectExpr("file", "place - 1 AS place", "line_id AS last")
+    spans = lookup(openers.where("(place - coalesce(anchor, 0)) % 2 = 1"), closers, ["file", "place"])
+    return materialize(spans.selectExpr("explode(sequence(line_id, last)) AS line_id", "line_id AS first"))
+
+
+def _headers(records: DataFrame) -> DataFrame:
+    """Each file's first record. A file whose lines end in bare carriage returns would be all header, and is refused."""
+    header = F.min_by("text", "line_id")
+    refusal = F.raise_error(F.format_string("the lines of %s must end with a line feed", "file"))
+    checked = F.when(header.rlike(r'\A(?:"[^"]*+"|[^"\r]++)*+\r'), refusal).otherwise(header)
+    return materialize(records.groupBy("file").agg(F.min("line_id").alias("header_id"), checked.alias("header_line")))
+
+
+def _numbered(scan: DataFrame) -> DataFrame:
+    """A text scan as `line_id`, `file`, `landed_at` and `text`. Only the sizes of its blocks are sorted."""
+    block = ["file", "block"]
+    # Within a block, rows are read in order and get consecutive numbers.
+    located = materialize(
+        scan.selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS row",
+            "_metadata.file_modification_time AS landed_at",
+            "value AS text",
+        )
+    )
+    sizes = located.groupBy(*block).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+    ends = running_sums(sizes.withColumn("all_files", F.lit(True)), ["all_files"], block, {"end": F.col("lines")})
+    shifts = materialize(ends.selectExpr(*block, "`end` - last_row AS shift"))
+    return lookup(located, shifts, block).selectExpr("row + shift AS line_id", "file", "landed_at", "text")

@@ -3,8 +3,10 @@
 import csv
 import io
 import json
+import random
 from dataclasses import replace
 from datetime import date
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -166,15 +168,16 @@ def test_crm_field_keys_and_status_codes_are_settings(spark, inputs):
     )
 
 
+def csv_line(cells):
+    buffer = io.StringIO()
+    csv.writer(buffer, delimiter=";").writerow(cells)
+    return buffer.getvalue().removesuffix("\r\n")
+
+
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(st.lists(st.text(' ;,"\\\n\raé😀', max_size=6), min_size=1, max_size=5), min_size=40, max_size=60))
 def test_splitting_undoes_csv_quoting(spark, records):
-    def written(cells):
-        buffer = io.StringIO()
-        csv.writer(buffer, delimiter=";").writerow(cells)
-        return buffer.getvalue().removesuffix("\r\n")
-
-    assert evaluate(spark, "string", map(written, records), split_record("v", ";")) == records
+    assert evaluate(spark, "string", map(csv_line, records), split_record("v", ";")) == records
 
 
 def test_badly_quoted_records_are_not_split_however_long(spark):
@@ -193,21 +196,57 @@ def test_csv_files_of_differing_layouts_are_read_in_file_order(spark, tmp_path):
     (tmp_path / "2020 a.csv").write_text(
         '\N{BYTE ORDER MARK}raison;count\n" a;""b""\nc";1\ntoo;many;cells\nshort\n', encoding="utf-8"
     )
-    (tmp_path / "2021.csv").write_bytes("count;extra;raison\r\n2;x;é\\\r\n".encode())
+    (tmp_path / "2021.csv").write_bytes('\r\ncount;extra;raison\r\n2;x;é\\\r\n3;x;"a\r\n\r\nb\r"\r\n'.encode())
     parsed = parse_records(raw_files.read_records(spark, str(tmp_path), ";"), schemas.SPEND_LINE, ";")
     assert in_order(parsed.orderBy("line_id"), "line_id", "accepted", "raison", "count") == [
-        (1, True, ' a;"b"\nc', 1),
-        (2, False, None, None),
-        (3, False, None, None),
-        (4, True, "é\\", 2),
+        (2, True, ' a;"b"\nc', 1),
+        (4, False, None, None),
+        (5, False, None, None),
+        (8, True, "é\\", 2),
+        (9, True, "a\r\n\r\nb\r", 3),
     ]
 
 
-def test_file_order_survives_splitting_a_file(spark, tmp_path, configure):
+@pytest.fixture
+def small_blocks(configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    (tmp_path / "a.csv").write_text("count\n" + "".join(f"{number}\n" for number in range(1, 2001)))
-    parsed = parse_records(raw_files.read_records(spark, str(tmp_path), ";", multiline=False), schemas.SPEND_LINE, ";")
-    assert rows(parsed, "line_id", "count") == bag(*((number, number) for number in range(1, 2001)))
+
+
+def test_file_order_survives_splitting_a_file(spark, tmp_path, small_blocks):
+    (tmp_path / "a.csv").write_text("count\n" + "".join(f"{number}\n" for number in range(2, 2002)))
+    parsed = parse_records(raw_files.read_records(spark, str(tmp_path), ";"), schemas.SPEND_LINE, ";")
+    assert rows(parsed, "line_id", "count") == bag(*((number, number) for number in range(2, 2002)))
+    assert len(rows(parsed.selectExpr("spark_partition_id()"))) > 8
+
+
+def test_records_of_several_lines_survive_splitting_a_file(spark, tmp_path, small_blocks):
+    chance = random.Random(1)
+    cells = ["".join(chance.choices('a;"\n\n\n', k=chance.randrange(6))) for _ in range(1200)]
+    cells[600] = "long\n" * 500
+    written = [csv_line(cells[start : start + 3]) for start in range(0, len(cells), 3)]
+    (tmp_path / "a.csv").write_text("\n".join(["a;b;c", *written]))
+    read = raw_files.read_records(spark, str(tmp_path), ";").orderBy("line_id")
+    assert in_order(read, "record_line") == [(record,) for record in written]
+
+
+def test_damaged_records_get_the_same_verdicts_from_a_file_and_lose_no_other(spark, inputs, tmp_path):
+    header, records = "raison;billingId;societyName", []
+    for damaged, place in product(['a"b', '"a"b', ' "a"', '"unclosed'], range(3)):
+        records += ['"two\nlines";"";c', ";".join(damaged if at == place else "x" for at in range(3)), "a;b;c"]
+    (tmp_path / "history.csv").write_text("\n".join([header, *records]))
+
+    from_file, from_table = (
+        in_order(Books(spark, folder).supplied_report("history").orderBy("line_id").drop("line_id"))
+        for folder in (str(tmp_path), inputs(csv_records=csv_records("history", header, *records)))
+    )
+    assert from_file == from_table
+    assert [accepted for accepted, *_ in from_file] == [True, False, True] * 12
+
+
+def test_a_file_without_line_feeds_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"raison;count\ra;1\rb;2\r")
+    with pytest.raises(SparkRuntimeException, match="must end with a line feed"):
+        raw_files.read_records(spark, str(tmp_path), ";")
 
 
 @pytest.fixture
