@@ -1,4 +1,4 @@
-"""Typed reading of JSON documents, including the `$oid`, `$date` and `$numberDecimal` wrappers.
+"""Typed reading of JSON documents, including the `$oid`, `$date` and number wrappers of Extended JSON.
 
 A document is parsed into a VARIANT, which remembers the kind of every value. That is what tells the
 amount `12.5` from the text `"12.5"`, and lets one ill-typed field become null while the rest loads.
@@ -34,6 +34,8 @@ from ledgerloom.schemas import text_record
 _ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 # Unix milliseconds of the first and last instant of the years 1 to 9999.
 _MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+# The wrappers in which canonical Extended JSON writes a number as text.
+_NUMBER_WRAPPERS = ("$numberInt", "$numberLong", "$numberDouble", "$numberDecimal")
 
 
 def with_document(rows: DataFrame, text: str, shape: str) -> DataFrame:
@@ -86,15 +88,19 @@ def shape_of(kind: DataType) -> str:
     return "binary" if isinstance(kind, StringType) else "variant"
 
 
-def decode(raw: Column, text: Column, kind: DataType) -> Column:
+def decode(raw: Column, text: Column, kind: DataType, canonical: bool = False) -> Column:
     """A value as the given type, from its parsed `shape_of(kind)` and its text. Whatever does not fit is null.
 
-    Fields called `_id` may be wrapped ids or plain text. Maps hold text, and keep their stored order.
+    Fields called `_id` may be wrapped ids or plain text. Maps hold text, and keep their stored order. Numbers are
+    plain, or for amounts a `$numberDecimal`; with `canonical`, any number may come in any number wrapper.
     """
+    if canonical and isinstance(kind, IntegralType | DecimalType):
+        return F.coalesce(_decode_single(raw, kind), _number_in_any_form(raw, kind))
     if isinstance(kind, StructType):
-        value = _record(raw, text, kind)
+        value = _record(raw, text, kind, canonical)
     elif isinstance(kind, ArrayType):
-        value = F.zip_with(raw, F.from_json(text, "array<string>"), lambda r, t: decode(r, t, kind.elementType))
+        texts = F.from_json(text, "array<string>")
+        value = F.zip_with(raw, texts, lambda each, written: decode(each, written, kind.elementType, canonical))
     elif isinstance(kind, MapType):
         value = _evaluated_once(F.from_json(text, "map<string, string>"), lambda written: _text_map(raw, written))
     elif isinstance(kind, StringType):
@@ -117,11 +123,11 @@ def _evaluated_once(costly: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(costly), use)[0]
 
 
-def _record(raw: Column, text: Column, kind: StructType) -> Column:
+def _record(raw: Column, text: Column, kind: StructType, canonical: bool) -> Column:
     def field_value(field: StructField, texts: Column) -> Column:
         if field.name == "_id":
             return F.coalesce(wrapped_id(raw["_id"]), _intact(_text(raw["_id"]), texts["_id"]))
-        return decode(raw[field.name], texts[field.name], field.dataType)
+        return decode(raw[field.name], texts[field.name], field.dataType, canonical)
 
     def fields(texts: Column) -> Column:
         return F.struct(*(field_value(field, texts).alias(field.name) for field in kind))
@@ -154,6 +160,18 @@ def _decode_single(raw: Column, kind: DataType) -> Column:
     raise TypeError(f"documents hold no values of type {kind.simpleString()}")
 
 
+def _number_in_any_form(raw: Column, kind: DataType) -> Column:
+    """A wrapped number, or a whole one written with a point, as shells that know only doubles store it."""
+
+    def convert(digits: Column) -> Column:
+        if isinstance(kind, DecimalType):
+            return to_amount(digits)
+        return F.regexp_extract(digits, r"\A([+-]?[0-9]+)(?:\.0*)?\z", 1).try_cast(kind.simpleString())
+
+    plain = F.when(value_kind(raw) == "number", raw.try_cast("string"))
+    return _evaluated_once(F.coalesce(*(_text(raw, f"$.{wrapper}") for wrapper in _NUMBER_WRAPPERS), plain), convert)
+
+
 def _text(value: ColumnOrName, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "binary").cast("string")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import shift_months, utc_month, within_days
 from ledgerloom.functions.text import strip_wrappers
+from ledgerloom.operators.controls import control_totals
 from ledgerloom.plans.books import Books
 from ledgerloom.plans.companies import profile_columns
+from ledgerloom.schemas import COLLECTIONS
 from ledgerloom.session import run_together
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources import exports
 from ledgerloom.sources.supplied import accepted_records, rejected_records
+from ledgerloom.storage.files import Files
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
@@ -57,6 +61,28 @@ def load_history_csv(
     return parsed.drop("header_line", "record_line")
 
 
+def load_collection_dumps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load the collections' Extended JSON dumps into typed tables, and give control totals of what was stored.
+
+    Each `<collection>.json` in the input folder becomes `<collection>.parquet`, so the output folder can serve as
+    input to later runs. Lines that are no JSON object are quarantined with their text.
+    """
+    files, warehouse = Files(spark, data_dir), Warehouse(spark, out_dir)
+    dumped = [name for name in COLLECTIONS if files.exists(f"{data_dir}/{name}.json")]
+    if not dumped:
+        raise FileNotFoundError(f"{data_dir} holds no dump of {', '.join(COLLECTIONS)}")
+
+    def load(name: str) -> DataFrame:
+        parsed = materialize(exports.parse_dump(spark, f"{data_dir}/{name}.json", COLLECTIONS[name]))
+        warehouse.quarantine(name, parsed.where("verdict <> 'loaded'").select("file", "line"))
+        stored = warehouse.save(f"{name}.parquet", exports.loaded(parsed).drop("file"))
+        return control_totals(stored).select(F.lit(name).alias("collection"), "*")
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(load, name) for name in dumped)))
+
+
 def _store(name: str, parsed: DataFrame, sound: Selection, unsound: Selection, warehouse: Warehouse) -> DataFrame:
     """Parse once, store the sound rows as a table and quarantine the others."""
     parsed = materialize(parsed)

@@ -68,6 +68,8 @@ SOCIETIES = record(
 
 COMPANY_ITEMS = record(item_id=LongType(), society=record(_id=TEXT))
 
+COLLECTIONS = {"bills": BILLS, "billings": BILLINGS, "societies": SOCIETIES, "company_items": COMPANY_ITEMS}
+
 SPEND_LINE = record(
     raison=TEXT,
     year_month=DateType(),

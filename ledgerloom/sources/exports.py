@@ -1,6 +1,6 @@
 """Documents exported as JSON lines: bills, companies or any other collection."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,19 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Only lines that do not load keep their text.
     """
     fields = F.when(wrapped_id("document._id").isNotNull(), decode(F.col("document"), F.col("line"), schema))
+    return _with_verdict(lines, schema, fields)
+
+
+def parse_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The lines of a whole collection's files, with `file`, as `parse_lines` gives them. Blank lines are skipped.
+
+    Unlike a feed, a dump needs no ids, and may wrap its numbers as canonical Extended JSON does.
+    """
+    lines = spark.read.text(path).selectExpr("_metadata.file_path AS file", "value AS line").where("trim(line) <> ''")
+    return _with_verdict(lines, schema, decode(F.col("document"), F.col("line"), schema, canonical=True))
+
+
+def _with_verdict(lines: DataFrame, schema: StructType, fields: Column) -> DataFrame:
     decoded = F.struct(F.expr("if(document IS NULL, 'unreadable', 'no_id') AS fault"), fields.alias("fields"))
     # A generator decodes each line once whatever filters follow, and keeps Spark's size estimate at that of the
     # input; a plain projection would shrink it manyfold and invite a broadcast of the whole feed.
@@ -47,8 +60,8 @@ def latest_versions(documents: DataFrame) -> DataFrame:
 def read_collection(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A whole collection from JSON-lines files.
 
-    Unlike a feed, a dump has no quarantine: a damaged line fails the read rather than vanish from totals.
+    There is no quarantine here: a damaged line fails the read rather than vanish from totals.
     """
-    parsed = parse_lines(spark.read.text(path).toDF("line").where("trim(line) <> ''"), schema)
-    damaged = F.raise_error(F.format_string("%s holds a line that is %s: %.200s", F.lit(path), "verdict", "line"))
+    parsed = parse_dump(spark, path, schema)
+    damaged = F.raise_error(F.format_string("%s holds a line that is %s: %.200s", "file", "verdict", "line"))
     return parsed.where(F.when(F.col("verdict") == "loaded", True).otherwise(damaged)).select(schema.names)

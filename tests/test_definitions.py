@@ -9,7 +9,8 @@ from ledgerloom.definitions import sql_definition
 from tests.odd_inputs import ODD_TABLES
 from tests.support import assert_same_table, run_sql, write_inputs
 
-JOBS = runnable()
+# The loader of dumps reads raw files, not tables, and has tests of its own.
+JOBS = {name: job for name, job in runnable().items() if name != "load_collection_dumps"}
 
 # Estimates and models have no exact result; their own tests hold them to bounds.
 UNDEFINED = {
