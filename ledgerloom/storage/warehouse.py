@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from typing import Any
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ class Warehouse:
 
     Every output is written aside in `_staging` and moved into place once complete, so a failed write
     leaves the earlier output as it was. What it replaces is kept in `_superseded`; nothing is deleted.
+    Between the two moves the new output waits in `_ready`, from where the next opening of the folder puts
+    it in place if the job stopped just then.
     Without a root, outputs go to a scratch folder that lasts as long as the Spark application.
     """
 
@@ -29,6 +32,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_folder(spark)
         self.files = Files(spark, self.root)
+        for waiting in self.files.names(self.path("_ready")):
+            self._fill(unquote(waiting))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -88,13 +93,33 @@ class Warehouse:
 
     def promote(self, staged: str, name: str) -> None:
         """Put a finished output in the place of the earlier one. If nothing was staged, the place ends up empty."""
-        if self.has(name):
-            moment = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-            self.files.move(self.path(name), self.path(f"_superseded/{moment}/{name}"))
+        self._retire(self._ready(name), name)
         if self.files.exists(staged):
-            self.files.move(staged, self.path(name))
+            self.files.move(staged, self._ready(name))
+        self._retire(self.path(name), name)
+        self._fill(name)
+
+    def expired(self, keep_days: int) -> list[str]:
+        """The folders of outputs that were replaced more than `keep_days` ago, which nothing reads any more."""
+        oldest = _moment(datetime.now(timezone.utc) - timedelta(days=keep_days))
+        return [self.path(f"_superseded/{name}") for name in self.files.names(self.path("_superseded")) if name < oldest]
+
+    def _ready(self, name: str) -> str:
+        return self.path(f"_ready/{quote(name, safe='')}")
+
+    def _retire(self, path: str, name: str) -> None:
+        if self.files.exists(path):
+            self.files.move(path, self.path(f"_superseded/{_moment(datetime.now(timezone.utc))}/{name}"))
+
+    def _fill(self, name: str) -> None:
+        if not self.has(name) and self.files.exists(self._ready(name)):
+            self.files.move(self._ready(name), self.path(name))
 
     def _stage(self, write: Callable[[str], None]) -> str:
         staged = self.path(f"_staging/{uuid4().hex}")
         write(staged)
         return staged
+
+
+def _moment(instant: datetime) -> str:
+    return instant.strftime("%Y%m%dT%H%M%S%f")

@@ -1,6 +1,7 @@
 """Outputs are replaced whole or not at all."""
 
 from datetime import date
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
@@ -44,6 +45,31 @@ def test_a_failed_write_leaves_the_earlier_table(spark, warehouse):
     assert rows(warehouse.load("t")) == bag(("a", 1))
 
 
+@pytest.mark.parametrize(("moves_made", "surviving"), [(1, "a"), (2, "b")])
+def test_a_stop_between_two_moves_leaves_a_whole_table(spark, warehouse, out, monkeypatch, moves_made, surviving):
+    warehouse.save("tables/t", pairs(spark, ("a", 1)))
+    move, moves = warehouse.files.move, count(1)
+
+    def move_and_stop(source, target):
+        move(source, target)
+        if next(moves) == moves_made:
+            raise InterruptedError
+
+    monkeypatch.setattr(warehouse.files, "move", move_and_stop)
+    with pytest.raises(InterruptedError):
+        warehouse.save("tables/t", pairs(spark, ("b", 1)))
+    reopened = Warehouse(spark, str(out))
+    assert rows(reopened.load("tables/t"), "k") == bag((surviving,))
+    assert rows(reopened.save("tables/t", pairs(spark, ("c", 1))), "k") == bag(("c",))
+
+
+def test_replaced_outputs_expire_after_their_retention(warehouse, out):
+    for number in range(2):
+        warehouse.save_record("r.json", {"number": number})
+    assert warehouse.expired(keep_days=1) == []
+    assert warehouse.expired(keep_days=0) == [str(path.parent) for path in out.glob("_superseded/*/r.json")] != []
+
+
 def test_single_divisions_are_replaced_or_emptied_and_the_others_untouched(spark, warehouse, out):
     warehouse.save_partitioned("t", frame(spark, "m date, v int", [(JANUARY, 1), (FEBRUARY, 2), (None, 3)]), "m")
     january = data_files(out / "t" / f"m={JANUARY}")
