@@ -92,8 +92,12 @@ def churn_risk(
 def churn_outlook(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Score today's clients with the stored model, fitting one first if there is none; null without a model."""
-    books, warehouse = Books(spark, data_dir, replace(settings, fiscal_years=None)), Warehouse(spark, out_dir)
+    """Score today's clients with the stored model, fitting one first if there is none; null without a model.
+
+    A stored ledger ends with the last labelled fiscal year, so spend is recomputed up to the report date.
+    """
+    up_to_date = replace(settings, fiscal_years=None, ledger_path=None)
+    books, warehouse = Books(spark, data_dir, up_to_date), Warehouse(spark, out_dir)
     if not warehouse.has(MODEL):
         churn_risk(spark, data_dir, warehouse.root, settings)
     clients = company_features(books, settings.report_date.replace(day=1))

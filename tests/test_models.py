@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom import Books
+from ledgerloom import Books, Settings
 from ledgerloom.definitions import sql_definition
 from ledgerloom.functions.dates import shift_months
 from ledgerloom.insights import estimates
@@ -99,6 +99,13 @@ def test_churn_risk_ranks_held_out_departures(spark, large, out):
     assert not (out / "_superseded").exists()
 
 
+def test_the_outlook_is_the_same_with_a_stored_ledger(spark, inputs, out):
+    data = inputs(bills=[bill(when="2025-12-01")], crm_pages=[page(1, [organization()])])
+    Books(spark, data).consumption_ledger.write.parquet(f"{out}/ledger")
+    outlook = churn.churn_outlook(spark, data, str(out), Settings(ledger_path=f"{out}/ledger"))
+    assert rows(outlook) == rows(churn.churn_outlook(spark, data)) == bag((oid(1), "Acme", "Mo", None))
+
+
 def test_churn_features_see_nothing_from_their_day_on(spark, inputs):
     def features(*later):
         data = inputs(bills=[bill(when="2025-03-31T23:59"), *later], crm_pages=[page(1, [organization()])])
