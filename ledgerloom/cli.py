@@ -1,4 +1,4 @@
-"""Command line: list the jobs, run one, or keep a streaming job running."""
+"""Command line: list the jobs, run one, keep a streaming job running, or list expired outputs."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from ledgerloom import catalog, schemas
-from ledgerloom.plans.books import Books
+from ledgerloom.jobs.folders import open_folders
 from ledgerloom.session import build_session
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.storage.files import Files
@@ -44,6 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(given.master)
+    if given.command == "expired":
+        for folder in Warehouse(spark, given.out).expired(given.keep_days):
+            print(folder)
+        return 0
+
     settings = DEFAULTS
     if given.settings:
         settings = Settings.from_record(Files(spark, given.settings).read_json(given.settings))
@@ -67,9 +72,9 @@ def _run(spark: SparkSession, given: argparse.Namespace, settings: Settings) ->
 
 def _watch(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> int:
     make_job, table, schema = _STREAMS[given.stream]
-    warehouse = Warehouse(spark, given.out)
+    books, warehouse = open_folders(spark, given.data, given.out, settings)
     inbox = given.inbox or warehouse.path(f"inbox/{table}")
-    job = make_job(arriving_files(spark, inbox, schema), Books(spark, given.data, settings), warehouse)
+    job = make_job(arriving_files(spark, inbox, schema), books, warehouse)
     if given.interval:
         job.keep_running(given.interval)
     else:
@@ -104,4 +109,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--out", required=True, help="output folder, which also holds the job's progress")
     watch.add_argument("--inbox", help="folder where Parquet files arrive; by default inbox/<table> in the output")
     watch.add_argument("--interval", help="keep running and look this often, like '1 minute'; else catch up and stop")
+
+    expired = commands.add_parser("expired", help="list the replaced outputs that are past their retention")
+    expired.add_argument("--out", required=True, help="output folder")
+    expired.add_argument("--keep-days", type=int, default=30, help="how long a replaced output is kept; 30 by default")
+    expired.set_defaults(master=None)
     return parser

@@ -148,7 +148,13 @@ def derive_warning_report(
     - `contract_ended`: an active account whose contract ended before the report date.
     - `no_account_manager`: spend that nobody looks after.
     """
-    books, year = Books(spark, data_dir, settings), last_finished_fiscal_year(settings.report_date)
+    return flagged_accounts(Books(spark, data_dir, settings), drop_percent)
+
+
+def flagged_accounts(books: Books, drop_percent: int = 50) -> DataFrame:
+    """The rows of `derive_warning_report` for books that are already open."""
+    settings = books.settings
+    year = last_finished_fiscal_year(settings.report_date)
     years = {fiscal_year_name(start): start for start in range(year - 2, year + 1)}
     companies = books.company_base.join(books.current_accounts.drop("societyName"), "societyId", "left")
     before, now = F.col(fiscal_year_name(year - 1)), F.col(fiscal_year_name(year))

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import fiscal_year_name, fiscal_year_start, last_finished_fiscal_year
+from ledgerloom.jobs.folders import NEXT_SETTINGS, open_folders
 from ledgerloom.jobs.reports import table_name
 from ledgerloom.plans.books import Books
 from ledgerloom.plans.ledger import winning_lines
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.storage.warehouse import Warehouse
 
-NEXT_SETTINGS = "settings.json"
-
 
 def backfill_consumption(
     spark: SparkSession,
@@ -44,9 +43,11 @@ def close_fiscal_year(
     """Freeze a finished fiscal year into a new history, move the cutoff, and store the ledger that follows.
 
     By default the last year finished by the report date is closed. The former history stays where it is.
-    The settings for later runs are recorded in `settings.json`. A year is frozen only once.
+    The new settings are recorded in `settings.json`, and later jobs on this output folder follow them. A year is
+    frozen only once.
     """
-    warehouse = Warehouse(spark, out_dir)
+    books, warehouse = open_folders(spark, data_dir, out_dir, settings)
+    settings = books.settings
     year = fiscal_year or last_finished_fiscal_year(settings.report_date)
     reopening = fiscal_year_start(year + 1)
     if settings.cutoff is None or settings.cutoff < reopening:

@@ -1,0 +1,28 @@
+"""Opening a job's input and output folder together, under the settings that the output folder remembers."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from pyspark.sql import SparkSession
+
+from ledgerloom.plans.books import Books
+from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.storage.warehouse import Warehouse
+
+NEXT_SETTINGS = "settings.json"
+
+# The settings that closing a fiscal year moves on.
+_REMEMBERED = ("cutoff", "fiscal_years", "history_path")
+
+
+def open_folders(spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings) -> tuple[Books, Warehouse]:
+    """The books and the warehouse of a job.
+
+    Where a fiscal year was closed in the output folder, its cutoff, fiscal years and history take the place of
+    those that `settings` leaves at their default. A later run thus cannot drop the new year by accident.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    recorded = Settings.from_record(warehouse.load_record(NEXT_SETTINGS) or {})
+    unchosen = (name for name in _REMEMBERED if getattr(settings, name) == getattr(DEFAULTS, name))
+    return Books(spark, data_dir, replace(settings, **{name: getattr(recorded, name) for name in unchosen})), warehouse

@@ -7,8 +7,6 @@ inputs and settings unchanged, takes it up at the first step not recorded.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
 import traceback
 from collections.abc import Callable
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import tally, total
+from ledgerloom.jobs.folders import open_folders
 from ledgerloom.jobs.id_checks import MalformedCompanyIds
 from ledgerloom.jobs.publishing import Publisher
 from ledgerloom.jobs.reports import store_monthly_consumption, store_report, table_name
@@ -30,6 +29,7 @@ from ledgerloom.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 Record = dict[str, Any]
+Hook = Callable[[Record], None]
 
 STEPS = (
     "monthly_consumption",
@@ -44,6 +44,7 @@ STEPS = (
     "publish_reports",
 )
 
+_INPUTS = ("bills", "billings", "societies", "consumption_history", "crm_pages", "csv_records")
 _PUBLISHING_STEPS = {"publish_entity_lists": Publisher.entity_lists, "publish_reports": Publisher.all_reports}
 
 _STATUS_SCHEMA = """
@@ -55,22 +56,26 @@ _STATUS_SCHEMA = """
 
 
 class Run:
-    """One start of the scheduled run."""
+    """One start of the scheduled run.
 
-    def __init__(self, books: Books, warehouse: Warehouse) -> None:
+    `revision` names the state of any tables that the books take from elsewhere than their input folder.
+    """
+
+    def __init__(self, books: Books, warehouse: Warehouse, revision: str = "") -> None:
         self._books = books
         self._warehouse = warehouse
-        fingerprint = _fingerprint(books)
-        number = max(map(int, warehouse.files.names(warehouse.path("runs"))), default=0)
-        if not self._can_resume(_run_folder(number), fingerprint):
+        fingerprint = books.fingerprint(_INPUTS, books.settings.to_record()) + revision
+        number = max(_run_numbers(warehouse), default=0)
+        first_start = warehouse.load_record(f"{_run_folder(number)}/starts/1.json") or {}
+        if first_start.get("fingerprint") != fingerprint or _is_finished(warehouse, number):
             number += 1
         self._folder = _run_folder(number)
         self.attempt = len(warehouse.files.names(warehouse.path(f"{self._folder}/starts"))) + 1
         start = {"started_at": _now(), "fingerprint": fingerprint, "settings": books.settings.to_record()}
         warehouse.save_record(f"{self._folder}/starts/{self.attempt}.json", start)
 
-    def execute(self) -> Record:
-        """Run the steps in order, skipping those after a failure; store the status record and return it."""
+    def execute(self, notify: Hook | None = None) -> Record:
+        """Run the steps in order, skipping those after a failure; store the status record, pass it on and return it."""
         status = {"status": "success", "message": "OK", "attempt": self.attempt, "steps": []}
         for number, step in enumerate(STEPS, start=1):
             outcome: Record = {"status": "skipped"}
@@ -85,8 +90,16 @@ class Run:
             status["steps"].append({"step_no": number, "step": step, **outcome})
         status["ended_at"] = _now()
         self._warehouse.save_record(self._status_name, status)
+        if notify:
+            notify(status)
         return status
 
+    def finish(self, notify: Hook | None = None) -> None:
+        """Like `execute`, for callers that go on to read the outputs: a failed run raises."""
+        status = self.execute(notify)
+        if status["status"] != "success":
+            raise RuntimeError(f"the run failed:\n{status['message']}")
+
     def steps(self) -> DataFrame:
         """One row per step, read from this start's status record."""
         record = self._books.spark.read.schema(_STATUS_SCHEMA).json(self._warehouse.path(self._status_name))
@@ -96,11 +109,6 @@ class Run:
     def _status_name(self) -> str:
         return f"{self._folder}/status/{self.attempt}.json"
 
-    def _can_resume(self, folder: str, fingerprint: str) -> bool:
-        first_start = self._warehouse.load_record(f"{folder}/starts/1.json") or {}
-        finished = self._warehouse.has(f"{folder}/steps/{STEPS[-1]}.json")
-        return first_start.get("fingerprint") == fingerprint and not finished
-
     def _reuse(self, step: str) -> Record | None:
         outcome = self._warehouse.load_record(f"{self._folder}/steps/{step}.json")
         if outcome and step not in _PUBLISHING_STEPS:
@@ -111,7 +119,7 @@ class Run:
         log.info("running step %s", step)
         if step in _PUBLISHING_STEPS:
             manifest = _PUBLISHING_STEPS[step](Publisher(self._books, self._warehouse))
-            figures = manifest.agg(tally("row_count").alias("row_count"))
+            figures = manifest.where("status = 'published'").agg(tally("row_count").alias("row_count"))
         elif step == "monthly_consumption":
             figures = _figures(store_monthly_consumption(self._books, self._warehouse))
         else:
@@ -126,12 +134,17 @@ def _figures(stored: DataFrame) -> DataFrame:
     return stored.agg(F.count("*").alias("row_count"), *amount)
 
 
-def _fingerprint(books: Books) -> str:
-    """A digest that changes when the settings change or an input table is rewritten."""
-    tables = [name for name in books.files.names(books.data_dir) if name.endswith((".parquet", ".json", ".csv"))]
-    inputs = {name: books.files.fingerprint(f"{books.data_dir}/{name}") for name in tables}
-    described = json.dumps([books.data_dir, inputs, books.settings.to_record()], sort_keys=True)
-    return hashlib.sha256(described.encode()).hexdigest()
+def has_finished_run(warehouse: Warehouse) -> bool:
+    """Whether any run in this output folder got through all of its steps."""
+    return any(_is_finished(warehouse, number) for number in _run_numbers(warehouse))
+
+
+def _is_finished(warehouse: Warehouse, number: int) -> bool:
+    return warehouse.has(f"{_run_folder(number)}/steps/{STEPS[-1]}.json")
+
+
+def _run_numbers(warehouse: Warehouse) -> list[int]:
+    return [int(name) for name in warehouse.files.names(warehouse.path("runs"))]
 
 
 def _run_folder(number: int) -> str:
@@ -147,23 +160,26 @@ def full_run(
     data_dir: str,
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    notify: Callable[[Record], None] | None = None,
+    notify: Hook | None = None,
 ) -> DataFrame:
     """Build, store and publish every report; give each step's status, rows and amount.
 
-    `notify` is handed the status record whether the run succeeded or not, for example to send it by mail.
+    A report whose outside file is missing is left as it was, and marked `absent` in the manifest. `notify` is
+    handed the status record whether the run succeeded or not, for example to send it by mail.
     """
-    run = Run(Books(spark, data_dir, settings), Warehouse(spark, out_dir))
-    status = run.execute()
-    if notify:
-        notify(status)
+    run = Run(*open_folders(spark, data_dir, out_dir, settings))
+    run.execute(notify)
     return run.steps().select("step_no", "step", "status", "row_count", "total_amount")
 
 
 def full_run_strict(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    notify: Hook | None = None,
 ) -> DataFrame:
     """Run every step, but stop at the first that meets a malformed company id, and tell why."""
-    run = Run(Books(spark, data_dir, replace(settings, strict_ids=True)), Warehouse(spark, out_dir))
-    run.execute()
+    run = Run(*open_folders(spark, data_dir, out_dir, replace(settings, strict_ids=True)))
+    run.execute(notify)
     return run.steps().select("step_no", "step", "status", "bad_rows", "message")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.insights.accounts import flagged_accounts
+from ledgerloom.jobs.folders import open_folders
 from ledgerloom.jobs.reports import store_inactive_entities
 from ledgerloom.plans.books import Books
 from ledgerloom.plans.overview import with_status
@@ -16,6 +18,7 @@ from ledgerloom.plans.publication import manifest, publish_ready
 from ledgerloom.session import run_together
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources.supplied import accepted_records, rejected_records
+from ledgerloom.storage.csv_files import read_written_csv
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
@@ -23,7 +26,7 @@ from ledgerloom.storage.warehouse import Warehouse
 REPORTS_ROOT = "published/reports"
 ENTITY_LISTS_ROOT = "published/entity_lists"
 
-_OVERVIEW = "conso_updated"
+OVERVIEW = "conso_updated"
 _TARIFFS = "tarif_nego"
 
 
@@ -45,21 +48,23 @@ class Publisher:
         return cleaned
 
     def all_reports(self) -> DataFrame:
-        """Publish the five reports, and return their manifest."""
+        """Publish the five reports and return their manifest, in which one whose file was not supplied is `absent`."""
+        derived = self.books.settings.warning_source == "derived"
         overview, warning, inactive = run_together(
             self.books.spark,
             lambda: self.books.account_overview,
-            lambda: self._accept("warning"),
-            lambda: self._accept("entities_unactive"),
+            lambda: None if derived else self._if_supplied("warning"),
+            lambda: self._if_supplied("entities_unactive"),
         )
         reports = {
-            _OVERVIEW: overview,
+            OVERVIEW: overview,
             _TARIFFS: self.books.tariff_report,
-            "warning": warning.drop("line_id"),
+            "warning": flagged_accounts(self.books) if derived else warning,
             "entities": self.books.billing_entities,
-            "entities_unactive": inactive.drop("line_id"),
+            "entities_unactive": inactive,
         }
-        return self.tables(REPORTS_ROOT, {name: self._cleaned(rows) for name, rows in reports.items()})
+        at_hand = {name: self._cleaned(rows) for name, rows in reports.items() if rows is not None}
+        return self.tables(REPORTS_ROOT, at_hand, absent=[name for name in reports if name not in at_hand])
 
     def entity_lists(self) -> DataFrame:
         """Publish the deactivated entities and, as the active list, all embedded ones; return their manifest."""
@@ -69,11 +74,25 @@ class Publisher:
         }
         return self.tables(ENTITY_LISTS_ROOT, lists)
 
-    def tables(self, root: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """Publish tables as they are, side by side under one root; store and return their manifest."""
+    def tables(self, root: str, tables: Mapping[str, DataFrame], absent: Collection[str] = ()) -> DataFrame:
+        """Publish tables as they are, side by side under one root; store and return their manifest.
+
+        The `absent` destinations are left as they are, and listed with whatever they still hold.
+        """
         writes = (partial(self._write, f"{root}/{name}", rows) for name, rows in tables.items())
-        held = run_together(self.books.spark, *writes)
-        return self.warehouse.save(f"{root}/manifest", manifest(dict(zip(tables, held, strict=True))))
+        held = dict(zip(tables, run_together(self.books.spark, *writes), strict=True))
+        held |= {name: self._earlier(f"{root}/{name}") for name in absent}
+        return self.warehouse.save(f"{root}/manifest", manifest(self.books.spark, held, absent))
+
+    def _earlier(self, name: str) -> DataFrame | None:
+        """What a destination holds from an earlier run, in whichever format that wrote."""
+        path = self.warehouse.path(name)
+        if any(file.endswith(".csv") for file in self.warehouse.files.names(path)):
+            return read_written_csv(self.books.spark, path)
+        return self.warehouse.load(name) if self.warehouse.has(name) else None
+
+    def _if_supplied(self, name: str) -> DataFrame | None:
+        return self._accept(name).drop("line_id") if self.books.is_supplied(name) else None
 
     def _accept(self, name: str) -> DataFrame:
         """The accepted records of a supplied file. The others are quarantined."""
@@ -94,16 +113,16 @@ def publish_account_overview(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the account overview as text cells with numeric amounts."""
-    books = Books(spark, data_dir, settings)
-    return Publisher(books, Warehouse(spark, out_dir)).report(_OVERVIEW, books.account_overview)
+    books, warehouse = open_folders(spark, data_dir, out_dir, settings)
+    return Publisher(books, warehouse).report(OVERVIEW, books.account_overview)
 
 
 def publish_tariff_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the tariff report as text cells with numeric amounts."""
-    books = Books(spark, data_dir, settings)
-    return Publisher(books, Warehouse(spark, out_dir)).report(_TARIFFS, books.tariff_report)
+    books, warehouse = open_folders(spark, data_dir, out_dir, settings)
+    return Publisher(books, warehouse).report(_TARIFFS, books.tariff_report)
 
 
 def republish_active_overview(
@@ -113,44 +132,44 @@ def republish_active_overview(
 
     `overview_status` chooses another status to keep.
     """
-    books = Books(spark, data_dir, replace(settings, overview_status=None))
-    publisher = Publisher(books, Warehouse(spark, out_dir))
-    whole = publisher.report(_OVERVIEW, books.account_overview)
-    return publisher.report(_OVERVIEW, with_status(whole, settings.overview_status or ACTIVE))
+    books, warehouse = open_folders(spark, data_dir, out_dir, replace(settings, overview_status=None))
+    publisher = Publisher(books, warehouse)
+    whole = publisher.report(OVERVIEW, books.account_overview)
+    return publisher.report(OVERVIEW, with_status(whole, settings.overview_status or ACTIVE))
 
 
 def publish_external_inactive_list(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Clean and publish the list of inactive entities that is supplied from outside."""
-    return Publisher(Books(spark, data_dir, settings), Warehouse(spark, out_dir)).supplied_report("entities_unactive")
+    return Publisher(*open_folders(spark, data_dir, out_dir, settings)).supplied_report("entities_unactive")
 
 
 def publish_warning_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Clean and publish the warning report that is supplied from outside, with its amounts as numbers."""
-    return Publisher(Books(spark, data_dir, settings), Warehouse(spark, out_dir)).supplied_report("warning")
+    return Publisher(*open_folders(spark, data_dir, out_dir, settings)).supplied_report("warning")
 
 
 def publish_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the five reports and account for the cells written."""
-    return Publisher(Books(spark, data_dir, settings), Warehouse(spark, out_dir)).all_reports()
+    """Publish the five reports, or those at hand, and account for the cells written."""
+    return Publisher(*open_folders(spark, data_dir, out_dir, settings)).all_reports().drop("status")
 
 
 def publish_entity_lists(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the inactive and the active entity list and account for the cells written."""
-    return Publisher(Books(spark, data_dir, settings), Warehouse(spark, out_dir)).entity_lists()
+    return Publisher(*open_folders(spark, data_dir, out_dir, settings)).entity_lists().drop("status")
 
 
 def publish_master_data(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish companies, current CRM accounts and rates with their types, for tools that join on their own."""
-    books = Books(spark, data_dir, settings)
+    books, warehouse = open_folders(spark, data_dir, out_dir, settings)
     tables = {"companies": books.company_base, "accounts": books.current_accounts, "rates": books.negotiated_rates}
-    return Publisher(books, Warehouse(spark, out_dir)).tables("published/master_data", tables)
+    return Publisher(books, warehouse).tables("published/master_data", tables).drop("status")

@@ -1,13 +1,17 @@
-"""A recovery drill: prove on real inputs and storage that a stopped run is taken up where it stopped."""
+"""Recovery drills: prove on real inputs and storage that a run gets over a stop, and over missing outside files."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.jobs.full_run import Run
+from ledgerloom.jobs.folders import open_folders
+from ledgerloom.jobs.full_run import Hook, Run
+from ledgerloom.jobs.publishing import ENTITY_LISTS_ROOT, REPORTS_ROOT, Publisher
 from ledgerloom.jobs.reports import table_name
-from ledgerloom.plans.books import Books
 from ledgerloom.settings import DEFAULTS, Settings
+from ledgerloom.storage.scratch import scratch_folder
 from ledgerloom.storage.warehouse import Warehouse
 
 
@@ -32,10 +36,27 @@ def full_run_restart(
     stop_during: str = "tariff_report",
 ) -> DataFrame:
     """Stop a full run during one report and start it again; tell which start produced each step's output."""
-    warehouse = Warehouse(spark, out_dir)
-    Run(Books(spark, data_dir, settings), _StoppingWarehouse(spark, warehouse.root, stop_during)).execute()
-    restart = Run(Books(spark, data_dir, settings), warehouse)
-    status = restart.execute()
-    if status["status"] != "success":
-        raise RuntimeError(f"the restarted run failed:\n{status['message']}")
+    books, warehouse = open_folders(spark, data_dir, out_dir, settings)
+    Run(books, _StoppingWarehouse(spark, warehouse.root, stop_during)).execute()
+    restart = Run(*open_folders(spark, data_dir, warehouse.root, settings))
+    restart.finish()
     return restart.steps().select("step_no", "step", "attempt", "row_count", "total_amount")
+
+
+def publish_supplied_reports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    notify: Hook | None = None,
+) -> DataFrame:
+    """Publish the warning file, then finish a run to which no outside file is supplied; list all seven destinations.
+
+    The two reports that come from outside are `absent`, and their destinations stay as they were.
+    """
+    books, warehouse = open_folders(spark, data_dir, out_dir, settings)
+    if books.is_supplied("warning"):
+        Publisher(books, warehouse).supplied_report("warning")
+    nothing_supplied = replace(settings, supplied_dir=scratch_folder(spark))
+    Run(*open_folders(spark, data_dir, warehouse.root, nothing_supplied)).finish(notify)
+    return warehouse.load(f"{REPORTS_ROOT}/manifest").union(warehouse.load(f"{ENTITY_LISTS_ROOT}/manifest"))

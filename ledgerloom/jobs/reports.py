@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.jobs.folders import open_folders
 from ledgerloom.jobs.id_checks import stop_on_any
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans import companies, consumption, entities
@@ -67,63 +68,63 @@ def monthly_consumption(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Roll bills up to spend and bill count per company, billing entity and month."""
-    return store_monthly_consumption(Books(spark, data_dir, settings), Warehouse(spark, out_dir))
+    return store_monthly_consumption(*open_folders(spark, data_dir, out_dir, settings))
 
 
 def conformed_consumption(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the current period: one row per entity and month, ready to be merged into the history."""
-    return store_report("conformed_consumption", Books(spark, data_dir, settings), Warehouse(spark, out_dir))
+    return store_report("conformed_consumption", *open_folders(spark, data_dir, out_dir, settings))
 
 
 def consumption_ledger(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Merge the current period into the frozen history, giving the ledger that reports build on."""
-    return store_report("consumption_ledger", Books(spark, data_dir, settings), Warehouse(spark, out_dir))
+    return store_report("consumption_ledger", *open_folders(spark, data_dir, out_dir, settings))
 
 
 def company_base(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Extract the live companies with their first subscription and main settings, newest first."""
-    return store_report("company_base", Books(spark, data_dir, settings), Warehouse(spark, out_dir))
+    return store_report("company_base", *open_folders(spark, data_dir, out_dir, settings))
 
 
 def crm_portfolio(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Flatten the landed CRM pages into accounts with status, contract dates and account manager."""
-    return store_report("crm_portfolio", Books(spark, data_dir, settings), Warehouse(spark, out_dir))
+    return store_report("crm_portfolio", *open_folders(spark, data_dir, out_dir, settings))
 
 
 def tariff_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Report each company's negotiated rates beside its monthly spend and CRM data."""
-    return store_report("tariff_report", Books(spark, data_dir, settings), Warehouse(spark, out_dir))
+    return store_report("tariff_report", *open_folders(spark, data_dir, out_dir, settings))
 
 
 def billing_entities(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the entities embedded in companies with address, mandate and payment method."""
-    return store_report("billing_entities", Books(spark, data_dir, settings), Warehouse(spark, out_dir))
+    return store_report("billing_entities", *open_folders(spark, data_dir, out_dir, settings))
 
 
 def inactive_entities(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the deactivated billing entities with their company's name."""
-    return store_inactive_entities(Books(spark, data_dir, settings), Warehouse(spark, out_dir))
+    return store_inactive_entities(*open_folders(spark, data_dir, out_dir, settings))
 
 
 def account_overview(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the main report: every ledger row with its company's and its CRM account's attributes."""
-    return store_report("account_overview", Books(spark, data_dir, settings), Warehouse(spark, out_dir))
+    return store_report("account_overview", *open_folders(spark, data_dir, out_dir, settings))
 
 
 def export_entities_csv(

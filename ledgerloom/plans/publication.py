@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
@@ -31,12 +31,20 @@ def publish_ready(report: DataFrame, numeric_columns: Collection[str] = DEFAULTS
     return kept.withColumns({field.name: cell(field) for field in kept.schema}).fillna("")
 
 
-def manifest(destinations: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows, columns and cells that each destination holds. Cells include the header row."""
-    counts = (
-        rows.agg(F.count("*").alias("row_count")).select(
-            F.lit(name).alias("name"), "row_count", F.lit(len(rows.columns)).alias("column_count")
+def manifest(spark: SparkSession, destinations: Mapping[str, DataFrame | None], absent: Collection[str]) -> DataFrame:
+    """Each destination's `status`, and the rows, columns and cells that it holds. Cells include the header row.
+
+    The status is `absent` for those named so and else `published`. One that does not exist has null figures.
+    """
+
+    def entry(name: str, rows: DataFrame | None) -> DataFrame:
+        counted = spark.sql("SELECT bigint(NULL) AS count") if rows is None else rows.groupBy().count()
+        return counted.select(
+            F.lit(name).alias("name"),
+            F.lit("absent" if name in absent else "published").alias("status"),
+            F.col("count").alias("row_count"),
+            F.lit(None if rows is None else len(rows.columns)).cast("int").alias("column_count"),
         )
-        for name, rows in destinations.items()
-    )
-    return reduce(DataFrame.unionByName, counts).selectExpr("*", "(row_count + 1) * column_count AS cell_count")
+
+    entries = reduce(DataFrame.unionByName, (entry(name, rows) for name, rows in destinations.items()))
+    return entries.selectExpr("*", "(row_count + 1) * column_count AS cell_count")

@@ -48,6 +48,8 @@ class Settings:
         ledger_key: Columns on which current rows replace history rows.
         history_path: A frozen history to read instead of the one in the input folder.
         ledger_path: A stored ledger for reports and analyses to read, instead of recomputing it from bills.
+        supplied_dir: The folder of the files supplied from outside, if it is not the input folder.
+        warning_source: Whether the `warning` report is the "supplied" file or is "derived" from the books.
         strict_ids: Stop on malformed company ids instead of quarantining them.
         match_null_ids: Let ledger rows without a company id match CRM rows without one.
         name_replacements: Literal replacements in company names. The default keeps spreadsheets
@@ -68,6 +70,8 @@ class Settings:
     ledger_key: tuple[str, ...] = LEDGER_KEY
     history_path: str | None = None
     ledger_path: str | None = None
+    supplied_dir: str | None = None
+    warning_source: str = "supplied"
     strict_ids: bool = False
     match_null_ids: bool = False
     name_replacements: Mapping[str, str] = field(default_factory=lambda: {"+Simple": "Plus Simple"})
@@ -87,6 +91,8 @@ class Settings:
             raise ValueError(f"ledger_key must hold {ENTITY_MONTH_KEY} and lie within {LEDGER_KEY}")
         if set(self.crm_field_keys) != set(CRM_FIELD_KEYS):
             raise ValueError(f"crm_field_keys must name exactly {list(CRM_FIELD_KEYS)}")
+        if self.warning_source not in ("supplied", "derived"):
+            raise ValueError(f"warning_source must be 'supplied' or 'derived', got {self.warning_source!r}")
         if self.publish_format not in ("parquet", "csv"):
             raise ValueError(f"publish_format must be 'parquet' or 'csv', got {self.publish_format!r}")
         if self.export_separator not in (",", ";"):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import json
+from collections.abc import Callable, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,13 +76,40 @@ class Inputs:
         lines = supplied.all_records(self._parse_files("consumption_history.csv", *SUPPLIED_REPORTS["history"]))
         return lines.withColumnRenamed("line_id", "row_ord")
 
+    def is_supplied(self, report: str) -> bool:
+        """Whether one kind of CSV file was supplied. A `csv_records` table supplies all kinds, be it without rows."""
+        folder = self._supplier
+        return any(folder.files.exists(f"{folder.data_dir}/{name}") for name in (f"{report}.csv", "csv_records.parquet"))
+
     def supplied_report(self, report: str) -> DataFrame:
         """The parsed records of one kind of supplied CSV file, accepted or not."""
-        if self._stands_in(f"{report}.csv", "csv_records"):
-            return self._parse_files(f"{report}.csv", *SUPPLIED_REPORTS[report])
-        records = self._parquet("csv_records", schemas.CSV_RECORDS).where(F.col("report") == report)
+        folder = self._supplier
+        if folder._stands_in(f"{report}.csv", "csv_records"):
+            return folder._parse_files(f"{report}.csv", *SUPPLIED_REPORTS[report])
+        records = folder._parquet("csv_records", schemas.CSV_RECORDS).where(F.col("report") == report)
         return supplied.parse_records(records, *SUPPLIED_REPORTS[report])
 
+    def fingerprint(self, tables: Iterable[str], settings: Iterable[str] = ()) -> str:
+        """A digest that changes with any file behind these tables or any of these settings. No file is opened."""
+        paths = [path for table in tables for path in self._places(table) if Files(self.spark, path).exists(path)]
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        (files,) = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+        record = self.settings.to_record()
+        return hashlib.sha256(json.dumps([files, *(record[name] for name in settings)]).encode()).hexdigest()
+
+    @property
+    def _supplier(self) -> Inputs:
+        return Inputs(self.spark, self.settings.supplied_dir) if self.settings.supplied_dir else self
+
+    def _places(self, table: str) -> list[str]:
+        """Every path from which a table may be read."""
+        if table == "consumption_history" and self.settings.history_path:
+            return [self.settings.history_path]
+        if table == "csv_records":
+            names = ["csv_records.parquet", *(f"{report}.csv" for report in SUPPLIED_REPORTS)]
+            return [f"{self._supplier.data_dir}/{name}" for name in names]
+        return [f"{self.data_dir}/{table}.{suffix}" for suffix in ("parquet", "json", "csv")]
+
     def _parse_files(self, name: str, schema: StructType, separator: str) -> DataFrame:
         records = raw_files.read_records(self.spark, f"{self.data_dir}/{name}", separator)
         return supplied.parse_records(records, schema, separator)

@@ -13,6 +13,8 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
     )
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
-    """Read back what `write_csv` wrote. Only empty cells are null; words such as `NA` stay."""
+def read_written_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, separator: str = ","
+) -> DataFrame:
+    """Read back what `write_csv` wrote, as text unless a schema is given. Only empty cells are null; `NA` stays."""
     return spark.read.options(**_DIALECT).csv(path, schema=schema, sep=separator, multiLine=True, mode="FAILFAST")

@@ -35,14 +35,6 @@ class Files:
         inner = (self._path(f"{folder}/{name}") for name in self.names(folder))
         return sum(self._system.getContentSummary(path).getFileCount() for path in inner)
 
-    def fingerprint(self, path: str) -> list[int] | None:
-        """File count, size and time of change, which together tell whether a path was rewritten."""
-        if not self.exists(path):
-            return None
-        summary = self._system.getContentSummary(self._path(path))
-        changed = self._system.getFileStatus(self._path(path)).getModificationTime()
-        return [summary.getFileCount(), summary.getLength(), changed]
-
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is still free."""
         if self.exists(target):

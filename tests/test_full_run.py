@@ -6,6 +6,7 @@ import pytest
 
 from ledgerloom import Warehouse
 from ledgerloom.cli import main
+from ledgerloom.jobs.fiscal_years import close_fiscal_year
 from ledgerloom.jobs.full_run import STEPS, full_run, full_run_strict
 from ledgerloom.jobs.recovery import full_run_restart
 from tests.odd_inputs import ODD_TABLES
@@ -40,13 +41,30 @@ def test_a_strict_failure_leaves_the_outputs_of_later_steps_untouched(spark, inp
     full_run(spark, data, str(out))
     before = {name: data_files(out / name) for name in ("published", "tables/account_overview", "tables/tariff_report")}
 
-    steps = in_order(full_run_strict(spark, data, str(out)), "status", "bad_rows")
+    notices = []
+    steps = in_order(full_run_strict(spark, data, str(out), notify=notices.append), "status", "bad_rows")
+    assert notices == statuses(out)[-1:]
     assert steps == [("success", None)] * 7 + [("failed", 1)] + [("skipped", None)] * 2
     assert [data_files(out / name) == files for name, files in before.items()] == [True, True, False]
     assert statuses(out)[-1]["status"] == "failure"
     assert "MalformedCompanyIds" in statuses(out)[-1]["message"]
 
 
+def test_a_plain_run_keeps_a_closed_year_and_publishes_without_outside_files(spark, inputs, tmp_path, out):
+    data = inputs(bills=[bill(when="2025-01-01"), bill(when="2025-10-01", amount=7)])
+    close_fiscal_year(spark, data, str(out))
+    (tmp_path / data / "csv_records.parquet").unlink()
+    assert rows(full_run(spark, data, str(out)), "status") == bag(*[("success",)] * 10)
+
+    reports = out / "published/reports"
+    assert rows(spark.read.parquet(str(reports / "conso_updated")), "range", "totalAmount") == bag(
+        ("2024-2025", 10), ("2025-2026", 7)
+    )
+    absent = spark.read.parquet(str(reports / "manifest")).where("status = 'absent'")
+    assert rows(absent, "name", "row_count") == bag(("warning", None), ("entities_unactive", None))
+    assert {folder.name for folder in reports.iterdir()} == {"conso_updated", "tarif_nego", "entities", "manifest"}
+
+
 def test_an_unfinished_run_is_resumed_only_on_unchanged_inputs(spark, inputs, tmp_path, out, monkeypatch):
     save = Warehouse.save
 

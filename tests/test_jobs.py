@@ -20,6 +20,7 @@ from tests.support import (
     bill,
     bill_document,
     billing,
+    csv_records,
     data_files,
     feed_line,
     history_line,
@@ -92,6 +93,19 @@ def test_csv_destinations_count_rows_not_lines(spark, inputs, out):
     assert len(csv_rows(out / publishing.ENTITY_LISTS_ROOT / "Entities_Active", ",")) == 8
 
 
+def test_a_missing_file_leaves_its_destination_and_the_warning_can_be_derived(spark, inputs, tmp_path, out):
+    data = inputs(bills=[bill()], csv_records=csv_records("entities_unactive", "name", '"two\nlines"'))
+    publishing.publish_external_inactive_list(spark, data, str(out), Settings(publish_format="csv"))
+    earlier = data_files(out / publishing.REPORTS_ROOT / "entities_unactive")
+
+    chosen = Settings(supplied_dir=str(tmp_path / "nothing"), warning_source="derived")
+    assert ("entities_unactive", 1, 5, 10) in rows(publishing.publish_reports(spark, data, str(out), chosen))
+    assert data_files(out / publishing.REPORTS_ROOT / "entities_unactive") == earlier
+    assert stored(spark, out / publishing.REPORTS_ROOT / "warning", "societyName", "2024-2025", "warnings") == bag(
+        ("Acme", 10, "no_account_manager")
+    )
+
+
 def test_nothing_remains_of_an_overview_without_active_accounts(spark, inputs, out):
     publishing.republish_active_overview(spark, inputs(bills=[bill()]), str(out))
     destination = spark.read.parquet(f"{out}/{publishing.REPORTS_ROOT}/conso_updated")
