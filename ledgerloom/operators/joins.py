@@ -59,20 +59,20 @@ def left_join_all(
     padded = right.unionByName(sizes.where("_right = 0").select(*on), allowMissingColumns=True)
 
     whole, largest = sizes.selectExpr("coalesce(sum(_result), 0)", "coalesce(max(_result), 0)").first()
-    most_lanes = _LANES_PER_TASK * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane_rows = max(whole / most_lanes, min_lane_rows)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lane_rows = max(whole / (_LANES_PER_TASK * tasks), min_lane_rows)
     if largest <= lane_rows:
         return lookup(left, padded, on, match_nulls=True)
 
-    # Each of these keys holds more than 1 / most_lanes of the result, so there are fewer than `most_lanes`.
+    # Each of these keys fills more than a lane, so there are fewer of them than `_LANES_PER_TASK * tasks`.
+    lanes = F.least(F.ceil(F.col("_result") / lane_rows), F.greatest("_left", "_right")).alias("_lanes")
     hot = F.broadcast(
-        sizes.where(F.col("_result") > lane_rows).select(
-            *on, F.ceil(F.col("_result") / lane_rows).alias("_lanes"), F.expr("_left >= _right AS _deal_left")
-        )
+        sizes.where(F.col("_result") > lane_rows).select(*on, lanes, F.expr("_left >= _right AS _deal_left"))
     )
-    sides = _in_lanes(left, hot, on, dealt="_deal_left"), _in_lanes(padded, hot, on, dealt="NOT _deal_left")
-    # Lanes only spread if both sides are shuffled.
-    return lookup(sides[0], sides[1].hint("merge"), [*on, "_lane"], match_nulls=True).drop("_lane")
+    others = (lookup(side, hot, on, "left_anti", match_nulls=True) for side in (left, padded))
+    ours, theirs = _in_lanes(left, hot, on, "_deal_left", tasks), _in_lanes(padded, hot, on, "NOT _deal_left", tasks)
+    salted = ours.join(theirs.drop(*on).hint("merge"), ["_task", "_lane"]).drop("_task", "_lane")
+    return lookup(*others, on, match_nulls=True).unionByName(salted)
 
 
 def _rows_per_key(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -87,12 +87,22 @@ def _rows_per_key(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     )
 
 
-def _in_lanes(rows: DataFrame, hot: DataFrame, on: Sequence[str], dealt: str) -> DataFrame:
-    """Add `_lane`. A hot key's larger side is dealt over its lanes, and the other side is copied into each.
+def _in_lanes(rows: DataFrame, hot: DataFrame, on: Sequence[str], dealt: str, tasks: int) -> DataFrame:
+    """The rows of hot keys, each in the `_task` of its `_lane`.
 
-    Rows are dealt by their content, so a task that is run again deals them the same way.
+    A key's larger side is dealt over its lanes, and the other side is copied into each. Rows are dealt by their
+    number, so that identical rows spread too; sorted first, they get the same numbers if a task is run again.
     """
-    own_lane = F.array(F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.col("_lanes")))
-    lanes = F.when(F.expr(dealt), own_lane).otherwise(F.expr("sequence(0, coalesce(_lanes, 1) - 1)"))
-    marked = lookup(rows, hot, on, "left", match_nulls=True)
-    return marked.withColumn("_lane", F.explode(lanes)).drop("_lanes", "_deal_left")
+    content = F.xxhash64(F.to_json(F.struct(*map(quoted, rows.columns))))
+    numbered = lookup(rows, hot, on, match_nulls=True).sortWithinPartitions(content)
+    own_lane = F.expr("array(pmod(xxhash64(_number), _lanes))")
+    lanes = F.when(F.expr(dealt), own_lane).otherwise(F.expr("sequence(0, _lanes - 1)"))
+    task = F.pmod(F.hash(*on) + F.col("_lane"), F.lit(tasks)).cast("int")
+    return (
+        numbered.withColumn("_number", F.monotonically_increasing_id())
+        .withColumn("_lane", F.explode(lanes))
+        .withColumns({"_task": task, "_lane": F.struct(*on, "_lane")})
+        .drop("_number", "_lanes", "_deal_left")
+        # The fixed count keeps adaptive execution from merging lanes whose input is small but whose result is not.
+        .repartitionById(tasks, "_task")
+    )

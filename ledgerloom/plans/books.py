@@ -100,11 +100,13 @@ class Books(Inputs):
 
     @cached_property
     def company_attributes(self) -> DataFrame:
+        self.compute_once("crm_portfolio")
         return overview.company_attributes(self.company_base, self.crm_portfolio)
 
     @cached_property
     def rated_accounts(self) -> DataFrame:
-        return rates.rated_accounts(self.negotiated_rates, self.company_attributes)
+        self.compute_once("crm_portfolio")
+        return rates.rated_accounts(self.negotiated_rates, self.crm_portfolio)
 
     @cached_property
     def tariff_report(self) -> DataFrame:

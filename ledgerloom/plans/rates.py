@@ -55,14 +55,13 @@ def keyed_like_rates(ledger: DataFrame) -> DataFrame:
     return ledger.withColumnRenamed("companyId", "societyId").withColumn("societyName", F.upper("societyName"))
 
 
-def rated_accounts(rates: DataFrame, attributes: DataFrame) -> DataFrame:
-    """Each rate row once per CRM row of its company, or once with nulls, labelled for the tariff report.
-
-    Every rated company is live, and so has at least one row in `company_attributes`.
-    """
-    accounts = attributes.withColumn("societyName_y", F.upper("societyName_crm")).select("societyId", *_CRM_COLUMNS)
+def rated_accounts(rates: DataFrame, portfolio: DataFrame) -> DataFrame:
+    """Each rate row once per CRM row of its company, or once with nulls, labelled for the tariff report."""
+    accounts = portfolio.withColumn("societyName_y", F.upper("societyName")).select("societyId", *_CRM_COLUMNS)
+    # Spark could not split a key that is hot on the right of a left join; in these two halves it can.
+    unlisted = lookup(rates, accounts.select("societyId").distinct(), ["societyId"], "left_anti")
     labels = {"full": recode(F.col("full"), FULL_CREDIT_LABELS), "company_status": fill_null("company_status", "-")}
-    return lookup(rates, accounts, ["societyId"]).withColumns(labels)
+    return lookup(rates, accounts, ["societyId"]).unionByName(unlisted, allowMissingColumns=True).withColumns(labels)
 
 
 def tariff_report(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
