@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from ledgerloom import catalog, schemas
-from ledgerloom.jobs.folders import open_folders
+from ledgerloom.plans.books import Books
 from ledgerloom.session import build_session
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.storage.files import Files
@@ -72,7 +72,7 @@ def _run(spark: SparkSession, given: argparse.Namespace, settings: Settings) ->
 
 def _watch(spark: SparkSession, given: argparse.Namespace, settings: Settings) -> int:
     make_job, table, schema = _STREAMS[given.stream]
-    books, warehouse = open_folders(spark, given.data, given.out, settings)
+    books, warehouse = Books(spark, given.data, settings), Warehouse(spark, given.out)
     inbox = given.inbox or warehouse.path(f"inbox/{table}")
     job = make_job(arriving_files(spark, inbox, schema), books, warehouse)
     if given.interval:

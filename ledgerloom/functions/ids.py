@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import ColumnOrName
+from ledgerloom.functions.dates import utc_month
 
 
 def is_object_id(text: ColumnOrName) -> Column:
@@ -21,3 +22,8 @@ def stored_at(identifier: ColumnOrName) -> Column:
     """The instant at which a document was stored, read from its id; null if that holds none."""
     digits = F.substring(identifier, 1, 8)
     return F.when(digits.rlike(r"\A[0-9a-fA-F]{8}\z"), F.timestamp_seconds(F.conv(digits, 16, 10).cast("bigint")))
+
+
+def month_stored(identifier: ColumnOrName = "_id") -> Column:
+    """The UTC month in which a document was stored. Unlike any of its fields, it is the same in every version."""
+    return utc_month(stored_at(identifier))

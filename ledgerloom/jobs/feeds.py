@@ -1,30 +1,41 @@
 """Applying the feeds of new and corrected documents to stored tables.
 
-The feeds are cumulative and each document's latest delivery wins, so applying one again changes nothing.
+Each document's latest delivery wins, whichever run brings it. Feeds may therefore be cumulative or partial, come
+in any order and be applied again. Where the tables under a stored result have changed, it is rebuilt from them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
+from ledgerloom.functions.ids import month_stored
+from ledgerloom.jobs.folders import open_folders
+from ledgerloom.jobs.full_run import Hook, Run, has_finished_run
+from ledgerloom.jobs.merged_copy import MergedCopy
+from ledgerloom.jobs.publishing import OVERVIEW, Publisher
 from ledgerloom.operators.merging import differences
 from ledgerloom.operators.ordered import validity_periods
+from ledgerloom.operators.screening import with_keys
 from ledgerloom.plans.books import Books
-from ledgerloom.plans.companies import profile_columns
+from ledgerloom.plans.companies import live_companies, profile_columns
 from ledgerloom.plans.consumption import conformed_months
-from ledgerloom.plans.corrections import sums_before_and_after, sums_of
+from ledgerloom.plans.corrections import in_months, months_of, replaced_bills, sums_before_and_after, sums_of
 from ledgerloom.plans.ledger import consumption_ledger
-from ledgerloom.schemas import BILLS, LIVE_COMPANY, text_record
+from ledgerloom.schemas import BILLS, SOCIETIES, text_record
 from ledgerloom.session import run_together
-from ledgerloom.settings import DEFAULTS, Settings
-from ledgerloom.sources.exports import latest_versions, loaded, parse_lines, rejected
-from ledgerloom.storage.keyed_table import REMOVED, KeyedTable
+from ledgerloom.settings import DEFAULTS, LEDGER_RULES, Settings
+from ledgerloom.sources.exports import DELIVERY_ORDER, later_versions, latest_versions, loaded, parse_lines, rejected
+from ledgerloom.storage.keyed_table import KeyedTable
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
+_LEDGER_INPUTS = ("bills", "billings", "societies", "consumption_history")
 _LEDGER_BY_MONTH = "tables/ledger_by_month"
+_LEDGER_STATE = "merged/ledger_corrections.json"
 _MONTH = "ledger_month"
 
 
@@ -33,37 +44,55 @@ def upsert_bills(
 ) -> DataFrame:
     """Merge the bill feed into a stored copy of the bills; `origin` is `kept`, `updated` or `inserted`.
 
-    The first run takes the copy. A merge then writes only the fed bills.
+    The copy is divided by the month in the bills' ids. A merge opens only the months of the fed bills, and
+    writes only those bills.
     """
-    books, warehouse = Books(spark, data_dir, settings), Warehouse(spark, out_dir)
-    copy = books.bills.selectExpr(*BILLS.names, "'kept' AS origin")
-    table = KeyedTable(warehouse, "merged/bills", ["_id"], copy.schema)
-    run_together(spark, lambda: table.create(copy), lambda: books.compute_once("bill_feed"))
-
-    winners = latest_versions(loaded(books.bill_feed))
-    known = lookup(books.bills.selectExpr("_id", "'updated' AS origin"), winners.select("_id"), ["_id"], "left_semi")
-    changes = lookup(winners, known, ["_id"], "left").fillna({"origin": "inserted"})
-    run_together(
-        spark, lambda: table.upsert(changes), lambda: warehouse.quarantine("bill_feed", rejected(books.bill_feed))
-    )
-    return table.read().select("_id", "billingId", "type", "createdAt", "price.amount", "origin")
+    merged = _merged_bills(Books(spark, data_dir, settings), Warehouse(spark, out_dir))
+    return merged.read().select("_id", "billingId", "type", "createdAt", "price.amount", "origin")
 
 
 def refresh_company_base(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Apply the company feed to the stored company base, adding, changing and removing companies."""
+    """Apply the company feed to the stored company base, adding, changing and removing companies.
+
+    A removed company stays stored with its new status, so that an older line cannot bring it back.
+    """
     books, warehouse = Books(spark, data_dir, settings), Warehouse(spark, out_dir)
-    table = KeyedTable(warehouse, "merged/company_base", ["societyId"], books.company_base.schema)
-    run_together(spark, lambda: table.create(books.company_base), lambda: books.compute_once("society_feed"))
-
-    winners = latest_versions(loaded(books.society_feed).drop("billings", "corporateCodes"))
-    closed = ~F.col("status").eqNullSafe(LIVE_COMPANY)
-    changes = winners.select(*profile_columns(settings), closed.alias(REMOVED))
-    run_together(
-        spark, lambda: table.upsert(changes), lambda: warehouse.quarantine("society_feed", rejected(books.society_feed))
+    base = MergedCopy(warehouse, "company_base", books.company_base, "societyId")
+    _, winners = run_together(
+        spark,
+        lambda: base.follow(books.fingerprint(["societies"], ["name_replacements"])),
+        lambda: _winners("society_feed", books, warehouse),
+    )
+    base.merge(winners.select(*profile_columns(settings), *DELIVERY_ORDER))
+    return live_companies(base.read()).drop("origin")
+
+
+def refresh_reports(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    notify: Hook | None = None,
+) -> DataFrame:
+    """Carry both feeds into every stored and published report, and give the overview as published.
+
+    An output folder without a finished run gets one first, so that every destination exists. The feeds are merged
+    into stored copies of bills and companies, and a run over those copies replaces the reports one by one. A
+    stopped refresh is taken up where it stopped. `notify` is handed the status of each run.
+    """
+    books, warehouse = open_folders(spark, data_dir, out_dir, settings)
+    if not has_finished_run(warehouse):
+        Run(*open_folders(spark, data_dir, warehouse.root, settings)).finish(notify)
+
+    bills, societies = run_together(
+        spark, lambda: _merged_bills(books, warehouse), lambda: _merged_societies(books, warehouse)
     )
-    return table.read()
+    books.bills, books.societies = bills.read().drop("origin"), societies.read().drop("origin")
+    books.compute_once("societies")
+    Run(books, warehouse, revision=f"+{bills.table.version}+{societies.table.version}").finish(notify)
+    return Publisher(books, warehouse).held(OVERVIEW, books.account_overview)
 
 
 def company_name_history(
@@ -82,22 +111,33 @@ def refresh_ledger(
 ) -> DataFrame:
     """Carry late and corrected bills into the stored ledger, rewriting only the months they enter or leave.
 
-    The first run stores the ledger divided by month. Months are rebuilt from the inputs, never from their
-    stored rows, so a stopped refresh can simply be run again.
+    The ledger is stored divided by month, beside the corrections applied so far. The months due are recorded
+    before anything else is written, and are rebuilt from the inputs, so a stopped refresh can simply be run again.
     """
-    books, warehouse = Books(spark, data_dir, settings), Warehouse(spark, out_dir)
-    sums = _corrected_sums(books)
-    month = F.trunc("year_month", "month")
-    if not warehouse.has(_LEDGER_BY_MONTH):
-        first = _ledger_of(books, books.consumption_history, sums_of("old", sums))
-        warehouse.save_partitioned(_LEDGER_BY_MONTH, first.withColumn(_MONTH, month), _MONTH)
-
-    # At most one row per calendar month since the cutoff.
-    months = [row.year_month for row in sums.where("touched").select("year_month").distinct().collect()]
-    touched = month.isin(months)
-    rebuilt = _ledger_of(books, books.consumption_history.where(touched), sums_of("new", sums.where(touched)))
-    stored = warehouse.save_partitioned(_LEDGER_BY_MONTH, rebuilt.withColumn(_MONTH, month), _MONTH, only=months)
-    return stored.drop(_MONTH)
+    books, warehouse = open_folders(spark, data_dir, out_dir, settings)
+    winners, fingerprint, _ = run_together(
+        spark,
+        lambda: _winners("bill_feed", books, warehouse),
+        lambda: books.fingerprint(_LEDGER_INPUTS, LEDGER_RULES),
+        lambda: books.compute_once("entity_displays"),
+    )
+    applied = KeyedTable(warehouse, "merged/ledger_corrections", ["_id"], winners.schema)
+    state = warehouse.load_record(_LEDGER_STATE) or {}
+    if state.get("fingerprint") != fingerprint:
+        _store_ledger(books, warehouse, applied.read())
+        state = {"fingerprint": fingerprint, "due": []}
+
+    news = materialize(later_versions(winners, applied.rows_for(winners)))
+    due = set(map(date.fromisoformat, state["due"]))
+    if not news.isEmpty():
+        first_corrected = replaced_bills(books.bills, news.where("former IS NULL"))
+        due |= months_of(news, news.select("former.*"), first_corrected, settings=books.settings)
+        warehouse.save_record(_LEDGER_STATE, state | {"due": sorted(map(str, due))})
+        applied.upsert(news)
+    if due:
+        _store_ledger(books, warehouse, applied.read(), due)
+    warehouse.save_record(_LEDGER_STATE, state | {"due": []})
+    return warehouse.load(_LEDGER_BY_MONTH, books.recomputed_ledger.schema)
 
 
 def ledger_change_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -106,9 +146,14 @@ def ledger_change_feed(spark: SparkSession, data_dir: str, settings: Settings =
     Only the entity months whose sums differ are merged and compared, not two whole ledgers.
     """
     books = Books(spark, data_dir, settings)
-    changed = _corrected_sums(books).where("old_amount <> new_amount OR old_count <> new_count")
-    cell = ["billingId", "year_month"]
-    history = lookup(books.consumption_history, changed.select(cell), cell, "left_semi")
+    winners, _ = run_together(
+        spark,
+        lambda: materialize(latest_versions(loaded(books.bill_feed))),
+        lambda: books.compute_once("entity_displays"),
+    )
+    sums = sums_before_and_after(books.bills, replaced_bills(books.bills, winners), winners, settings)
+    changed = materialize(sums.where("old_amount <> new_amount OR old_count <> new_count"))
+    history = with_keys(books.consumption_history, changed, ["billingId", "year_month"])
     old, new = (_ledger_of(books, history, sums_of(side, changed)) for side in ("old", "new"))
     return differences(old, new, settings.ledger_key, ["totalAmount", "count"]).selectExpr(
         *settings.ledger_key,
@@ -120,9 +165,45 @@ def ledger_change_feed(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
-def _corrected_sums(books: Books) -> DataFrame:
-    books.compute_once("bill_feed", "entity_displays")
-    return materialize(sums_before_and_after(books.bills, loaded(books.bill_feed), books.settings))
+def _winners(feed: str, books: Books, warehouse: Warehouse) -> DataFrame:
+    """The latest version of each document in a feed. Lines that do not load are quarantined."""
+    parsed = materialize(getattr(books, feed))
+    winners, _ = run_together(
+        books.spark,
+        lambda: materialize(latest_versions(loaded(parsed)).drop("deliveries")),
+        lambda: warehouse.quarantine(feed, rejected(parsed)),
+    )
+    return winners
+
+
+def _merged_bills(books: Books, warehouse: Warehouse) -> MergedCopy:
+    copy = MergedCopy(warehouse, "bills", books.bills.select(BILLS.names), month=month_stored())
+    return _brought_up_to_date(copy, "bills", "bill_feed", books, warehouse)
+
+
+def _merged_societies(books: Books, warehouse: Warehouse) -> MergedCopy:
+    copy = MergedCopy(warehouse, "societies", books.societies.select(SOCIETIES.names))
+    return _brought_up_to_date(copy, "societies", "society_feed", books, warehouse)
+
+
+def _brought_up_to_date(copy: MergedCopy, table: str, feed: str, books: Books, warehouse: Warehouse) -> MergedCopy:
+    _, winners = run_together(
+        books.spark, lambda: copy.follow(books.fingerprint([table])), lambda: _winners(feed, books, warehouse)
+    )
+    copy.merge(winners)
+    return copy
+
+
+def _store_ledger(
+    books: Books, warehouse: Warehouse, corrections: DataFrame, months: Collection[date] | None = None
+) -> None:
+    """Store the ledger of the corrected bills: all of it, or only some months."""
+    month = F.trunc("year_month", "month")
+    history, parts = books.consumption_history, [books.bills, replaced_bills(books.bills, corrections), corrections]
+    if months:
+        history, parts = history.where(month.isin(*months)), [in_months(bills, months) for bills in parts]
+    ledger = _ledger_of(books, history, sums_of("new", sums_before_and_after(*parts, books.settings)))
+    warehouse.save_partitioned(_LEDGER_BY_MONTH, ledger.withColumn(_MONTH, month), _MONTH, only=months)
 
 
 def _ledger_of(books: Books, history: DataFrame, sums: DataFrame) -> DataFrame:

@@ -41,6 +41,13 @@ class Publisher:
         """Publish one report in its cleaned form, and return what the destination holds."""
         return self._write(f"{REPORTS_ROOT}/{destination}", self._cleaned(rows))
 
+    def held(self, destination: str, rows: DataFrame) -> DataFrame:
+        """What a destination holds to which rows like these were published."""
+        name, schema = f"{REPORTS_ROOT}/{destination}", self._cleaned(rows).schema
+        if self.books.settings.publish_format == "csv":
+            return read_written_csv(self.books.spark, self.warehouse.path(name), schema).fillna("")
+        return self.warehouse.load(name, schema)
+
     def supplied_report(self, name: str) -> DataFrame:
         """Publish the accepted records of a supplied file, and return them with their `line_id`."""
         cleaned = self._cleaned(self._accept(name), "line_id")

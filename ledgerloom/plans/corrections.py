@@ -1,39 +1,59 @@
-"""What a feed of new and corrected bills does to monthly spend."""
+"""What new and corrected bills do to monthly spend. The stored bills are scanned, but never shuffled as a whole."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import total
-from ledgerloom.functions.dates import utc_month
-from ledgerloom.operators.joins import lookup
+from ledgerloom.functions.amounts import tally, total
+from ledgerloom.functions.dates import shift_months, utc_month, within_days
+from ledgerloom.operators.screening import with_keys
 from ledgerloom.plans.consumption import reportable_bills
 from ledgerloom.settings import DEFAULTS, Settings
-from ledgerloom.sources.exports import latest_versions
+
+_FIELDS = ("billingId", "type", "createdAt", "price")
+
+
+def replaced_bills(bills: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The bills that have a correction. Ids grow with time, so their range lets the scan skip older files."""
+    first, last = corrections.selectExpr("min(_id)", "max(_id)").first()
+    return with_keys(bills.where(F.col("_id").between(first, last)), corrections, ["_id"])
 
 
-def sums_before_and_after(bills: DataFrame, fed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per `billingId` and `year_month`, the reportable sums without the feed and with it, from one pass over bills.
+def months_of(*versions: DataFrame, settings: Settings = DEFAULTS) -> set[date]:
+    """The ledger months in which any of these bills count."""
+    bills = reduce(DataFrame.union, (some.select(*_FIELDS) for some in versions))
+    return {month for (month,) in reportable_bills(bills, settings).select(utc_month("createdAt")).distinct().collect()}
 
-    Gives `old_amount`, `old_count`, `new_amount` and `new_count`. `touched` tells whether a fed bill ever
-    lay there. That includes its superseded versions, which an earlier refresh may have counted.
+
+def in_months(bills: DataFrame, months: Collection[date]) -> DataFrame:
+    """The bills of some UTC months, with bounds that the scan can use."""
+    bounds = within_days("createdAt", min(months), shift_months(max(months), 1))
+    return bills.where(bounds & utc_month("createdAt").isin(*months))
+
+
+def sums_before_and_after(
+    bills: DataFrame, replaced: DataFrame, corrections: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per `billingId` and `year_month`, the reportable `old_amount`, `old_count`, `new_amount` and `new_count`.
+
+    The new sums are the old ones, less the `replaced` bills, plus the `corrections`.
     """
-    fields = ["billingId", "type", "createdAt", "price"]
-    winners = latest_versions(fed)
-    marked = lookup(bills, winners.selectExpr("_id", "true AS replaced"), ["_id"], "left")
-    versions = (
-        marked.selectExpr(*fields, "true AS old", "replaced IS NULL AS new")
-        .union(winners.selectExpr(*fields, "false", "true"))
-        .union(fed.selectExpr(*fields, "false", "false"))
+    bookings = (
+        bills.selectExpr(*_FIELDS, "1 AS old", "1 AS new")
+        .union(replaced.selectExpr(*_FIELDS, "0", "-1"))
+        .union(corrections.selectExpr(*_FIELDS, "0", "1"))
     )
     measures = []
     for side in ("old", "new"):
-        measures.append(total(F.expr(f"if({side}, price.amount, NULL)")).alias(f"{side}_amount"))
-        measures.append(F.count_if(side).alias(f"{side}_count"))
-    return (
-        reportable_bills(versions, settings)
-        .groupBy("billingId", utc_month("createdAt").alias("year_month"))
-        .agg(*measures, F.expr("NOT every(old AND new) AS touched"))
-    )
+        signed = F.expr(f"CASE {side} WHEN 1 THEN price.amount WHEN -1 THEN -price.amount END")
+        measures += [total(signed).alias(f"{side}_amount"), tally(side).alias(f"{side}_count")]
+    months = reportable_bills(bookings, settings).groupBy("billingId", utc_month("createdAt").alias("year_month"))
+    return months.agg(*measures)
 
 
 def sums_of(side: str, sums: DataFrame) -> DataFrame:

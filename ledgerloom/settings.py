@@ -32,6 +32,9 @@ CRM_FIELD_KEYS = {
     "churn": "cf_churn",
 }
 
+# The settings that decide what the ledger holds.
+LEDGER_RULES = ("cutoff", "bill_types", "fiscal_years", "ledger_key", "history_path", "name_replacements")
+
 _DATE_FIELDS = ("cutoff", "report_date")
 
 

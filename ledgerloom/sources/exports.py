@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.functions.documents import decode, shape_of, with_document, wrapped_id
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.merging import keep_last
 
 DELIVERY_ORDER = ("landed_at", "line_id")
@@ -57,6 +58,15 @@ def latest_versions(documents: DataFrame) -> DataFrame:
     return keep_last(documents, ["_id"], DELIVERY_ORDER, count_as="deliveries")
 
 
+def later_versions(versions: DataFrame, stored: DataFrame, key: str = "_id") -> DataFrame:
+    """The versions that were delivered after the stored row with their key, which they get as the struct `former`.
+
+    Any version is later than no row, and than a row that came from no delivery.
+    """
+    paired = lookup(versions, stored.select(key, F.struct("*").alias("former")), [key], "left")
+    return paired.where(F.struct(*DELIVERY_ORDER) > F.struct(*(f"former.{name}" for name in DELIVERY_ORDER)))
+
+
 def read_collection(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A whole collection from JSON-lines files.
 

@@ -7,16 +7,17 @@ from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.merging import keep_last
+from ledgerloom.operators.screening import with_keys, without_keys
 from ledgerloom.session import no_rows
 from ledgerloom.storage.warehouse import Warehouse
 
 REMOVED = "_removed"
+_DIVISION = "division"
 
 
 class _Folder(NamedTuple):
@@ -31,21 +32,34 @@ class KeyedTable:
     An upsert writes only its own rows. Each version is a folder that counts once Spark has marked it
     finished, so a stopped write leaves the earlier version readable, and writing the last version again
     changes nothing. Every `fold_every` change sets are folded into a new snapshot, which keeps reads cheap.
-    The table expects one writer at a time.
+    `month` computes a month from the key; with it, each folder is divided by month. The table expects one
+    writer at a time.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, key: Sequence[str], schema: StructType, fold_every: int = 32
+        self,
+        warehouse: Warehouse,
+        name: str,
+        key: Sequence[str],
+        schema: StructType,
+        fold_every: int = 32,
+        month: Column | None = None,
     ) -> None:
         self.warehouse = warehouse
         self.name = name
         self._key = list(key)
         self._schema = schema
         self._fold_every = fold_every
+        self._division = None if month is None else F.coalesce(month.cast("string"), F.lit("undated"))
+
+    @property
+    def version(self) -> int:
+        """The latest finished version, or -1 if there is none."""
+        return max((folder.version for folder in self._folders()), default=-1)
 
     def create(self, rows: DataFrame) -> None:
         """Store `rows` as version 0, unless the table exists already."""
-        if not self._folders():
+        if self.version < 0:
             self.replace(rows, 0)
 
     def replace(self, rows: DataFrame, version: int) -> bool:
@@ -61,7 +75,7 @@ class KeyedTable:
         `version` defaults to the next number. If the table stands at it already, nothing is read or
         written, and the result is False.
         """
-        version = self._reached() + 1 if version is None else version
+        version = self.version + 1 if version is None else version
         if self._stands_at(version):
             return False
         removed = REMOVED if REMOVED in changes.columns else F.lit(False).alias(REMOVED)
@@ -71,30 +85,41 @@ class KeyedTable:
         return True
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a version."""
-        rows, change_sets = no_rows(self.warehouse.spark, self._schema), []
-        flagged = StructType([*self._schema, StructField(REMOVED, BooleanType())])
-        for folder in self._folders(before):
-            if folder.kind == "snapshot":
-                rows = self.warehouse.load(folder.name, self._schema)
-            else:
-                change_sets.append(self.warehouse.load(folder.name, flagged).withColumn("_set", F.lit(folder.version)))
+        """The current rows, or the rows as they stood before a version. Unchanged rows are not shuffled."""
+        folders = self._folders(before)
+        snapshot = self._versions([folder for folder in folders if folder.kind == "snapshot"])
+        change_sets = [folder for folder in folders if folder.kind == "changes"]
         if not change_sets:
-            return rows
-        changes = reduce(DataFrame.unionByName, change_sets)
-        untouched = lookup(rows, changes.select(self._key), self._key, "left_anti", match_nulls=True)
-        latest = keep_last(changes, self._key, ["_set"]) if len(change_sets) > 1 else changes
-        return untouched.unionByName(latest.where(f"NOT {REMOVED}").drop(REMOVED, "_set"))
+            return snapshot.select(self._schema.names)
+        changes = self._versions(change_sets)
+        untouched = without_keys(snapshot.select(self._schema.names), changes, self._key)
+        return untouched.union(self._latest(changes, change_sets))
+
+    def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """What `read` gives for these keys. Divisions that hold none of them are not opened."""
+        folders = self._folders(before)
+        versions = self._versions(folders)
+        if folders and self._division is not None:
+            # At most one row per calendar month.
+            months = [month for (month,) in keys.select(self._division).distinct().collect()]
+            versions = versions.where(F.col(_DIVISION).isin(months))
+        return self._latest(with_keys(versions, keys, self._key), folders)
+
+    def _versions(self, folders: Sequence[_Folder]) -> DataFrame:
+        stored = StructType([*self._schema, *StructType.fromDDL(f"{REMOVED} boolean, {_DIVISION} string")])
+        parts = [self.warehouse.load(each.name, stored).withColumn("_set", F.lit(each.version)) for each in folders]
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.warehouse.spark, stored)
+
+    def _latest(self, versions: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
+        latest = keep_last(versions, self._key, ["_set"]) if len(folders) > 1 else versions
+        return latest.where(f"{REMOVED} IS NOT TRUE").select(self._schema.names)
 
     def _stands_at(self, version: int) -> bool:
-        reached = self._reached()
+        reached = self.version
         if version < reached:
             raise ValueError(f"{self.name} is at version {reached}, not {version}; has its writer lost its progress?")
         return version == reached
 
-    def _reached(self) -> int:
-        return max((folder.version for folder in self._folders()), default=-1)
-
     def _folders(self, before: int | None = None) -> list[_Folder]:
         """The finished folders, newest first and back to the latest snapshot."""
         folders = []
@@ -107,6 +132,9 @@ class KeyedTable:
         return folders
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        writer = rows.write
+        if self._division is not None:
+            writer = rows.withColumn(_DIVISION, self._division).write.partitionBy(_DIVISION)
         # The random part keeps a second attempt clear of whatever a stopped one left behind.
         path = self.warehouse.path(f"{self.name}/{version:012d}.{kind}.{uuid4().hex}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)

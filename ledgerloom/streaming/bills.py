@@ -11,7 +11,6 @@ from ledgerloom.functions.ids import stored_at
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.books import Books
 from ledgerloom.plans.consumption import (
-    MONTHLY_KEY,
     billable,
     conformed_months,
     current_bills,
@@ -25,28 +24,26 @@ from ledgerloom.session import no_rows
 from ledgerloom.storage.keyed_table import KeyedTable
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
-from ledgerloom.streaming.runner import StreamJob, appending, from_copy, into_table
+from ledgerloom.streaming.runner import StreamJob, appending, from_copy, into_table, require_unchanged
 
 
 def live_monthly_consumption(bills: DataFrame, books: Books, warehouse: Warehouse) -> StreamJob:
-    """Monthly entity spend. Each batch stores only the entity months it changed.
+    """Monthly entity spend. Each batch stores only the sums it changed.
 
-    Entities and companies are taken as they stand when the job is set up.
+    The sums get their entities and companies when they are read, so a renaming shows in every month at once.
     """
-    books.compute_once("entity_owners")
     sums = entity_months(current_bills(bills, books.settings))
-
-    def labelled(changed: DataFrame) -> DataFrame:
-        return label_months(changed, books.entity_owners, books.settings)
-
-    table = KeyedTable(warehouse, "live/monthly_consumption", MONTHLY_KEY, labelled(sums).schema)
-    store = from_copy(books.spark, lambda changed, version: table.upsert(labelled(changed), version))
-    return StreamJob([into_table(sums, table, store)], table.read)
+    table = KeyedTable(warehouse, "live/entity_months", ["billingId", "year_month"], sums.schema)
+    return StreamJob([into_table(sums, table)], lambda: label_months(table.read(), books.entity_owners, books.settings))
 
 
 def live_ledger(bills: DataFrame, books: Books, warehouse: Warehouse) -> StreamJob:
-    """The ledger, started from the history. A month's running total replaces its stored amount."""
+    """The ledger, started from the history. A month's running total replaces its stored amount.
+
+    Stored rows carry names, so the job refuses to resume once entities, companies or history have changed.
+    """
     books.compute_once("entity_displays")
+    require_unchanged(warehouse, "live/ledger", books.entity_displays, books.consumption_history)
     sums = entity_months(reportable_bills(bills, books.settings))
 
     def conformed(changed: DataFrame) -> DataFrame:

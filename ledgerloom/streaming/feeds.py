@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom import schemas
 from ledgerloom.functions.amounts import tally, total
 from ledgerloom.functions.dates import utc_month
-from ledgerloom.operators.joins import lookup
+from ledgerloom.functions.ids import month_stored
 from ledgerloom.plans.books import Books
 from ledgerloom.plans.consumption import current_bills
 from ledgerloom.plans.portfolio import current_accounts
@@ -37,18 +37,19 @@ def live_bill_versions(lines: DataFrame, books: Books, warehouse: Warehouse) ->
 def live_corrected_spend(lines: DataFrame, books: Books, warehouse: Warehouse) -> StreamJob:
     """Monthly totals of the fed bills per entity, in which a superseded version leaves no trace.
 
-    Each batch takes back what its bills counted for before and adds what they count for now. It reads both
-    tables as they stood before the batch, so it can be repeated wherever it was stopped.
+    Each batch takes back what its bills counted for before and adds what they count for now. It looks up only
+    its own bills and months, as they stood before the batch, so it can be repeated wherever it was stopped.
     """
     winners, settings = _winning_bills(lines), books.settings
-    counted = KeyedTable(warehouse, "live/corrected_spend_bills", ["_id"], winners.schema)
-    totals = KeyedTable(warehouse, "live/corrected_spend", _MONTH_KEY, _sum_up(_bookings(winners, 1, settings)).schema)
+    sums = _sum_up(_bookings(winners, 1, settings)).schema
+    counted = KeyedTable(warehouse, "live/corrected_spend_bills", ["_id"], winners.schema, month=month_stored())
+    totals = KeyedTable(warehouse, "live/corrected_spend", _MONTH_KEY, sums, month=F.col("year_month"))
 
     def store(changed: DataFrame, version: int) -> None:
-        superseded = lookup(counted.read(before=version), changed.select("_id"), ["_id"], "left_semi")
+        superseded = counted.rows_for(changed, before=version)
         moves = _sum_up(_bookings(superseded, -1, settings).union(_bookings(changed, 1, settings))).persist()
         try:
-            standing = lookup(totals.read(before=version), moves, _MONTH_KEY, "left_semi", match_nulls=True)
+            standing = totals.rows_for(moves, before=version)
             totals.upsert(_sum_up(standing.union(moves)).withColumn(REMOVED, F.expr("bill_count = 0")), version)
         finally:
             moves.unpersist()

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.joins import lookup
 from ledgerloom.plans.books import Books
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.storage.warehouse import Warehouse
@@ -27,21 +28,23 @@ def replay(
 ) -> DataFrame:
     """Deliver an input table to `inbox/<table>`, run the job until it has caught up, and return its result.
 
-    With `stop_after`, the job stops after that many deliveries and is resumed for the rest. A table is
-    delivered to an output folder only once, so replaying again, or for another job, repeats no rows.
+    With `stop_after`, the job stops after that many deliveries and is resumed for the rest. A row is delivered to
+    an output folder only once: replaying again, or for another job, delivers just the rows added since. A stream
+    cannot take a row back, so a table in which a delivered row has changed is refused.
     """
     rows, files = getattr(books, table), warehouse.files
     waiting, inbox = f"waiting/{table}", f"inbox/{table}"
-    if not warehouse.has(waiting):
-        delivery = F.pmod(F.xxhash64(rows.columns[0]), F.lit(deliveries))
-        warehouse.replace(waiting, rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet)
+    earlier = len(files.names(warehouse.path(inbox)))
+    due = _undelivered(rows, warehouse.path(inbox)) if earlier else rows
+    delivery = F.pmod(F.xxhash64(rows.columns[0]), F.lit(deliveries)) + earlier * deliveries
+    warehouse.replace(waiting, due.withColumn("delivery", delivery).write.partitionBy("delivery").parquet)
 
     def deliver(batches: list[str]) -> None:
         for batch in batches:
             files.move(warehouse.path(f"{waiting}/{batch}"), warehouse.path(f"{inbox}/{batch}"))
 
     files.make_folder(warehouse.path(inbox))
-    file_count = sum(files.count_files(warehouse.path(folder)) for folder in (waiting, inbox))
+    file_count = files.count_files(warehouse.path(waiting))
     stream = arriving_files(books.spark, warehouse.path(inbox), rows.schema, math.ceil(max(file_count, 1) / deliveries))
     running = job(stream, books, warehouse)
     pending = files.names(warehouse.path(waiting))
@@ -52,6 +55,16 @@ def replay(
     return running.catch_up()
 
 
+def _undelivered(rows: DataFrame, inbox: str) -> DataFrame:
+    """The rows whose id, in the first column, is not in the inbox yet."""
+    key, content = rows.columns[0], F.xxhash64(*rows.columns)
+    delivered = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox)
+    refusal = F.format_string("row %s has changed since it was delivered; replay into a new output folder", key)
+    is_new = F.when(F.isnull("_content"), True).when(content == F.col("_content"), False)
+    marked = lookup(rows, delivered.select(key, content.alias("_content")), [key], "left")
+    return marked.where(is_new.otherwise(F.raise_error(refusal))).drop("_content")
+
+
 def stream_monthly_consumption(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

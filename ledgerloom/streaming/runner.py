@@ -84,5 +84,16 @@ def appending(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamW
     return _with_progress(stream, warehouse, name).format("parquet").option("path", warehouse.path(name))
 
 
+def require_unchanged(warehouse: Warehouse, name: str, *standing: DataFrame) -> None:
+    """Record a digest of the tables that a stored result builds on, and refuse to go on with other ones."""
+    record = f"progress/{name}.json"
+    figures = (table.selectExpr("string(sum(CAST(xxhash64(*) AS decimal(20, 0))))").first()[0] for table in standing)
+    present, recorded = {"digests": list(figures)}, warehouse.load_record(record)
+    if recorded is None:
+        warehouse.save_record(record, present)
+    elif recorded != present:
+        raise ValueError(f"the tables under {name} have changed since it was started; start it in a new output folder")
+
+
 def _with_progress(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", warehouse.path(f"progress/{name}"))

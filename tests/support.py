@@ -191,3 +191,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def data_files(folder: Path) -> set[str]:
     """The data files under a folder. Spark never reuses their names, so equal sets mean that none was rewritten."""
     return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}
+
+
+def stored_reports(spark: SparkSession, out: Path) -> dict[str, Counter]:
+    """The rows of every stored and published table of an output folder."""
+    folders = [*out.glob("tables/*"), *out.glob("published/*/*")]
+    return {str(folder.relative_to(out)): rows(spark.read.parquet(str(folder))) for folder in folders}

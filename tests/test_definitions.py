@@ -12,8 +12,10 @@ from tests.support import assert_same_table, run_sql, write_inputs
 # The loader of dumps reads raw files, not tables, and has tests of its own.
 JOBS = {name: job for name, job in runnable().items() if name != "load_collection_dumps"}
 
-# Estimates and models have no exact result; their own tests hold them to bounds.
+# Estimates and models have no exact result; their own tests hold them to bounds. The refresh of all reports is
+# compared with a fresh run.
 UNDEFINED = {
+    "refresh_reports",
     "approx_billed_entities",
     "approx_bill_percentiles",
     "churn_risk",

@@ -10,18 +10,13 @@ from ledgerloom.jobs.fiscal_years import close_fiscal_year
 from ledgerloom.jobs.full_run import STEPS, full_run, full_run_strict
 from ledgerloom.jobs.recovery import full_run_restart
 from tests.odd_inputs import ODD_TABLES
-from tests.support import bag, bill, billing, data_files, in_order, rows, write_table
+from tests.support import bag, bill, billing, data_files, in_order, rows, stored_reports, write_table
 
 
 def statuses(out):
     return [json.loads(path.read_text()) for path in sorted(out.glob("runs/*/status/*.json"))]
 
 
-def outputs(spark, out):
-    folders = [*out.glob("tables/*"), *out.glob("published/*/*")]
-    return {str(folder.relative_to(out)): rows(spark.read.parquet(str(folder))) for folder in folders}
-
-
 def test_a_restarted_run_ends_with_the_outputs_of_an_unbroken_one(spark, inputs, tmp_path):
     data, unbroken, restarted, notices = inputs(**ODD_TABLES), tmp_path / "unbroken", tmp_path / "restarted", []
     full_run(spark, data, str(unbroken), notify=notices.append)
@@ -33,7 +28,7 @@ def test_a_restarted_run_ends_with_the_outputs_of_an_unbroken_one(spark, inputs,
     assert attempts == [(1,)] * 5 + [(2,)] * 5
     assert [status["status"] for status in statuses(restarted)] == ["failure", "success"]
     assert not (restarted / "_superseded").exists()
-    assert outputs(spark, restarted) == outputs(spark, unbroken)
+    assert stored_reports(spark, restarted) == stored_reports(spark, unbroken)
 
 
 def test_a_strict_failure_leaves_the_outputs_of_later_steps_untouched(spark, inputs, out):

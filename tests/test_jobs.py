@@ -6,29 +6,15 @@ from datetime import date
 
 import pytest
 
-from ledgerloom import Books, Settings, Warehouse
+from ledgerloom import Books, Settings
 from ledgerloom.audits.landing import crm_page_validation
 from ledgerloom.insights.spend import top_companies
-from ledgerloom.jobs import feeds, fiscal_years, loading, publishing, reports
+from ledgerloom.jobs import fiscal_years, loading, publishing, reports
 from ledgerloom.jobs.id_checks import MalformedCompanyIds
 from ledgerloom.plans.consumption import current_bills
 from ledgerloom.schemas import SOCIETIES
 from tests.odd_inputs import ODD_TABLES
-from tests.support import (
-    at,
-    bag,
-    bill,
-    bill_document,
-    billing,
-    csv_records,
-    data_files,
-    feed_line,
-    history_line,
-    oid,
-    rows,
-    society,
-    society_document,
-)
+from tests.support import at, bag, bill, billing, csv_records, data_files, history_line, oid, rows, society
 
 
 def csv_rows(folder, separator):
@@ -125,60 +111,6 @@ def test_one_month_of_bills_can_be_replaced_and_read_alone(spark, inputs, out):
     assert current_bills(Books(spark, str(out)).bills).count() == 2
 
 
-def test_applying_the_bill_feed_again_changes_nothing(spark, inputs, out):
-    feed = [feed_line(1, bill_document(1, None, amount=7)), feed_line(2, bill_document(3)), feed_line(3, "no json")]
-    data = inputs(bills=[bill(_id=oid(1)), bill(_id=oid(2))], bill_export=feed)
-    for _ in range(2):
-        assert rows(feeds.upsert_bills(spark, data, str(out)), "_id", "billingId", "origin") == bag(
-            (oid(1), None, "updated"), (oid(2), "B1", "kept"), (oid(3), "B1", "inserted")
-        )
-    assert stored(spark, out / "quarantine/bill_feed", "line") == bag(("no json",))
-
-
-def test_a_company_leaves_the_base_and_returns_as_the_feed_grows(spark, inputs, out):
-    feed = [feed_line(1, society_document(1, status=1)), feed_line(2, society_document(1, status=0, name="Back"))]
-    assert rows(feeds.refresh_company_base(spark, inputs(society_export=feed[:1]), str(out))) == bag()
-    assert rows(
-        feeds.refresh_company_base(spark, inputs(society_export=feed), str(out)), "societyName"
-    ) == bag(("Back",))
-
-
-@pytest.fixture
-def refresh(spark, inputs, out):
-    """Refreshes a small ledger with the first lines of a feed that moves one bill from January to March, then April."""
-    tables = {
-        "bills": [bill(when="2025-01-05", _id=oid(1)), bill(when="2025-02-05", amount=2)],
-        "consumption_history": [history_line(1, "2025-01-01", 5)],
-    }
-    feed = [feed_line(1, bill_document(1, when="2025-03-05")), feed_line(2, bill_document(1, when="2025-04-05"))]
-    return lambda lines: rows(
-        feeds.refresh_ledger(spark, inputs(bill_export=feed[:lines], **tables), str(out)), "month", "totalAmount"
-    )
-
-
-def test_a_refresh_rewrites_only_the_months_a_bill_enters_or_leaves(refresh, out):
-    assert refresh(0) == bag((1, 10), (2, 2))
-    february = data_files(out / "tables/ledger_by_month/ledger_month=2025-02-01")
-    assert refresh(1) == bag((1, 5), (2, 2), (3, 10))
-    assert refresh(2) == bag((1, 5), (2, 2), (4, 10))
-    assert data_files(out / "tables/ledger_by_month/ledger_month=2025-02-01") == february
-
-
-def test_a_refresh_stopped_between_two_moves_can_be_run_again(refresh, monkeypatch):
-    promote = Warehouse.promote
-
-    def retire_only(warehouse, staged, name):
-        if "ledger_month=" not in name:
-            return promote(warehouse, staged, name)
-        promote(warehouse, f"{staged}-absent", name)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "promote", retire_only)
-        refresh(1)
-    assert refresh(1) == bag((1, 5), (2, 2), (3, 10))
-
-
 def test_one_fiscal_year_can_be_rebuilt_alone(spark, inputs, out):
     def billed(amount):
         return inputs(bills=[bill(when="2019-09-30", amount=amount), bill(when="2019-10-01", amount=amount)])

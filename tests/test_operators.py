@@ -8,6 +8,7 @@ from itertools import accumulate, groupby, product
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import screening
 from ledgerloom.operators.columns import drop_matching, keep_first_of_each_name, suffix_collisions
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import left_join_all, lookup
@@ -48,6 +49,15 @@ def test_left_joins_equal_nested_loops(spark, match_nulls):
     assert rows(lookup(*sides, ["k", "j"], "left", match_nulls)) == expected
 
 
+@pytest.mark.parametrize("word_bits", [1, 20])
+def test_screening_is_exact_however_full_its_filter(spark, monkeypatch, word_bits):
+    monkeypatch.setattr(screening, "_WORD_BITS", word_bits)
+    wanted, others = [(None,), *((key,) for key in range(0, 300, 3))], [(key,) for key in range(1, 300, 3)]
+    table, keys = frame(spark, "k int", wanted * 2 + others), frame(spark, "k int", [*wanted, (999,), (0,)])
+    assert rows(screening.with_keys(table, keys, ["k"])) == bag(*wanted * 2)
+    assert rows(screening.without_keys(table, keys, ["k"])) == bag(*others)
+
+
 def test_the_last_row_wins_whole_and_null_keys_are_equal(spark):
     table = frame(
         spark, "k string, t int, v int", [(None, 1, 5), (None, 2, None), ("a", None, 1), ("a", 0, 2), ("b", None, 3)]

@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerloom import Books
 from ledgerloom.audits.bills import find_copies
+from ledgerloom.jobs import feeds
 from ledgerloom.operators.joins import left_join_all, lookup
 from ledgerloom.operators.similarity import similar_texts
-from tests.support import rows, society
+from tests.support import bill, bill_document, feed_line, history_line, oid, organization, page, rows, society
 
 # No broadcasts, and thresholds at which a few thousand rows make a partition hot.
 AS_IF_LARGE = {
@@ -66,13 +68,52 @@ def test_nested_company_fields_are_pruned(spark, samples, plan_of):
     assert not re.search("sabre|billings|corporateCodes|amex", read)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every table that is written from now on, with its whole lineage."""
+    tables, parquet = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        tables.append(writer._df)
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return tables
+
+
+def largest_shuffle(result):
+    """The most rows that any one shuffle moves when a result is computed."""
+    result.toArrow()
+    most, nodes = 0, [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            most = max(most, node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return most
+
+
 @pytest.mark.parametrize(
     "report", ["bill_feed", "society_feed", "crm_portfolio", "current_accounts", "tariff_report", "account_overview"]
 )
-def test_reports_stay_in_the_jvm_and_parse_json_once(spark, samples, plan_of, report):
-    plan = plan_of(getattr(Books(spark, str(samples / "sf0.001")), report))
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
-    assert plan.count("parseJson") <= 1
+def test_reports_stay_in_the_jvm_and_parse_json_once(spark, samples, plan_of, written, report):
+    result = getattr(Books(spark, str(samples / "sf0.001")), report)
+    plans = "".join(map(plan_of, [*written, result]))
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plans)
+    assert plans.count("parseJson") == 1
+
+
+@pytest.mark.parametrize("job", [feeds.upsert_bills, feeds.refresh_ledger, feeds.ledger_change_feed])
+def test_corrections_never_shuffle_all_bills(spark, inputs, configure, written, job):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    feed = [feed_line(number, bill_document(number, amount=1)) for number in range(10)]
+    result = job(spark, inputs(bills=[bill(_id=oid(number)) for number in range(5_000)], bill_export=feed))
+    assert 10 <= max(map(largest_shuffle, [*written, result])) < 50
 
 
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(skewed, plan_of):
@@ -118,6 +159,16 @@ def test_a_company_with_a_third_of_the_ledger_is_spread_in_both_reports(spark, i
     assert largest_task_share(books.tariff_report) < 0.25
 
 
+def test_identical_crm_rows_are_spread_under_default_settings(spark, inputs):
+    history = [history_line(number, raison=f"Entity {number}") for number in range(250)]
+    pages = [page(number, [organization()] * 500) for number in range(8)]
+    books = Books(spark, inputs(consumption_history=history, crm_pages=pages))
+    for report in (books.account_overview, books.tariff_report):
+        tasks = [count for _, count in report.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == 1_000_000
+        assert max(tasks) < 200_000
+
+
 def test_names_that_share_only_a_stem_are_not_paired_up(spark):
     # Comparing these with each other would take 3.6 billion steps.
     names = spark.range(60_000).selectExpr("concat('acme holding ', substr(sha1(string(id)), 1, 6)) AS text")

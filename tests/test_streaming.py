@@ -7,7 +7,7 @@ from datetime import date
 from itertools import count
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
 from ledgerloom import Books, Warehouse
 from ledgerloom.storage.keyed_table import KeyedTable
@@ -25,6 +25,7 @@ from tests.support import (
     organization,
     page,
     rows,
+    society,
     write_table,
 )
 
@@ -143,6 +144,39 @@ def test_replaying_a_table_again_repeats_no_rows(spark, inputs, out):
     assert len(list(out.glob("progress/live/daily_spend/commits/[0-9]*"))) == 3
 
 
+def test_a_later_replay_delivers_the_added_rows_under_the_present_name(spark, inputs, out):
+    first = [bill() for _ in range(5)]
+    replay.stream_monthly_consumption(spark, inputs(bills=first), str(out))
+    grown = inputs(bills=[*first, bill(when="2025-03-01")], societies=[society(name="New")])
+    assert rows(replay.stream_monthly_consumption(spark, grown, str(out)), "societyName", "month", "count") == bag(
+        ("New", 11, 5), ("New", 3, 1)
+    )
+    with pytest.raises(SparkRuntimeException, match="has changed since it was delivered"):
+        replay.stream_monthly_consumption(spark, inputs(bills=[first[0] | {"type": "credit"}]), str(out))
+
+
+def test_the_live_ledger_refuses_to_resume_after_a_renaming(deliver):
+    deliver(bills.live_ledger, "bills", [bill()])
+    with pytest.raises(ValueError, match="have changed"):
+        deliver(bills.live_ledger, "bills", [bill()], societies=[society(name="New")])
+
+
+def test_a_batch_of_one_bill_opens_only_its_own_months(spark, deliver, inputs, tmp_path, out):
+    other = bill_document(2, when="2025-06-01") | {"_id": {"$oid": "0" * 24}}
+    deliver(feeds.live_corrected_spend, "bill_export", [feed_line(1, bill_document(1)), feed_line(2, other)])
+    # The other bill's files are spoilt on purpose: the batch succeeds only if they are never opened.
+    spoilt = [file for month in ("1970-01-01", "2025-06-01") for file in out.glob(f"live/*/*/division={month}/part-*")]
+    assert len(spoilt) == 2
+    for file in spoilt:
+        file.write_text("no parquet")
+
+    write_table(tmp_path / "inbox/last.parquet", "bill_export", [feed_line(3, bill_document(1, amount=4))])
+    stream = arriving_files(spark, str(tmp_path / "inbox"), TABLES["bill_export"])
+    feeds.live_corrected_spend(stream, Books(spark, inputs()), Warehouse(spark, str(out))).catch_up()
+    latest = max(out.glob("live/corrected_spend/*"))
+    assert rows(spark.read.parquet(str(latest)), "bill_count", "total_amount") == bag((1, 4))
+
+
 def test_a_file_written_long_before_it_arrives_still_counts(deliver, tmp_path):
     deliver(bills.live_late_bills, "bills", [bill()])
     write_table(tmp_path / "inbox/old.parquet", "bills", [bill()])
