@@ -1,14 +1,14 @@
 """A forecast of each company's spend for the three months from a given one on.
 
-One regression is shared by all companies. Its inputs are a company's last twelve months and a seasonal
-estimate from its last three years. It learns from the same three months one year earlier, and is
-reweighted towards the least absolute error, because most companies are billed only now and then.
+One regression is shared by all companies. Its inputs are a company's last twelve months, and its usual month and
+its seasons over all of its history. It learns from the same three months one year earlier. It works on square
+roots of spend and is reweighted towards the least absolute error, so it forecasts a median: most companies are
+billed only now and then, and a freak month counts without taking over.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -16,6 +16,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.amounts import total
 from ledgerloom.functions.dates import fiscal_year_start, last_finished_fiscal_year, months_apart, shift_months
 from ledgerloom.plans.books import Books
 from ledgerloom.plans.ledger import company_months
@@ -29,8 +30,7 @@ MODEL = "models/forecast/model"
 METRICS = "models/forecast/metrics.json"
 
 _HORIZON = 3
-_MEMORY = 36
-_YEARS_BACK = range(0, _MEMORY, 12)
+_REWEIGHTINGS = 3
 # The share of a company's long-run spend that steadies the ratio of its last quarter to the usual one.
 _STEADYING = 0.1
 # What each reported error compares with the billed amount.
@@ -66,88 +66,80 @@ def forecast_months(ledger: DataFrame, start: date) -> tuple[GeneralizedLinearRe
     Spend from `start` on appears as `actual_amount` and has no effect on the forecast. With no variation a year
     earlier to learn from, there is no model and the seasonal estimate is the forecast.
     """
-    # Months are numbered from `start`; a company's map holds at most the 51 that are looked at.
-    calendars = materialize(
-        company_months(ledger)
-        .withColumn("month", months_apart(F.lit(start), "year_month"))
-        .where(F.col("month").between(-12 - _MEMORY, _HORIZON - 1))
-        .groupBy("companyId")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "amount"))).alias("spend"))
-    )
-    model, cases = _fit(_cases(calendars, origin=-12)), _cases(calendars, origin=0)
+    months = materialize(company_months(ledger).withColumn("month", months_apart(F.lit(start), "year_month")))
+    model, cases = _fit(_cases(months, origin=-12)), _cases(months, origin=0)
     predicted = model.transform(cases) if model else cases.withColumn("prediction", F.col("seasonal"))
     return model, predicted.select(
         "companyId",
         F.add_months(F.lit(start.replace(day=1)), F.col("ahead")).alias("year_month"),
         "actual_amount",
-        F.expr("bround(greatest(prediction, 0), 2) AS forecast"),
-        F.expr("coalesce(spend[-1], 0) AS last_month"),
+        F.expr("bround(pow(greatest(prediction, 0), 2), 2) AS forecast"),
+        "last_month",
     )
 
 
-def _cases(calendars: DataFrame, origin: int) -> DataFrame:
+def _cases(months: DataFrame, origin: int) -> DataFrame:
     """One row per company billed in the year before month `origin`, and per month `ahead` of that.
 
-    `past[n]` is the spend n + 1 months before `origin`, held to twice the second largest month so that one
-    freak bill is not taken for a season. `level` is the mean size of the last twelve months, and `presence`
-    the share of the last three that had any spend.
+    `past[n]` is the root of the spend n + 1 months before `origin`, and `seasons[n]` adds up those of that calendar
+    month in all years. `usual` is the mean over all months with spend. A month in credit counts as 0.
     """
-    months_back = f"sequence({origin - 1}, {origin - _MEMORY})"
+    ago, root = F.lit(origin - 1) - F.col("month"), _root("amount")
+
+    def summed(value: Column, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, value)), F.lit(0))
+
+    profiles = months.groupBy("companyId").agg(
+        F.bool_or(ago.between(0, 11)).alias("billed"),
+        F.array(*(summed(root, ago == n) for n in range(12))).alias("past"),
+        F.array(*(summed(root, (ago >= 0) & (ago % 12 == n)) for n in range(12))).alias("seasons"),
+        F.coalesce(F.avg(F.when((ago >= 0) & (root > 0), root)), F.lit(0)).alias("usual"),
+        summed(F.col("amount"), ago == 0).alias("last_month"),
+        F.array(*(total(F.when(ago == -1 - ahead, F.col("amount"))) for ahead in range(_HORIZON))).alias("actual"),
+    )
+    # The last quarter's share in the same quarter of all years scales their months to today.
+    pace = F.coalesce(F.try_divide(_steadied_quarter("past"), _steadied_quarter("seasons")), F.lit(0))
     return (
-        calendars.where(f"exists(map_keys(spend), month -> month BETWEEN {origin - 12} AND {origin - 1})")
-        .withColumn("billed", F.expr(f"transform({months_back}, month -> coalesce(double(spend[month]), 0))"))
-        .withColumn("bound", F.expr("2 * sort_array(transform(billed, amount -> abs(amount)), false)[1]"))
-        .withColumn("past", F.expr("transform(billed, amount -> greatest(-bound, least(amount, bound)))"))
-        .withColumns(
-            {
-                "level": F.expr("aggregate(slice(past, 1, 12), 0D, (so_far, amount) -> so_far + abs(amount)) / 12"),
-                "presence": F.expr("size(filter(slice(past, 1, 3), amount -> amount <> 0)) / 3"),
-                "pace": _pace(),
-            }
-        )
-        .withColumn("ahead", F.expr(f"explode(sequence(0, {_HORIZON - 1}))"))
-        .withColumns(
-            {
-                "seasonal": _spent(f"{year + 11} - ahead" for year in _YEARS_BACK) * F.col("pace"),
-                "actual_amount": F.expr(f"coalesce(spend[{origin} + ahead], 0)"),
-            }
-        )
+        profiles.where("billed")
+        .selectExpr("*", "posexplode(actual) AS (ahead, actual_amount)")
+        .withColumn("seasonal", F.expr("seasons[ahead]") * pace)
         .withColumn("features", _features())
     )
 
 
-def _spent(places: Iterable[int | str]) -> Column:
-    """The spend at these places of `past` together. A month in credit counts as 0."""
-    return F.expr(" + ".join(f"greatest(past[{place}], 0)" for place in places))
+def _root(amount: str) -> Column:
+    return F.sqrt(F.greatest(amount, F.lit(0)))
+
+
+def _sum_of(roots: str, months: int) -> Column:
+    return F.expr(" + ".join(f"{roots}[{place}]" for place in range(months)))
 
 
-def _pace() -> Column:
-    """The last quarter's share in the same quarter of all remembered years. It scales their months to today."""
-    same_quarters = [year + month for year in _YEARS_BACK for month in range(3)]
-    lately = _spent(range(3)) + _STEADYING * _spent(range(12))
-    ever = _spent(same_quarters) + _STEADYING * _spent(range(_MEMORY))
-    return F.coalesce(F.try_divide(lately, ever), F.lit(0))
+def _steadied_quarter(roots: str) -> Column:
+    return _sum_of(roots, 3) + _STEADYING * _sum_of(roots, 12)
 
 
 def _features() -> Column:
     """The inputs, fading as a company falls silent. Each month ahead has its own block, and so own coefficients."""
-    inputs = F.expr("transform(concat(array(seasonal), slice(past, 1, 12)), amount -> amount * presence)")
-    unused = F.array_repeat(F.lit(0.0), 13)
+    presence = F.expr("(sign(past[0]) + sign(past[1]) + sign(past[2])) / 3")
+    inputs = F.transform(F.concat(F.array("seasonal", "usual"), "past"), lambda root: root * presence)
+    unused = F.array_repeat(F.lit(0.0), 2 + 12)
     blocks = (F.when(F.col("ahead") == ahead, inputs).otherwise(unused) for ahead in range(_HORIZON))
     return array_to_vector(F.concat(*blocks))
 
 
 def _fit(cases: DataFrame) -> GeneralizedLinearRegressionModel | None:
     """Least squares weighted by the inverse of the expected error, first guessed from the level, then measured."""
-    lessons = cases.select("features", "actual_amount", "level").persist()
+    level = _sum_of("past", 12) / 12
+    lessons = cases.select("features", _root("actual_amount").alias("label"), level.alias("level")).persist()
     try:
-        if not lessons.selectExpr("min(actual_amount) < max(actual_amount)").first()[0]:
+        if not lessons.selectExpr("min(label) < max(label)").first()[0]:
             return None
-        regression = GeneralizedLinearRegression(
-            labelCol="actual_amount", weightCol="weight", fitIntercept=False, regParam=1e-3
-        )
-        draft = regression.fit(lessons.withColumn("weight", F.expr("1 / (level + 50)")))
-        measured = F.expr("1 / greatest(abs(actual_amount - prediction), 0.05 * level + 1)")
-        return regression.fit(draft.transform(lessons).withColumn("weight", measured).drop("prediction"))
+        regression = GeneralizedLinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-3)
+        model = regression.fit(lessons.withColumn("weight", F.expr("1 / (level + 7)")))
+        measured = F.expr("1 / greatest(abs(label - prediction), 0.05 * level + 0.01)")
+        for _ in range(_REWEIGHTINGS):
+            model = regression.fit(model.transform(lessons).withColumn("weight", measured).drop("prediction"))
+        return model
     finally:
         lessons.unpersist()

@@ -188,3 +188,19 @@ def test_a_single_steady_company_is_forecast(spark, inputs, july_2024):
     history = [history_line(n, str(day), july_2024 if day == date(2024, 7, 1) else 100) for n, day in enumerate(months)]
     result = forecast.spend_forecast(spark, inputs(consumption_history=history))
     assert [50 <= amount <= 110 for (amount,) in in_order(result, "forecast")] == [True] * 3
+
+
+def test_every_month_of_a_history_counts_in_full(spark, inputs):
+    steady = {str(shift_months(date(2023, 7, 1), number)): 100 + number for number in range(24)}
+    histories = {
+        "steady": steady,
+        "billed once": {"2025-06-01": 900},
+        "billed once, and more": {"2025-06-01": 90_000},
+        "also billed long ago": {"2025-06-01": 900, "2015-07-01": 90_000},
+    }
+    lines = [(company, month, amount) for company, months in histories.items() for month, amount in months.items()]
+    history = [history_line(n, month, amount, companyId=company) for n, (company, month, amount) in enumerate(lines)]
+    result = forecast.spend_forecast(spark, inputs(consumption_history=history))
+    july = dict(in_order(result.where("month(year_month) = 7"), "companyId", "forecast"))
+    assert 0 < july["billed once"] < july["also billed long ago"]
+    assert july["billed once, and more"] == pytest.approx(100 * july["billed once"], rel=0.01)
