@@ -32,13 +32,21 @@ def running_sums(
     """
     totals = totals or {}
     sliced = _slice(rows, group, order)
-    earlier = _across_slices(group).rowsBetween(Window.unboundedPreceding, -1)
-    whole = _across_slices(group).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = {name: F.coalesce(F.sum(F.sum(value)).over(earlier), F.lit(0)) for name, value in sums.items()}
-    carried |= {name: F.sum(F.sum(value)).over(whole) for name, value in totals.items()}
-    so_far = _within_slice(group, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {name: F.col(name) + F.coalesce(F.sum(value).over(so_far), F.lit(0)) for name, value in sums.items()}
-    return _carry(sliced, group, carried).withColumns(running).drop(_SLICE)
+    everything = Window.unboundedPreceding, Window.unboundedFollowing
+    across, within = _across_slices(group), _within_slice(group, order)
+    earlier, whole = across.rowsBetween(Window.unboundedPreceding, -1), across.rowsBetween(*everything)
+    summaries = sliced.groupBy(*group, _SLICE).agg(
+        *(F.sum(F.sum(value)).over(earlier).alias(name) for name, value in sums.items()),
+        *(F.sum(F.sum(value)).over(whole).alias(name) for name, value in totals.items()),
+        F.count("*").over(whole).alias("_slices"),
+    )
+    # Only a slice's first and last group can go on in another, so this is at most two rows per shuffle partition.
+    carried = F.broadcast(summaries.where("_slices > 1").drop("_slices"))
+
+    so_far, zero = within.rowsBetween(Window.unboundedPreceding, Window.currentRow), F.lit(0)
+    added = {name: F.coalesce(name, zero) + F.coalesce(F.sum(value).over(so_far), zero) for name, value in sums.items()}
+    added |= {name: F.coalesce(name, F.sum(value).over(within.rowsBetween(*everything))) for name, value in totals.items()}
+    return lookup(sliced, carried, [*group, _SLICE], "left", match_nulls=True).withColumns(added).drop(_SLICE)
 
 
 def validity_periods(
