@@ -4,7 +4,7 @@ WITH entities AS (
     FROM billings e LEFT JOIN owned_billings o ON o._id = e._id
     GROUP BY e.id
 )
-SELECT b.billingId, b.createdAt, b.price.amount AS amount, e.usable,
+SELECT b._id, b.billingId, b.type, b.createdAt, b.price.amount AS amount, e.usable,
        CASE WHEN b.type IS NULL OR b.type NOT IN ('receipt', 'credit', 'unitary') THEN 'other_type'
             WHEN b.createdAt IS NULL THEN 'undated'
             WHEN b.createdAt < TIMESTAMPTZ '2024-10-01 00:00:00+00' THEN 'before_cutoff'

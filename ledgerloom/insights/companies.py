@@ -39,6 +39,23 @@ def company_items_lookup(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
+def company_item_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List each live company's item ids in pages, for companies whose whole list would not fit in one cell.
+
+    Page n holds the ids from n times 65,536 on. In page order they make up the list of `company_items_lookup`; a
+    company without items has no page.
+    """
+    books = Books(spark, data_dir, settings)
+    companies = live_companies(books.societies)
+    return lookup(item_pages(companies, books.company_items), companies.select("_id", "id"), ["id"]).selectExpr(
+        "_id AS societyId",
+        "id",
+        "page",
+        "bigint(size(ids)) AS item_count",
+        "array_join(CAST(ids AS array<string>), ',') AS item_ids",
+    )
+
+
 def negotiated_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List each live company's hotel, airline, corporate and fare codes as flat text."""
     return Books(spark, data_dir, settings).negotiated_rates

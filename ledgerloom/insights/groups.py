@@ -21,7 +21,7 @@ def company_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return find_groups(books.billings, books.societies)
 
 
-def find_groups(billings: DataFrame, societies: DataFrame) -> DataFrame:
+def find_groups(billings: DataFrame, societies: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """Each company's `societyId`, `group_id` and `group_size`. An unlinked company is a group of one."""
     holdings = (
         with_company(billings, societies)
@@ -31,7 +31,7 @@ def find_groups(billings: DataFrame, societies: DataFrame) -> DataFrame:
     )
     # Linking each holder to the smallest one connects them all, with one edge per holder instead of all pairs.
     hubs = holdings.groupBy("kind", "held").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b <> last")
-    members = connected_components(lookup(holdings, hubs, ["kind", "held"]))
+    members = connected_components(lookup(holdings, hubs, ["kind", "held"]), edges_per_task)
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     linked = lookup(members, groups, ["component"]).withColumnRenamed("node", "_id")
     return societies.join(linked, "_id", "left").selectExpr(

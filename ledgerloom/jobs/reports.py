@@ -9,6 +9,7 @@ from ledgerloom.jobs.id_checks import stop_on_any
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans import companies, consumption, entities
 from ledgerloom.plans.books import Books
+from ledgerloom.plans.statements import statements
 from ledgerloom.session import run_together
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.storage.warehouse import Warehouse
@@ -127,6 +128,15 @@ def account_overview(
     return store_report("account_overview", *open_folders(spark, data_dir, out_dir, settings))
 
 
+def entity_statements(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give each entity a statement of the bills behind its reported spend, with running totals."""
+    books, warehouse = open_folders(spark, data_dir, out_dir, settings)
+    lines = statements(consumption.reportable_bills(books.bills, books.settings), books.entity_displays)
+    return warehouse.save(table_name("entity_statements"), lines)
+
+
 def export_entities_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

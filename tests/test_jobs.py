@@ -10,9 +10,10 @@ from ledgerloom import Books, Settings
 from ledgerloom.audits.landing import crm_page_validation
 from ledgerloom.insights.spend import top_companies
 from ledgerloom.jobs import fiscal_years, loading, publishing, reports
+from ledgerloom.jobs.history import CONSOLIDATED, consolidate_history
 from ledgerloom.jobs.id_checks import MalformedCompanyIds
 from ledgerloom.plans.consumption import current_bills
-from ledgerloom.schemas import SOCIETIES
+from ledgerloom.schemas import SOCIETIES, SPEND_LINE
 from tests.odd_inputs import ODD_TABLES
 from tests.support import at, bag, bill, billing, csv_records, data_files, history_line, oid, rows, society
 
@@ -139,6 +140,23 @@ def test_a_closed_year_is_frozen_and_later_runs_report_the_new_one(spark, inputs
     assert rows(next_year, "range", "totalAmount") == closed + bag(("2026-2027", 10))
 
 
+def test_a_consolidated_history_serves_the_ledger_and_folds_again_unchanged(spark, inputs, out):
+    # The last record is damaged on purpose.
+    archive = csv_records("history", "raison;year;month;totalAmount", "Old;2021;3;1", "Old;2021;3;2", "Old;21;3;4", 'a"')
+    history = [history_line(1, "2022-01-15", 8, range="wrong")]
+    data = inputs(csv_records=archive, consumption_history=history)
+    first = consolidate_history(spark, data, str(out))
+    assert rows(first, "year_month", "range", "totalAmount", "source") == bag(
+        (date(2021, 3, 1), "2020-2021", 2, "archive"), (date(2022, 1, 1), "2021-2022", 8, "history")
+    )
+    assert stored(spark, out / "quarantine/history_without_month", "totalAmount") == bag((4,))
+    assert stored(spark, out / "quarantine/archived_history", "record_line") == bag(('a"',))
+
+    later, lines = Settings(history_path=f"{out}/{CONSOLIDATED}"), rows(first, *SPEND_LINE.names)
+    assert rows(consolidate_history(spark, data, str(out), later), *SPEND_LINE.names) == lines
+    assert rows(Books(spark, data, later).consumption_ledger) == lines
+
+
 def test_analyses_can_read_a_stored_ledger_that_the_ledger_job_still_recomputes(spark, inputs, out):
     reuse = Settings(ledger_path=f"{out}/tables/consumption_ledger")
     reports.consumption_ledger(spark, inputs(bills=[bill(amount=1)]), str(out), reuse)
