@@ -23,7 +23,8 @@ from ledgerloom.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 RULES = ("largest_overlap", "first_character", "proportional")
 
-_SECTIONS = "array<struct<name: string, start: long, end: long>>"
+_BY_BOUNDS = "array<struct<name: string, start: long, end: long>>"
+_BY_LENGTH = "array<struct<name: string, length: long>>"
 _COUNTS = (
     "doc_id long, section long, name string, start long, end long, n_tokens double, n_inside long, "
     "n_crossing long, doc_tokens long"
@@ -35,8 +36,9 @@ def attribute_tokens(
 ) -> DataFrame:
     """One row per section of each document, numbered from 0 in `section`, with its share of the `doc_tokens`.
 
-    `sections` lists structs of a name, a start and an exclusive end, in code points. `n_tokens` is the
-    `n_inside` tokens that lie wholly in the section, plus what `rule` gives it of the `n_crossing` others:
+    `sections` lists structs of a name, a start and an exclusive end, in code points; or, for sections that follow
+    each other from the start of the text, of a name and a length. `n_tokens` is the `n_inside` tokens that lie
+    wholly in the section, plus what `rule` gives it of the `n_crossing` others:
 
     - `largest_overlap`: the section that holds most of a token's characters gets it; on a tie, the one listed first.
     - `first_character`: the section that holds its first character gets it.
@@ -55,38 +57,34 @@ def attribute_tokens(
         for batch in small_batches(batches):
             yield _count_batch(batch, spanner(), rule)
 
-    everything = F.array(F.struct(F.lit(None), F.lit(0), F.length("text"))).cast(_SECTIONS)
-    listed = ids_and_texts(docs, sections.cast(_SECTIONS).alias("sections"))
-    filled = F.when(F.size("sections") > 0, F.col("sections")).otherwise(everything)
+    listed = ids_and_texts(docs, sections.alias("sections"))
+    by_length = len(listed.schema["sections"].dataType.elementType) == 2
+    kind, start = (_BY_LENGTH, []) if by_length else (_BY_BOUNDS, [F.lit(0)])
+    everything = F.array(F.struct(F.lit(None), *start, F.length("text"))).cast(kind)
+    filled = F.when(F.size("sections") > 0, F.col("sections").cast(kind)).otherwise(everything)
     return listed.withColumn("sections", filled).mapInArrow(count, _COUNTS)
 
 
 def line_sections(text_column: str = "text") -> Column:
     """A text's lines, each with its line break, as sections: the first is the `lead` and the others are `body`."""
 
-    def lines(texts: pa.Array) -> pa.Array:
-        split = pc.split_pattern(texts, "\n")
-        text, nth = unfold(pc.list_value_length(split).to_numpy())
-        edges = offsets_of(pc.utf8_length(split.values).to_numpy() + 1)
-        origin = edges[split.offsets.to_numpy()[text]]
-        ends = np.minimum(edges[1:] - origin, pc.utf8_length(texts).to_numpy()[text])
-        fields = [pc.if_else(nth == 0, "lead", "body"), edges[:-1] - origin, ends]
-        return pa.ListArray.from_arrays(split.offsets, pa.StructArray.from_arrays(fields, ["name", "start", "end"]))
+    def section(line: Column, place: Column) -> Column:
+        return _section(F.when(place == 0, "lead").otherwise("body"), F.length(line) + 1)
 
-    return F.arrow_udf(lines, _SECTIONS)(whole_text(text_column))
+    return F.transform(F.split(whole_text(text_column), "\n"), section)
 
 
 def join_fields(records: DataFrame, fields: Sequence[str], separator: str = "\n") -> DataFrame:
-    """Lay `fields` out as one `text`, with `sections` that say where each lies. A separator goes with its field."""
+    """Lay `fields` out as one `text`, with one of its `sections` each. A separator goes with its field; null is empty."""
     parts = [F.concat(whole_text(name), F.lit(separator)) for name in fields[:-1]] + [whole_text(fields[-1])]
-    sections, start = [], F.lit(0)
-    for name, part in zip(fields, parts, strict=True):
-        end = start + F.length(part)
-        sections.append(F.struct(F.lit(name).alias("name"), start.alias("start"), end.alias("end")))
-        start = end
+    sections = (_section(F.lit(name), F.length(part)) for name, part in zip(fields, parts, strict=True))
     return records.select("doc_id", F.concat(*parts).alias("text"), F.array(*sections).alias("sections"))
 
 
+def _section(name: Column, length: Column) -> Column:
+    return F.struct(name.alias("name"), length.alias("length"))
+
+
 class _TokenSpans:
     """Encodes texts and tells which characters each token covers."""
 
@@ -125,9 +123,10 @@ def _count_batch(batch: pa.RecordBatch, spans: _TokenSpans, rule: str) -> pa.Rec
     token_starts, token_ends, doc_tokens = spans(batch["text"].to_pylist())
     lengths = pc.utf8_length(batch["text"]).to_numpy()
     doc, section = unfold(pc.list_value_length(batch["sections"]).to_numpy())
-    names, given_starts, given_ends = batch["sections"].flatten().flatten()
-    starts = np.clip(pc.coalesce(given_starts, given_ends, 0).to_numpy(), 0, lengths[doc])
-    ends = np.clip(given_ends.fill_null(0).to_numpy(), starts, lengths[doc])
+    names, *extents = batch["sections"].flatten().flatten()
+    starts, ends = _bounds(extents, section)
+    starts = np.clip(starts, 0, lengths[doc])
+    ends = np.clip(ends, starts, lengths[doc])
     origin = offsets_of(lengths)[doc]
     inside, crossing, granted = _join_spans(token_starts, token_ends, origin + starts, origin + ends, rule)
     return pa.record_batch(
@@ -145,6 +144,15 @@ def _count_batch(batch: pa.RecordBatch, spans: _TokenSpans, rule: str) -> pa.Rec
     )
 
 
+def _bounds(extents: list[pa.Array], section: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends, either as given or from the lengths of each text's sections, which `section` numbers."""
+    if len(extents) == 2:
+        return pc.coalesce(*extents, 0).to_numpy(), extents[1].fill_null(0).to_numpy()
+    edges = offsets_of(np.maximum(extents[0].fill_null(0).to_numpy(), 0))
+    origin = edges[np.arange(len(section)) - section]
+    return edges[:-1] - origin, edges[1:] - origin
+
+
 def _join_spans(
     token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -65,6 +65,13 @@ def test_unsound_sections_are_clipped_or_empty(spark, byte_vocabulary):
     assert in_order(counted, "doc_id", "name", "n_tokens") == [(1, "wide", 2), *empty, (2, None, 2), (3, None, 0)]
 
 
+def test_a_section_of_no_or_negative_length_is_empty_and_moves_no_other(spark, byte_vocabulary):
+    sections = [("a", 3), ("negative", -2), ("unknown", None), None, ("b", 4), ("long", 99)]
+    given = frame(spark, "doc_id long, text string, parts array<struct<n: string, l: int>>", [(1, "one two ten", sections)])
+    counted = attribute_tokens(given, F.col("parts"), byte_vocabulary).orderBy("section")
+    assert in_order(counted, "start", "end", "n_tokens") == [(0, 3, 1), *[(3, 3, 0)] * 3, (3, 7, 1), (7, 11, 1)]
+
+
 def test_fields_are_counted_within_their_joined_text(spark, byte_vocabulary):
     records = frame(spark, "doc_id long, title string, note string, body string", [(1, "the inter", None, "national")])
     counted = attribute_tokens(join_fields(records, ["title", "note", "body"], ""), F.col("sections"), byte_vocabulary)
