@@ -51,17 +51,14 @@ _START: tuple[_Guess, ...] = (((), b""),)
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """`doc_id` and the `ids` of each row. Every match of `SPLIT_PATTERN` is encoded on its own; no token is special.
 
-    An empty text has no ids. Null and repeated ids pass through. Nothing is shuffled.
+    A null or empty text has no ids, and a text of any length is encoded whole. Null and repeated ids pass through,
+    and other columns are ignored. Nothing is shuffled.
     """
     encoder = per_worker(docs.sparkSession, partial(_chunk_encoder, read_ranks(ranks_path)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            chunks, first_chunks = _chunks(batch["text"])
-            coded = chunks.dictionary_encode()
-            encoded = encoder()(coded.dictionary).take(coded.indices)
-            ids = id_lists(encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_chunks])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": _encode_texts(batch["text"], encoder())})
 
     return ids_and_texts(docs).mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -74,13 +71,28 @@ def decoded_text(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
     decoder = per_worker(spark, partial(StreamDecoder, read_ranks(ranks_path)))
 
     def decode(lists: pa.Array) -> pa.Array:
-        stream = decoder()
-        rows = (row.values.fill_null(-1).to_numpy().tolist() if row.is_valid else () for row in lists)
-        return pa.array([(stream.feed(row) + stream.finish()).encode() for row in rows], pa.string())
+        return _decode_lists(lists, decoder())
 
     return F.arrow_udf(decode, "string")(ids.cast("array<int>"))
 
 
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """The rows of `encode_documents`, with the text that their ids spell as `decoded`.
+
+    Both machines run in one Python worker. Applying `decoded_text` to freshly encoded rows would take two per task.
+    """
+    ranks = read_ranks(ranks_path)
+    machines = per_worker(docs.sparkSession, lambda: (_chunk_encoder(ranks), StreamDecoder(ranks)))
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            encoder, decoder = machines()
+            ids = _encode_texts(batch["text"], encoder)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "decoded": _decode_lists(ids, decoder)})
+
+    return ids_and_texts(docs).mapInArrow(there_and_back, "doc_id long, ids array<int>, decoded string")
+
+
 class MergeTransducer:
     """Encodes bytes in one pass from left to right.
 
@@ -176,6 +188,18 @@ class StreamDecoder:
         return _REPLACEMENT if unfinished else ""
 
 
+def _encode_texts(texts: pa.Array, encoder: WordMemo) -> pa.Array:
+    chunks, first_chunks = _chunks(texts)
+    coded = chunks.dictionary_encode()
+    encoded = encoder(coded.dictionary).take(coded.indices)
+    return id_lists(encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_chunks])
+
+
+def _decode_lists(lists: pa.Array, decoder: StreamDecoder) -> pa.Array:
+    rows = (row.values.fill_null(-1).to_numpy().tolist() if row.is_valid else () for row in lists)
+    return pa.array([(decoder.feed(row) + decoder.finish()).encode() for row in rows], pa.string())
+
+
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where a space or line break follows a visible character; gives each text's first chunk too.
 

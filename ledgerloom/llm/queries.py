@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.byte_pairs import decoded_text, encode_documents
+from ledgerloom.llm.byte_pairs import round_trip
 from ledgerloom.llm.grid_join import link_embeddings
 from ledgerloom.llm.main_text import main_text
 from ledgerloom.llm.packing import pack_documents
@@ -106,12 +106,11 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; the second digest equals that of the text if nothing was lost."""
-    ranks = vocabulary_file(BYTE_VOCABULARY)
-    return encode_documents(read_table(spark, data_dir, "documents"), ranks).select(
+    return round_trip(read_table(spark, data_dir, "documents"), vocabulary_file(BYTE_VOCABULARY)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded_text(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.byte_pairs import MergeTransducer, StreamDecoder, decoded_text, encode_documents
+from ledgerloom.llm.byte_pairs import MergeTransducer, StreamDecoder, decoded_text, encode_documents, round_trip
 from ledgerloom.llm.vocabulary import read_ranks
 from tests.llm.support import ODD_DOCS, byte_encoding, documents, prose
 from tests.support import evaluate, in_order
@@ -76,6 +76,7 @@ def test_documents_get_the_ids_of_tiktoken_and_decode_to_themselves(spark, byte_
     found = in_order(encoded.withColumn("text", decoded_text(spark, F.col("ids"), byte_vocabulary)))
     expected = [(doc_id, byte_encoding().encode_ordinary(text or ""), text or "") for doc_id, text in records]
     assert sorted(found, key=str) == sorted(expected, key=str)
+    assert sorted(in_order(round_trip(documents(spark, records), byte_vocabulary)), key=str) == sorted(found, key=str)
 
 
 def test_unknown_ids_and_unfinished_characters_become_replacement_marks(spark, ranks, byte_vocabulary):
