@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerloom.llm.batches import offsets_of, unfold
+from ledgerloom.llm.batches import cut_at, offsets_of, unfold
 
 # Longer words and sentences are cut into several, so that nothing drowns in a text without spaces or full stops.
 _LONGEST_WORD = 24
 _WORD_OVERLAP = 8
 _LONGEST_SENTENCE = 32
 _SPELLED_OUT = 3
+_STRETCHED = 3
+# Four or more characters with one and the same filler between each two.
+_STUFFED = "^.(?:" + "|".join(f"(?:{filler}.){{3,}}" for filler in ascii_lowercase + digits) + ")$"
 
 
 @dataclass(frozen=True)
@@ -30,19 +34,23 @@ class Sentences:
         """Each sentence's sum of a value per distinct word."""
         return np.bincount(self.sentence, word_values[self.word], len(self.text))
 
+    def greatest(self, word_values: np.ndarray) -> np.ndarray:
+        """Each sentence's maximum of a value per distinct word."""
+        return np.maximum.reduceat(word_values[self.word], np.flatnonzero(np.diff(self.sentence, prepend=-1)))
+
 
 def split_sentences(texts: pa.Array) -> Sentences:
     """Sentences end at line breaks and after `.`, `!` and `?`. Words are in lower case, with letters and digits only.
 
-    So "I.d.i.o.t" is one word, and so is a run of single letters, as in "i d i o t". A word counts once in its
-    sentence, however often it is repeated there.
+    "I.d.i.o.t", "i d i o t", "ixdxixoxt" and "idiooot" are all the same word; less regular disguises are left to
+    the kernel. A word counts once in its sentence, however often it is repeated there.
     """
     tokens = pc.utf8_split_whitespace(pc.replace_substring(texts, "\n", " . "))
     coded = tokens.values.dictionary_encode()
     token = coded.indices.to_numpy()
     text = np.repeat(np.arange(len(texts)), pc.list_value_length(tokens).to_numpy())
     closes = pc.match_substring_regex(coded.dictionary, r"[.!?]$").to_numpy(zero_copy_only=False)[token]
-    words, word = _join_single_letters(_bare(coded.dictionary), token, text)
+    words, word = _join_single_letters(_unstretched(_unstuffed(_bare(coded.dictionary))), token, text)
     stretch = np.cumsum(closes) - closes + text
 
     pieces = _cut_long_words(words)
@@ -64,6 +72,23 @@ def _bare(tokens: pa.Array) -> pa.Array:
     return pc.replace_with_mask(words, unusual, pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", ""))
 
 
+def _unstuffed(words: pa.Array) -> pa.Array:
+    stuffed = pc.match_substring_regex(words, _STUFFED)
+    plain = [word[::2] for word in words.filter(stuffed).to_pylist()]
+    return pc.replace_with_mask(words, stuffed, pa.array(plain, words.type))
+
+
+def _unstretched(words: pa.Array) -> pa.Array:
+    """Words with each run of three or more of one ASCII character cut to a single one."""
+    offsets = offsets_of(pc.binary_length(words).to_numpy())
+    codes = np.frombuffer(pa.concat_arrays([words]).buffers()[2], np.uint8, offsets[-1])
+    opens_run = np.append((codes != np.roll(codes, 1)) | (codes > 0x7F), True)
+    opens_run[offsets] = True
+    runs = np.diff(np.flatnonzero(opens_run))
+    kept = opens_run[:-1] | np.repeat(runs < _STRETCHED, runs)
+    return cut_at(pa.py_buffer(codes[kept]), offsets_of(kept)[offsets])
+
+
 def _join_single_letters(words: pa.Array, word: np.ndarray, text: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Put the word that a run of single letters spells in place of the run's first letter."""
     single = (pc.utf8_length(words).to_numpy() == 1)[word]

@@ -3,7 +3,7 @@
 The kernel between two sentences is the sum of the kernels between their words, so an insult is recognised
 with letters left out or put in. Nyström landmarks make it affordable: a sentence is described by its
 likeness to a few landmark words, and the machine is linear in that description. A text is as toxic as its
-worst sentences, however much harmless text surrounds them.
+worst sentences, less what the worst of so many clean sentences would reach by chance.
 
 The machine is trained on sentences. A label may also be on a longer text: then all sentences of a clean text
 are clean, and the toxic sentences of a toxic text are picked by the machine itself, in turns with retraining
@@ -30,12 +30,16 @@ from ledgerloom.storage.scratch import materialize
 
 _WORST_SENTENCES = 3
 _WITNESS_TURNS = 3
-# A toxic text's worst sentence is a witness to its label, and so is any other with a margin above this.
-_WITNESS_MARGIN = -0.3
+# A toxic text's worst sentence is a witness to its label, and so is any other with a margin above this. A lower bar
+# lets innocent sentences in, whose words then keep them in.
+_WITNESS_MARGIN = 0.5
 # Before there is a machine, a sentence's margin is by how much its most suspect word exceeds this.
 _SUSPECT = 3.5
-# One in so many witnesses is also shown misspelled.
-_MISSPELL_EVERY = 3
+_STEM_LENGTHS = range(4, 9)
+# The share of toxic texts that calibration expects to have all their insults misspelled.
+_DISGUISED_SHARE = 0.1
+# The margins of clean sentences above this quantile are taken to thin out exponentially.
+_CLEAN_TAIL = 0.99
 # The evidence of one sentence levels off here; one clear insult gives about 1.
 _MOST_EVIDENCE = 1.5
 _NEWTON_STEPS = 30
@@ -62,12 +66,14 @@ class Training:
 class ToxicityModel:
     """A sentence's margin is `bias` plus `weights` times its words' likeness to the `landmarks`.
 
-    `calibration` takes a constant and the margins of a text's worst sentences to its log odds.
+    The worst of n clean sentences lies about `drift` times log n above a single one. `calibration` takes a
+    constant and the margins of a text's worst sentences, less that much, to its log odds.
     """
 
     landmarks: Landmarks
     weights: np.ndarray
     bias: float
+    drift: float
     calibration: np.ndarray
 
     def word_values(self, words: pa.Array) -> pa.Array:
@@ -79,7 +85,8 @@ class ToxicityModel:
         """The probability that each text is toxic. A text without words scores like one of harmless words."""
         sentences = split_sentences(texts)
         margins = sentences.total((memo or self.word_values)(sentences.words).to_numpy()) + self.bias
-        return _logistic((_evidence(margins, sentences.text, len(texts)) * self.calibration).sum(axis=1))
+        evidence = _evidence(margins, sentences.text, len(texts), self.drift)
+        return _logistic((evidence * self.calibration).sum(axis=1))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -98,9 +105,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     order = [F.xxhash64("doc_id"), "doc_id"]
     clean, toxic = (marked.where(f"toxic = {label}").orderBy(*order).limit(training.rows_per_class) for label in (0, 1))
     # All that follows sees `rows_per_class` ids of each class at most.
-    chosen = texts.join(F.broadcast(clean.union(toxic)), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     sample = (
-        chosen.where(F.length("text") <= training.characters_per_class)
+        texts.join(F.broadcast(clean.union(toxic)), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
+        .where(F.length("text") <= training.characters_per_class)
         .withColumn("characters", F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(*order)))
         .where(F.col("characters") <= training.characters_per_class)
         .toArrow()
@@ -134,34 +143,40 @@ def fit_texts(
     in_toxic_text = toxic[sentences.text]
     if in_toxic_text.all() or not in_toxic_text.any():
         constant = np.append(4.0 if toxic.any() and toxic.all() else -4.0, np.zeros(_WORST_SENTENCES))
-        return ToxicityModel(Landmarks(training.kernel, []), np.empty(0), -1.0, constant)
+        return ToxicityModel(Landmarks(training.kernel, []), np.empty(0), -1.0, 0.0, constant)
 
-    suspicion = _suspicion(sentences, toxic)
-    landmarks = _choose_landmarks(sentences, suspicion, training)
+    own_suspicion, suspicion = _suspicion(sentences, toxic)
+    landmarks = _choose_landmarks(sentences, own_suspicion, suspicion, training)
     whitening = landmarks.whitening()
     features = _sentence_features(sentences, landmarks, whitening)
 
-    first_uses = np.flatnonzero(np.diff(sentences.sentence, prepend=-1))
-    margins = np.maximum.reduceat(suspicion[sentences.word], first_uses) - _SUSPECT
+    margins = sentences.greatest(suspicion) - _SUSPECT
     solution = np.zeros(features.shape[1])
     for _ in range(_WITNESS_TURNS):
         witnesses = in_toxic_text & ((margins > _WITNESS_MARGIN) | (_rank_in_text(margins, sentences.text) == 0))
-        misspelled = _sentence_features(_misspelled(sentences, witnesses), landmarks, whitening)
+        misspelled = _sentence_features(_misspelled(sentences, witnesses, suspicion), landmarks, whitening)
         lessons = [(features, witnesses - 1.0 * ~in_toxic_text), (misspelled, np.ones(len(misspelled)))]
         solution = _fit_svm(lessons, training.cost, solution)
         margins = features @ solution.astype(np.float32)
 
+    excess = margins[~in_toxic_text] - np.quantile(margins[~in_toxic_text], _CLEAN_TAIL)
+    drift = float(excess[excess >= 0].mean())
+    disguised = margins.copy()
+    disguised[witnesses] = misspelled @ solution
+    evidence = np.vstack([_evidence(each, sentences.text, len(texts), drift) for each in (margins, disguised)])
     sampled = np.bincount(toxic, minlength=2)
-    importance = np.ones(2) if population is None else population / population.sum() * len(toxic) / sampled
-    evidence = _evidence(margins, sentences.text, len(texts))
-    calibration = _fit_logistic(evidence, toxic, importance[toxic.astype(int)])
-    return ToxicityModel(landmarks, whitening @ solution[:-1], float(solution[-1]), calibration)
+    by_class = np.ones(2) if population is None else population / population.sum() * len(toxic) / sampled
+    importance = np.outer([1 - _DISGUISED_SHARE, _DISGUISED_SHARE], by_class[toxic.astype(int)]).ravel()
+    calibration = _fit_logistic(evidence, np.tile(toxic, 2), importance)
+    return ToxicityModel(landmarks, whitening @ solution[:-1], float(solution[-1]), drift, calibration)
 
 
-def _suspicion(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
+def _suspicion(sentences: Sentences, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """By how many standard deviations each word is in more toxic texts than chance would have it.
 
-    A sentence counts only where it first occurs, or every word of a much-copied toxic text would be suspect.
+    Gives that for the word alone, and at best together with the words that begin like it: each form of an inflected
+    insult may be too rare to stand out. A sentence counts only where it first occurs, or every word of a much-copied
+    toxic text would be suspect.
     """
     signatures = sentences.total(np.random.default_rng(0).random(len(sentences.words)))
     original = np.isin(sentences.sentence, np.unique(signatures, return_index=True)[1])
@@ -169,12 +184,24 @@ def _suspicion(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     word, text = np.divmod(np.unique(uses[original]), len(toxic))
     share = (toxic[text].sum() + 1) / (len(text) + 2)
     texts, toxic_texts = (np.bincount(word, weights, len(sentences.words)) for weights in (None, toxic[text]))
-    return (toxic_texts - share * texts) / np.sqrt((texts + 1) * share * (1 - share))
 
+    def deviations(in_toxic: np.ndarray, in_all: np.ndarray) -> np.ndarray:
+        return (in_toxic - share * in_all) / np.sqrt((in_all + 1) * share * (1 - share))
 
-def _choose_landmarks(sentences: Sentences, suspicion: np.ndarray, training: Training) -> Landmarks:
-    """The most suspect words, and the innocent words that would most often be mistaken for them."""
-    suspects = np.argsort(-suspicion, kind="stable")[: max(training.landmarks * 3 // 4, 1)]
+    own = best = deviations(toxic_texts, texts)
+    for length in _STEM_LENGTHS:
+        stem = pc.utf8_slice_codeunits(sentences.words, 0, length).dictionary_encode().indices.to_numpy()
+        in_toxic, in_all = (np.bincount(stem, counts)[stem] for counts in (toxic_texts, texts))
+        # Only a stem that is nearer to always toxic than to chance casts suspicion on its words.
+        is_telling = (in_toxic > in_all * (1 + share) / 2) & (own > 0)
+        best = np.where(is_telling, np.maximum(best, deviations(in_toxic, in_all)), best)
+    return own, best
+
+
+def _choose_landmarks(sentences: Sentences, own: np.ndarray, suspicion: np.ndarray, training: Training) -> Landmarks:
+    """The words most suspect on their own or by their stem, and the innocent ones most often mistaken for them."""
+    ranks = (np.argsort(np.argsort(-measure, kind="stable")) for measure in (own, own + suspicion))
+    suspects = np.argsort(np.minimum(*ranks), kind="stable")[: max(training.landmarks * 3 // 4, 1)]
     draft = Landmarks(training.kernel, sentences.words.take(suspects).to_pylist())
     likeness = draft.compare(sentences.words, lambda values: values.max(axis=1))
     confusion = likeness * np.sqrt(np.bincount(sentences.word, minlength=len(suspicion))) * (suspicion < 1)
@@ -183,16 +210,20 @@ def _choose_landmarks(sentences: Sentences, suspicion: np.ndarray, training: Tra
     return Landmarks(training.kernel, sentences.words.take(np.union1d(suspects, innocents)).to_pylist())
 
 
-def _misspelled(sentences: Sentences, witnesses: np.ndarray) -> Sentences:
-    """Some witnesses with a stray letter inside each word, which teaches the machine how much to tolerate."""
-    chosen = np.flatnonzero(witnesses)[::_MISSPELL_EVERY]
-    uses = np.isin(sentences.sentence, chosen)
-    random, words = np.random.default_rng(0), []
-    for word in sentences.words.take(sentences.word[uses]).to_pylist():
-        at = random.integers(1, max(len(word), 2))
-        words.append(word[:at] + chr(random.integers(ord("a"), ord("z") + 1)) + word[at:])
-    numbers = np.searchsorted(chosen, sentences.sentence[uses])
-    return Sentences(pa.array(words, pa.string()), np.arange(len(words)), numbers, sentences.text[chosen])
+def _misspelled(sentences: Sentences, witnesses: np.ndarray, suspicion: np.ndarray) -> Sentences:
+    """The witnesses with a stray letter in their most suspect words, which teaches the machine how much to tolerate.
+
+    The other words stay as they are, or the machine would learn that misspelling itself is toxic.
+    """
+    chosen = np.flatnonzero(witnesses)
+    uses = witnesses[sentences.sentence]
+    word, sentence = sentences.word[uses], sentences.sentence[uses]
+    random, words = np.random.default_rng(0), sentences.words.take(word).to_pylist()
+    for use in np.flatnonzero(suspicion[word] >= np.minimum(sentences.greatest(suspicion)[sentence], _SUSPECT)):
+        at = random.integers(1, max(len(words[use]), 2))
+        words[use] = words[use][:at] + chr(random.integers(ord("a"), ord("z") + 1)) + words[use][at:]
+    coded = pa.array(words, pa.string()).dictionary_encode()
+    return Sentences(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(chosen, sentence), sentences.text[chosen])
 
 
 def _sentence_features(sentences: Sentences, landmarks: Landmarks, whitening: np.ndarray) -> np.ndarray:
@@ -244,13 +275,14 @@ def _rank_in_text(margins: np.ndarray, text: np.ndarray) -> np.ndarray:
     return rank
 
 
-def _evidence(margins: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
+def _evidence(margins: np.ndarray, text: np.ndarray, texts: int, drift: float) -> np.ndarray:
     """Per text a constant 1, and how far each of its worst sentences lies from the clean side towards the toxic one."""
     evidence = np.zeros((texts, 1 + _WORST_SENTENCES))
     evidence[:, 0] = 1
     rank = _rank_in_text(margins, text)
     worst = rank < _WORST_SENTENCES
-    evidence[text[worst], 1 + rank[worst]] = _MOST_EVIDENCE * np.tanh(np.maximum(margins[worst] + 1, 0) / 2 / _MOST_EVIDENCE)
+    beyond_chance = np.maximum(margins[worst] + 1 - drift * np.log(np.bincount(text)[text[worst]]), 0)
+    evidence[text[worst], 1 + rank[worst]] = _MOST_EVIDENCE * np.tanh(beyond_chance / 2 / _MOST_EVIDENCE)
     return evidence
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm.queries import toxicity_scores
+from ledgerloom.llm.queries import toxicity_model, toxicity_scores
 from ledgerloom.llm.sentences import split_sentences
 from ledgerloom.llm.string_kernel import Landmarks, SubsequenceKernel
 from ledgerloom.llm.toxicity import Training, drop_toxic, fit_toxicity, toxicity_score
@@ -77,8 +77,13 @@ def test_sentences_are_bare_words_with_spelled_out_ones_joined():
     assert sentences.text.tolist() == [0, 0, 0, 2]
 
 
+def test_stretched_and_stuffed_words_are_plain_again():
+    words = split_sentences(pa.array(["sooooo good d ddd ixdxixoxt 𐐐𐐐𐐐 ßßß"])).words
+    assert words.to_pylist() == ["so", "good", "d", "idiot", "𐐸𐐸𐐸", "ßßß"]
+
+
 @pytest.mark.parametrize(
-    "insult", ["idiot", "MORON", "stuupid", "stupxid", "pathxetic", "worthles", "i-d-i-o-t", "m o r o n", "stu*pid"]
+    "insult", [*"idiot MORON stuupid stupxid pathxetic worthles i-d-i-o-t stu*pid moroooon m7o7r7o7n".split(), "m o r o n"]
 )
 def test_insults_are_found_with_letters_put_in_or_left_out(model, insult):
     assert model.score(pa.array([f"{prose(5, seed=9000)} {insult} {prose(3, seed=9001)}"]))[0] >= 0.5
@@ -117,6 +122,15 @@ def test_the_training_sample_keeps_to_its_bounds(spark, training):
     assert len(small.landmarks.words) == 6
 
 
+def test_length_alone_does_not_make_a_text_toxic(spark, samples):
+    labels = dict(sample_rows(samples / "sf0.01", "labels"))
+    unseen = [row for row in sample_rows(samples / "sf0.01", "documents") if zlib.crc32(str(row[0]).encode()) % 5 == 0]
+    long = " ".join(text for doc_id, text, *_ in unseen if labels.get(doc_id) == 0)
+    scores = toxicity_model(spark, str(samples / "sf0.01")).score(pa.array([long, f"{long} idiot"]))
+    assert len(long) > 100_000
+    assert (scores >= 0.5).tolist() == [False, True]
+
+
 def test_held_out_labels_are_predicted_and_never_learned_from(spark, samples, tmp_path):
     scores = toxicity_scores(spark, str(samples / "sf0.01")).toArrow()
     labels = dict(sample_rows(samples / "sf0.01", "labels"))
