@@ -1,8 +1,8 @@
 """Finds e-mail addresses, IP addresses, card numbers and phone numbers, also where they are disguised.
 
-Three transducers rewrite a text in turn: look-alike characters become ASCII, spelled digits become digits,
-and disguised "at" and "dot" become their signs. Each keeps a record of its edits. The patterns run over the
-source text and over the rewritten one, and spans found in the latter are mapped back through the records, so
+A chain of transducers rewrites a text: escapes and look-alike characters become ASCII, spelled digits become
+digits, and disguised "at" and "dot" become their signs. Each keeps a record of its edits. The patterns run over
+the source text and over the rewritten one, and spans found in the latter are mapped back through the records, so
 every span points at source characters. Each text is handled within its row, and nothing is shuffled.
 """
 
@@ -12,7 +12,9 @@ import re
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 import regex
@@ -47,18 +49,30 @@ _DIGIT_NAMES = (
     "null eins zwei drei vier fünf sechs sieben acht neun",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
-_DIGIT_OF = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGIT_OF = {"oh": "0"} | {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+# Everyday words, which name a digit only beside another.
+_ALSO_WORDS = ("un", "oh")
 _TIMES = {"double": 2, "triple": 3}
-_AT, _DOT = "at|arroba|arobase", "dot|punto|punkt|point"
+_LETTER_DIGITS = str.maketrans("OoIl", "0011")
+_AT, _DOT = "at sign|at|arroba|arobase", "dot|punto|punkt|point"
+# Common top-level domains that are no everyday words, and words that come before a noun but begin no domain.
+_TOP_LEVEL = frozenset("com org net edu gov mil int info biz io co eu uk de fr es nl ch ca au jp cn br ru".split())
+_DETERMINERS = frozenset("the a an this that each every one".split())
 
+_ESCAPE = re.compile(r"&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&commat;|&period;|%40|%2[eE]")
 # Accented Latin letters are ordinary text, and no disguise.
 _UNUSUAL = re.compile(r"[^\x00-\x7F\xC0-\xFF]")
+_DIGITS_AND_LETTERS = re.compile(r"\b(?=[OoIl]*+[0-9])[0-9]*+[OoIl][0-9OoIl]*+\b")
+_SPACED_OUT = re.compile(r"(?<!\S)\S(?: \S\b| [@.](?= )){5,}+")
 _NAME = "|".join(sorted(_DIGIT_OF, key=len, reverse=True))
 _SPELLED = re.compile(rf"(?<![^\W\d])(?:(?:(double|triple) )?({_NAME})|plus(?= ?[0-9]| (?:{_NAME})))(?![^\W\d])", re.I)
 _BRACKETED = re.compile(rf"[\[({{<] ?(?:({_AT}|@)|{_DOT}|\.) ?[\])}}>]|_(?:({_AT})|{_DOT})_", re.I)
-_SPACED = re.compile(rf" (?:{_DOT}|\.|(@)) (?=[A-Za-z0-9])", re.I)
-_SPACED_AT = re.compile(rf" (?:{_AT}) (?=(?:[A-Za-z0-9-]+(?:\.|( (?:{_DOT}|\.) )))+[A-Za-z]{{2}})", re.I)
-_MAILBOX = regex.compile(r"(?r)[A-Za-z][._+0-9][A-Za-z0-9._%+-]*(?<=[A-Za-z0-9])")
+_BARE_DOT = rf"[ -](?i:{_DOT})[ -]| \. (?![A-Z])"
+_SPACED = re.compile(rf"(?:{_BARE_DOT}| (@) )(?=[A-Za-z0-9])")
+_DOMAIN_DOT = re.compile(rf"{_BARE_DOT}|\.")
+_LABEL = rf"[A-Za-z0-9]++(?:(?!{_BARE_DOT}|-(?i:{_AT})-)-[A-Za-z0-9]++)*+"
+_BARE_AT = re.compile(rf"[ -]((?i:{_AT}))[ -](?=({_LABEL}(?:(?:{_BARE_DOT}|\.){_LABEL}){{1,8}}))")
+_MAILBOX = regex.compile(r"(?r)[A-Za-z][._+0-9][A-Za-z0-9._%+-]{0,62}(?<=[A-Za-z0-9])")
 
 
 class Span(NamedTuple):
@@ -109,7 +123,7 @@ def find_spans(text: str) -> list[Span]:
     """
     plain = list(_identifiers(text))
     rewritten, records = text, []
-    for transducer in (_look_alikes, _spelled_digits, _bracketed_signs, _spelled_at, _spaced_signs):
+    for transducer in _TRANSDUCERS:
         if edits := list(transducer(rewritten)):
             records.append(_Rewrite(rewritten, edits))
             rewritten = records[-1].text
@@ -154,12 +168,18 @@ class _Rewrite:
         return (start, end) if at < written else (end + at - written, end + at - written + 1)
 
 
+def _escapes(text: str) -> Iterator[_Edit]:
+    """Character references, as in "jo&#64;example.org", and percent-escaped signs are decoded."""
+    for match in _ESCAPE.finditer(text) if "&" in text or "%" in text else ():
+        yield *match.span(), unescape(unquote(match[0]))
+
+
 def _look_alikes(text: str) -> Iterator[_Edit]:
-    """Homoglyphs, full-width and styled forms and other scripts' digits become ASCII; invisible characters go."""
+    """Homoglyphs, styled forms and other scripts' digits become ASCII; invisible characters and loose accents go."""
     for match in _UNUSUAL.finditer(text):
         character = match[0]
         category = unicodedata.category(character)
-        if category == "Cf":
+        if category in ("Cf", "Mn"):
             plain = ""
         elif category == "Nd":
             plain = str(unicodedata.digit(character))
@@ -169,6 +189,19 @@ def _look_alikes(text: str) -> Iterator[_Edit]:
             yield *match.span(), plain
 
 
+def _letters_as_digits(text: str) -> Iterator[_Edit]:
+    """Within a number, the letters O, I and l become the digits that they pass for."""
+    for match in _DIGITS_AND_LETTERS.finditer(text) if _has_digits(text) else ():
+        yield *match.span(), match[0].translate(_LETTER_DIGITS)
+
+
+def _spaced_out(text: str) -> Iterator[_Edit]:
+    """An address written one character at a time, as in "j o @ e x a m p l e . o r g", loses its spaces."""
+    for match in _SPACED_OUT.finditer(text) if " @ " in text else ():
+        if "@" in match[0]:
+            yield from ((at, at + 1, "") for at in range(match.start() + 1, match.end(), 2))
+
+
 def _spelled_digits(text: str) -> Iterator[_Edit]:
     """Names of digits become digits: "plus four double four" gives "+444"."""
     words = list(_SPELLED.finditer(text))
@@ -176,12 +209,11 @@ def _spelled_digits(text: str) -> Iterator[_Edit]:
     done = -1
     for word in words:
         start, end = word.span()
-        continued = end + 1 in starts and text[end] in " -"
-        # On its own, "un" is an article.
-        if word[0].lower() == "un" and not continued and done != start:
+        gap = next((len(mark) for mark in (" ", "-", ", ") if text.startswith(mark, end) and end + len(mark) in starts), 0)
+        if word[0].lower() in _ALSO_WORDS and not gap and done != start:
             continue
         if word[2]:
-            done = end + continued
+            done = end + gap
             yield start, done, _DIGIT_OF.get(word[2].lower(), word[2]) * _TIMES.get((word[1] or "").lower(), 1)
         else:
             done = end + text.startswith(" ", end)
@@ -198,28 +230,57 @@ def _bracketed_signs(text: str) -> Iterator[_Edit]:
 
 
 def _spelled_at(text: str) -> Iterator[_Edit]:
-    """A bare "at" is everyday English, as in "look at example.com".
+    """A bare "at" is everyday English, as in "look at example.com" and "look at this point in time".
 
-    It stands for the sign only before a domain that is disguised too, or after a mailbox such as "j.doe" or "jo7".
+    It stands for the sign only before a likely domain, and only if that is disguised too, or the "at" is stressed,
+    or it follows a mailbox such as "j.doe" or "jo7".
     """
-    for match in _SPACED_AT.finditer(text):
-        if match[1] or _MAILBOX.match(text, 0, match.start()):
+    for match in _BARE_AT.finditer(text):
+        word, domain, start = match[1], match[2].lower(), match.start()
+        is_stressed = word.lower() != "at" or word == "AT" and not text[start - 1 : start].isupper()
+        if _is_likely_domain(domain) and (re.search(_BARE_DOT, domain) or is_stressed or _MAILBOX.match(text, 0, start)):
             yield *match.span(), "@"
 
 
+def _is_likely_domain(domain: str) -> bool:
+    """Unlike "dot", a spaced full stop and "point" are common in prose, so they need a well-known ending as well."""
+    first, *later = _DOMAIN_DOT.split(domain)
+    if first in _DETERMINERS:
+        return False
+    if re.search(_BARE_DOT, domain) and " dot " not in domain:
+        return not _TOP_LEVEL.isdisjoint(later)
+    return any(len(label) > 1 and label.isalpha() for label in later)
+
+
 def _spaced_signs(text: str) -> Iterator[_Edit]:
-    """Between two words, " dot ", " . " and " @ " become the bare sign."""
-    for match in _SPACED.finditer(text):
+    """Between two words, " dot ", "-dot-" and " @ " become the bare sign, and so does " . " unless a sentence follows."""
+    for match in _SPACED.finditer(text) if "@" in text or _has_digits(text) else ():
         yield *match.span(), match[1] or "."
 
 
+_TRANSDUCERS = (
+    _escapes,
+    _look_alikes,
+    _letters_as_digits,
+    _spaced_out,
+    _spelled_digits,
+    _bracketed_signs,
+    _spelled_at,
+    _spaced_signs,
+)
+
+
 def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
-    has_digits = any(digit in text for digit in "0123456789")
+    has_digits = _has_digits(text)
     for kind, pattern in _PATTERNS.items():
         if "@" in text if kind == "email" else has_digits:
             yield from ((kind, *match.span()) for match in pattern.finditer(text) if _CHECKS[kind](match[0]))
 
 
+def _has_digits(text: str) -> bool:
+    return any(digit in text for digit in "0123456789")
+
+
 def _is_ip(text: str) -> bool:
     parts = (part.lstrip("0") for part in text.split("."))
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)

@@ -56,6 +56,14 @@ def test_plain_spans_are_the_sound_leftmost_matches_whatever_else_is_found(text)
         ("email", "jо@еxample.оrg"),
         ("email", "jo​@​example.org"),
         ("email", "ﬁ@example.ﬁ"),
+        ("email", "jo AT example.org"),
+        ("email", "jo-at-my-example-dot-org"),
+        ("email", "jo arobase example point fr"),
+        ("email", "j o @ e x a m p l e . o r g"),
+        ("email", "jo&#64;example%2Eorg"),
+        ("email", "j\N{COMBINING ACUTE ACCENT}@example.org"),
+        ("card", "4l11 1111 1I11 1111"),
+        ("phone", "plus one, five, five, five, oh, one, double oh, one, nine, nine"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("ip", "١٩٢.٠.٢.١"),
@@ -75,13 +83,20 @@ def test_a_plain_span_stays_beside_the_longer_disguised_one():
 
 
 @pytest.mark.parametrize(
-    "text", ["Look at example.org at five.", "One or two of nine. At that point we left.", "v1.2.3, 256.1.1.1, +12 34"]
+    "text",
+    [
+        "Look at example.org at five. LOOK AT EXAMPLE.ORG, or at stay-at-home.org.",
+        "One or two of nine. At that point we left.",
+        "Look at this point in time, stop at some point in time, and aim at the dot of it.",
+        "We met at noon . Then we left .",
+        "v1.2.3, 256.1.1.1, +12 34",
+    ],
 )
 def test_everyday_text_has_no_spans(text):
     assert find_spans(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "1 ", "a.", "+1 ", "one ", " at "])
+@pytest.mark.parametrize("unit", ["a", "7", "1 ", "a.", "+1 ", "one ", " at ", "a-at-", "l", "1l", "&#"])
 def test_data_is_found_after_a_very_long_run(unit):
     run = unit * 100_000
     assert find_spans(f"{run}\njo@example.org") == [("email", len(run) + 1, len(run) + 15, False)]
