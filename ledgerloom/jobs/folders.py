@@ -16,7 +16,9 @@ NEXT_SETTINGS = "settings.json"
 _REMEMBERED = ("cutoff", "fiscal_years", "history_path")
 
 
-def open_folders(spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings) -> tuple[Books, Warehouse]:
+def open_folders(
+    spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings
+) -> tuple[Books, Warehouse]:
     """The books and the warehouse of a job.
 
     Where a fiscal year was closed in the output folder, its cutoff, fiscal years and history take the place of

@@ -46,7 +46,7 @@ def consolidate_history(
     }
     repaired = materialize(winners.withColumns(calendar))
     # The new line numbers keep the precedence, which a shorter ledger key may still need.
-    numbered = repaired.orderBy(*_PRECEDENCE).select(F.monotonically_increasing_id().alias("row_ord"), *SPEND_LINE.names)
+    numbered = repaired.orderBy(*_PRECEDENCE).selectExpr("monotonically_increasing_id() AS row_ord", *SPEND_LINE.names)
     run_together(
         spark,
         lambda: warehouse.quarantine("archived_history", rejected_records(archive)),

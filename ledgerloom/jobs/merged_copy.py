@@ -36,7 +36,8 @@ class MergedCopy:
         if version >= 0:
             fed = materialize(self.table.read().where("origin <> 'kept'").drop("origin"))
             known = with_keys(copy.select(*on), fed, on).withColumn("origin", F.lit("updated"))
-            copy = without_keys(copy, fed, on).unionByName(lookup(fed, known, on, "left").fillna({"origin": "inserted"}))
+            relabelled = lookup(fed, known, on, "left").fillna({"origin": "inserted"})
+            copy = without_keys(copy, fed, on).unionByName(relabelled)
         self.table.replace(copy, version + 1)
         self._warehouse.save_record(self._record, {"fingerprint": fingerprint})
 

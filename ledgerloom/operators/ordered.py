@@ -45,7 +45,8 @@ def running_sums(
 
     so_far, zero = within.rowsBetween(Window.unboundedPreceding, Window.currentRow), F.lit(0)
     added = {name: F.coalesce(name, zero) + F.coalesce(F.sum(value).over(so_far), zero) for name, value in sums.items()}
-    added |= {name: F.coalesce(name, F.sum(value).over(within.rowsBetween(*everything))) for name, value in totals.items()}
+    in_slice = within.rowsBetween(*everything)
+    added |= {name: F.coalesce(name, F.sum(value).over(in_slice)) for name, value in totals.items()}
     return lookup(sliced, carried, [*group, _SLICE], "left", match_nulls=True).withColumns(added).drop(_SLICE)
 
 

@@ -78,8 +78,8 @@ class Inputs:
 
     def is_supplied(self, report: str) -> bool:
         """Whether one kind of CSV file was supplied. A `csv_records` table supplies all kinds, be it without rows."""
-        folder = self._supplier
-        return any(folder.files.exists(f"{folder.data_dir}/{name}") for name in (f"{report}.csv", "csv_records.parquet"))
+        folder, names = self._supplier, (f"{report}.csv", "csv_records.parquet")
+        return any(folder.files.exists(f"{folder.data_dir}/{name}") for name in names)
 
     def supplied_report(self, report: str) -> DataFrame:
         """The parsed records of one kind of supplied CSV file, accepted or not."""

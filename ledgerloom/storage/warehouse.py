@@ -102,7 +102,8 @@ class Warehouse:
     def expired(self, keep_days: int) -> list[str]:
         """The folders of outputs that were replaced more than `keep_days` ago, which nothing reads any more."""
         oldest = _moment(datetime.now(timezone.utc) - timedelta(days=keep_days))
-        return [self.path(f"_superseded/{name}") for name in self.files.names(self.path("_superseded")) if name < oldest]
+        folder = self.path("_superseded")
+        return [f"{folder}/{moment}" for moment in self.files.names(folder) if moment < oldest]
 
     def _ready(self, name: str) -> str:
         return self.path(f"_ready/{quote(name, safe='')}")

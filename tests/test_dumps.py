@@ -77,7 +77,8 @@ def test_a_folder_without_dumps_is_refused(spark, tmp_path):
 
 
 def test_control_totals_reach_into_lists_and_maps(spark):
-    records = [([{"on": True}, None, {"on": False}], [("k", "ab"), ("l", None)], at("1970-01-01T00:00:02")), (None,) * 3]
+    flags, codes = [{"on": True}, None, {"on": False}], [("k", "ab"), ("l", None)]
+    records = [(flags, codes, at("1970-01-01T00:00:02")), (None,) * 3]
     table = frame(spark, "flags array<struct<on: boolean>>, codes map<string, string>, seen timestamp", records)
     assert rows(control_totals(table)) == bag(("flags.on", 2, 2, 1), ("codes", 2, 1, 2), ("seen", 2, 1, 2000))
     assert rows(control_totals(table.limit(0)), "row_count", "value_count", "total") == bag(*[(0, 0, 0)] * 3)

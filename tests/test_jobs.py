@@ -142,7 +142,8 @@ def test_a_closed_year_is_frozen_and_later_runs_report_the_new_one(spark, inputs
 
 def test_a_consolidated_history_serves_the_ledger_and_folds_again_unchanged(spark, inputs, out):
     # The last record is damaged on purpose.
-    archive = csv_records("history", "raison;year;month;totalAmount", "Old;2021;3;1", "Old;2021;3;2", "Old;21;3;4", 'a"')
+    records = ["Old;2021;3;1", "Old;2021;3;2", "Old;21;3;4", 'a"']
+    archive = csv_records("history", "raison;year;month;totalAmount", *records)
     history = [history_line(1, "2022-01-15", 8, range="wrong")]
     data = inputs(csv_records=archive, consumption_history=history)
     first = consolidate_history(spark, data, str(out))

@@ -8,7 +8,7 @@ The made-up books have this ledger, of 64.00 in all:
     Acme     Acme      B1      2024-12         15      2    recomputed
     Acme     Acme Ltd  B1      2024-12         11      1    history line 4, under a former name
     Bolt     Bolt      B2      2024-11          8      2    one bill of 4, whose entity is listed twice
-    Core     Core      B3      2023-12         12      1    history line 5
+    Core     Acme      B3      2023-12         12      1    history line 5
     none     Acme      B9      2022-01-15    null      1    history line 6
 """
 
@@ -44,7 +44,8 @@ LAST_YEAR, THIS_YEAR = "2023-2024", "2024-2025"
 
 def company_settings(pack_price, airline_codes, **more):
     codes = [dict(zip(("vendor", "type", "value"), code, strict=True)) for code in airline_codes]
-    return {"subscriptions": [{"name": "Pro", "price": {"amount": money(pack_price)}}], "flight": {"sabre": codes}, **more}
+    pack = {"name": "Pro", "price": {"amount": money(pack_price)}}
+    return {"subscriptions": [pack], "flight": {"sabre": codes}, **more}
 
 
 def contract(signed, live):
@@ -100,7 +101,7 @@ TABLES = {
         history_line(2, "2023-11-01", 8),
         history_line(3, "2024-11-01", 9),
         history_line(4, "2024-12-01", 11, societyName="Acme Ltd"),
-        history_line(5, "2023-12-01", 12, billingId="B3", companyId=CORE, societyName="Core", year=1, month_labels=None),
+        history_line(5, "2023-12-01", 12, billingId="B3", companyId=CORE, year=1, month_labels=None),
         history_line(6, "2022-01-15", None, billingId="B9", companyId=None, range="odd"),
     ],
     "crm_pages": [
@@ -273,10 +274,16 @@ EXPECTED = {
 IDENTITIES = [
     {"spend_reconciliation": "reported_amount", "conformed_consumption": "-totalAmount"},
     {"spend_reconciliation": "if(outcome = 'reported', total_amount, 0)", "entity_statements": "-amount"},
-    {"spend_reconciliation": "if(outcome RLIKE 'entity|company|name', bill_count, 0)", "unattributed_spend": "-bill_count"},
+    {
+        "spend_reconciliation": "if(outcome IN ('no_entity', 'no_company', 'no_name'), bill_count, 0)",
+        "unattributed_spend": "-bill_count",
+    },
     {"ledger_restatements": "1", "consumption_ledger": "1", "history_and_current_lines": "-1"},
-    {"overview_fanout_audit": "nvl2(societyId, excess_amount, 0)", "consumption_ledger": "totalAmount"}
-    | {"account_overview": "-totalAmount"},
+    {
+        "overview_fanout_audit": "nvl2(societyId, excess_amount, 0)",
+        "consumption_ledger": "totalAmount",
+        "account_overview": "-totalAmount",
+    },
     {"spend_subtotals": "total_amount", "consumption_ledger": "-4 * totalAmount"},
     {"spend_by_payment_method": "total_amount", "consumption_ledger": "-totalAmount"},
     {"subscription_summary": "company_count", "company_base": "-1"},
