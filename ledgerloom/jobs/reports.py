@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.amounts import total
 from ledgerloom.jobs.folders import open_folders
 from ledgerloom.jobs.id_checks import stop_on_any
 from ledgerloom.operators.joins import lookup
@@ -30,9 +32,15 @@ def table_name(report: str) -> str:
     return f"tables/{report}"
 
 
-def store_report(report: str, books: Books, warehouse: Warehouse) -> DataFrame:
-    """Compute a report once, store it, and let the reports after it build on the stored table."""
+def store_report(report: str, books: Books, warehouse: Warehouse, figures: Observation | None = None) -> DataFrame:
+    """Compute a report once, store it, and let the reports after it build on the stored table.
+
+    `figures` takes the `row_count` and, of a report with spend, the `total_amount` as text while the rows are written.
+    """
     rows = books.recomputed_ledger if report == "consumption_ledger" else getattr(books, report)
+    if figures:
+        amount = [total("totalAmount").cast("string").alias("total_amount")] if "totalAmount" in rows.columns else []
+        rows = rows.observe(figures, F.count("*").alias("row_count"), *amount)
     stored = warehouse.save(table_name(report), rows)
     books.use_stored(report, stored)
     if report in _CSV_SEPARATORS:
@@ -41,13 +49,13 @@ def store_report(report: str, books: Books, warehouse: Warehouse) -> DataFrame:
     return stored
 
 
-def store_monthly_consumption(books: Books, warehouse: Warehouse) -> DataFrame:
+def store_monthly_consumption(books: Books, warehouse: Warehouse, figures: Observation | None = None) -> DataFrame:
     """Store monthly spend. A strict run stops if an entity with current bills has a malformed company id."""
     malformed = entities.with_malformed_company_id(books.billings)
     if books.settings.strict_ids:
         billed = consumption.current_bills(books.bills, books.settings).selectExpr("billingId AS id").distinct()
         stop_on_any(lookup(malformed, billed, ["id"]))
-    return _store_with_quarantine("monthly_consumption", malformed, books, warehouse)
+    return _store_with_quarantine("monthly_consumption", malformed, books, warehouse, figures)
 
 
 def store_inactive_entities(books: Books, warehouse: Warehouse) -> DataFrame:
@@ -58,9 +66,13 @@ def store_inactive_entities(books: Books, warehouse: Warehouse) -> DataFrame:
     return _store_with_quarantine("inactive_entities", malformed, books, warehouse)
 
 
-def _store_with_quarantine(report: str, malformed: DataFrame, books: Books, warehouse: Warehouse) -> DataFrame:
+def _store_with_quarantine(
+    report: str, malformed: DataFrame, books: Books, warehouse: Warehouse, figures: Observation | None = None
+) -> DataFrame:
     stored, _ = run_together(
-        books.spark, lambda: store_report(report, books, warehouse), lambda: warehouse.quarantine(report, malformed)
+        books.spark,
+        lambda: store_report(report, books, warehouse, figures),
+        lambda: warehouse.quarantine(report, malformed),
     )
     return stored
 

@@ -60,6 +60,12 @@ def test_a_plain_run_keeps_a_closed_year_and_publishes_without_outside_files(spa
     assert {folder.name for folder in reports.iterdir()} == {"conso_updated", "tarif_nego", "entities", "manifest"}
 
 
+def test_a_run_without_any_input_still_reports_its_failure(spark, tmp_path, out):
+    notices = []
+    full_run(spark, str(tmp_path / "nothing"), str(out), notify=notices.append)
+    assert [notice["status"] for notice in notices] == ["failure"]
+
+
 def test_an_unfinished_run_is_resumed_only_on_unchanged_inputs(spark, inputs, tmp_path, out, monkeypatch):
     save = Warehouse.save
 
