@@ -50,7 +50,7 @@ def link_embeddings(vectors: DataFrame, min_cosine: float = 0.98, axes: int = 12
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be between -1 and 1")
     epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding", _content_key().alias("node"))
+    rows = vectors.select(F.expr("bigint(vec_id) AS vec_id"), "label", "embedding", _content_key().alias("node"))
     distinct = materialize(
         rows.dropna(subset=["node"])
         .groupBy("node", "label", "embedding")
@@ -159,8 +159,9 @@ def _close_block_pairs(blocks: DataFrame, epsilon: float) -> DataFrame:
             F.min("block"), F.array(*corners[0]), F.array(*corners[1])
         )
         for side in "ab":
-            children = pairs.withColumn(side, F.expr(f"explode(sequence({side} * {_FAN_OUT}, ({side} + 1) * {_FAN_OUT} - 1))"))
-            pairs = lookup(children, boxes.toDF(*_GROUP, side, f"block_{side}", f"low_{side}", f"high_{side}"), [*_GROUP, side])
+            children = F.expr(f"explode(sequence({side} * {_FAN_OUT}, ({side} + 1) * {_FAN_OUT} - 1))")
+            named = boxes.toDF(*_GROUP, side, f"block_{side}", f"low_{side}", f"high_{side}")
+            pairs = lookup(pairs.withColumn(side, children), named, [*_GROUP, side])
         pairs = pairs.where("a <= b").where(close)
         pairs = materialize(pairs.selectExpr(*_GROUP, "a", "b", "block_a AS ours", "block_b AS theirs"))
     return pairs.selectExpr("ours", "theirs", "explode(array_distinct(array(ours, theirs))) AS block")
@@ -169,7 +170,7 @@ def _close_block_pairs(blocks: DataFrame, epsilon: float) -> DataFrame:
 def _join_blocks(tile: pa.Table, min_cosine: float, epsilon: float) -> pa.Table:
     """Join one block with itself, or two with each other; gives each linked vector's links and its tree's leader."""
     members = tile["members"].combine_chunks()
-    nodes, copies, points, embeddings = (members.flatten().field(name) for name in ("node", "copies", "point", "embedding"))
+    nodes, copies, points, embeddings = map(members.flatten().field, ("node", "copies", "point", "embedding"))
     count, copies = len(nodes), copies.to_numpy()
     points = points.flatten().to_numpy().reshape(count, -1)
     vectors = _tamed(embeddings.flatten().to_numpy().astype(float).reshape(count, -1))

@@ -319,7 +319,7 @@ def _with_siblings(best: _Element) -> Iterator[_Element]:
     An element that declares itself the article is complete, so only siblings that do so too can join it.
     """
     for sibling in best.parent.children if best.parent else [best]:
-        is_prose = sibling.tag in _WITHIN_PROSE and sibling.tag not in ("td", "th", "tr") and sibling.link_density < 0.25
+        is_prose = sibling.tag in _WITHIN_PROSE - {"td", "th", "tr"} and sibling.link_density < 0.25
         is_aside = sibling.tag == "p" and sibling.characters < _LONG_PARAGRAPH and not sibling.in_article
         belongs = sibling.score >= _SIBLING_SHARE * best.score or is_prose and not is_aside
         if sibling is best or belongs and sibling.in_article >= best.in_article and not sibling.is_link_list:

@@ -209,7 +209,8 @@ def _spelled_digits(text: str) -> Iterator[_Edit]:
     done = -1
     for word in words:
         start, end = word.span()
-        gap = next((len(mark) for mark in (" ", "-", ", ") if text.startswith(mark, end) and end + len(mark) in starts), 0)
+        widths = (len(mark) for mark in (" ", "-", ", ") if text.startswith(mark, end))
+        gap = next((width for width in widths if end + width in starts), 0)
         if word[0].lower() in _ALSO_WORDS and not gap and done != start:
             continue
         if word[2]:
@@ -238,7 +239,8 @@ def _spelled_at(text: str) -> Iterator[_Edit]:
     for match in _BARE_AT.finditer(text):
         word, domain, start = match[1], match[2].lower(), match.start()
         is_stressed = word.lower() != "at" or word == "AT" and not text[start - 1 : start].isupper()
-        if _is_likely_domain(domain) and (re.search(_BARE_DOT, domain) or is_stressed or _MAILBOX.match(text, 0, start)):
+        is_disguised = re.search(_BARE_DOT, domain)
+        if _is_likely_domain(domain) and (is_disguised or is_stressed or _MAILBOX.match(text, 0, start)):
             yield *match.span(), "@"
 
 
@@ -253,7 +255,7 @@ def _is_likely_domain(domain: str) -> bool:
 
 
 def _spaced_signs(text: str) -> Iterator[_Edit]:
-    """Between two words, " dot ", "-dot-" and " @ " become the bare sign, and so does " . " unless a sentence follows."""
+    """Between two words, " dot ", "-dot-" and " @ " become the bare sign; " . " too, unless a sentence follows."""
     for match in _SPACED.finditer(text) if "@" in text or _has_digits(text) else ():
         yield *match.span(), match[1] or "."
 

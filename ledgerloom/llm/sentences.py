@@ -104,7 +104,7 @@ def _join_single_letters(words: pa.Array, word: np.ndarray, text: np.ndarray) ->
 
 
 def _cut_long_words(words: pa.Array) -> pa.ListArray:
-    """For each word the list that stands for it: nothing if it is empty, overlapping pieces if it is long, or itself."""
+    """What stands for each word: nothing if it is empty, overlapping pieces if it is long, or itself."""
     lengths = pc.utf8_length(words).to_numpy()
     step = _LONGEST_WORD - _WORD_OVERLAP
     counts = np.where(lengths > _LONGEST_WORD, -((_WORD_OVERLAP - lengths) // step), lengths > 0)

@@ -142,7 +142,10 @@ def _in_tiles(entries: DataFrame, block_size: int) -> DataFrame:
         .fillna(1, ["blocks"])
         .selectExpr("*", "pmod(xxhash64(node), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
         .selectExpr(
-            *shard, "least(own, other) * blocks + greatest(own, other) AS tile", "int(sign(own - other)) AS side", "node"
+            *shard,
+            "least(own, other) * blocks + greatest(own, other) AS tile",
+            "int(sign(own - other)) AS side",
+            "node",
         )
         .repartition(*shard, "tile")
         .sortWithinPartitions(*shard, "tile")

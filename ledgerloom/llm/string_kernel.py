@@ -33,7 +33,7 @@ class SubsequenceKernel:
     degree: int = 3
 
     def occurrences(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For some words of equal length at a time: their places, a row of subsequences each, and the columns' weights."""
+        """Per batch of equally long words: their places, a row of subsequences each, and the columns' weights."""
         lengths = pc.utf8_length(words).to_numpy()
         for length in np.unique(lengths).tolist():
             triples = np.array(

@@ -75,7 +75,7 @@ def line_sections(text_column: str = "text") -> Column:
 
 
 def join_fields(records: DataFrame, fields: Sequence[str], separator: str = "\n") -> DataFrame:
-    """Lay `fields` out as one `text`, with one of its `sections` each. A separator goes with its field; null is empty."""
+    """Lay `fields` out as the `sections` of one `text`. A separator goes with its field, and a null field is empty."""
     parts = [F.concat(whole_text(name), F.lit(separator)) for name in fields[:-1]] + [whole_text(fields[-1])]
     sections = (_section(F.lit(name), F.length(part)) for name, part in zip(fields, parts, strict=True))
     return records.select("doc_id", F.concat(*parts).alias("text"), F.array(*sections).alias("sections"))

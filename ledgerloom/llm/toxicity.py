@@ -222,8 +222,8 @@ def _misspelled(sentences: Sentences, witnesses: np.ndarray, suspicion: np.ndarr
     for use in np.flatnonzero(suspicion[word] >= np.minimum(sentences.greatest(suspicion)[sentence], _SUSPECT)):
         at = random.integers(1, max(len(words[use]), 2))
         words[use] = words[use][:at] + chr(random.integers(ord("a"), ord("z") + 1)) + words[use][at:]
-    coded = pa.array(words, pa.string()).dictionary_encode()
-    return Sentences(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(chosen, sentence), sentences.text[chosen])
+    coded, numbers = pa.array(words, pa.string()).dictionary_encode(), np.searchsorted(chosen, sentence)
+    return Sentences(coded.dictionary, coded.indices.to_numpy(), numbers, sentences.text[chosen])
 
 
 def _sentence_features(sentences: Sentences, landmarks: Landmarks, whitening: np.ndarray) -> np.ndarray:
@@ -287,7 +287,7 @@ def _evidence(margins: np.ndarray, text: np.ndarray, texts: int, drift: float) -
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method. No coefficient of evidence is left negative, so more never scores less."""
+    """Logistic regression by Newton's method. No slope is left negative, so more evidence never scores less."""
     ridge = np.diag([1e-3, *[_CALIBRATION_RIDGE] * _WORST_SENTENCES])
     solution = np.zeros(len(ridge))
     for _ in range(_NEWTON_STEPS):

@@ -41,7 +41,7 @@ def test_forgetting_the_states_built_changes_no_id(ranks):
     assert MergeTransducer(ranks, max_moves=7).encode(piece.encode()) == merged(ranks)(piece)
 
 
-@pytest.mark.parametrize("piece", [prose(3000).replace(" ", ""), "a" * 10_000, " " * 10_000], ids=["prose", "a", "space"])
+@pytest.mark.parametrize("piece", [prose(3000).replace(" ", ""), "a" * 10_000, " " * 10_000], ids=["text", "a", "gap"])
 def test_tokens_are_emitted_after_a_short_lookahead(ranks, piece):
     widths, source, emitted = {rank: len(token) for token, rank in ranks.items()}, iter(piece.encode()), 0
     lookahead = 3 * max(widths.values())

@@ -45,7 +45,8 @@ def test_odd_rows_are_laid_end_to_end_however_they_are_partitioned(odd_docs, wor
 def test_neighbours_on_the_curve_share_their_topic(spark, word_vocabulary):
     topics = ["cat dog pet fur", "tax law fee sum", "sea ship sail port"]
     docs = documents(spark, [(number, prose(300, number, topics[number % 3])) for number in range(150)])
-    order = [piece["doc_id"] for piece in along_the_curve(pack_documents(docs, word_vocabulary, 1)) if not piece["start"]]
+    pieces = along_the_curve(pack_documents(docs, word_vocabulary, 1))
+    order = [piece["doc_id"] for piece in pieces if not piece["start"]]
     assert np.mean([ours % 3 == theirs % 3 for ours, theirs in pairwise(order)]) > 0.85
 
 

@@ -38,7 +38,8 @@ def test_each_rule_allots_the_tokens_that_cross_a_boundary(spark, byte_vocabular
     for text in [text for _, text in ODD_DOCS if text and len(text) < 500] * 4:
         cuts = sorted(pick.choices(range(len(text) + 1), k=8))
         cases += [(text, list(pairwise([0, *cuts, len(text)]))), (text, list(zip(cuts[:4], cuts[4:], strict=True)))]
-    given = frame(spark, WITH_SECTIONS, [(n, text, [("s", *s) for s in parts]) for n, (text, parts) in enumerate(cases)])
+    named = [(number, text, [("part", *bounds) for bounds in parts]) for number, (text, parts) in enumerate(cases)]
+    given = frame(spark, WITH_SECTIONS, named)
     counted = attribute_tokens(given, F.col("parts"), byte_vocabulary, rule).toArrow().sort_by("section").to_pylist()
     for number, (text, sections) in enumerate(cases):
         counts = [row["n_tokens"] for row in counted if row["doc_id"] == number]
@@ -67,7 +68,8 @@ def test_unsound_sections_are_clipped_or_empty(spark, byte_vocabulary):
 
 def test_a_section_of_no_or_negative_length_is_empty_and_moves_no_other(spark, byte_vocabulary):
     sections = [("a", 3), ("negative", -2), ("unknown", None), None, ("b", 4), ("long", 99)]
-    given = frame(spark, "doc_id long, text string, parts array<struct<n: string, l: int>>", [(1, "one two ten", sections)])
+    columns = "doc_id long, text string, parts array<struct<name: string, length: int>>"
+    given = frame(spark, columns, [(1, "one two ten", sections)])
     counted = attribute_tokens(given, F.col("parts"), byte_vocabulary).orderBy("section")
     assert in_order(counted, "start", "end", "n_tokens") == [(0, 3, 1), *[(3, 3, 0)] * 3, (3, 7, 1), (7, 11, 1)]
 

@@ -1,4 +1,4 @@
-"""The string kernel against its definition, and the classifier on unseen texts. The insults are made up for the tests."""
+"""The kernel against its definition, and the classifier on unseen texts. The insults are made up for the tests."""
 
 import math
 import random
@@ -83,7 +83,8 @@ def test_stretched_and_stuffed_words_are_plain_again():
 
 
 @pytest.mark.parametrize(
-    "insult", [*"idiot MORON stuupid stupxid pathxetic worthles i-d-i-o-t stu*pid moroooon m7o7r7o7n".split(), "m o r o n"]
+    "insult",
+    [*"idiot MORON stuupid stupxid pathxetic worthles i-d-i-o-t stu*pid moroooon m7o7r7o7n".split(), "m o r o n"],
 )
 def test_insults_are_found_with_letters_put_in_or_left_out(model, insult):
     assert model.score(pa.array([f"{prose(5, seed=9000)} {insult} {prose(3, seed=9001)}"]))[0] >= 0.5
@@ -135,7 +136,7 @@ def test_held_out_labels_are_predicted_and_never_learned_from(spark, samples, tm
     scores = toxicity_scores(spark, str(samples / "sf0.01")).toArrow()
     labels = dict(sample_rows(samples / "sf0.01", "labels"))
     held_out = {doc_id for doc_id in labels if zlib.crc32(str(doc_id).encode()) % 5 == 0}
-    verdicts = {doc_id: verdict for doc_id, held, verdict in in_order(scores, "doc_id", "held_out", "predicted") if held}
+    verdicts = dict(in_order(scores.filter(scores["held_out"]), "doc_id", "predicted"))
     assert held_out == set(verdicts) & set(labels)
     for label, least in ((0, 0.95), (1, 0.7)):
         assert np.mean([verdicts[doc_id] == label for doc_id in held_out if labels[doc_id] == label]) >= least

@@ -59,7 +59,8 @@ def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
 
 def test_likeness_follows_the_share_of_common_text(spark):
     text, other = prose(900), prose(300, seed=1)
-    pairs = [(text, text.upper()), (f"{text} {other}", f"{text} {prose(300, 2)}"), (text, other), (text, ""), (None, "")]
+    half_alike = f"{text} {other}", f"{text} {prose(300, 2)}"
+    pairs = [(text, text.upper()), half_alike, (text, other), (text, ""), (None, "")]
     assert compare(spark, pairs, likeness) == pytest.approx([1, 0.6, 0, 0, 1], abs=0.05)
 
 
