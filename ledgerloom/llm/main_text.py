@@ -62,7 +62,7 @@ _ENDS = {
 
 # ARIA roles, and words in a class or id, that mark what surrounds an article.
 _SURROUNDING_ROLES = _words("navigation menu menubar banner contentinfo complementary search form dialog alertdialog")
-_FOREIGN_HINTS = _words("comment comments commentlist reply replies respond discussion related recommended")
+_FOREIGN_HINTS = _words("comment disqus reply replies respond discussion related recommended")
 _LAYOUT_HINTS = _words(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header masthead banner footer "
     "copyright sidebar side aside widget ad ads adv advert adverts advertisement advertising sponsor sponsored promo "
@@ -72,12 +72,20 @@ _CONTENT_HINTS = _words("article post entry story content main")
 # A class that starts like this describes a page's state or topic, as in "has-sidebar" or "tag-social".
 _DESCRIPTIVE = re.compile(r"(?:has|with|no|tag|category)[-_]")
 _HINT_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Hints long enough to be recognised within a name such as "rightsidebar".
+_HINT_IN_COMPOUND = re.compile(r"comment(?!ary)|sidebar|footer|navbar|breadcrumb|advert|cookie|newsletter")
+# The heading of a comment section in English, French, German or Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?i)[\d ]*+(?:(?:reader |user )?comments|leave a (?:comment|reply)|commentaires|kommentare|comentarios)[\d ():]*+"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 _COMMAS = ",，、،"
 # What a paragraph's container gets of its points, then that container's parent, and so on.
 _SHARES = (1, 1 / 2, 1 / 4, 1 / 8)
 _SIBLING_SHARE = 0.2
+# What an `article` element with the headline has to begin with, however short it is.
+_HEADLINE_POINTS = 10
 _LONG_PARAGRAPH = 80
 # A table cell with a longer run of text is a column of the page's layout, and a container in its own right.
 _LONG_CELL = 200
@@ -107,7 +115,9 @@ def extract_article(html: str) -> str:
 
 
 def _article_of(page: _Page) -> str:
+    _mark_comment_sections(page.blocks)
     _mark_boilerplate(page.elements)
+    _mark_headline(page.elements)
     blocks = [block for block in page.blocks if not block.owner.dropped]
     _score(page.elements, blocks)
     for element in _with_siblings(_best_container(page.elements)):
@@ -122,10 +132,12 @@ class _Element:
     tag: str
     parent: _Element | None = None
     hints: frozenset[str] = frozenset()
+    classes: str = ""
     children: list[_Element] = field(default_factory=list)
     is_article: bool = False
     in_article: bool = False
     holds_article: bool = False
+    holds_headline: bool = False
     dropped: bool = False
     kept: bool = False
     characters: int = 0
@@ -138,12 +150,21 @@ class _Element:
 
     @property
     def score(self) -> float:
-        return self.points * (1 - self.link_density) * (3 if self.in_article else 1)
+        points = self.points + _HEADLINE_POINTS * (self.tag == "article" and self.holds_headline)
+        return points * (1 - self.link_density) * (3 if self.in_article else 1)
 
     @property
     def is_link_list(self) -> bool:
         return self.tag not in _PARAGRAPHS and len(self.children) != 1 and self.link_density > 0.7
 
+    @property
+    def is_thread(self) -> bool:
+        """Whether it is a run of boxes that each have a link, as comments and teasers do."""
+        return sum(child.linked > 0 and child.tag not in _WITHIN_PROSE for child in self.children) >= 3
+
+    def is_twin_of(self, other: _Element) -> bool:
+        return (self.tag, self.classes) == (other.tag, other.classes) and (bool(self.classes) or self.tag == "section")
+
     def lineage(self) -> Iterator[_Element]:
         """This element and its ancestors, nearest first."""
         element = self
@@ -202,7 +223,7 @@ class _Page:
             self._end_block()
             declared = tag in ("article", "main") or values.get("role") in ("article", "main")
             named = not hints and bool(names & self._article_names)
-            owner = _Element(tag, owner, hints, is_article=declared or named, dropped=hidden)
+            owner = _Element(tag, owner, hints, values.get("class", ""), is_article=declared or named, dropped=hidden)
             owner.parent.children.append(owner)
             self.elements.append(owner)
         self._open.append((tag, owner))
@@ -239,8 +260,8 @@ def _names(tag: str, values: dict[str, str]) -> frozenset[str]:
     """The words in an element's classes and id that may tell what it is."""
     # The id of a heading is usually made from its text, which may hold any word.
     own_id = "" if tag in _HEADINGS else values.get("id", "")
-    names = (name for name in f"{values.get('class', '')} {own_id}".split() if not _DESCRIPTIVE.match(name))
-    return frozenset(word.lower() for name in names for word in _HINT_WORD.findall(name))
+    names = " ".join(name for name in f"{values.get('class', '')} {own_id}".split() if not _DESCRIPTIVE.match(name))
+    return frozenset([*map(str.lower, _HINT_WORD.findall(names)), *_HINT_IN_COMPOUND.findall(names.lower())])
 
 
 def _is_hidden(tag: str, values: dict[str, str]) -> bool:
@@ -253,6 +274,18 @@ def _is_hidden(tag: str, values: dict[str, str]) -> bool:
     )
 
 
+def _mark_comment_sections(blocks: list[_Block]) -> None:
+    """Drop a subheading like "12 Comments" with what follows it, up to the next heading that ranks as high."""
+    subheadings = (block for block in blocks if block.owner.tag in _HEADINGS and block.owner.tag != "h1")
+    openers = {block.owner for block in subheadings if _COMMENTS_HEADING.fullmatch(block.text)}
+    for container in {opener.parent for opener in openers}:
+        opened_by = ""
+        for child in container.children:
+            if child in openers or child.tag in _HEADINGS and child.tag <= opened_by:
+                opened_by = child.tag if child in openers else ""
+            child.dropped = child.dropped or bool(opened_by)
+
+
 def _mark_boilerplate(elements: list[_Element]) -> None:
     """Drop hinted elements with all that they hold, but for two cases.
 
@@ -283,6 +316,17 @@ def _mark_boilerplate(elements: list[_Element]) -> None:
         element.dropped = element.dropped or parent.dropped or bool(element.hints) and not spared
 
 
+def _mark_headline(elements: list[_Element]) -> None:
+    """Where an `article` holds the headline, other articles within it or further off are comments and teasers."""
+    for element in reversed(elements[1:]):
+        element.holds_headline = not element.dropped and (element.holds_headline or element.tag == "h1")
+        element.parent.holds_headline = element.parent.holds_headline or element.holds_headline
+    homes = {element.parent for element in elements if element.tag == "article" and element.holds_headline}
+    for element in elements[1:] if homes else ():
+        is_other = element.tag == "article" and element.parent not in homes
+        element.dropped = element.dropped or element.parent.dropped or is_other
+
+
 def _score(elements: list[_Element], blocks: list[_Block]) -> None:
     for block in blocks:
         owner = block.owner
@@ -314,13 +358,16 @@ def _best_container(elements: list[_Element]) -> _Element:
 
 
 def _with_siblings(best: _Element) -> Iterator[_Element]:
-    """The container, siblings that score a fair share of it, and the prose and headings that stand beside it.
+    """The container, its twins, siblings that score a fair share of it, and the prose and headings beside it.
 
     An element that declares itself the article is complete, so only siblings that do so too can join it.
     """
-    for sibling in best.parent.children if best.parent else [best]:
-        is_prose = sibling.tag in _WITHIN_PROSE - {"td", "th", "tr"} and sibling.link_density < 0.25
+    siblings = best.parent.children if best.parent else [best]
+    for sibling, following in zip(siblings, [*siblings[1:], None], strict=True):
+        is_prose = sibling.tag in _WITHIN_PROSE and sibling.tag not in ("td", "th", "tr")
         is_aside = sibling.tag == "p" and sibling.characters < _LONG_PARAGRAPH and not sibling.in_article
-        belongs = sibling.score >= _SIBLING_SHARE * best.score or is_prose and not is_aside
+        is_title = following is best and sibling.holds_headline and not best.holds_headline
+        fits = (is_prose and not is_aside or is_title or sibling.is_twin_of(best)) and sibling.link_density < 0.25
+        belongs = fits or sibling.score >= _SIBLING_SHARE * best.score and not sibling.is_thread
         if sibling is best or belongs and sibling.in_article >= best.in_article and not sibling.is_link_list:
             yield sibling

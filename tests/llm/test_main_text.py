@@ -33,6 +33,9 @@ LAYOUTS = {
     "teaser beside": f'<article>{BODY}</article><div class="sidebar"><article>{CHATTER}</article></div>',
     "table": f'<table><tr><td><a href="/">Home</a><br><a href="/n">News</a><td>{"<br><br>".join(PARAGRAPHS)}</table>',
     "no end tags": "<BODY><DIV CLASS=nav>Home</DIV></span><DIV>" + "".join(f"<P><B>{text}" for text in PARAGRAPHS),
+    "compound names": f'<div id="maincontent">{BODY}</div><div id="rightsidebar">{CHATTER}</div>',
+    "comments under a heading": f"<div>{BODY}<h3>12 Comments</h3>{CHATTER}</div>",
+    "unmarked comments": f"<div>{BODY}</div><div>" + f'<div><a href="/u">Jo</a><p>{PARAGRAPHS[0]}</div>' * 4,
     "deep": "<div>" * 5000 + BODY,
 }
 
@@ -50,6 +53,25 @@ def test_short_blocks_headings_lists_and_links_of_the_article_stay():
     assert extract_article(page) == "Title Hi. one two See this now 1 2"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div><h1>Title</h1><div class="part">{BODY}</div><div class="part"><p>End.</div><div><p>Imprint</div></div>',
+        f"<div><div><h1>Title</h1></div><section>{BODY}</section><section><p>End.</section></div>",
+        f"<article><h1>Title</h1>{BODY}<p>End.<section><article>{CHATTER}</article></section></article>",
+        f"<main><article><h1>Title</h1>{BODY}<p>End.</article><section><article>{CHATTER}</article></section></main>",
+        f"<div><h1>Title</h1>{BODY}<h2>Comments (2)</h2><h3>Jo</h3>{CHATTER}<h2>End.</h2></div>",
+    ],
+    ids=["twin parts", "sections", "comments within", "comments beside", "comments between"],
+)
+def test_the_title_and_a_short_last_part_belong_to_the_article(page):
+    assert extract_article(page) == f"Title {ARTICLE} End."
+
+
+def test_a_very_short_article_beats_a_longer_unmarked_notice():
+    assert extract_article(f"<article><h1>Title</h1><p>Hi.</article><div><p>{PARAGRAPHS[0]}</div>") == "Title Hi."
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     page = "<p> a &amp;lt; b &lt;i&gt; 1 < 2\n\t&eacute;&nbsp; &#x1F600; &#" + "0" * 5000 + "65; &#" + "9" * 5000 + ";"
     assert extract_article(page) == "a &lt; b <i> 1 < 2 é 😀 A �"
