@@ -86,19 +86,28 @@ def drop_near_duplicates(
     return survivors.select("row.*")
 
 
-def link_fingerprints(fingerprints: DataFrame, max_distance: int = 4, block_size: int = 512) -> DataFrame:
-    """Edges (`a`, `b`) that connect the distinct fingerprints in column `node` just as all their links would."""
+def link_fingerprints(
+    fingerprints: DataFrame, max_distance: int = 4, block_size: int = 512, shard_bytes: int | None = None
+) -> DataFrame:
+    """Edges (`a`, `b`) that connect the distinct fingerprints in column `node` just as all their links would.
+
+    Each of the `shard_bytes` makes shards 256 times smaller, at the price of more entries, and changes no link. By
+    default there are as many as it takes for a usual shard to fit in one block.
+    """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"beyond {_BYTES - 1} differing bits, no shared byte is guaranteed")
     needed = _BYTES - max_distance
-    # Each further byte in the shard key makes shards 256 times smaller, at the price of more entries.
-    shard_bytes = min(needed, max(2, math.ceil(math.log(max(fingerprints.count() / block_size, 1), 256))))
+    shard_bytes = shard_bytes or max(2, math.ceil(math.log(max(fingerprints.count() / block_size, 1), 256)))
+    shard_bytes = min(shard_bytes, needed)
+    # A close pair must meet in some list, so a shard of all the bytes needed has its last one listed as well.
+    granted = min(shard_bytes, needed - 1)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries, tile in _whole_tiles(batches):
             nodes = entries["node"].to_numpy()
-            pairs, tally = _tally_shared_bytes(nodes, entries["mask"].to_numpy(), entries["side"].to_numpy(), tile)
-            pairs = pairs[:, shard_bytes + tally >= needed]
+            unlisted = entries["mask"].to_numpy().view(np.uint64) >> 8 * (shard_bytes - granted)
+            pairs, tally = _tally_shared_bytes(nodes, unlisted, entries["side"].to_numpy(), tile)
+            pairs = pairs[:, granted + tally >= needed]
             distance = np.bitwise_count((nodes[pairs[0]] ^ nodes[pairs[1]]).view(np.uint64))
             distinct, number = np.unique(nodes, return_inverse=True)
             leader = distinct[join_leaders(np.arange(len(distinct)), number[pairs[:, distance <= max_distance]])]
@@ -173,10 +182,10 @@ def _tally_shared_bytes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of entries that meet in a posting list of their tile, and in how many lists each pair does.
 
-    Only positions after the shard's own are indexed. A pair that shares an earlier one belongs to another shard.
+    Only positions beyond an entry's mask are listed. A pair that shares a further earlier one has its own shard.
     """
     met = [np.empty(0, np.int64)]
-    for position in range(1, _BYTES):
+    for position in range(_BYTES):
         listed = np.flatnonzero(masks >> 8 * position == 0)
         keys = tiles[listed] << 8 | nodes[listed] >> 8 * position & 255
         order = np.argsort(keys, kind="stable")

@@ -33,8 +33,11 @@ def plain_groups(records):
         yield doc_id, value, min(reached, default=None)
 
 
-@pytest.mark.parametrize(("max_distance", "block_size"), [(4, 512), (4, 16), (1, 512), (7, 64)])
-def test_the_byte_index_connects_what_all_pairs_would(spark, max_distance, block_size):
+@pytest.mark.parametrize(
+    ("max_distance", "block_size", "shard_bytes"),
+    [(4, 512, None), (4, 16, None), (4, 16, 3), (4, 16, 4), (1, 512, None), (7, 64, None)],
+)
+def test_the_byte_index_connects_what_all_pairs_would(spark, max_distance, block_size, shard_bytes):
     pick, values = random.Random(max_distance), set()
     centres = [pick.getrandbits(64) for _ in range(300)]
     for centre in [*centres, *[centres[0]] * 200]:
@@ -42,7 +45,7 @@ def test_the_byte_index_connects_what_all_pairs_would(spark, max_distance, block
         spread = [8 * byte + pick.randrange(8) for byte in pick.sample(range(8), max_distance + pick.randrange(2))]
         values |= {centre, *(centre ^ sum(1 << bit for bit in bits) for bits in (spread, pick.sample(range(64), 5)))}
     nodes = [value - 2**63 for value in values]
-    edges = in_order(link_fingerprints(frame(spark, "node long", zip(nodes)), max_distance, block_size))
+    edges = in_order(link_fingerprints(frame(spark, "node long", zip(nodes)), max_distance, block_size, shard_bytes))
     assert groups_of(nodes, edges) == groups_of(nodes, close_pairs(nodes, max_distance))
 
 
