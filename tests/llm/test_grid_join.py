@@ -9,7 +9,7 @@ import pytest
 from ledgerloom.definitions import sql_definition
 from ledgerloom.llm.grid_join import _close_block_pairs, _close_leaves, link_embeddings
 from ledgerloom.llm.queries import embedding_groups
-from tests.llm.support import TABLES, groups_of, with_clashing_columns
+from tests.llm.support import TABLES, groups_of, sample_rows, with_clashing_columns, write_corpus
 from tests.support import assert_same_table, bag, frame, rows
 
 
@@ -64,9 +64,16 @@ def test_distant_intervals_are_skipped_inside_a_task():
     assert compared < len(points) ** 2 / 20
 
 
-def test_the_sample_gives_the_rows_of_its_definition(spark, samples):
+def test_the_sample_with_near_copies_gives_the_rows_of_its_definition(spark, samples, tmp_path):
+    originals, random = sample_rows(samples / "sf0.1", "embeddings"), np.random.default_rng(0)
+    # This much noise puts the copies on both sides of the threshold.
+    copies = [
+        (-1 - number, (vector * random.normal(1, 0.2, len(vector))).tolist(), label)
+        for number, (_, vector, label) in enumerate(originals[:100] * 2)
+    ]
+    folder = write_corpus(tmp_path, embeddings=[*originals, *copies])
     with duckdb.connect() as connection:
-        connection.sql(f"CREATE VIEW embeddings AS FROM '{samples}/sf0.1/embeddings.parquet'")
+        connection.sql(f"CREATE VIEW embeddings AS FROM '{folder}/embeddings.parquet'")
         expected = connection.sql(sql_definition("embedding_groups")).to_arrow_table()
     assert not all(expected["kept"].to_pylist())
-    assert_same_table(embedding_groups(spark, str(samples / "sf0.1")).toArrow(), expected)
+    assert_same_table(embedding_groups(spark, folder).toArrow(), expected)
