@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import SparkSession
 
 from ledgerloom.plans.books import Books
@@ -25,6 +23,7 @@ def open_folders(
     those that `settings` leaves at their default. A later run thus cannot drop the new year by accident.
     """
     warehouse = Warehouse(spark, out_dir)
-    recorded = Settings.from_record(warehouse.load_record(NEXT_SETTINGS) or {})
-    unchosen = (name for name in _REMEMBERED if getattr(settings, name) == getattr(DEFAULTS, name))
-    return Books(spark, data_dir, replace(settings, **{name: getattr(recorded, name) for name in unchosen})), warehouse
+    record = warehouse.load_record(NEXT_SETTINGS) or {}
+    unchosen = [name for name in _REMEMBERED if name in record and getattr(settings, name) == getattr(DEFAULTS, name)]
+    remembered = Settings.from_record(settings.to_record() | {name: record[name] for name in unchosen})
+    return Books(spark, data_dir, remembered), warehouse
