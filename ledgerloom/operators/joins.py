@@ -51,7 +51,7 @@ def left_join_all(
     which makes the join an inner one. A key whose result exceeds its share of a task, and `min_lane_rows`,
     is salted into as many lanes as it needs.
 
-    The count scans both inputs once more, for their keys alone; pass stored tables rather than costly plans.
+    Both inputs are scanned several times, once for their keys alone; pass stored tables rather than costly plans.
     """
     if not match_nulls:
         right = right.dropna(subset=list(on))
@@ -93,7 +93,8 @@ def _in_lanes(rows: DataFrame, hot: DataFrame, on: Sequence[str], dealt: str, ta
     A key's larger side is dealt over its lanes, and the other side is copied into each. Rows are dealt by their
     number, so that identical rows spread too; sorted first, they get the same numbers if a task is run again.
     """
-    content = F.xxhash64(F.to_json(F.struct(*map(quoted, rows.columns))))
+    columns = [quoted(name) for name in rows.columns]
+    content = F.xxhash64(*columns, *map(F.isnull, columns))
     numbered = lookup(rows, hot, on, match_nulls=True).sortWithinPartitions(content)
     own_lane = F.expr("array(pmod(xxhash64(_number), _lanes))")
     lanes = F.when(F.expr(dealt), own_lane).otherwise(F.expr("sequence(0, _lanes - 1)"))
