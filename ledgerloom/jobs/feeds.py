@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.folders import open_folders
 from ledgerloom.functions.ids import month_stored
-from ledgerloom.jobs.folders import open_folders
 from ledgerloom.jobs.full_run import Hook, Run, has_finished_run
 from ledgerloom.jobs.merged_copy import MergedCopy
 from ledgerloom.jobs.publishing import OVERVIEW, Publisher

@@ -8,8 +8,8 @@ from datetime import MINYEAR
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.folders import NEXT_SETTINGS, open_folders
 from ledgerloom.functions.dates import fiscal_year_name, fiscal_year_start, last_finished_fiscal_year
-from ledgerloom.jobs.folders import NEXT_SETTINGS, open_folders
 from ledgerloom.jobs.reports import table_name
 from ledgerloom.plans.books import Books
 from ledgerloom.plans.ledger import winning_lines

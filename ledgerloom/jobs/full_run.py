@@ -16,8 +16,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from ledgerloom.folders import open_folders
 from ledgerloom.functions.amounts import tally
-from ledgerloom.jobs.folders import open_folders
 from ledgerloom.jobs.id_checks import MalformedCompanyIds
 from ledgerloom.jobs.publishing import Publisher
 from ledgerloom.jobs.reports import store_monthly_consumption, store_report, table_name

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.folders import open_folders
 from ledgerloom.functions.dates import fiscal_month_label, fiscal_range, month_start
-from ledgerloom.jobs.folders import open_folders
 from ledgerloom.operators.merging import keep_last
 from ledgerloom.schemas import SPEND_LINE
 from ledgerloom.session import run_together

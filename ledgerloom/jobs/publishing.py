@@ -8,8 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.folders import open_folders
 from ledgerloom.insights.accounts import flagged_accounts
-from ledgerloom.jobs.folders import open_folders
 from ledgerloom.jobs.reports import store_inactive_entities
 from ledgerloom.plans.books import Books
 from ledgerloom.plans.overview import with_status

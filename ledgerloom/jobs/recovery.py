@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.jobs.folders import open_folders
+from ledgerloom.folders import open_folders
 from ledgerloom.jobs.full_run import Hook, Run
 from ledgerloom.jobs.publishing import ENTITY_LISTS_ROOT, REPORTS_ROOT, Publisher
 from ledgerloom.jobs.reports import table_name

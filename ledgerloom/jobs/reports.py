@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.folders import open_folders
 from ledgerloom.functions.amounts import total
-from ledgerloom.jobs.folders import open_folders
 from ledgerloom.jobs.id_checks import stop_on_any
 from ledgerloom.operators.joins import lookup
 from ledgerloom.plans import companies, consumption, entities
