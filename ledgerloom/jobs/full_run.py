@@ -14,10 +14,11 @@ from dataclasses import replace
 from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.folders import open_folders
-from ledgerloom.functions.amounts import tally
+from ledgerloom.functions.amounts import tally, total
 from ledgerloom.jobs.id_checks import MalformedCompanyIds
 from ledgerloom.jobs.publishing import Publisher
 from ledgerloom.jobs.reports import store_monthly_consumption, store_report, table_name
@@ -116,21 +117,22 @@ class Run:
 
     def _perform(self, step: str) -> Record:
         log.info("running step %s", step)
-        outcome = {"status": "success", "attempt": self.attempt, **self._deliver(step)}
-        self._warehouse.save_record(f"{self._folder}/steps/{step}.json", outcome)
-        return outcome
-
-    def _deliver(self, step: str) -> Record:
-        """Write a step's outputs, and return its figures."""
         if step in _PUBLISHING_STEPS:
             manifest = _PUBLISHING_STEPS[step](Publisher(self._books, self._warehouse))
-            return manifest.where("status = 'published'").agg(tally("row_count").alias("row_count")).first().asDict()
-        figures = Observation()
-        if step == "monthly_consumption":
-            store_monthly_consumption(self._books, self._warehouse, figures)
+            figures = manifest.where("status = 'published'").agg(tally("row_count").alias("row_count"))
+        elif step == "monthly_consumption":
+            figures = _figures(store_monthly_consumption(self._books, self._warehouse))
         else:
-            store_report(step, self._books, self._warehouse, figures)
-        return figures.get
+            figures = _figures(store_report(step, self._books, self._warehouse))
+        outcome = {"status": "success", "attempt": self.attempt, **figures.first().asDict()}
+        self._warehouse.save_record(f"{self._folder}/steps/{step}.json", outcome)
+        return outcome
+
+
+def _figures(stored: DataFrame) -> DataFrame:
+    # An `Observation` would save this scan of one column, but in Spark 4.1 its session can then apply no fitted model.
+    amount = [total("totalAmount").cast("string").alias("total_amount")] if "totalAmount" in stored.columns else []
+    return stored.agg(F.count("*").alias("row_count"), *amount)
 
 
 def has_finished_run(warehouse: Warehouse) -> bool:
