@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import ids_and_texts, offsets_of, small_batches, unfold
 from ledgerloom.llm.ranges import KeyRanges
-from ledgerloom.llm.vocabulary import DocumentEncoder, id_lists, pack_ids
+from ledgerloom.llm.vocabulary import AS_LIST, DocumentEncoder, IdForm, pack_ids
 from ledgerloom.storage.scratch import materialize
 
 _BUCKET_BITS = 9
@@ -24,21 +24,25 @@ _KEY_BITS = 62
 # 2^32 divided by the golden ratio, the usual multiplier for hashing consecutive integers.
 _GOLDEN = 0x9E3779B1
 
-_PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, curve_key long, "
-    "ids array<int>"
-)
+_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, curve_key long"
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int = 2048, dimensions: int = 4, seed: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    sequence_length: int = 2048,
+    dimensions: int = 4,
+    seed: int = 0,
+    form: IdForm = AS_LIST,
 ) -> DataFrame:
     """One row per piece of a document.
 
-    `ids` are the `length` ids from `start` on among the document's `doc_tokens`, of which the last is `end_id`.
-    They lie at `offset` in sequence `sequence_id`. An empty text is one piece that holds `end_id`. Documents
-    with the same `curve_key` follow each other by id, nulls first, and a large group of copies spreads over as
-    many tasks as it needs. Repeated rows are each packed. The result does not depend on partitioning.
+    `ids`, in the given `form`, are the `length` ids from `start` on among the document's `doc_tokens`, of which the
+    last is `end_id`. They lie at `offset` in sequence `sequence_id`. A null or empty text is one piece that holds
+    `end_id`. Documents with the same `curve_key` follow each other by id, nulls first, and a large group of copies
+    spreads over as many tasks as it needs. Repeated rows are each packed, and other columns are ignored. The result
+    does not depend on partitioning.
     """
     if sequence_length < 1 or not 2 <= dimensions <= _KEY_BITS:
         raise ValueError(f"sequence_length must be positive, and dimensions between 2 and {_KEY_BITS}")
@@ -63,15 +67,15 @@ def pack_documents(
         done = 0
         for batch in small_batches(batches, "ids"):
             ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), id_type)
-            yield _pieces(batch, ids, bases[batch["stretch"][0].as_py()] + done, sequence_length)
+            yield _pieces(batch, ids, bases[batch["stretch"][0].as_py()] + done, sequence_length, form)
             done += len(ids)
 
     along_curve = stretches.deal(located, "stretch").sortWithinPartitions("curve_key", "doc_id", "ids")
-    return along_curve.mapInArrow(cut, _PIECES)
+    return along_curve.mapInArrow(cut, f"{_PIECES}, ids {form.sql_type}")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
-    """Join pieces into one row per sequence: `ids`, the `piece_offsets` for attention masks, and `n_padding`.
+    """Join pieces with listed ids into sequences: `ids`, the `piece_offsets` for attention masks, and `n_padding`.
 
     A sequence is padded to `sequence_length`, unless its length is a power of two.
     """
@@ -117,7 +121,9 @@ def _grid_points(ids: np.ndarray, offsets: np.ndarray, projection: np.ndarray, b
     return ((np.tanh(projected) + 1) / 2 * ((1 << bits) - 1)).astype(np.int64)
 
 
-def _pieces(batch: pa.RecordBatch, ids: np.ndarray, position: int, sequence_length: int) -> pa.RecordBatch:
+def _pieces(
+    batch: pa.RecordBatch, ids: np.ndarray, position: int, sequence_length: int, form: IdForm
+) -> pa.RecordBatch:
     """Cut consecutive documents, the first of which starts at `position` on the curve, at every full sequence."""
     edges = position + offsets_of(batch["doc_tokens"].to_numpy())
     first, last = edges[:-1] // sequence_length, (edges[1:] - 1) // sequence_length
@@ -134,6 +140,6 @@ def _pieces(batch: pa.RecordBatch, ids: np.ndarray, position: int, sequence_leng
             "sequence_id": sequence,
             "offset": begins % sequence_length,
             "curve_key": batch["curve_key"].take(doc),
-            "ids": id_lists(ids, cuts),
+            "ids": form.build(ids, cuts),
         }
     )

@@ -21,7 +21,7 @@ from ledgerloom.llm.simhash import group_near_duplicates
 from ledgerloom.llm.token_counts import attribute_tokens, line_sections
 from ledgerloom.llm.token_files import read_token_files, write_token_files
 from ledgerloom.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
-from ledgerloom.llm.vocabulary import vocabulary_file
+from ledgerloom.llm.vocabulary import AS_BYTES, vocabulary_file
 from ledgerloom.storage.scratch import scratch_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -92,11 +92,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
-    """`docs` packed into sequences of 2,048 tokens, each ended by id 1. A piece has its ids and their digest."""
-    pieces = pack_documents(docs, vocabulary_file(WORD_VOCABULARY), end_id=1, sequence_length=2048)
-    return pieces.select(
-        "doc_id", "start", "length", _ids_crc32(), "doc_tokens", "sequence_id", "offset", "curve_key", "ids"
-    )
+    """`docs`, each ended by id 1, packed into sequences of 2,048 tokens. A piece has its ids as bytes, and their CRC."""
+    pieces = pack_documents(docs, vocabulary_file(WORD_VOCABULARY), end_id=1, sequence_length=2048, form=AS_BYTES)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key", "ids")
 
 
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:

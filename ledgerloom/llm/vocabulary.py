@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 from functools import partial
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,18 @@ def id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets).cast(pa.int32()), pa.array(ids.astype(np.int32)))
 
 
+class IdForm(NamedTuple):
+    """How a result holds a run of ids, and how such a column is built from all ids and the offsets between runs."""
+
+    sql_type: str
+    build: Callable[[np.ndarray, np.ndarray], pa.Array]
+
+
+AS_LIST = IdForm("array<int>", id_lists)
+# Little-endian unsigned 32-bit integers: a loader views them without copying, and Spark's checksums take them as is.
+AS_BYTES = IdForm("binary", lambda ids, offsets: pack_ids(ids.astype("<u4"), offsets))
+
+
 class DocumentEncoder:
     """Encodes texts inside tasks, without special tokens, and appends `end_id` to each."""
 

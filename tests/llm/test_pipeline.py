@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import numpy as np
+
 import corpus_pipeline
 from ledgerloom.storage.scratch import materialize
 from tests.llm.support import ODD_DOCS, document_rows, documents, prose, word_ids, write_corpus
@@ -18,7 +20,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=document_rows(CLEAN + TOXIC + planted), labels=LABELS)
     packed = defaultdict(list)
     for doc_id, ids in in_order(corpus_pipeline.run(spark, folder).orderBy("start"), "doc_id", "ids"):
-        packed[doc_id] += ids
+        packed[doc_id] += np.frombuffer(ids, "<u4").tolist()
     assert packed == {doc_id: [*word_ids(text), 1] for doc_id, text in [*CLEAN, (2, long), (4, "ask [EMAIL]")]}
 
 
