@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import WordMemo, ids_and_texts, per_worker, text_slices, unfold, whole_text
+from ledgerloom.llm.batches import WordMemo, even_slices, ids_and_texts, per_worker, text_slices, unfold, whole_text
 from ledgerloom.llm.sentences import Sentences, split_sentences
 from ledgerloom.llm.string_kernel import Landmarks, SubsequenceKernel
 from ledgerloom.operators.joins import lookup
@@ -42,6 +42,8 @@ _DISGUISED_SHARE = 0.1
 _CLEAN_TAIL = 0.99
 # The evidence of one sentence levels off here; one clear insult gives about 1.
 _MOST_EVIDENCE = 1.5
+# Kernel values are held for the words of about this many uses at a time.
+_USES_AT_ONCE = 100_000
 _NEWTON_STEPS = 30
 _CALIBRATION_RIDGE = 0.1
 
@@ -228,13 +230,16 @@ def _misspelled(sentences: Sentences, witnesses: np.ndarray, suspicion: np.ndarr
 
 def _sentence_features(sentences: Sentences, landmarks: Landmarks, whitening: np.ndarray) -> np.ndarray:
     """The sum of each sentence's word features, and a last column of ones for the bias."""
-    similarity = landmarks.compare(sentences.words)
     features = np.ones((len(sentences.text), whitening.shape[1] + 1), np.float32)
     edges = np.searchsorted(sentences.sentence, np.arange(len(features) + 1))
-    for start in range(0, len(features), 1024):
-        some = edges[start : start + 1025]
-        sums = np.add.reduceat(similarity[sentences.word[some[0] : some[-1]]], some[:-1] - some[0])
-        features[start : start + 1024, :-1] = sums @ whitening
+    for part in even_slices(np.diff(edges), _USES_AT_ONCE):
+        starts, lengths = edges[part] - edges[part.start], np.diff(edges)[part]
+        words, word = np.unique(sentences.word[edges[part.start] : edges[part.stop]], return_inverse=True)
+        similarity = landmarks.compare(sentences.words.take(words))
+        sums = similarity[word[starts]]
+        for nth in range(1, lengths.max()):
+            sums[lengths > nth] += similarity[word[starts[lengths > nth] + nth]]
+        features[part, :-1] = sums @ whitening.astype(np.float32)
     return features
 
 
