@@ -21,6 +21,7 @@ from ledgerloom.storage.scratch import materialize
 
 _BUCKET_BITS = 9
 _KEY_BITS = 62
+_TOKENS_PER_UNIT = 512
 # 2^32 divided by the golden ratio, the usual multiplier for hashing consecutive integers.
 _GOLDEN = 0x9E3779B1
 
@@ -59,7 +60,9 @@ def pack_documents(
 
     schema = "doc_id long, curve_key long, doc_tokens long, ids binary"
     located = materialize(ids_and_texts(docs).mapInArrow(locate, schema))
-    stretches = KeyRanges(located, ["curve_key", "doc_id"])
+    # Long documents resemble each other and so crowd together. Stretches are therefore even in tokens, not in rows.
+    weighted = located.withColumn("unit", F.expr(f"explode(sequence(0, doc_tokens div {_TOKENS_PER_UNIT}))"))
+    stretches = KeyRanges(weighted, ["curve_key", "doc_id"])
     totals = dict(located.groupBy(stretches.number()).sum("doc_tokens").collect())
     bases = offsets_of(np.array([totals.get(number, 0) for number in range(stretches.count)]))
 

@@ -58,6 +58,13 @@ def test_a_large_group_of_copies_is_spread_over_the_tasks_in_id_order(spark, wor
     assert all(sequence * 2048 + offset == 3 * doc_id + start for doc_id, start, sequence, offset in starts)
 
 
+def test_a_few_long_neighbours_among_many_short_documents_are_spread_over_the_tasks(spark, word_vocabulary):
+    docs = documents(spark, enumerate(["a short one"] * 800 + ["a very long one " * 5000] * 40))
+    tasks = pack_documents(docs, word_vocabulary, 1).groupBy(F.spark_partition_id()).sum("length")
+    tokens = [count for _, count in in_order(tasks)]
+    assert max(tokens) < sum(tokens) / 3
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     pieces = [(0, 5, 3, [6, 7, 8]), (0, 0, 5, [1, 2, 3, 4, 5]), (1, 0, 3, [1, 2, 3]), (2, 0, 2, [1, 2])]
     given = frame(spark, "sequence_id long, offset long, length long, ids array<int>", pieces)
