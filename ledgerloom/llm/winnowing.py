@@ -19,7 +19,8 @@ from ledgerloom.llm.ranges import last_at_most
 
 # Scripts written without spaces, in which each character counts as a word: Thai, Lao, kana and Han.
 _UNSPACED = r"\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF"
-_WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+# The first choice only finds the usual word faster than the second would.
+_WORD = rf"([!-෿]++(?= )|[^\s{_UNSPACED}]++|[{_UNSPACED}]) ?"
 # A fold can grow its list only by copying it, so the hash is started afresh after this many steps.
 _RUN = 16
 _POSITION_MASK = (1 << 30) - 1
@@ -41,7 +42,7 @@ def winnow(text: Column, k: int = 5, window: int = 4) -> Column:
     """
     if not 1 <= k < 64 or window < 1:
         raise ValueError("k must be between 1 and 63, and window positive")
-    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    words = F.regexp_extract_all(F.lower(text), F.lit(_WORD), 1)
     none = F.array().cast("array<struct<position: int, hash: long>>")
     return _let(
         F.transform(words, lambda word: F.xxhash64(word)),
@@ -80,17 +81,20 @@ def _rolling_hashes(codes: Column, k: int) -> Column:
     """The cyclic polynomial hash of each `k` consecutive codes: rotate, take the oldest out, put the newest in."""
     last = F.greatest(F.size(codes) - k, F.lit(0))
 
-    def roll(hashes: Column, at: Column) -> Column:
-        without_oldest = _rotate(F.element_at(hashes, -1), 1).bitwiseXOR(_rotate(F.get(codes, at - 1), k))
-        return F.concat(hashes, F.array(without_oldest.bitwiseXOR(F.get(codes, at + (k - 1)))))
+    def exchange(oldest: Column, newest: Column) -> Column:
+        return _rotate(oldest, k).bitwiseXOR(newest)
 
-    def run(start: Column) -> Column:
+    def roll(hashes: Column, change: Column) -> Column:
+        return F.array_append(hashes, _rotate(F.element_at(hashes, -1), 1).bitwiseXOR(change))
+
+    def run(start: Column, changes: Column) -> Column:
         terms = (_rotate(F.coalesce(F.get(codes, start + i), F.lit(0)), k - 1 - i) for i in range(k))
         first = F.array(reduce(lambda a, b: a.bitwiseXOR(b), terms))
-        steps = F.when(start < last, F.sequence(start + 1, F.least(start + (_RUN - 1), last))).otherwise(F.array())
-        return F.aggregate(steps, first, roll)
+        return F.aggregate(F.slice(changes, start + 1, _RUN - 1), first, roll)
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(_RUN)), run))
+    starts = F.sequence(F.lit(0), last, F.lit(_RUN))
+    exchanges = F.zip_with(F.slice(codes, 1, last), F.slice(codes, k + 1, last), exchange)
+    return _let(exchanges, lambda changes: F.flatten(F.transform(starts, lambda start: run(start, changes))))
 
 
 def _window_minima(hashes: Column, window: int) -> Column:
