@@ -5,10 +5,6 @@ Bulky outputs, such as ids and spans, are reported as counts and digests, so tha
 
 from __future__ import annotations
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +65,7 @@ def stored_token_digests(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write all documents as token files, each ended by id 2, and report what the files then hold."""
     folder = out_dir or scratch_folder(spark)
     write_token_files(read_table(spark, data_dir, "documents"), folder, vocabulary_file(WORD_VOCABULARY), end_id=2)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", _ids_crc32())
+    return read_token_files(spark, folder, AS_BYTES).selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,13 +117,3 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-
-
-def _ids_crc32() -> Column:
-    """The CRC-32 of column `ids`, written as little-endian unsigned 32-bit integers."""
-
-    def checksums(lists: pa.Array) -> pa.Array:
-        ids = lists.values.to_numpy().astype("<i4", copy=False)
-        return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(lists.offsets.to_pylist())], pa.int64())
-
-    return F.arrow_udf(checksums, "long")("ids").alias("ids_crc32")

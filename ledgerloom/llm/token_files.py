@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import even_slices, ids_and_texts, small_batches
 from ledgerloom.llm.ranges import KeyRanges
-from ledgerloom.llm.vocabulary import DocumentEncoder, id_lists, pack_ids
+from ledgerloom.llm.vocabulary import AS_LIST, DocumentEncoder, IdForm, pack_ids
 from ledgerloom.storage.files import Files
 
 _PARTS = ("tokens", "offsets", "docs")
@@ -73,7 +73,7 @@ def write_token_files(
     return spark.read.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, form: IdForm = AS_LIST) -> DataFrame:
     """Every stored document: `doc_id`, `start` (the ids of all documents before it), `n_tokens` and `ids`."""
     address = Files(spark, folder).qualified(folder)
     manifest = spark.read.parquet(f"{folder}/manifest")
@@ -81,10 +81,10 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for entry in batch.to_pylist():
-                yield from _read_shard(address, entry["shard"], entry["base"], entry["id_bytes"])
+                yield from _read_shard(address, entry["shard"], entry["base"], entry["id_bytes"], form)
 
     one_per_task = manifest.repartitionById(max(manifest.count(), 1), F.col("shard").cast("int"))
-    return one_per_task.mapInArrow(read, "doc_id long, start long, n_tokens long, ids array<int>")
+    return one_per_task.mapInArrow(read, f"doc_id long, start long, n_tokens long, ids {form.sql_type}")
 
 
 def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, id_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -114,7 +114,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, id_bytes: int)
     yield pa.record_batch({"shard": [shard], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
 
-def _read_shard(folder: str, shard: int, base: int, id_bytes: int) -> Iterator[pa.RecordBatch]:
+def _read_shard(folder: str, shard: int, base: int, id_bytes: int, form: IdForm) -> Iterator[pa.RecordBatch]:
     """Mounted storage is memory-mapped. A remote store cannot be, and is read in the same ranges instead."""
     system, root = _file_system(folder)
     open_file = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
@@ -132,7 +132,7 @@ def _read_shard(folder: str, shard: int, base: int, id_bytes: int) -> Iterator[p
                     "doc_id": pa.array(doc_ids[rows], mask=doc_ids[rows] == _NULL_ID),
                     "start": base + edges[:-1],
                     "n_tokens": np.diff(edges),
-                    "ids": id_lists(ids, edges - edges[0]),
+                    "ids": form.build(ids, edges - edges[0]),
                 }
             )
 
