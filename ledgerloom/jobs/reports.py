@@ -32,12 +32,14 @@ def table_name(report: str) -> str:
 
 def store_report(report: str, books: Books, warehouse: Warehouse) -> DataFrame:
     """Compute a report once, store it, and let the reports after it build on the stored table."""
-    rows = books.recomputed_ledger if report == "consumption_ledger" else getattr(books, report)
+    rows = books.clustered_ledger if report == "consumption_ledger" else getattr(books, report)
     stored = warehouse.save(table_name(report), rows)
     books.use_stored(report, stored)
     if report in _CSV_SEPARATORS:
         delivered = companies.newest_first(stored) if report == "company_base" else stored
-        warehouse.save_csv(f"csv/{report}", delivered, _CSV_SEPARATORS[report])
+        plain_rows = books.settings.plain_csv_rows
+        compressed = plain_rows is not None and stored.count() > plain_rows
+        warehouse.save_csv(f"csv/{report}", delivered, _CSV_SEPARATORS[report], compressed)
     return stored
 
 

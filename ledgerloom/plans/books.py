@@ -69,6 +69,10 @@ class Books(Inputs):
     def recomputed_ledger(self) -> DataFrame:
         return ledger.consumption_ledger(self.consumption_history, self.conformed_consumption, self.settings.ledger_key)
 
+    @cached_property
+    def clustered_ledger(self) -> DataFrame:
+        return ledger.clustered_ledger(self.consumption_history, self.conformed_consumption, self.settings.ledger_key)
+
     @cached_property
     def consumption_ledger(self) -> DataFrame:
         path = self.settings.ledger_path

@@ -18,6 +18,7 @@ from ledgerloom.functions.dates import (
     within_days,
 )
 from ledgerloom.functions.text import empty_to_null
+from ledgerloom.operators.clustering import aggregate_together, in_crowded_group
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.merging import first_non_null
 from ledgerloom.plans.companies import display_name
@@ -108,13 +109,21 @@ def consumption_by_type(
 def conformed_consumption(monthly: DataFrame) -> DataFrame:
     """One row per entity and month, with one display company and the fiscal month's label.
 
-    Empty text counts as missing. Rows without legal name, entity id or fiscal year drop out.
+    Empty text counts as missing. Rows without legal name, entity id or fiscal year drop out. Each entity's months
+    come out side by side. `monthly` is read more than once.
     """
-    return (
-        monthly.where("raison <> '' AND billingId <> '' AND range IS NOT NULL")
-        .groupBy("raison", "year_month", "month", "year", "billingId", "range")
-        .agg(*_display_company("societyName"), total("totalAmount").alias("totalAmount"), tally("count").alias("count"))
-        .withColumn("month_labels", fiscal_month_label(F.col("month")))
+    entity = ("raison", "billingId")
+
+    def regroup(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*entity, "year_month", "month", "year", "range").agg(
+            *_display_company("societyName"), total("totalAmount").alias("totalAmount"), tally("count").alias("count")
+        )
+
+    labelled = monthly.where("raison <> '' AND billingId <> '' AND range IS NOT NULL")
+    return aggregate_together(labelled, entity, regroup, in_crowded_group(labelled, entity)).select(
+        *("raison", "year_month", "month", "year", "billingId", "range"),
+        *("societyName", "companyId", "totalAmount", "count"),
+        fiscal_month_label(F.col("month")).alias("month_labels"),
     )
 
 

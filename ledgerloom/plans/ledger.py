@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import tally, total
 from ledgerloom.functions.dates import fiscal_year_name
+from ledgerloom.operators.clustering import aggregate_together, in_crowded_group
 from ledgerloom.operators.merging import keep_last
 from ledgerloom.settings import LEDGER_KEY
 
 # A current row beats every history row; among those, the later in the file wins.
 PRECEDENCE = ("is_current", "row_ord")
 
+_ENTITY_COLUMNS = ("companyId", "societyName", "raison", "billingId")
+
 
 def competing_lines(history: DataFrame, current: DataFrame) -> DataFrame:
     """History and current rows in one table, aligned by column name, with the columns of `PRECEDENCE`."""
@@ -32,6 +35,15 @@ def consumption_ledger(history: DataFrame, current: DataFrame, key: Sequence[str
     return winning_lines(history, current, key).drop(*PRECEDENCE)
 
 
+def clustered_ledger(history: DataFrame, current: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFrame:
+    """The rows of `consumption_ledger` with each entity's months side by side. The history is read more than once."""
+    entity = [name for name in _ENTITY_COLUMNS if name in key]
+    entity_first = [*entity, *(name for name in key if name not in entity)]
+    lines, crowded = competing_lines(history, current), in_crowded_group(history, entity)
+    winners = aggregate_together(lines, entity, lambda some: keep_last(some, entity_first, PRECEDENCE), crowded)
+    return winners.drop(*PRECEDENCE)
+
+
 def company_years(ledger: DataFrame) -> DataFrame:
     """`total_amount` per fiscal `range` and `companyId`, for the rows that have both."""
     return (

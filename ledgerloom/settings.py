@@ -65,6 +65,8 @@ class Settings:
         publish_format: File format of published destinations, "parquet" or "csv".
         export_separator: Separator of the entity export, "," or ";".
         report_date: The day as of which renewals, dormancy and finished fiscal years are reckoned.
+        plain_csv_rows: A report with more rows than this is delivered in `csv/` as gzip files, with all
+            of its rows. None never compresses.
     """
 
     cutoff: date | None = date(2024, 10, 1)
@@ -86,6 +88,7 @@ class Settings:
     publish_format: str = "parquet"
     export_separator: str = ";"
     report_date: date = date(2026, 1, 1)
+    plain_csv_rows: int | None = 100_000
 
     def __post_init__(self) -> None:
         if self.fiscal_years and self.fiscal_years[0] > self.fiscal_years[1]:

@@ -6,9 +6,9 @@ from pyspark.sql.types import StructType
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n", "timeZone": "UTC"}
 
 
-def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
-    """Write a new folder of CSV files. Null and empty text both become an empty cell; spaces stay."""
-    rows.write.options(**_DIALECT).csv(
+def write_csv(rows: DataFrame, path: str, separator: str = ",", compressed: bool = False) -> None:
+    """Write a new folder of CSV files, plain or gzip. Null and empty text both become an empty cell; spaces stay."""
+    rows.write.options(**_DIALECT, compression="gzip" if compressed else "none").csv(
         path, sep=separator, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.operators.merging import keep_last
 from ledgerloom.operators.screening import with_keys, without_keys
 from ledgerloom.session import no_rows
-from ledgerloom.storage.warehouse import Warehouse
+from ledgerloom.storage.warehouse import Warehouse, table_writer
 
 REMOVED = "_removed"
 _DIVISION = "division"
@@ -132,9 +132,9 @@ class KeyedTable:
         return folders
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write
+        writer = table_writer(rows)
         if self._division is not None:
-            writer = rows.withColumn(_DIVISION, self._division).write.partitionBy(_DIVISION)
+            writer = table_writer(rows.withColumn(_DIVISION, self._division)).partitionBy(_DIVISION)
         # The random part keeps a second attempt clear of whatever a stopped one left behind.
         path = self.warehouse.path(f"{self.name}/{version:012d}.{kind}.{uuid4().hex}")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)

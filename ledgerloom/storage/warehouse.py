@@ -8,7 +8,7 @@ from typing import Any
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerloom.storage.csv_files import read_written_csv, write_csv
@@ -18,6 +18,11 @@ from ledgerloom.storage.scratch import scratch_folder
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of stored Parquet tables. Zstandard packs their hex ids and names far better than Snappy does."""
+    return rows.write.option("compression", "zstd")
+
+
 class Warehouse:
     """Named tables, CSV folders and records under one root.
 
@@ -50,12 +55,12 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it as stored."""
-        self.replace(name, rows.write.parquet)
+        self.replace(name, table_writer(rows).parquet)
         return self.load(name, rows.schema)
 
-    def save_csv(self, name: str, rows: DataFrame, separator: str = ",") -> DataFrame:
+    def save_csv(self, name: str, rows: DataFrame, separator: str = ",", compressed: bool = False) -> DataFrame:
         """Replace a folder of headed CSV files and return what they hold."""
-        self.replace(name, lambda path: write_csv(rows, path, separator))
+        self.replace(name, lambda path: write_csv(rows, path, separator, compressed))
         return read_written_csv(self.spark, self.path(name), rows.schema, separator)
 
     def save_partitioned(self, name: str, rows: DataFrame, column: str, only: Iterable[Any] | None = None) -> DataFrame:
@@ -65,7 +70,7 @@ class Warehouse:
         no others. Repeating an interrupted call completes it.
         """
         # Rebalancing gives files of even size: it joins small divisions and splits a hot one over many tasks.
-        write = rows.hint("rebalance", column).write.partitionBy(column).parquet
+        write = table_writer(rows.hint("rebalance", column)).partitionBy(column).parquet
         if only is None or not self.has(name):
             self.replace(name, write)
         else:
