@@ -8,10 +8,11 @@ import pytest
 
 from ledgerloom import Books, Settings
 from ledgerloom.jobs import reports
+from ledgerloom.jobs.recovery import full_run_restart
 from ledgerloom.plans import ledger
 from ledgerloom.settings import DEFAULTS, ENTITY_MONTH_KEY, LEDGER_KEY
 from ledgerloom.storage.warehouse import Warehouse
-from tests.support import rows
+from tests.support import bill, history_line, rows
 from tests.test_scaling import AS_IF_LARGE, largest_shuffle
 
 
@@ -59,6 +60,17 @@ def test_a_large_report_is_delivered_whole_as_gzip(spark, inputs, tmp_path):
     assert 4 * sum(path.stat().st_size for path in packed) < sum(path.stat().st_size for path in plain)
 
 
+def test_a_restart_delivers_each_compressed_report_once(spark, inputs, out):
+    data = inputs(bills=[bill()], consumption_history=[history_line(1, "2022-02-01", 5)])
+    steps = {step.step: step for step in full_run_restart(spark, data, str(out), Settings(plain_csv_rows=1)).collect()}
+    for report, attempt in {"consumption_ledger": 1, "account_overview": 2}.items():
+        _, records = csv_lines((out / "csv" / report).glob("*.csv.gz"), gzip.open)
+        assert (steps[report].attempt, steps[report].row_count, len(records)) == (attempt, 2, 2)
+    _, companies = csv_lines((out / "csv/company_base").glob("*.csv"), open)
+    assert len(companies) == 1
+    assert not (out / "_superseded").exists()
+
+
 @pytest.mark.parametrize("report", ["conformed_consumption", "consumption_ledger"])
 def test_an_entitys_months_are_stored_side_by_side(spark, inputs, out, configure, report):
     configure(AS_IF_LARGE)
