@@ -83,15 +83,19 @@ def refresh_reports(
     stopped refresh is taken up where it stopped. `notify` is handed the status of each run.
     """
     books, warehouse = open_folders(spark, data_dir, out_dir, settings)
-    if not has_finished_run(warehouse):
-        Run(*open_folders(spark, data_dir, warehouse.root, settings)).finish(notify)
+    first = None if has_finished_run(warehouse) else Run(*open_folders(spark, data_dir, warehouse.root, settings))
+    if first:
+        first.finish(notify)
 
     bills, societies = run_together(
         spark, lambda: _merged_bills(books, warehouse), lambda: _merged_societies(books, warehouse)
     )
     books.bills, books.societies = bills.read().drop("origin"), societies.read().drop("origin")
     books.compute_once("societies")
-    Run(books, warehouse, revision=f"+{bills.table.version}+{societies.table.version}").finish(notify)
+    refresh = Run(books, warehouse, revision=f"+{bills.table.version}+{societies.table.version}")
+    if first:
+        refresh.build_on(first)
+    refresh.finish(notify)
     return Publisher(books, warehouse).held(OVERVIEW, books.account_overview)
 
 

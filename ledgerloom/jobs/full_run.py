@@ -12,9 +12,10 @@ import traceback
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import cache
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.folders import open_folders
@@ -46,6 +47,8 @@ STEPS = (
 
 _INPUTS = ("bills", "billings", "societies", "consumption_history", "crm_pages", "csv_records")
 _PUBLISHING_STEPS = {"publish_entity_lists": Publisher.entity_lists, "publish_reports": Publisher.all_reports}
+# The steps that read neither bills nor companies.
+_STANDING_STEPS = ("crm_portfolio",)
 
 _STATUS_SCHEMA = """
     steps array<struct<
@@ -64,7 +67,8 @@ class Run:
     def __init__(self, books: Books, warehouse: Warehouse, revision: str = "") -> None:
         self._books = books
         self._warehouse = warehouse
-        fingerprint = books.fingerprint(_INPUTS, books.settings.to_record()) + revision
+        self._inputs = books.fingerprint(_INPUTS, books.settings.to_record())
+        fingerprint = self._inputs + revision
         number = max(_run_numbers(warehouse), default=0)
         first_start = warehouse.load_record(f"{_run_folder(number)}/starts/1.json") or {}
         if first_start.get("fingerprint") != fingerprint or _is_finished(warehouse, number):
@@ -74,6 +78,17 @@ class Run:
         start = {"started_at": _now(), "fingerprint": fingerprint, "settings": books.settings.to_record()}
         warehouse.save_record(f"{self._folder}/starts/{self.attempt}.json", start)
 
+    def build_on(self, finished: Run) -> None:
+        """Take over what a finished run into the same folder worked out without bills and companies.
+
+        Nothing is taken if input files or settings have changed since that run began.
+        """
+        if finished._inputs != self._inputs:
+            return
+        self._books.take_over(finished._books)
+        for step in _STANDING_STEPS:
+            self._warehouse.save_record(self._step_name(step), self._warehouse.load_record(finished._step_name(step)))
+
     def execute(self, notify: Hook | None = None) -> Record:
         """Run the steps in order, skipping those after a failure; store the status record, pass it on and return it."""
         status = {"status": "success", "message": "OK", "attempt": self.attempt, "steps": []}
@@ -109,8 +124,11 @@ class Run:
     def _status_name(self) -> str:
         return f"{self._folder}/status/{self.attempt}.json"
 
+    def _step_name(self, step: str) -> str:
+        return f"{self._folder}/steps/{step}.json"
+
     def _reuse(self, step: str) -> Record | None:
-        outcome = self._warehouse.load_record(f"{self._folder}/steps/{step}.json")
+        outcome = self._warehouse.load_record(self._step_name(step))
         if outcome and step not in _PUBLISHING_STEPS:
             self._books.use_stored(step, self._warehouse.load(table_name(step)))
         return outcome
@@ -119,20 +137,23 @@ class Run:
         log.info("running step %s", step)
         if step in _PUBLISHING_STEPS:
             manifest = _PUBLISHING_STEPS[step](Publisher(self._books, self._warehouse))
-            figures = manifest.where("status = 'published'").agg(tally("row_count").alias("row_count"))
+            figures = manifest.where("status = 'published'").agg(tally("row_count").alias("row_count")).first()
         elif step == "monthly_consumption":
             figures = _figures(store_monthly_consumption(self._books, self._warehouse))
         else:
-            figures = _figures(store_report(step, self._books, self._warehouse))
-        outcome = {"status": "success", "attempt": self.attempt, **figures.first().asDict()}
-        self._warehouse.save_record(f"{self._folder}/steps/{step}.json", outcome)
+            figures_of = cache(_figures)
+            stored = store_report(step, self._books, self._warehouse, lambda table: figures_of(table).row_count)
+            figures = figures_of(stored)
+            self._books.row_counts[step] = figures.row_count
+        outcome = {"status": "success", "attempt": self.attempt, **figures.asDict()}
+        self._warehouse.save_record(self._step_name(step), outcome)
         return outcome
 
 
-def _figures(stored: DataFrame) -> DataFrame:
+def _figures(stored: DataFrame) -> Row:
     # An `Observation` would save this scan of one column, but in Spark 4.1 its session can then apply no fitted model.
     amount = [total("totalAmount").cast("string").alias("total_amount")] if "totalAmount" in stored.columns else []
-    return stored.agg(F.count("*").alias("row_count"), *amount)
+    return stored.agg(F.count("*").alias("row_count"), *amount).first()
 
 
 def has_finished_run(warehouse: Warehouse) -> bool:

@@ -19,7 +19,6 @@ from ledgerloom.session import run_together
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources.supplied import accepted_records, rejected_records
 from ledgerloom.storage.csv_files import read_written_csv
-from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 # Two roots, because `entities_unactive` and `Entities_Unactive` differ only in case.
@@ -29,6 +28,14 @@ ENTITY_LISTS_ROOT = "published/entity_lists"
 OVERVIEW = "conso_updated"
 _TARIFFS = "tarif_nego"
 
+# The destinations that get exactly one row for each row of a report.
+_SOURCE_REPORTS = {
+    OVERVIEW: "account_overview",
+    _TARIFFS: "tariff_report",
+    "entities": "billing_entities",
+    "Entities_Active": "billing_entities",
+}
+
 
 @dataclass(frozen=True)
 class Publisher:
@@ -71,7 +78,8 @@ class Publisher:
             "entities_unactive": inactive,
         }
         at_hand = {name: self._cleaned(rows) for name, rows in reports.items() if rows is not None}
-        return self.tables(REPORTS_ROOT, at_hand, absent=[name for name in reports if name not in at_hand])
+        absent = [name for name in reports if name not in at_hand]
+        return self.tables(REPORTS_ROOT, at_hand, absent, self._row_counts())
 
     def entity_lists(self) -> DataFrame:
         """Publish the deactivated entities and, as the active list, all embedded ones; return their manifest."""
@@ -79,17 +87,29 @@ class Publisher:
             "Entities_Unactive": store_inactive_entities(self.books, self.warehouse),
             "Entities_Active": self.books.billing_entities.fillna(""),
         }
-        return self.tables(ENTITY_LISTS_ROOT, lists)
-
-    def tables(self, root: str, tables: Mapping[str, DataFrame], absent: Collection[str] = ()) -> DataFrame:
+        return self.tables(ENTITY_LISTS_ROOT, lists, row_counts=self._row_counts())
+
+    def tables(
+        self,
+        root: str,
+        tables: Mapping[str, DataFrame],
+        absent: Collection[str] = (),
+        row_counts: Mapping[str, int] | None = None,
+    ) -> DataFrame:
         """Publish tables as they are, side by side under one root; store and return their manifest.
 
-        The `absent` destinations are left as they are, and listed with whatever they still hold.
+        The `absent` destinations are left as they are, and listed with whatever they still hold. Tables whose
+        `row_counts` are known are not counted again.
         """
         writes = (partial(self._write, f"{root}/{name}", rows) for name, rows in tables.items())
         held = dict(zip(tables, run_together(self.books.spark, *writes), strict=True))
         held |= {name: self._earlier(f"{root}/{name}") for name in absent}
-        return self.warehouse.save(f"{root}/manifest", manifest(self.books.spark, held, absent))
+        return self.warehouse.save(f"{root}/manifest", manifest(self.books.spark, held, absent, row_counts or {}))
+
+    def _row_counts(self) -> dict[str, int]:
+        """The rows of the destinations whose report has been stored and counted."""
+        counted = self.books.row_counts
+        return {name: counted[report] for name, report in _SOURCE_REPORTS.items() if report in counted}
 
     def _earlier(self, name: str) -> DataFrame | None:
         """What a destination holds from an earlier run, in whichever format that wrote."""
@@ -103,7 +123,7 @@ class Publisher:
 
     def _accept(self, name: str) -> DataFrame:
         """The accepted records of a supplied file. The others are quarantined."""
-        parsed = materialize(self.books.supplied_report(name))
+        parsed = self.books.parsed_once(name)
         self.warehouse.quarantine(name, rejected_records(parsed))
         return accepted_records(parsed)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.folders import open_folders
@@ -30,15 +32,20 @@ def table_name(report: str) -> str:
     return f"tables/{report}"
 
 
-def store_report(report: str, books: Books, warehouse: Warehouse) -> DataFrame:
-    """Compute a report once, store it, and let the reports after it build on the stored table."""
+def store_report(
+    report: str, books: Books, warehouse: Warehouse, count: Callable[[DataFrame], int] = DataFrame.count
+) -> DataFrame:
+    """Compute a report once, store it, and let the reports after it build on the stored table.
+
+    A caller that totals the stored table anyway can `count` its rows in that same pass.
+    """
     rows = books.clustered_ledger if report == "consumption_ledger" else getattr(books, report)
     stored = warehouse.save(table_name(report), rows)
     books.use_stored(report, stored)
     if report in _CSV_SEPARATORS:
         delivered = companies.newest_first(stored) if report == "company_base" else stored
         plain_rows = books.settings.plain_csv_rows
-        compressed = plain_rows is not None and stored.count() > plain_rows
+        compressed = plain_rows is not None and count(stored) > plain_rows
         warehouse.save_csv(f"csv/{report}", delivered, _CSV_SEPARATORS[report], compressed)
     return stored
 

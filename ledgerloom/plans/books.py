@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerloom import schemas
 from ledgerloom.plans import companies, consumption, entities, ledger, overview, portfolio, rates
@@ -18,17 +18,21 @@ from ledgerloom.storage.scratch import materialize
 class Books(Inputs):
     """The inputs and the reports that follow from them, each planned on first use.
 
-    Once a report has been stored, the reports planned after it read the stored table.
+    Once a report has been stored, the reports planned after it read the stored table. `row_counts` has the rows of
+    those stored reports that were counted.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, data_dir, settings)
         self._stored = {"consumption_ledger"} if settings.ledger_path else set()
+        self._parsed: dict[str, DataFrame] = {}
+        self.row_counts: dict[str, int] = {}
 
     def use_stored(self, report: str, table: DataFrame) -> None:
         """Let a stored table stand for a report from now on."""
         setattr(self, report, table)
         self._stored.add(report)
+        self.row_counts.pop(report, None)
 
     def compute_once(self, *reports: str) -> None:
         """Put reports that are about to be read repeatedly into scratch tables, unless they are stored."""
@@ -38,6 +42,17 @@ class Books(Inputs):
 
         run_together(self.spark, *(partial(compute, report) for report in reports if report not in self._stored))
 
+    def parsed_once(self, report: str) -> DataFrame:
+        """The records of `supplied_report` in a scratch table, which is written on first use."""
+        if report not in self._parsed:
+            self._parsed[report] = materialize(self.supplied_report(report))
+        return self._parsed[report]
+
+    def take_over(self, other: Books) -> None:
+        """Use what books that differ only in bills and companies found in the history and the supplied files."""
+        self._parsed |= other._parsed
+        self.crowded_entities = other.crowded_entities
+
     @cached_property
     def bill_feed(self) -> DataFrame:
         return exports.parse_lines(self.bill_export, schemas.BILLS)
@@ -69,9 +84,14 @@ class Books(Inputs):
     def recomputed_ledger(self) -> DataFrame:
         return ledger.consumption_ledger(self.consumption_history, self.conformed_consumption, self.settings.ledger_key)
 
+    @cached_property
+    def crowded_entities(self) -> Column:
+        return ledger.crowded_entities(self.consumption_history, self.settings.ledger_key)
+
     @cached_property
     def clustered_ledger(self) -> DataFrame:
-        return ledger.clustered_ledger(self.consumption_history, self.conformed_consumption, self.settings.ledger_key)
+        history, current = self.consumption_history, self.conformed_consumption
+        return ledger.clustered_ledger(history, current, self.settings.ledger_key, self.crowded_entities)
 
     @cached_property
     def consumption_ledger(self) -> DataFrame:

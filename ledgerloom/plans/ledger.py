@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import tally, total
@@ -35,15 +35,29 @@ def consumption_ledger(history: DataFrame, current: DataFrame, key: Sequence[str
     return winning_lines(history, current, key).drop(*PRECEDENCE)
 
 
-def clustered_ledger(history: DataFrame, current: DataFrame, key: Sequence[str] = LEDGER_KEY) -> DataFrame:
-    """The rows of `consumption_ledger` with each entity's months side by side. The history is read more than once."""
-    entity = [name for name in _ENTITY_COLUMNS if name in key]
+def crowded_entities(history: DataFrame, key: Sequence[str] = LEDGER_KEY) -> Column:
+    """A condition that holds for the entities with far more than their share of the history, which is scanned."""
+    return in_crowded_group(history, _entity_in(key))
+
+
+def clustered_ledger(
+    history: DataFrame, current: DataFrame, key: Sequence[str] = LEDGER_KEY, crowded: Column | None = None
+) -> DataFrame:
+    """The rows of `consumption_ledger` with each entity's months side by side.
+
+    The history is read more than once; `crowded` saves one scan where its `crowded_entities` are known.
+    """
+    entity = _entity_in(key)
     entity_first = [*entity, *(name for name in key if name not in entity)]
-    lines, crowded = competing_lines(history, current), in_crowded_group(history, entity)
+    lines, crowded = competing_lines(history, current), crowded_entities(history, key) if crowded is None else crowded
     winners = aggregate_together(lines, entity, lambda some: keep_last(some, entity_first, PRECEDENCE), crowded)
     return winners.drop(*PRECEDENCE)
 
 
+def _entity_in(key: Sequence[str]) -> list[str]:
+    return [name for name in _ENTITY_COLUMNS if name in key]
+
+
 def company_years(ledger: DataFrame) -> DataFrame:
     """`total_amount` per fiscal `range` and `companyId`, for the rows that have both."""
     return (

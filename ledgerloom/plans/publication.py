@@ -31,14 +31,23 @@ def publish_ready(report: DataFrame, numeric_columns: Collection[str] = DEFAULTS
     return kept.withColumns({field.name: cell(field) for field in kept.schema}).fillna("")
 
 
-def manifest(spark: SparkSession, destinations: Mapping[str, DataFrame | None], absent: Collection[str]) -> DataFrame:
+def manifest(
+    spark: SparkSession,
+    destinations: Mapping[str, DataFrame | None],
+    absent: Collection[str],
+    row_counts: Mapping[str, int],
+) -> DataFrame:
     """Each destination's `status`, and the rows, columns and cells that it holds. Cells include the header row.
 
     The status is `absent` for those named so and else `published`. One that does not exist has null figures.
+    Only the destinations without an entry in `row_counts` are scanned.
     """
 
     def entry(name: str, rows: DataFrame | None) -> DataFrame:
-        counted = spark.sql("SELECT bigint(NULL) AS count") if rows is None else rows.groupBy().count()
+        if rows is None or name in row_counts:
+            counted = spark.sql("SELECT bigint(:known) AS count", {"known": row_counts.get(name)})
+        else:
+            counted = rows.groupBy().count()
         return counted.select(
             F.lit(name).alias("name"),
             F.lit("absent" if name in absent else "published").alias("status"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -85,15 +86,22 @@ class KeyedTable:
         return True
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a version. Unchanged rows are not shuffled."""
+        """The current rows, or the rows as they stood before a version.
+
+        Unchanged rows are not shuffled, and months without a change are read once, as they are.
+        """
         folders = self._folders(before)
         snapshot = self._versions([folder for folder in folders if folder.kind == "snapshot"])
         change_sets = [folder for folder in folders if folder.kind == "changes"]
         if not change_sets:
             return snapshot.select(self._schema.names)
         changes = self._versions(change_sets)
-        untouched = without_keys(snapshot.select(self._schema.names), changes, self._key)
-        return untouched.union(self._latest(changes, change_sets))
+        if self._division is None:
+            untouched = without_keys(snapshot, changes, self._key)
+        else:
+            changed = F.col(_DIVISION).isin(self._divisions(change_sets))
+            untouched = snapshot.where(~changed).union(without_keys(snapshot.where(changed), changes, self._key))
+        return untouched.select(self._schema.names).union(self._latest(changes, change_sets))
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """What `read` gives for these keys. Divisions that hold none of them are not opened."""
@@ -110,6 +118,11 @@ class KeyedTable:
         parts = [self.warehouse.load(each.name, stored).withColumn("_set", F.lit(each.version)) for each in folders]
         return reduce(DataFrame.union, parts) if parts else no_rows(self.warehouse.spark, stored)
 
+    def _divisions(self, folders: Sequence[_Folder]) -> list[str]:
+        """The months that these folders hold, from the names of their parts."""
+        parts = (part for each in folders for part in self.warehouse.files.names(self.warehouse.path(each.name)))
+        return sorted({unquote(part.partition("=")[2]) for part in parts if part.startswith(f"{_DIVISION}=")})
+
     def _latest(self, versions: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
         latest = keep_last(versions, self._key, ["_set"]) if len(folders) > 1 else versions
         return latest.where(f"{REMOVED} IS NOT TRUE").select(self._schema.names)
