Parse dumps straight into their tables in load_collection_dumps

Symptom: load_collection_dumps read every document four times, 14.1 million rows for 3.5 million documents.
Evidence: Each dump was parsed into a scratch table, which was scanned for unreadable lines and then read in full only to be written again as the stored table.
Fix: Write the parsed documents directly, note in that pass which files hold unreadable lines, and read only those files again for the quarantine.
Effect: at 1 GB of input CPU 1799 -> 1500 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.14 -> 8.01 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9888 -> 7181 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 54.96 -> 48.10 GB, longest task 41 -> 37 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1729 -> 1554 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 7.98 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import total
@@ -16,7 +16,7 @@ from ledgerloom.operators.controls import control_totals
 from ledgerloom.plans.books import Books
 from ledgerloom.plans.companies import profile_columns
 from ledgerloom.schemas import COLLECTIONS
-from ledgerloom.session import run_together
+from ledgerloom.session import run_together, side_session
 from ledgerloom.settings import DEFAULTS, Settings
 from ledgerloom.sources import exports
 from ledgerloom.sources.supplied import accepted_records, rejected_records
@@ -67,7 +67,8 @@ def load_collection_dumps(
     """Load the collections' Extended JSON dumps into typed tables, and give control totals of what was stored.
 
     Each `<collection>.json` in the input folder becomes `<collection>.parquet`, so the output folder can serve as
-    input to later runs. Lines that are no JSON object are quarantined with their text.
+    input to later runs. Lines that are no JSON object are quarantined with their text. A dump is parsed
+    straight into its table, and only files that hold such a line are read again.
     """
     files, warehouse = Files(spark, data_dir), Warehouse(spark, out_dir)
     dumped = [name for name in COLLECTIONS if files.exists(f"{data_dir}/{name}.json")]
@@ -75,9 +76,11 @@ def load_collection_dumps(
         raise FileNotFoundError(f"{data_dir} holds no dump of {', '.join(COLLECTIONS)}")
 
     def load(name: str) -> DataFrame:
-        parsed = materialize(exports.parse_dump(spark, f"{data_dir}/{name}.json", COLLECTIONS[name]))
-        warehouse.quarantine(name, parsed.where("verdict <> 'loaded'").select("file", "line"))
-        stored = warehouse.save(f"{name}.parquet", exports.loaded(parsed).drop("file"))
+        path, damage = f"{data_dir}/{name}.json", Observation()
+        parsed = exports.parse_dump(side_session(spark), path, COLLECTIONS[name])
+        watched = parsed.observe(damage, F.expr("collect_set(if(verdict = 'loaded', NULL, file)) AS files"))
+        stored = warehouse.save(f"{name}.parquet", exports.loaded(watched).drop("file"))
+        warehouse.quarantine(name, exports.unreadable_lines(spark, path, damage.get["files"]))
         return control_totals(stored).select(F.lit(name).alias("collection"), "*")
 
     return reduce(DataFrame.union, run_together(spark, *(partial(load, name) for name in dumped)))

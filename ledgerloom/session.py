@@ -47,6 +47,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session, settings included, in which to use an `Observation`.
+
+    In Spark 4.1, a session that has used one can no longer apply a fitted model.
+    """
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)

@@ -1,5 +1,7 @@
 """Documents exported as JSON lines: bills, companies or any other collection."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,6 +9,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.documents import decode, shape_of, with_document, wrapped_id
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.merging import keep_last
+from ledgerloom.schemas import text_record
 
 DELIVERY_ORDER = ("landed_at", "line_id")
 
@@ -30,6 +33,13 @@ def parse_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return _with_verdict(lines, schema, decode(F.col("document"), F.col("line"), schema, canonical=True))
 
 
+def unreadable_lines(spark: SparkSession, path: str, files: Collection[str]) -> DataFrame:
+    """The `file` and `line` of each line that is no JSON object, in these files of a dump. No other is opened."""
+    # Whether a line loads does not depend on the schema, so none of the collection's fields is decoded.
+    checked = parse_dump(spark, path, text_record("_")).where(F.col("file").isin(list(files)))
+    return checked.where("verdict <> 'loaded'").select("file", "line")
+
+
 def _with_verdict(lines: DataFrame, schema: StructType, fields: Column) -> DataFrame:
     decoded = F.struct(F.expr("if(document IS NULL, 'unreadable', 'no_id') AS fault"), fields.alias("fields"))
     # A generator decodes each line once whatever filters follow, and keeps Spark's size estimate at that of the

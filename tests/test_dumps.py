@@ -7,6 +7,8 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 
 from ledgerloom import Books
 from ledgerloom.jobs.loading import load_collection_dumps
@@ -14,6 +16,7 @@ from ledgerloom.operators.controls import control_totals
 from ledgerloom.schemas import COLLECTIONS
 from tests.odd_inputs import ODD_TABLES
 from tests.support import at, bag, frame, rows
+from tests.test_repeated_reads import rows_scanned
 
 
 def canonical(value, name=""):
@@ -71,6 +74,34 @@ def test_dumps_are_stored_as_input_tables_and_their_unreadable_lines_set_aside(s
     assert rows(spark.read.parquet(f"{out}/quarantine/company_items"), "line") == bag((lines[-1],))
 
 
+def test_only_the_damaged_files_of_a_dump_are_read_again(spark, tmp_path, out):
+    folder, unreadable = tmp_path / "company_items.json", ["null", "[1]", "{} {}", '{"item_id"', '{"item_id"']
+    folder.mkdir()
+    (folder / "sound").write_text('{"item_id": 1}\n' * 500)
+    (folder / "cut é 1%").write_text("\n".join(["{}", '{"item_id": null, "society": 3, "_": 1}', " ", *unreadable]))
+    assert 500 < rows_scanned(spark, lambda: load_collection_dumps(spark, str(tmp_path), str(out))) < 600
+    stored = spark.read.parquet(f"{out}/company_items.parquet")
+    assert stored.schema == COLLECTIONS["company_items"]
+    assert rows(stored) == bag(*[(1, None)] * 500, (None, None), (None, None))
+    assert rows(spark.read.parquet(f"{out}/quarantine/company_items"), "line") == bag(*zip(unreadable))
+
+
+@pytest.mark.parametrize("text", ["", "\n", "no json"])
+def test_a_dump_without_documents_gives_an_empty_table(spark, tmp_path, out, text):
+    (tmp_path / "company_items.json").write_text(text)
+    assert rows(load_collection_dumps(spark, str(tmp_path), str(out)), "row_count", "total") == bag((0, 0), (0, 0))
+    quarantined = spark.read.parquet(f"{out}/quarantine/company_items")
+    assert (quarantined.columns, quarantined.count()) == (["file", "line"], len(text.strip().splitlines()))
+
+
+def test_a_session_can_apply_a_fitted_model_after_a_load(spark, tmp_path):
+    (tmp_path / "company_items.json").write_text("{}")
+    load_collection_dumps(spark, str(tmp_path))
+    cases = spark.range(4).selectExpr("array(double(id)) AS x", "double(id > 1) AS label")
+    cases = cases.withColumn("features", array_to_vector("x"))
+    assert len(LogisticRegression(maxIter=1).fit(cases).transform(cases).select("prediction").collect()) == 4
+
+
 def test_a_folder_without_dumps_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no dump"):
         load_collection_dumps(spark, str(tmp_path))
