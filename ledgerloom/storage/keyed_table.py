@@ -96,6 +96,8 @@ class KeyedTable:
         if not change_sets:
             return snapshot.select(self._schema.names)
         changes = self._versions(change_sets)
+        if len(change_sets) == len(folders):
+            return self._latest(changes, change_sets)
         if self._division is None:
             untouched = without_keys(snapshot, changes, self._key)
         else:

@@ -46,11 +46,14 @@ def live_corrected_spend(lines: DataFrame, books: Books, warehouse: Warehouse) -
     totals = KeyedTable(warehouse, "live/corrected_spend", _MONTH_KEY, sums, month=F.col("year_month"))
 
     def store(changed: DataFrame, version: int) -> None:
-        superseded = counted.rows_for(changed, before=version)
+        # A bill that has been delivered only once cannot have been counted before.
+        superseded = counted.rows_for(changed.where("deliveries > 1"), before=version)
         moves = _sum_up(_bookings(superseded, -1, settings).union(_bookings(changed, 1, settings))).persist()
         try:
             standing = totals.rows_for(moves, before=version)
-            totals.upsert(_sum_up(standing.union(moves)).withColumn(REMOVED, F.expr("bill_count = 0")), version)
+            # Without rebalancing, every task writes a small file for every month, which each later batch must open.
+            updated = _sum_up(standing.union(moves)).hint("rebalance", "year_month")
+            totals.upsert(updated.withColumn(REMOVED, F.expr("bill_count = 0")), version)
         finally:
             moves.unpersist()
         counted.upsert(changed, version)

@@ -19,6 +19,7 @@ from tests.support import (
     bill,
     bill_document,
     billing,
+    data_files,
     feed_line,
     history_line,
     oid,
@@ -111,6 +112,31 @@ def test_corrections_move_and_cancel_counted_bills(deliver):
     ) == bag((None, 1, 3))
 
 
+def test_first_deliveries_look_up_no_counted_bill_and_write_a_month_as_one_file(deliver, out):
+    def lines(first):
+        return [feed_line(number, bill_document(number, f"B{number % 20}")) for number in range(first, first + 20)]
+
+    deliver(feeds.live_corrected_spend, "bill_export", lines(0))
+    # The counted bills are spoilt on purpose: the batch succeeds only if they are never opened.
+    for file in out.glob("live/corrected_spend_bills/*/*/part-*"):
+        file.write_text("no parquet")
+    result = deliver(feeds.live_corrected_spend, "bill_export", [*lines(20), feed_line(40, None)])
+    assert rows(result, "bill_count", "total_amount") == bag(*[(2, 20)] * 20)
+    assert [len(data_files(version)) for version in out.glob("live/corrected_spend/*")] == [1, 1]
+    assert "Join" not in result._jdf.queryExecution().analyzed().toString()
+
+
+def test_a_bill_counts_once_however_its_repeats_fall_into_batches(deliver):
+    def totals_after(*lines):
+        totals = deliver(feeds.live_corrected_spend, "bill_export", lines)
+        return rows(totals, "billingId", "bill_count", "total_amount")
+
+    first, second = bill_document(1, None, amount=None), bill_document(2)
+    assert totals_after(feed_line(1, first)) == bag((None, 1, 0))
+    assert totals_after(feed_line(2, second), feed_line(2, second)) == bag((None, 1, 0), ("B1", 1, 10))
+    assert totals_after(feed_line(1, first), feed_line(3, bill_document(2, None))) == bag((None, 2, 10))
+
+
 def test_corrected_totals_survive_a_stop_between_their_two_tables(deliver, monkeypatch):
     deliver(feeds.live_corrected_spend, "bill_export", [feed_line(1, bill_document(1, amount=1))])
     upsert, calls = KeyedTable.upsert, count(1)
